@@ -1,0 +1,152 @@
+"""Joins, picks and windows that stay parallel when one key holds much of the table.
+
+One uploader, pack, folder or content can be a third of all rows, so the operators use these in
+place of a plain window wherever a group has no natural bound.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from packhouse.runtime import materialize
+
+
+def lookup(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on equal keys, of which some may be very frequent in ``rows``.
+
+    Adaptive execution splits a hot key over many tasks, but only if the join shares its shuffles
+    with no aggregation before or after it. Restating the keys on both ends keeps them apart.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    restated = {key: F.least(key, key) for key in keys}
+    return rows.join(other.withColumns(restated), keys, how).withColumns(restated)
+
+
+def lowest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is first in ``order``, with nulls last."""
+    rank = F.struct(*[part for name in order for part in (F.isnull(name), name)])
+    return _one_per_key(rows, keys, F.min_by, rank)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is last in ``order``, with nulls first."""
+    return _one_per_key(rows, keys, F.max_by, F.struct(*order))
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, rank: Column) -> DataFrame:
+    # An aggregate, so each task sends on one row per key however many it has seen.
+    rest = F.struct(*[name for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(pick(rest, rank).alias("_row")).select(*keys, "_row.*")
+
+
+def set_fingerprint(digest: str) -> Column:
+    """An aggregate that identifies a set of distinct hex SHA-256 digests without collecting it.
+
+    It is the exclusive or of their first 180 bits.
+    """
+    thirds = [F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16, 31)]
+    return F.concat_ws("-", *[F.hex(F.bit_xor(third.cast("bigint"))) for third in thirds])
+
+
+class Measure(NamedTuple):
+    """A window function in three steps, for ``ordered_window``.
+
+    ``summary`` reduces one slice of a group, given its sort key. ``carry`` tells a slice what it
+    needs to know of the group's other slices. ``finish`` gives a row's value from that carry,
+    which is null for a group in one slice, and a window over the row's own slice.
+    """
+
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
+
+
+def position() -> Measure:
+    """``row_number``, as a bigint."""
+    return running_sum(F.lit(1))
+
+
+def running_sum(value: Column | str) -> Measure:
+    """The sum of a non-null ``value`` from the group's first row through this one."""
+    return Measure(
+        lambda _: F.sum(value),
+        lambda sums, slices: F.sum(sums).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        lambda carry, rows: F.zeroifnull(carry)
+        + F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+
+
+def group_sum(value: Column | str) -> Measure:
+    """The sum of ``value`` over the whole group."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Measure(
+        lambda _: F.sum(value),
+        lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*whole)),
+        lambda carry, rows: F.coalesce(carry, F.sum(value).over(rows.rowsBetween(*whole))),
+    )
+
+
+def previous(value: Column | str) -> Measure:
+    """``lag``: the value in the row before, null in the group's first row."""
+    return _neighbour(value, F.lag, F.max_by)
+
+
+def following(value: Column | str) -> Measure:
+    """``lead``: the value in the row after, null in the group's last row."""
+    return _neighbour(value, F.lead, F.min_by)
+
+
+def _neighbour(value: Column | str, shift: Callable, outermost: Callable) -> Measure:
+    # The box tells a neighbour whose value is null from no neighbour at all.
+    boxed = F.named_struct(F.lit("value"), value)
+    return Measure(
+        lambda sort_key: outermost(boxed, sort_key),
+        lambda ends, slices: shift(ends).over(slices),
+        lambda carry, rows: F.coalesce(shift(boxed).over(rows), carry)["value"],
+    )
+
+
+def ordered_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add window ``measures`` over groups of equal ``keys`` in rising ``order``.
+
+    ``order`` must tell the rows of a group apart. Rows are cut into even, ordered slices, so a
+    large group spans many tasks; each slice is windowed alone and then corrected by what it
+    carries over from the others. With no keys the whole table is one group.
+    """
+    # Slice borders are sampled, so they are fixed by materializing before they are used twice.
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    piece = [*keys, "_slice"]
+    sort_key = F.struct(*order)
+    summaries = sliced.groupBy(*piece).agg(
+        *[measure.summary(sort_key).alias(name) for name, measure in measures.items()]
+    )
+
+    # Only groups that cross a border carry anything, so there are at most two rows per slice.
+    group = Window.partitionBy(*keys or [F.isnull("_slice")])
+    slices = group.orderBy("_slice")
+    carries = summaries.select(
+        F.struct(*piece).alias("_piece"),
+        F.struct(
+            *[measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()]
+        ).alias("_carry"),
+        F.count("*").over(group).alias("_n_slices"),
+    ).where("_n_slices > 1")
+
+    within = Window.partitionBy(*piece).orderBy(*order)
+    return sliced.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left").select(
+        *rows.columns,
+        *[
+            measure.finish(F.col("_carry")[name], within).alias(name)
+            for name, measure in measures.items()
+        ],
+    )
