@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from packhouse.functions.names import path_of
 from packhouse.functions.text import utf8_repaired, without_final_cr
 from packhouse.operators.discovery import delivered_files
-from packhouse.operators.skew import lookup, ordered_window, running_sum
+from packhouse.operators.skew import join_on_paths, ordered_window, running_sum, with_path_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.sources.content import byte_columns, hash_files, with_content
 
-# The longest piece of a manifest that one task puts together, about 10 MB.
-LINES_PER_PART = 100_000
+# The longest piece of a manifest that one task puts together, about 5 MB.
+LINES_PER_PART = 50_000
 
 
 def hash_deliveries(
@@ -75,13 +75,14 @@ def attach_hashes(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Of several lines for one name, the lowest counts.
     """
+    keys = ["path_key", "fpath", "fname"]
     declared = (
-        _by_file(manifest)
-        .groupBy("fpath", "fname")
+        with_path_key(_by_file(manifest), "fpath", "fname")
+        .groupBy(*keys)
         .agg(F.min(F.struct("hash", "hashtype")).alias("line"))
-        .select("fpath", "fname", "line.*")
+        .select(*keys, "line.*")
     )
-    return files.join(declared, ["fpath", "fname"], "left")
+    return with_path_key(files, "fpath", "fname").join(declared, keys, "left").drop("path_key")
 
 
 def plan_hash_folders(files: DataFrame) -> DataFrame:
@@ -99,16 +100,19 @@ def manifest_parts(
     manifest by itself. A folder with nothing to declare gets an empty manifest.
     """
     files = hashed.select("fpath", "fname", F.when(is_hashable(), F.col("hash")).alias("hash"))
-    line_no = running_sum(F.isnotnull("hash").cast("int"))
-    line = F.concat("hash", F.lit(" *"), "fname", F.lit("\n"))
-    return (
-        ordered_window(files, ["fpath"], ["fname"], line_no=line_no)
-        .withColumn("line", line)
-        .groupBy(
-            path_of("fpath", F.lit(rules.manifest)).alias("path"),
-            F.expr(f"greatest(line_no - 1, 0) div {lines_per_part} AS part"),
+    if files.groupBy("fpath").count().where(F.col("count") > lines_per_part).isEmpty():
+        files = files.selectExpr("*", "0L AS part")
+    else:
+        line_no = running_sum(F.isnotnull("hash").cast("int"))
+        files = ordered_window(files, ["fpath"], ["fname"], line_no=line_no).selectExpr(
+            "*", f"greatest(line_no - 1, 0) div {lines_per_part} AS part"
         )
+    return (
+        with_path_key(files, "fpath")
+        .withColumn("line", F.concat("hash", F.lit(" *"), "fname", F.lit("\n")))
+        .groupBy("path_key", path_of("fpath", F.lit(rules.manifest)).alias("path"), "part")
         .agg(F.count("line").alias("n_files"), _joined("line", "fname").alias("text"))
+        .drop("path_key")
     )
 
 
@@ -121,16 +125,18 @@ def build_manifests(parts: DataFrame) -> DataFrame:
 
 def verify_declared_hashes(hashed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Compare what the manifests of delivery folders declare with the bytes that arrived."""
+    keys = ["path_key", "fpath", "fname"]
+    lines = join_on_paths(_by_file(manifest), plan_hash_folders(hashed), ["fpath"], "left_semi")
     declared = (
-        lookup(_by_file(manifest), hashed.select("fpath").distinct(), "fpath", "left_semi")
-        .selectExpr("fpath", "fname", "lower(hash) AS hash")
-        .groupBy("fpath", "fname")
+        with_path_key(lines, "fpath", "fname")
+        .withColumn("hash", F.lower("hash"))
+        .groupBy(*keys)
         .agg(F.min("hash").alias("declared_hash"), F.count_distinct("hash").alias("n_declared"))
     )
-    arrived = hashed.where("NOT isdir").selectExpr(
-        "fpath", "fname", "hash AS actual_hash", "true AS has_arrived"
+    arrived = with_path_key(hashed.where("NOT isdir"), "fpath", "fname").selectExpr(
+        *keys, "hash AS actual_hash", "true AS has_arrived"
     )
-    return arrived.join(declared, ["fpath", "fname"], "full").selectExpr(
+    return arrived.join(declared, keys, "full").selectExpr(
         "fpath",
         "fname",
         """CASE WHEN has_arrived IS NULL THEN 'no_file'
@@ -152,11 +158,11 @@ def stale_manifest_folders(
     written = manifest_files(entries, rules).selectExpr(
         "parent AS fpath", "modification AS manifest_time"
     )
-    named = _by_file(read_manifests(entries, rules)).selectExpr("fpath", "fname", "true AS is_named")
+    lines = _by_file(read_manifests(entries, rules))
+    named = lines.selectExpr("fpath", "fname", "true AS is_named").distinct()
+    dated = join_on_paths(files.withColumn("hashable", is_hashable()), written, ["fpath"], "left")
     return (
-        files.select("fpath", "fname", "username", "modification", is_hashable().alias("hashable"))
-        .join(written, "fpath", "left")
-        .join(named.distinct(), ["fpath", "fname"], "left")
+        join_on_paths(dated, named, ["fpath", "fname"], "left")
         .groupBy("fpath", "username", "manifest_time")
         .agg(
             F.expr("count_if(hashable) AS n_files"),

@@ -7,12 +7,15 @@ all users at once. Every folder on the way needs a row of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.names import extension, is_extension, path_of
-from packhouse.operators.skew import lookup
+from packhouse.operators.skew import join_on_paths, lookup
 from packhouse.rules import DEFAULT_RULES, UNKNOWN_EXTENSION, UNTYPED, UploadRules
+from packhouse.sources.content import BYTE_COLUMNS
 
 _PACK_PREFIX = "_pk"
 _PACK_NAME = rf"{_PACK_PREFIX}[0-9]++\z"
@@ -144,13 +147,9 @@ def list_pack_files(
     Nothing deeper is listed. A folder inside a content-type folder is listed like a file, so
     that its uploader is told about it.
     """
-    return (
-        maybe_delivered(entries, rules)
-        .withColumnsRenamed({"parent": "fpath", "name": "fname"})
-        .join(folders, "fpath")
-        .where("NOT isdir OR fpath != pack_path")
-        .drop("pack_path")
-    )
+    files = maybe_delivered(entries, rules).withColumnsRenamed({"parent": "fpath", "name": "fname"})
+    listed = join_on_paths(files, folders, ["fpath"]).where("NOT isdir OR fpath != pack_path")
+    return listed.drop("pack_path")
 
 
 def classify_files(files: DataFrame, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
@@ -167,7 +166,7 @@ def delivered_files(
     jurisdictions: DataFrame,
     user: str | None = None,
     rules: UploadRules = DEFAULT_RULES,
-    read=None,
+    read: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every delivered file with its pack and the verdict on its extension.
 
@@ -177,7 +176,7 @@ def delivered_files(
     entries = entries_of(entries, user, rules)
     folders = delivery_folders(entries, pack_folders(entries, jurisdictions, user, rules))
     files = entries if read is None else read(maybe_delivered(entries, rules))
-    return classify_files(list_pack_files(files, folders, rules), rules)
+    return classify_files(list_pack_files(files.drop(*BYTE_COLUMNS), folders, rules), rules)
 
 
 def _top_folders(entries: DataFrame, rules: UploadRules) -> DataFrame:

@@ -7,13 +7,15 @@ pass and components shrink by a constant factor, so long chains cost few passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions.evaluation import expand_rows
 from packhouse.operators.skew import lookup
-from packhouse.runtime import materialize, materialize_counting
+from packhouse.runtime import materialize_counting
+
+MAX_TAIL_EDGES = 50_000
 
 
 def walk_to_goal(nodes: DataFrame, with_path: bool = False) -> DataFrame:
@@ -109,31 +111,31 @@ def nearest_goals(edges: DataFrame) -> DataFrame:
         )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_tail: int = MAX_TAIL_EDGES) -> DataFrame:
     """``id`` and ``component``, some id that it is connected to, for nodes linked to another.
 
     ``edges`` has the ends ``a`` and ``b``. In each pass every node merges into the first of its
     neighbourhood in a freshly hashed order (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A node with many neighbours costs only a partial aggregate.
+    component analysis", 2020). A node with many neighbours costs only a partial aggregate. The
+    last ``max_tail`` edges would take many more passes over next to nothing, so one task joins them.
     """
-    edges = materialize(_simple(edges))
+    edges, n_edges = materialize_counting(_simple(edges))
     merges = []
-    for salt in count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, neighbour)")
-        first = F.least(
-            F.min(F.struct(F.xxhash64("neighbour", F.lit(salt)).alias("rank"), F.col("neighbour").alias("id"))),
-            F.struct(F.xxhash64("id", F.lit(salt)).alias("rank"), "id"),
+    while not merges or n_edges > max_tail:
+        rank = f"xxhash64(neighbour, {len(merges)})"
+        merge, _ = materialize_counting(
+            edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, neighbour)")
+            .groupBy("id")
+            .agg(F.expr(f"min_by(neighbour, {rank}) AS component"))
         )
-        merge = materialize(ends.groupBy("id").agg(first["id"].alias("component")))
         merges.append(merge)
         for end in ("a", "b"):
             moved = lookup(edges, merge.toDF(end, "moved_to"), end, "inner")
             edges = moved.drop(end).withColumnRenamed("moved_to", end)
         edges, n_edges = materialize_counting(_simple(edges))
-        if n_edges == 0:
-            break
 
-    components = merges.pop()
+    tail = edges.agg(F.collect_list(F.array("a", "b")))
+    components = expand_rows(tail, _union_find, merges[0].schema)
     for merge in reversed(merges):
         components = lookup(merge, components.toDF("component", "final"), "component").selectExpr(
             "id", "coalesce(final, component) AS component"
@@ -143,3 +145,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _union_find(edges: list[list]) -> list[tuple]:
+    parent = {node: node for edge in edges for node in edge}
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for a, b in edges:
+        parent[root(a)] = root(b)
+    return [(node, root(node)) for node in parent]

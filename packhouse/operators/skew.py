@@ -28,6 +28,23 @@ def lookup(
     return rows.join(other.withColumns(restated), keys, how).withColumns(restated)
 
 
+def with_path_key(rows: DataFrame, *paths: str) -> DataFrame:
+    """Add ``path_key``, a hash of text columns, to lead the keys of a join or grouping on them.
+
+    Paths share long beginnings, which makes them slow to sort. The hash settles nearly every
+    comparison first.
+    """
+    return rows.selectExpr("*", f"xxhash64({', '.join(paths)}) AS path_key")
+
+
+def join_on_paths(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, for keys that are paths and file names."""
+    keyed = with_path_key(rows, *on).join(with_path_key(other, *on), ["path_key", *on], how)
+    return keyed.drop("path_key")
+
+
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is first in ``order``, with nulls last."""
     rank = F.struct(*[part for name in order for part in (F.isnull(name), name)])

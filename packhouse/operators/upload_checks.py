@@ -12,7 +12,8 @@ from packhouse.functions.formats import SIGNATURE_BYTES, detected_format, expect
 from packhouse.functions.names import enclosing_paths, extension, is_extension, path_of
 from packhouse.functions.text import utf8_repaired, without_byte_order_mark, without_final_cr
 from packhouse.operators import discovery
-from packhouse.operators.skew import lookup, lowest_per_key
+from packhouse.operators.registry import PRECEDENCE
+from packhouse.operators.skew import join_on_paths, lookup, lowest_per_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
 from packhouse.sources.content import hash_files, with_content
@@ -81,8 +82,9 @@ def suggest_folder_labels(
         .withColumn("cut", _cut_at_gap("typed"))
         .selectExpr("typed", "stack(3, gap, cut, gap, typed, 0, cut) AS (gap, rest)")
     )
+    # Spark's size estimates ignore the multiplying of rows, so it is kept from broadcasting here.
     by_distance = (
-        sought.join(offered, ["gap", "rest"])
+        join_on_paths(sought, offered.hint("merge"), ["gap", "rest"])
         .select("typed", "meant")
         .distinct()
         .join(meanings, "meant")
@@ -113,21 +115,22 @@ def _cut_at_gap(text: str) -> Column:
 
 def duplicate_uploads(hashed: DataFrame, origins: DataFrame) -> DataFrame:
     """The contents that were delivered more than once, and the space that one copy saves."""
-    # Counting packs and users per content first would shuffle every file twice.
-    holdings = (
-        hashed.where("hash IS NOT NULL")
-        .groupBy("hash", "n_bytes", "pack_id", "username")
-        .agg(F.count("*").alias("n"), F.min(F.struct("pack_id", "fname", "fpath")).alias("first"))
+    files = materialize(
+        hashed.where("hash IS NOT NULL").select(
+            "hash", "n_bytes", "username", "pack_id", "fname", "fpath"
+        )
     )
+    # Most contents occur once, so they are counted out before the costlier aggregates.
+    copied = files.groupBy("hash").count().where("count > 1")
     repeated = (
-        holdings.groupBy("hash", "n_bytes")
+        lookup(files, copied, "hash", "left_semi")
+        .groupBy("hash", "n_bytes")
         .agg(
-            F.sum("n").alias("n_files"),
+            F.count("*").alias("n_files"),
             F.count_distinct("pack_id").alias("n_packs"),
             F.count_distinct("username").alias("n_users"),
-            F.min("first").alias("first"),
+            F.min(F.struct(*PRECEDENCE)).alias("first"),
         )
-        .where("n_files > 1")
     )
     known = origins.selectExpr("fhash AS hash", "true AS is_known").distinct()
     return repeated.join(known, "hash", "left").select(

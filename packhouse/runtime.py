@@ -13,6 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,10 +66,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count those that meet a SQL condition."""
-    tally = Observation()
-    stored = materialize(rows.observe(tally, F.count_if(F.expr(condition)).alias("n")))
-    return stored, tally.get["n"]
+    """Store one pass of a loop, and count in the same job the rows that meet a SQL condition.
+
+    The rows go to a table, whose real size Spark then plans with. A checkpoint would keep the
+    estimate of the plan behind it, which is squared by every join of every pass.
+    """
+    spark, tally = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "pass")
+    rows.observe(tally, F.expr(f"count_if({condition}) AS n")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), tally.get["n"]
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -73,7 +73,8 @@ def hash_files(files: DataFrame) -> DataFrame:
 def with_content(files: DataFrame, first: int | None = None) -> DataFrame:
     """Bring the bytes of each file into ``content``; only the ``first`` ones, if given."""
     if "location" not in files.columns:
-        return files if first is None else files.withColumn("content", F.substring("content", 1, first))
+        content = F.col("content") if first is None else F.substring("content", 1, first)
+        return files.withColumn("content", content)
 
     def read(*row):
         *others, content, location = row
@@ -84,7 +85,8 @@ def with_content(files: DataFrame, first: int | None = None) -> DataFrame:
             return [(*others, stream.read(first))]
 
     rows = for_reading(files, *[name for name in files.columns if name not in BYTE_COLUMNS])
-    return expand_rows(rows, read, rows.drop("location").schema.toNullable())
+    # Spark takes the result to be as small as the list of locations, and might broadcast it.
+    return expand_rows(rows, read, rows.drop("location").schema.toNullable()).hint("merge")
 
 
 def only_wanted(files: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

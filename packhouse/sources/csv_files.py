@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from packhouse import schemas
-from packhouse.functions.names import is_extension, extension, path_of
+from packhouse.functions.names import extension, is_extension, path_of
 from packhouse.functions.text import utf8_repaired
 from packhouse.sources.content import with_content
 from packhouse.sources.tree import scan_tree
@@ -22,6 +22,7 @@ _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from packhouse import schemas
 from packhouse.functions.evaluation import batched, expand_rows
 from packhouse.functions.names import path_of
-from packhouse.runtime import materialize
+from packhouse.runtime import materialize, no_rows
 from packhouse.sources import filesystem
 from packhouse.sources.content import for_reading, hash_files, only_wanted, open_bytes
 from packhouse.sources.tree import scan_tree
@@ -30,15 +30,15 @@ class ContentStore:
     def __init__(self, spark: SparkSession, folder: str, earlier: DataFrame | None = None):
         self.spark = spark
         self.folder = filesystem.locate(spark, folder)
-        self.earlier = earlier
+        self.earlier = no_rows(spark, schemas.STORE_FILES) if earlier is None else earlier
 
     def files(self) -> DataFrame:
         """Every stored file: ``name``, ``size``, ``stored_at`` and a way to its bytes."""
         if not filesystem.exists(self.folder):
-            return self._earlier()
+            return self.earlier
         listing = scan_tree(self.spark, self.folder, max_depth=1).where("NOT isdir")
         written = listing.selectExpr("name", "size", "modification AS stored_at", "location")
-        return _overlay(written, self._earlier())
+        return _overlay(written, self.earlier)
 
     def inspect(self, names: DataFrame) -> DataFrame:
         """``name``, ``hash`` and ``n_bytes`` of those of the distinct ``names`` that are stored.
@@ -46,7 +46,7 @@ class ContentStore:
         Each name is looked up by itself, so the cost does not depend on the size of the folder.
         """
         names = names.select("name")
-        earlier = only_wanted(self._earlier().drop("size", "stored_at"), names, ["name"])
+        earlier = only_wanted(self.earlier.drop("size", "stored_at"), names, ["name"])
         found = hash_files(earlier).join(names, "name", "left_semi")
         if not filesystem.exists(self.folder):
             return found
@@ -58,11 +58,6 @@ class ContentStore:
         """Write ``copies`` into the folder; see ``store_content``."""
         return store_content(copies, self.folder)
 
-    def _earlier(self) -> DataFrame:
-        if self.earlier is None:
-            return self.spark.createDataFrame([], schemas.STORE_FILES)
-        return self.earlier
-
 
 def store_content(copies: DataFrame, folder: str) -> DataFrame:
     """Write the bytes of each row into ``folder`` as ``target``, and return the receipts.

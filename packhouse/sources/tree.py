@@ -45,7 +45,7 @@ def scan_tree(
         raise FileNotFoundError(location)
 
     shown = str(root if shown_as is None else shown_as).rstrip("/")
-    folders = spark.range(1, numPartitions=1).select(F.lit(shown), F.lit(location))
+    folders = spark.sql("SELECT ? AS parent, ? AS location", [shown, location])
     levels = []
     for depth in range(1, max_depth + 1):
         level, n_folders = materialize_counting(expand_rows(folders, _list, _LISTING), "isdir")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from packhouse.runtime import no_rows
 from packhouse.sources import filesystem
 
 # Upserts are merged when the table is read, and folded into it once there are this many.
@@ -64,7 +65,7 @@ class Table:
             return rows
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from packhouse.plans.workspace import Workspace
-from packhouse.runtime import scratch_folder, session_settings
+from packhouse.runtime import materialize, no_rows, scratch_folder, session_settings
+from packhouse.sources import filesystem
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -61,17 +62,25 @@ class Feed:
         Its second argument names the batch. Passed on to ``Table`` writes, it makes each of them
         happen once even if the batch is run again.
         """
-        spark = workspace.spark
+        spark, progress = workspace.spark, workspace.folder(f"streams/{name}")
+        may_be_repeated = filesystem.exists(filesystem.locate(spark, progress))
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
+            nonlocal may_be_repeated
+            if may_be_repeated:
+                # Its writes may be skipped, but the stream's state moves on only if it is computed.
+                rows, may_be_repeated = materialize(rows), False
+            # A stateful stream's own session has no adaptive execution, which splits hot join keys.
+            rows = no_rows(spark, rows.schema).union(rows)
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, f"{query_id}-{batch_id}")
 
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.foreachBatch(on_batch)
             .outputMode("update")
-            .option("checkpointLocation", workspace.folder(f"streams/{name}"))
-            .trigger(**{"processingTime": self.interval} if self.interval else {"availableNow": True})
+            .option("checkpointLocation", progress)
+            .trigger(**trigger)
         )
         settings = {} if spark.conf.get(_STATE_STORE_SETTING, None) else dict(_STATE_ON_DISK)
         if self.state_partitions is not None:

@@ -14,7 +14,7 @@ from packhouse.operators.skew import lowest_per_key
 from packhouse.operators.validation import judge_files
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
-from packhouse.runtime import concurrently, materialize
+from packhouse.runtime import concurrently
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 
@@ -60,7 +60,9 @@ def start_file_verdicts(
     """Judge each event once, and append it to ``accepted_uploads`` or ``refused_uploads``."""
 
     def sort_out(events: DataFrame, batch: str) -> None:
-        verdicts = materialize(judge_events(workspace, events, rules))
+        # Verdicts are stored first, so a batch that is run again cannot be judged differently.
+        judged = judge_events(workspace, events, rules)
+        verdicts = workspace.table("upload_verdicts", _VERDICT).append(judged, batch)
         concurrently(
             workspace.spark,
             lambda: accepted_uploads(workspace).append(verdicts.where("is_valid"), batch),

@@ -27,7 +27,7 @@ def live_packs(workspace: Workspace) -> Table:
 def rejected_records(workspace: Workspace) -> Table:
     """The malformed records of all sheets that have arrived, with the reason."""
     schema = "download_id bigint, path string, record_no bigint, record string, reason string"
-    return workspace.table("rejected_streamed_records", schema)
+    return workspace.table("rejected_streamed_records", schema, keys=["download_id", "record_no"])
 
 
 def start_pack_refresh(workspace: Workspace, feed: Feed) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_pack_refresh(workspace: Workspace, feed: Feed) -> StreamingQuery:
         concurrently(
             workspace.spark,
             lambda: packs.upsert(newer, batch),
-            lambda: rejected_records(workspace).append(sheets.malformed_records(records), batch),
+            lambda: rejected_records(workspace).upsert(sheets.malformed_records(records), batch),
         )
 
     downloads = feed.read(workspace.spark, schemas.CSV_DOWNLOADS)

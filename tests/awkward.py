@@ -269,7 +269,7 @@ def jurisdictions():
 def kb_statements():
     text = """
         Q20 P300 BR-SP; Q20 P300 BR-XX; Q20 P300 BR-SP; Q20 P17 Q155; Q20 P17 Q1030; Q20 P17 Q4
-        Q20 label en en; Q20 label es es; Q20 label otro es; Q20 P402 9; Q20 P402 10; Q20 P9 007
+        Q20 label en en; Q20 label es es; Q20 label otro es; Q20 P402 9; Q20 P402 1000000; Q20 P9 007
         Q21 P300 BR-SQ; Q21 P17 Q155; Q21 label en en; Q21 label es es; Q21 P402 -1; Q21 P402 5
         Q22 P300 A; Q22 P17 Q155; Q22 label x en-gb; Q22 label x; Q23 P300 A; Q23 P17 Q298
         Q23 label a,"b" en; Q23 label c es; Q23 P473 +56; Q20 P131 Q1; Q24 P300 B
