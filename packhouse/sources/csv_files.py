@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def read_csv(
     return spark.read.schema(schema).options(**settings | options).csv(paths)
 
 
+def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+    """Write CSV files with a header into a new folder, with a sub-folder per ``split_by`` value."""
+    if split_by:
+        rows = rows.hint("rebalance", *split_by)
+    rows.write.options(**_DIALECT, **_TIMES, lineSep="\n").partitionBy(*split_by).csv(folder)
+
+
 class CsvTable(Table):
     """A ``Table`` kept as CSV for readers outside Spark; nested columns are JSON text.
 
@@ -54,21 +62,16 @@ class CsvTable(Table):
         ]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        flat = rows.withColumns({field.name: F.to_json(field.name, _TIMES) for field in self._nested})
-        if self.split_by:
-            flat = flat.hint("rebalance", *self.split_by)
-        flat.write.options(**_DIALECT, **_TIMES, lineSep="\n").partitionBy(self.split_by).csv(folder)
+        as_json = {field.name: F.to_json(field.name, _TIMES) for field in self._nested}
+        write_csv(rows.withColumns(as_json), folder, self.split_by)
 
     def _scan(self, folders: list[str], schema: str | StructType | None) -> DataFrame:
         flat = StructType()
         for field in self._fields:
             flat.add(field.name, "string" if field in self._nested else field.dataType)
-        rows = read_csv(self.spark, folders[0], flat, **_TIMES, lineSep="\n")
-        for folder in folders[1:]:
-            rows = rows.unionByName(read_csv(self.spark, folder, flat, **_TIMES, lineSep="\n"))
-        return rows.withColumns(
-            {field.name: F.from_json(field.name, field.dataType, _TIMES) for field in self._nested}
-        ).select(*flat.names)
+        parts = [read_csv(self.spark, folder, flat, **_TIMES, lineSep="\n") for folder in folders]
+        nested = {f.name: F.from_json(f.name, f.dataType, _TIMES) for f in self._nested}
+        return reduce(DataFrame.unionByName, parts).withColumns(nested).select(*flat.names)
 
 
 def export_origin_csv(origins: DataFrame, folder: str) -> DataFrame:
@@ -87,18 +90,22 @@ def external_csv_table(
     source_id: int,
     fields: Sequence[tuple[str, str]],
     subsource_id: int = 1,
+    **options,
 ) -> str:
     """Expose the CSV at ``<folder>/x<source_id>`` as a view typed by (name, type) pairs.
 
     The file is read whenever the view is queried. Returns the name of the view.
     """
-    schema = StructType([StructField(name, DataType.fromDDL(sql_type)) for name, sql_type in fields])
+    schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in fields])
+    rows = read_csv(spark, f"{str(folder).rstrip('/')}/x{source_id}", schema, **options)
     view = f"fdw{source_id}_{subsource_id}"
-    read_csv(spark, f"{str(folder).rstrip('/')}/x{source_id}", schema).createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(view)
     return view
 
 
-def collect_registry_csvs(spark: SparkSession, folder: str, shown_as: str | None = None) -> DataFrame:
+def collect_registry_csvs(
+    spark: SparkSession, folder: str, shown_as: str | None = None
+) -> DataFrame:
     """The CSV files below ``folder``, such as per-country checkouts, as a table of downloads.
 
     A file counts as fetched when it was last modified, and its id follows from its path and that
