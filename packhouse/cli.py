@@ -14,7 +14,7 @@ from packhouse import queries
 from packhouse.operators.store_checks import EMBARGO
 from packhouse.plans import intake, jurisdictions, staging, upkeep
 from packhouse.plans.workspace import Workspace
-from packhouse.rules import StagingRules
+from packhouse.rules import StagingRules, UploadRules
 from packhouse.runtime import local_session
 from packhouse.sources.csv_files import collect_registry_csvs, export_origin_csv
 from packhouse.sources.tables import Tables
@@ -70,7 +70,8 @@ def _intake(workspace: Workspace, args: argparse.Namespace) -> None:
         _entries(workspace, args),
         _downloads(workspace, args),
         args.user,
-        staging=StagingRules(load_parcels=args.load_parcels),
+        UploadRules(trust_file_times=not args.rehash),
+        StagingRules(load_parcels=args.load_parcels),
     )
     archived.copies.groupBy("action").count().show()
     print(f"{registered.origins.count()} origins registered")
@@ -80,6 +81,8 @@ def _stage(workspace: Workspace, args: argparse.Namespace) -> None:
     """Unpack and load all waiting parcel deliveries."""
     staged = staging.stage_parcel_layers(workspace, _entries(workspace, args))
     staged.failures.groupBy("reason").count().show()
+    if args.out:
+        staged.rows.write.parquet(args.out)
 
 
 def _repair(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -152,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add_job("intake", _intake, uploads, sheets)
     run.add_argument("--user")
     run.add_argument("--load-parcels", action="store_true", help="also plan parcel load steps")
-    add_job("stage", _stage, uploads)
+    run.add_argument("--rehash", action="store_true", help="also read files that look unchanged")
+    add_job("stage", _stage, uploads).add_argument("--out", help="a new folder for all parcels")
     add_job("repair", _repair, uploads)
     add_job("release", _release).add_argument("--embargo-days", type=int, default=EMBARGO.days)
     add_job("export", _export).add_argument("--out", required=True)

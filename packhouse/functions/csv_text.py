@@ -38,13 +38,15 @@ def parse_records(files: DataFrame, text: str, fields: Sequence[tuple]) -> DataF
     ``fields`` are ``Field``s or plain (name, type) pairs. The other columns of ``files`` are
     kept, and ``record_no``, ``record`` (as written) and ``status`` are added. The status is
     ``field_count``, the problem of the first malformed field, or ``ok``; the typed fields are
-    null unless it is ``ok``.
+    null unless it is ``ok``. Records are spread evenly before they are typed, so one huge file
+    does not hold up the job.
     """
     fields = [Field(*field) for field in fields]
     kept = [name for name in files.columns if name != text]
     records = (
         files.select(*kept, F.posexplode(_records(F.col(text))).alias("record_no", "record"))
         .where("record_no > 0")
+        .repartition("record_no", "record")
         .select("*", computed_once(_cells(F.col("record"))).alias("_cells"))
     )
     cells = {field.name: F.get("_cells", i) for i, field in enumerate(fields)}

@@ -52,8 +52,8 @@ def polygons(geom: Column | str) -> Column:
 
 def polygon_measures(geom: Column | str) -> Column:
     """Vertex count, extent and area (less holes) of a sound MultiPolygon; otherwise null."""
-    fields = "n_vertices bigint, min_x double, min_y double, max_x double, max_y double, area double"
-    return batched(_polygon_measures, fields)(geom)
+    extent = "min_x double, min_y double, max_x double, max_y double"
+    return batched(_polygon_measures, f"n_vertices bigint, {extent}, area double")(geom)
 
 
 def _signed_area(ring: Sequence[float]) -> float:

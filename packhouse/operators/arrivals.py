@@ -29,7 +29,9 @@ def approx_distinct_contents(events: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("hash"), _SKETCH_BITS).alias("sketch"))
     )
     return (
-        days.selectExpr("sketch", "explode(array(string(day), left(string(day), 7), 'all')) AS period")
+        days.selectExpr(
+            "sketch", "explode(array(string(day), left(string(day), 7), 'all')) AS period"
+        )
         .groupBy("period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_contents"))
     )

@@ -10,6 +10,7 @@ from packhouse.functions.text import utf8_repaired, without_final_cr
 from packhouse.operators.discovery import delivered_files
 from packhouse.operators.skew import join_on_paths, ordered_window, running_sum, with_path_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
+from packhouse.runtime import materialize
 from packhouse.sources.content import byte_columns, hash_files, with_content
 
 # The longest piece of a manifest that one task puts together, about 5 MB.
@@ -21,12 +22,25 @@ def hash_deliveries(
     jurisdictions: DataFrame,
     user: str | None = None,
     rules: UploadRules = DEFAULT_RULES,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """``delivered_files`` with ``hash`` and ``n_bytes``, null for folders and unreadable files."""
+    """``delivered_files`` with ``hash`` and ``n_bytes``, null for folders and unreadable files.
+
+    A file that an ``earlier`` result hashed at the same size and time is not read again.
+    """
 
     def read(candidates: DataFrame) -> DataFrame:
-        of_files = {name: F.when(~F.col("isdir"), F.col(name)) for name in byte_columns(candidates)}
-        return hash_files(candidates.withColumns(of_files))
+        if earlier is None:
+            return _hash_where(candidates, "NOT isdir")
+        known = earlier.selectExpr(
+            "fpath AS parent", "fname AS name", "size", "modification", "hash AS known_hash"
+        )
+        matched = candidates.join(known, ["parent", "name", "size", "modification"], "left")
+        return _hash_where(matched, "NOT isdir AND known_hash IS NULL").selectExpr(
+            "* EXCEPT (known_hash, hash, n_bytes)",
+            "coalesce(known_hash, hash) AS hash",
+            "if(known_hash IS NULL, n_bytes, size) AS n_bytes",
+        )
 
     return delivered_files(entries, jurisdictions, user, rules, read)
 
@@ -123,12 +137,16 @@ def build_manifests(parts: DataFrame) -> DataFrame:
     )
 
 
-def verify_declared_hashes(hashed: DataFrame, manifest: DataFrame) -> DataFrame:
+def verify_declared_hashes(
+    hashed: DataFrame, entries: DataFrame, rules: UploadRules = DEFAULT_RULES
+) -> DataFrame:
     """Compare what the manifests of delivery folders declare with the bytes that arrived."""
     keys = ["path_key", "fpath", "fname"]
-    lines = join_on_paths(_by_file(manifest), plan_hash_folders(hashed), ["fpath"], "left_semi")
+    hashed = materialize(hashed.select("fpath", "fname", "isdir", "hash"))
+    folders = hashed.selectExpr("fpath AS parent").distinct()
+    manifests = join_on_paths(manifest_files(entries, rules), folders, ["parent"], "left_semi")
     declared = (
-        with_path_key(lines, "fpath", "fname")
+        with_path_key(_by_file(read_manifests(manifests, rules)), "fpath", "fname")
         .withColumn("hash", F.lower("hash"))
         .groupBy(*keys)
         .agg(F.min("hash").alias("declared_hash"), F.count_distinct("hash").alias("n_declared"))
@@ -179,6 +197,11 @@ def stale_manifest_folders(
     )
 
 
+def _hash_where(entries: DataFrame, condition: str) -> DataFrame:
+    chosen = {name: F.expr(f"if({condition}, {name}, NULL)") for name in byte_columns(entries)}
+    return hash_files(entries.withColumns(chosen))
+
+
 def _by_file(manifest: DataFrame) -> DataFrame:
     return manifest.where("file IS NOT NULL").withColumnsRenamed(
         {"refpath": "fpath", "file": "fname"}

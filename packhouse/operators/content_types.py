@@ -69,7 +69,7 @@ def fit_content_types(training: DataFrame) -> PipelineModel | None:
 
 
 def predict_content_types(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """The ``predicted`` type of each example and its ``confidence``; a blind guess with no model."""
+    """Each example's ``predicted`` type and ``confidence``; a blind guess if there is no model."""
     if model is None:
         predicted, confidence = F.lit(CONTENT_TYPES[0]), F.lit(1 / len(CONTENT_TYPES))
     else:

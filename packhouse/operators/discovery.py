@@ -56,10 +56,12 @@ def resolve_roots(
     homes = _top_folders(entries, rules).where("name = lower(name)")
     if user is not None:
         homes = homes.where(F.col("name") == user.lower())
-    inboxes = entries.where(F.col("isdir") & (F.col("name") == rules.inbox))
+    inboxes = entries.where(F.col("isdir") & (F.col("name") == rules.inbox)).select(
+        F.col("parent").alias("home"), path_of().alias("inbox")
+    )
     return (
         homes.select(F.col("name").alias("username"), path_of().alias("home"))
-        .join(inboxes.select(F.col("parent").alias("home"), path_of().alias("inbox")), "home", "left")
+        .join(inboxes, "home", "left")
         .selectExpr("username", "home", "coalesce(inbox, home) AS root")
     )
 
@@ -185,4 +187,6 @@ def _top_folders(entries: DataFrame, rules: UploadRules) -> DataFrame:
 
 def _named_like_packs(entries: DataFrame) -> DataFrame:
     name = F.col("name")
-    return entries.where(F.col("isdir") & name.startswith(_PACK_PREFIX) & name.rlike(f"^{_PACK_NAME}"))
+    return entries.where(
+        F.col("isdir") & name.startswith(_PACK_PREFIX) & name.rlike(f"^{_PACK_NAME}")
+    )

@@ -80,7 +80,9 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
     jumps, n_before = nodes.selectExpr("id", "parent AS next"), None
     while True:
         landed_on = jumps.join(jumps.selectExpr("next AS id").distinct(), "id", "left_semi")
-        doubled = lookup(landed_on, jumps.selectExpr("id AS next", "next AS beyond"), "next", "inner")
+        doubled = lookup(
+            landed_on, jumps.selectExpr("id AS next", "next AS beyond"), "next", "inner"
+        )
         jumps, n_left = materialize_counting(doubled.selectExpr("id", "beyond AS next"))
         if n_left in (0, n_before):
             return jumps.select("id")
@@ -93,8 +95,11 @@ def nearest_goals(edges: DataFrame) -> DataFrame:
     ``edges`` has ``source``, ``target``, their distance in ``hops``, and whether the target
     ``is_goal``. Goals spread backwards along the edges until no source learns of a new one.
     """
+    edges, _ = materialize_counting(edges)
     into = edges.where("NOT is_goal").selectExpr("source", "target", "hops AS step")
-    offers = edges.where("is_goal").selectExpr("source", "target AS goal", "hops", "true AS is_news")
+    offers = edges.where("is_goal").selectExpr(
+        "source", "target AS goal", "hops", "true AS is_news"
+    )
     while True:
         shortest = offers.groupBy("source").agg(F.min("hops").alias("hops"))
         known, n_news = materialize_counting(
@@ -105,7 +110,9 @@ def nearest_goals(edges: DataFrame) -> DataFrame:
         )
         if n_news == 0:
             return known.drop("is_news")
-        passed_on = into.join(known.where("is_news").withColumnRenamed("source", "target"), "target")
+        passed_on = into.join(
+            known.where("is_news").withColumnRenamed("source", "target"), "target"
+        )
         offers = known.withColumn("is_news", F.lit(False)).unionByName(
             passed_on.selectExpr("source", "goal", "hops + step AS hops", "is_news")
         )
@@ -117,7 +124,7 @@ def connected_components(edges: DataFrame, max_tail: int = MAX_TAIL_EDGES) -> Da
     ``edges`` has the ends ``a`` and ``b``. In each pass every node merges into the first of its
     neighbourhood in a freshly hashed order (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). A node with many neighbours costs only a partial aggregate. The
-    last ``max_tail`` edges would take many more passes over next to nothing, so one task joins them.
+    last ``max_tail`` edges would take many passes over next to nothing, so one task joins them.
     """
     edges, n_edges = materialize_counting(_simple(edges))
     merges = []

@@ -167,14 +167,11 @@ def statement_containment(statements: DataFrame) -> DataFrame:
 
     forks = items.where("is_fork AND code IS NULL").selectExpr("id AS subject")
     ways_up = objects_of(statements, CONTAINED_IN, "id").join(forks, "subject", "left_semi")
-    edges = lookup(lookup(ways_up, anchors.where("goal IS NOT NULL"), "id", "inner"), coded, "goal")
-    nearest = graph.nearest_goals(
-        materialize(
-            edges.selectExpr(
-                "subject AS source", "goal AS target", "hops + 1 AS hops", "code IS NOT NULL AS is_goal"
-            )
-        )
+    reached = lookup(ways_up, anchors.where("goal IS NOT NULL"), "id", "inner")
+    edges = lookup(reached, coded, "goal").selectExpr(
+        "subject AS source", "goal AS target", "hops + 1 AS hops", "code IS NOT NULL AS is_goal"
     )
+    nearest = graph.nearest_goals(edges)
     placed = (
         lookup(nearest, coded, "goal", "inner")
         .unionByName(coded.selectExpr("*", "goal AS source", "0 AS hops"))
@@ -197,4 +194,6 @@ def statement_containment(statements: DataFrame) -> DataFrame:
 
 
 def _nodes(jurisdictions: DataFrame, is_goal: str = "false") -> DataFrame:
-    return jurisdictions.selectExpr("osm_id AS id", "parent_id AS parent", f"({is_goal}) AS is_goal")
+    return jurisdictions.selectExpr(
+        "osm_id AS id", "parent_id AS parent", f"({is_goal}) AS is_goal"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import utc_month
+from packhouse.operators.registry import registered_hashes
 from packhouse.operators.skew import (
     following,
     lookup,
@@ -28,7 +29,7 @@ def with_country(rows: DataFrame, jurisdictions: DataFrame) -> DataFrame:
 
 
 def registry_summary(origins: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Origins, open and defective ones, and bytes: overall, by country, by content type, by both."""
+    """Counts and bytes of origins: overall, by country, by content type, and by both."""
     local = origins.groupBy("jurisd_osm_id", "ctype").agg(
         F.expr("count(*) AS n_origins"),
         F.expr("count_if(is_open AND is_valid) AS n_open_valid"),
@@ -50,13 +51,12 @@ def pack_delivery_status(
 ) -> DataFrame:
     """How far each pack has come from its acceptance, through its folders and validated files,
     to the registry."""
-    known = origins.selectExpr("fhash AS hash", "true AS is_known").distinct()
     contents = files.groupBy("pack_id", F.expr("if(is_valid, hash, NULL) AS hash")).count()
     tallies = [
         donated_packs.selectExpr("pack_id", "1 AS n_donations"),
         packs.selectExpr("pack_id", "1 AS n_folders"),
         origins.selectExpr("pack_id", "1 AS n_origins").where("pack_id IS NOT NULL"),
-        lookup(contents, known, "hash").selectExpr(
+        lookup(contents, registered_hashes(origins), "hash").selectExpr(
             "pack_id",
             "count AS n_files",
             "if(hash IS NULL, 0, count) AS n_valid",
@@ -100,7 +100,9 @@ def file_versions(origins: DataFrame) -> DataFrame:
     )
 
 
-def donor_contributions(donated_packs: DataFrame, origins: DataFrame, donors: DataFrame) -> DataFrame:
+def donor_contributions(
+    donated_packs: DataFrame, origins: DataFrame, donors: DataFrame
+) -> DataFrame:
     """Each donor's packs and valid origins, and the donor's rank by bytes; ties share a rank."""
     packs = donated_packs.where("donor_id IS NOT NULL")
     given = packs.groupBy("donor_id").agg(
@@ -153,13 +155,14 @@ def registry_growth(origins: DataFrame, jurisdictions: DataFrame) -> DataFrame:
             "quiet_until": F.add_months(F.lead("month").over(in_time), -1),
         }
     )
+    # Each month with origins also stands for the empty months that follow it.
     through = F.coalesce("quiet_until", monthly.select(F.max("month")).scalar())
     return (
-        running.withColumn("months", F.sequence("month", through, F.expr("INTERVAL 1 MONTH")))
-        .select("*", F.posexplode("months"))
+        running.withColumn("n_empty", F.months_between(through, "month").cast("int"))
+        .selectExpr("*", "explode(sequence(0, n_empty)) AS pos")
         .selectExpr(
             "jurisd_base_id",
-            "col AS month",
+            "add_months(month, pos) AS month",
             "if(pos = 0, n_origins, 0) AS n_origins",
             "if(pos = 0, n_bytes, 0) AS n_bytes",
             "total_origins",

@@ -13,7 +13,10 @@ def layer_profiles(features: DataFrame) -> DataFrame:
     distinct_rows = features.groupBy(*features.columns).count()
     return (
         distinct_rows.select(
-            "origin_id", "count", F.isnull("geom").alias("is_null"), polygon_measures("geom").alias("shape")
+            "origin_id",
+            "count",
+            F.isnull("geom").alias("is_null"),
+            polygon_measures("geom").alias("shape"),
         )
         .groupBy("origin_id")
         .agg(

@@ -37,7 +37,9 @@ def profile_other_formats(origins: DataFrame, store_files: DataFrame) -> DataFra
         F.when(is_genuine, version).alias("version"),
         F.coalesce("failure", F.when(~is_genuine, "wrong_format")).alias("failure"),
     )
-    unpacked = unzip_members(materialize(unzip_blocks(archived_copies(origins, store_files, "kmz"))))
+    unpacked = unzip_members(
+        materialize(unzip_blocks(archived_copies(origins, store_files, "kmz")))
+    )
     return (
         sheets.join(_kml_counts(unpacked.rows), "origin_id", "left")
         .join(unpacked.failures, "origin_id", "left")
@@ -63,8 +65,10 @@ def _kml_counts(blocks: DataFrame) -> DataFrame:
         .withColumn("markup", F.regexp_replace(utf8_repaired(F.col("content")), _KML_FREE_TEXT, ""))
     )
     folders, placemarks = (
-        F.regexp_count("markup", F.lit(_KML_OPENING_TAG.format(tag))) for tag in ("Folder", "Placemark")
+        F.regexp_count("markup", F.lit(_KML_OPENING_TAG.format(tag)))
+        for tag in ("Folder", "Placemark")
     )
     return documents.groupBy("origin_id").agg(
-        F.sum(F.greatest(folders, F.lit(1))).alias("n_layers"), F.sum(placemarks).alias("n_features")
+        F.sum(F.greatest(folders, F.lit(1))).alias("n_layers"),
+        F.sum(placemarks).alias("n_features"),
     )

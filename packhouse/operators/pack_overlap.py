@@ -14,6 +14,9 @@ from packhouse.runtime import materialize
 MIN_SHARED = 3
 MIN_SIMILARITY = Fraction(3, 5)
 
+# The packs that hold one set are listed by up to this many tasks.
+_SALTS = 32
+
 
 def linked_pack_groups(hashed: DataFrame) -> DataFrame:
     """Group the packs of ``hash_deliveries`` that are connected through shared, non-empty content.
@@ -22,7 +25,9 @@ def linked_pack_groups(hashed: DataFrame) -> DataFrame:
     packs share gives a million links.
     """
     holdings = materialize(
-        hashed.where("NOT isdir").selectExpr("pack_id", "if(n_bytes > 0, hash, NULL) AS hash").distinct()
+        hashed.where("NOT isdir")
+        .selectExpr("pack_id", "if(n_bytes > 0, hash, NULL) AS hash")
+        .distinct()
     )
     contents = holdings.where("hash IS NOT NULL")
     hubs = contents.groupBy("hash").agg(F.min("pack_id").alias("a"), F.count("*").alias("n"))
@@ -67,8 +72,11 @@ def similar_packs(
     )
     pairs = _similar_sets(elements, min_shared, Fraction(min_similarity)).unionByName(twins)
     for side in ("a", "b"):
-        holders = packs.selectExpr(f"set_id AS {side}", f"pack_id AS pack_{side}")
-        pairs = pairs.join(holders, side)
+        holders = packs.selectExpr(
+            f"set_id AS {side}", f"pack_id AS pack_{side}", f"pmod(hash(pack_id), {_SALTS}) AS salt"
+        )
+        salted = pairs.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        pairs = salted.join(holders, [side, "salt"]).drop("salt")
     return pairs.where("a != b OR pack_a < pack_b").selectExpr(
         "least(pack_a, pack_b) AS pack_a",
         "greatest(pack_a, pack_b) AS pack_b",
@@ -86,11 +94,8 @@ def _similar_sets(elements: DataFrame, min_shared: int, threshold: Fraction) ->
     """
     p, q = threshold.numerator, threshold.denominator
     frequency = elements.groupBy("hash").agg((-F.count("*")).alias("rarity")).where("rarity < -1")
-    shared = materialize(
-        ordered_window(
-            lookup(elements, frequency, "hash", "inner"), ["set_id"], ["rarity", "hash"], rank=position()
-        )
-    )
+    shared = lookup(elements, frequency, "hash", "inner")
+    shared = materialize(ordered_window(shared, ["set_id"], ["rarity", "hash"], rank=position()))
     rare = shared.where(F.col("rank") >= min_shared)
     # Of a similar pair, the larger set shares at least t of itself and the smaller 2t / (1 + t).
     smaller = rare.where(f"rank * {p + q} >= size * {2 * p}").selectExpr(

@@ -24,10 +24,15 @@ def open_origins(origins: DataFrame) -> DataFrame:
     return origins.where("is_open AND is_valid")
 
 
+def registered_hashes(origins: DataFrame) -> DataFrame:
+    """Each ``hash`` that some origin has, with ``is_known`` as its mark in outer joins."""
+    hashes = origins.where("fhash IS NOT NULL").select("fhash").distinct()
+    return hashes.selectExpr("fhash AS hash", "true AS is_known")
+
+
 def unregistered_files(files: DataFrame, origins: DataFrame) -> DataFrame:
     """The valid files whose hash no origin has, whatever that origin's flags."""
-    known = origins.selectExpr("fhash AS hash").where("hash IS NOT NULL").distinct()
-    return lookup(files.where("is_valid"), known, "hash", "left_anti")
+    return lookup(files.where("is_valid"), registered_hashes(origins), "hash", "left_anti")
 
 
 def plan_copies(files: DataFrame, origins: DataFrame, store: str = "/store") -> DataFrame:

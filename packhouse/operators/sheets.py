@@ -154,7 +154,11 @@ def pack_sheet_changes(downloads: DataFrame) -> DataFrame:
             """CASE WHEN old IS NULL THEN 'added'
                     WHEN new IS NULL THEN 'removed'
                     ELSE 'changed' END AS change""",
-            *[f"{side}.{name} AS {side}_{name}" for name in PACK_DETAILS for side in ("old", "new")],
+            *[
+                f"{side}.{name} AS {side}_{name}"
+                for name in PACK_DETAILS
+                for side in ("old", "new")
+            ],
         )
     )
 

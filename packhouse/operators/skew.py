@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from packhouse.runtime import materialize
+from packhouse.runtime import materialize, materialize_counting
 
 
 def lookup(
@@ -28,6 +28,15 @@ def lookup(
     return rows.join(other.withColumns(restated), keys, how).withColumns(restated)
 
 
+def excluding(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is among the ``unwanted``, which are usually few or none.
+
+    Those are measured first, so ``rows`` is shuffled only if they are too many to broadcast.
+    """
+    keys, n_keys = materialize_counting(unwanted.select(key))
+    return lookup(rows, keys, key, "left_anti") if n_keys else rows
+
+
 def with_path_key(rows: DataFrame, *paths: str) -> DataFrame:
     """Add ``path_key``, a hash of text columns, to lead the keys of a join or grouping on them.
 

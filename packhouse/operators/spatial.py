@@ -1,4 +1,4 @@
-"""Which parcels a point lies in: a spatial join on a grid that adapts to the size of each parcel."""
+"""Which parcels a point lies in: a spatial join on a grid that adapts to each parcel's size."""
 
 from __future__ import annotations
 

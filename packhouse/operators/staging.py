@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.names import is_extension, path_of, stem
 from packhouse.operators.registry import open_origins
-from packhouse.operators.skew import ordered_window, position
+from packhouse.operators.skew import lookup, ordered_window, position
 from packhouse.rules import DEFAULT_STAGING, PARCELS, StagingRules
 from packhouse.sources.content import attach_bytes
 
@@ -36,7 +36,9 @@ def plan_staging(
     upload = path_of(F.coalesce("fmeta.fpath", F.lit("")), "fname")
     needed = [
         F.when(unplanned, _step(1, "prepare", F.lit(None), work_folder)),
-        F.when(unplanned & is_extension("fmeta.ext", "zip"), _step(2, "unzip", upload, work_folder)),
+        F.when(
+            unplanned & is_extension("fmeta.ext", "zip"), _step(2, "unzip", upload, work_folder)
+        ),
     ]
     if rules.load_parcels:
         shapefile = F.concat(stem("fname"), F.lit(".shp"))
@@ -101,10 +103,12 @@ def staged_parcels(
     in ``loaded`` were appended whole by the staging job and need no such record.
     """
     parcels = open_origins(origins).where(F.col("ctype") == PARCELS)
-    parcels = parcels.withColumnRenamed("id", "origin_id")
+    parcels = parcels.selectExpr("id AS origin_id", "kx_cmds")
     recorded = parcels.where(F.size("kx_cmds") == LOADED_COMMANDS)
-    rows = features.join(recorded, "origin_id", "left_semi")
-    return rows if loaded is None else rows.unionByName(loaded.join(parcels, "origin_id", "left_semi"))
+    rows = lookup(features, recorded, "origin_id", "left_semi")
+    if loaded is None:
+        return rows
+    return rows.unionByName(lookup(loaded, parcels, "origin_id", "left_semi"))
 
 
 def union_staged(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.names import hash_in_name, path_of
 from packhouse.functions.times import after
-from packhouse.operators.registry import expected_copies
+from packhouse.operators.registry import expected_copies, registered_hashes
 from packhouse.operators.skew import group_sum, lookup, lowest_per_key, ordered_window, position
 from packhouse.runtime import materialize
 from packhouse.sources.content import byte_columns, hash_files, only_wanted
@@ -30,9 +30,8 @@ def audit_content_store(origins: DataFrame, stored: DataFrame) -> DataFrame:
         ["origin_id"],
     )
     present = stored.selectExpr("name", "hash AS actual_hash", "true AS is_stored")
-    known = origins.selectExpr("fhash AS claimed", "true AS is_known").distinct()
-    names = expected.join(present, "name", "full").withColumn("claimed", hash_in_name("name"))
-    return lookup(names, known, "claimed").selectExpr(
+    names = expected.join(present, "name", "full").withColumn("hash", hash_in_name("name"))
+    return lookup(names, registered_hashes(origins), "hash").selectExpr(
         "name",
         "origin_id",
         "actual_hash",
@@ -47,7 +46,9 @@ def audit_content_store(origins: DataFrame, stored: DataFrame) -> DataFrame:
 
 def spare_sources(store_files: DataFrame, entries: DataFrame) -> DataFrame:
     """Every file that a lost copy might be restored from: ``source_kind``, ``source``, bytes."""
-    stored = store_files.selectExpr("'store' AS source_kind", "name AS source", *byte_columns(store_files))
+    stored = store_files.selectExpr(
+        "'store' AS source_kind", "name AS source", *byte_columns(store_files)
+    )
     uploaded = entries.where("NOT isdir").select(
         F.lit("upload").alias("source_kind"), path_of().alias("source"), *byte_columns(entries)
     )
@@ -67,7 +68,7 @@ def plan_repairs(origins: DataFrame, sources: DataFrame) -> DataFrame:
         .join(origins.selectExpr("id AS origin_id", "fhash AS hash"), "origin_id")
         .selectExpr("name", "origin_id", "status AS problem", "hash")
     )
-    first = lowest_per_key(hashed.drop("n_bytes"), ["hash"], ["source_kind", "source"])
+    first = lowest_per_key(hashed, ["hash"], ["source_kind", "source"])
     return lookup(damaged, first, "hash").fillna({"source_kind": "lost"})
 
 

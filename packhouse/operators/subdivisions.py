@@ -72,10 +72,11 @@ def subdivisions_from_triples(statements: DataFrame, countries: DataFrame) -> Da
         lang: objects_of(statements.where(F.col("lang") == lang), LABEL, f"label_{lang}")
         for lang in ("en", "es")
     }
+    # There is at most one such predicate per country. As literals they filter at the scan.
+    local_props = [row.local_prop for row in countries.select("local_prop").dropna().collect()]
     local_ids = (
-        statements.withColumnRenamed("predicate", "local_prop")
-        .join(countries, "local_prop", "left_semi")
-        .groupBy("subject", "local_prop")
+        statements.where(F.col("predicate").isin(local_props))
+        .groupBy("subject", F.col("predicate").alias("local_prop"))
         .agg(F.min("object").alias("local_id"))
     )
     return (
@@ -190,6 +191,37 @@ def new_jurisdictions(jurisdictions: DataFrame, candidates: DataFrame) -> DataFr
     return chosen.join(jurisdictions, "osm_id", "left_anti")
 
 
+def preview_load(jurisdictions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per country, what loading ``candidates`` would do, for whoever has to sign it off.
+
+    Each candidate is known already, is new, or loses to another with its ``osm_id``. Among the
+    new, ``n_label_clashes`` counts those whose label another place has or gets too; uploads filed
+    under such a label would be credited to only one of them.
+    """
+    added = new_jurisdictions(jurisdictions, candidates)
+    uses = jurisdictions.unionByName(added).groupBy("isolabel_ext").count()
+    gains = (
+        lookup(added, uses, "isolabel_ext")
+        .groupBy("parent_abbrev")
+        .agg(F.expr("count(*) AS n_new"), F.expr("count_if(count > 1) AS n_label_clashes"))
+    )
+    return (
+        candidates.join(jurisdictions.selectExpr("osm_id", "true AS is_known"), "osm_id", "left")
+        .groupBy("parent_abbrev")
+        .agg(F.count("*").alias("n_candidates"), F.count("is_known").alias("n_known"))
+        .join(gains, "parent_abbrev", "left")
+        .fillna(0)
+        .selectExpr(
+            "parent_abbrev AS country",
+            "n_candidates",
+            "n_known",
+            "n_candidates - n_known - n_new AS n_repeated",
+            "n_new",
+            "n_label_clashes",
+        )
+    )
+
+
 def subdivision_drift(jurisdictions: DataFrame, feed: DataFrame) -> DataFrame:
     """The fields of stored subdivisions that agree with none of their item's rows in ``feed``."""
     fields = ["isolabel_ext", "name", "name_en", "osm_id"]

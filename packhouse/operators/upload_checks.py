@@ -12,7 +12,7 @@ from packhouse.functions.formats import SIGNATURE_BYTES, detected_format, expect
 from packhouse.functions.names import enclosing_paths, extension, is_extension, path_of
 from packhouse.functions.text import utf8_repaired, without_byte_order_mark, without_final_cr
 from packhouse.operators import discovery
-from packhouse.operators.registry import PRECEDENCE
+from packhouse.operators.registry import PRECEDENCE, registered_hashes
 from packhouse.operators.skew import join_on_paths, lookup, lowest_per_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
@@ -46,8 +46,9 @@ def unreached_uploads(
     ).join(listed, "parent", "left_anti")
 
     above = enclosing_paths(F.regexp_replace(path_of(), r"/[^/]*+\z", ""))
+    climbed = unseen.select("parent", "name", "size", F.explode(above).alias("path"))
     return (
-        lookup(unseen.select("parent", "name", "size", F.explode(above).alias("path")), landmarks, "path")
+        lookup(climbed, landmarks, "path")
         .groupBy("parent", "name", "size")
         .agg(F.get(F.lit(list(_UNREACHED)), F.zeroifnull(F.max("stage"))).alias("reason"))
     )
@@ -61,7 +62,9 @@ def suggest_folder_labels(
     Names and labels meet in an equi-join on what is left of them after one deletion, so none is
     missed and no name is compared with all labels.
     """
-    labels = jurisdictions.where("isolabel_ext IS NOT NULL").selectExpr("isolabel_ext AS name", "osm_id")
+    labels = jurisdictions.where("isolabel_ext IS NOT NULL").selectExpr(
+        "isolabel_ext AS name", "osm_id"
+    )
     folders = discovery.root_folders(entries, discovery.resolve_roots(entries, rules=rules))
     unknown = materialize(
         lookup(folders, labels.select("name").distinct(), "name", "left_anti").select(
@@ -91,7 +94,8 @@ def suggest_folder_labels(
         .groupBy("typed", F.expr("int(typed != meant) AS distance"))
         .agg(F.min("first").alias("first"), F.sum("n_candidates").alias("n_candidates"))
     )
-    return lookup(unknown, lowest_per_key(by_distance, ["typed"], ["distance"]), "typed").selectExpr(
+    closest = lowest_per_key(by_distance, ["typed"], ["distance"])
+    return lookup(unknown, closest, "typed").selectExpr(
         "parent",
         "name",
         "first.name AS suggested_label",
@@ -132,8 +136,7 @@ def duplicate_uploads(hashed: DataFrame, origins: DataFrame) -> DataFrame:
             F.min(F.struct(*PRECEDENCE)).alias("first"),
         )
     )
-    known = origins.selectExpr("fhash AS hash", "true AS is_known").distinct()
-    return repeated.join(known, "hash", "left").select(
+    return repeated.join(registered_hashes(origins), "hash", "left").select(
         "hash",
         "n_files",
         "n_packs",
@@ -166,6 +169,40 @@ def uploads_since_registration(origins: DataFrame, entries: DataFrame) -> DataFr
     )
 
 
+def clearable_pack_folders(
+    entries: DataFrame,
+    packs: DataFrame,
+    origins: DataFrame,
+    store_files: DataFrame,
+    rules: UploadRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Whether each of the pack folders can be deleted without losing any content.
+
+    Every file below it counts, also one that the intake refuses or never sees; only manifests and
+    notes do not. A file is safe if its content is registered and some store file has its bytes.
+    """
+    files = discovery.maybe_delivered(entries, rules).where("NOT isdir")
+    kept = hash_files(store_files).selectExpr("hash", "true AS is_safe").distinct()
+    safe = kept.join(registered_hashes(origins), "hash", "left_semi")
+    by_folder = (
+        lookup(hash_files(files), safe, "hash")
+        .groupBy("parent")
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("count_if(is_safe IS NULL) AS n_at_risk"),
+            F.expr("sum(size) AS n_bytes"),
+        )
+        .withColumn("pack_path", F.explode(enclosing_paths("parent")))
+    )
+    counts = ["n_files", "n_at_risk", "n_bytes"]
+    below = by_folder.groupBy("pack_path").agg(*[F.sum(name).alias(name) for name in counts])
+    return (
+        packs.join(below, "pack_path", "left")
+        .fillna(0, counts)
+        .selectExpr("pack_path", "username", "pack_id", *counts, "n_at_risk = 0 AS is_clearable")
+    )
+
+
 def check_file_signatures(
     entries: DataFrame, jurisdictions: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -189,7 +226,9 @@ def csv_header_census(
     """How many delivered CSV files and packs have each header, by content type."""
 
     def read(candidates: DataFrame) -> DataFrame:
-        files = with_content(candidates.where(~F.col("isdir") & is_extension(extension("name"), "csv")))
+        files = with_content(
+            candidates.where(~F.col("isdir") & is_extension(extension("name"), "csv"))
+        )
         first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
         line = without_final_cr(without_byte_order_mark(F.col("line")))
         return (
@@ -225,7 +264,10 @@ def folder_usage(entries: DataFrame) -> DataFrame:
     below = (
         direct.withColumn("path", F.explode(enclosing_paths("parent")))
         .groupBy("path")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.max("last_modified").alias("last_modified"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.max("last_modified").alias("last_modified"),
+        )
     )
     described = [name for name in ("parent", "name", "owner_name") if name in entries.columns]
     folders = entries.where("isdir").select(*described, path_of().alias("path"))

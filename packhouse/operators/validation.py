@@ -54,7 +54,7 @@ def judge_hashed_files(
     donated_packs: DataFrame | None,
     rules: UploadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Judge ``hash_deliveries`` as if fresh manifests were in place, which leave out hidden files."""
+    """Verdicts on ``hash_deliveries`` as under fresh manifests, which leave out hidden files."""
     declared = {
         "hash": F.when(is_hashable(), F.col("hash")),
         "hashtype": F.lit(rules.hashtype("bin")),

@@ -34,6 +34,8 @@ def load_donors(workspace: Workspace, downloads: DataFrame) -> DataFrame:
     donors, _ = concurrently(
         workspace.spark,
         lambda: workspace.table("donors").replace(sheets.latest_donors(records)),
-        lambda: workspace.table("rejected_donor_records").replace(sheets.malformed_records(records)),
+        lambda: workspace.table("rejected_donor_records").replace(
+            sheets.malformed_records(records)
+        ),
     )
     return donors

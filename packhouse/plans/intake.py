@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.names import store_name
 from packhouse.operators import checksums, registry, validation
-from packhouse.operators.skew import lookup
 from packhouse.plans import donations
 from packhouse.plans.staging import record_staging_steps
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
-from packhouse.runtime import concurrently, materialize
+from packhouse.runtime import concurrently, materialize, materialize_counting
 from packhouse.sources.content import attach_bytes
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tree import scan_tree
@@ -28,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 class Archived(NamedTuple):
-    """The new ``files`` whose content is now whole in the store, and one of ``copies`` per name.
+    """The ``copies`` that new content needs, and for each whole one the first of its ``files``.
 
     A copy has ``target``, ``hash``, ``size``, ``n_sources`` and an ``action``: ``written``,
     ``rewritten``, ``kept``, or why it failed.
@@ -39,7 +38,7 @@ class Archived(NamedTuple):
 
 
 class Registered(NamedTuple):
-    """The ``origins`` and staging ``steps`` that a run added, and the registry's counts after it."""
+    """The ``origins`` and staging ``steps`` that a run added, and the counts after it."""
 
     origins: DataFrame
     steps: DataFrame
@@ -100,15 +99,24 @@ def hash_uploads(
     user: str | None = None,
     rules: UploadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Hash the delivered files, once for all the steps that follow."""
-    return materialize(checksums.hash_deliveries(entries, workspace.jurisdictions.read(), user, rules))
+    """Hash the delivered files, once for all the steps that follow.
+
+    A run over all of a real tree keeps its result in the table ``upload_hashes``. Later runs then
+    read only the files that are new or changed, unless the rules say not to trust file times.
+    """
+    hashes, is_real_tree = workspace.table("upload_hashes"), "location" in entries.columns
+    may_reuse = is_real_tree and rules.trust_file_times and hashes.live_folders()
+    hashed = checksums.hash_deliveries(
+        entries, workspace.jurisdictions.read(), user, rules, hashes.read() if may_reuse else None
+    )
+    return hashes.replace(hashed) if is_real_tree and user is None else materialize(hashed)
 
 
 def write_manifests(
     workspace: Workspace, hashed: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep the manifests of this run's folders in the table ``manifests``, apart from the uploads."""
-    return workspace.table("manifests").replace(checksums.manifest_parts(hashed, rules))
+    """Renew the manifests of the folders in ``hashed``, which are kept apart from the uploads."""
+    return workspace.manifests.upsert(checksums.manifest_parts(hashed, rules))
 
 
 def archive_uploads(
@@ -118,7 +126,7 @@ def archive_uploads(
     store: ContentStore,
     rules: UploadRules = DEFAULT_RULES,
 ) -> Archived:
-    """Write manifests for ``hashed``, and copy its acceptable, unregistered content to ``store``."""
+    """Write manifests for ``hashed`` and copy its acceptable, new content to ``store``."""
     judged = validation.judge_hashed_files(
         hashed, workspace.inputs.auth_users, workspace.donated_packs.read(), rules
     )
@@ -147,30 +155,27 @@ def register_files(
 
 
 def _copy_to_store(new_files: DataFrame, entries: DataFrame, store: ContentStore) -> Archived:
-    files = materialize(new_files.withColumn("target", store_name("hash", "ext")))
-    targets = files.groupBy("target", "hash").agg(
-        F.min(F.expr("struct(fpath AS parent, fname AS name)")).alias("source"),
-        F.count("*").alias("n_sources"),
-    )
-    held = store.inspect(targets.selectExpr("target AS name")).selectExpr(
-        "name AS target", "struct(hash, n_bytes) AS held"
-    )
-    plan = materialize(
-        targets.join(held, "target", "left").selectExpr(
-            "*",
-            """CASE WHEN held IS NULL THEN 'written'
-                    WHEN held.hash = hash THEN 'kept'
-                    ELSE 'rewritten' END AS action""",
+    first = F.min_by(F.struct(*new_files.columns), F.struct(*registry.PRECEDENCE))
+    targets = materialize(
+        new_files.groupBy(store_name("hash", "ext").alias("target"), "hash").agg(
+            first.alias("file"), F.count("*").alias("n_sources")
         )
     )
-    missing = plan.where("action != 'kept'").select("target", "hash", "source.*")
-    receipts = store.put(attach_bytes(missing, entries, ["parent", "name"]))
-    copies = plan.join(receipts.drop("hash"), "target", "left").selectExpr(
+    held, _ = materialize_counting(store.inspect(targets.selectExpr("target AS name")))
+    plan = targets.join(held.selectExpr("name AS target", "struct(hash) AS held"), "target", "left")
+    missing = plan.where("NOT held.hash <=> hash").selectExpr(
+        "target", "hash", "file.fpath AS parent", "file.fname AS name"
+    )
+    failures = store.put(attach_bytes(missing, entries, ["parent", "name"]))
+    outcomes = plan.join(failures, "target", "left")
+    copies = outcomes.selectExpr(
         "target",
         "hash",
-        "coalesce(failure, action) AS action",
-        "if(action = 'kept', held.n_bytes, size) AS size",
+        """CASE WHEN failure IS NOT NULL THEN failure
+                WHEN held IS NULL THEN 'written'
+                WHEN held.hash = hash THEN 'kept'
+                ELSE 'rewritten' END AS action""",
+        "if(failure IS NULL, file.n_bytes, NULL) AS size",
         "n_sources",
     )
-    failed = receipts.where("failure IS NOT NULL").select("target")
-    return Archived(lookup(files, failed, "target", "left_anti"), copies)
+    return Archived(outcomes.where("failure IS NULL").select("file.*"), copies)

@@ -19,7 +19,7 @@ from packhouse.sources.versioned import Table
 
 
 def append_jurisdictions(table: Table, candidates: DataFrame) -> DataFrame:
-    """Append the unknown ones of ``candidates``; return the whole table, those marked ``is_new``."""
+    """Append the unknown ``candidates``; return the whole table with those marked ``is_new``."""
     before = table.read()
     added = table.append(subdivisions.new_jurisdictions(before, candidates))
     return before.withColumn("is_new", F.lit(False)).unionByName(
@@ -49,7 +49,9 @@ def load_subdivision_files(
     )
     hierarchy, _ = concurrently(
         workspace.spark,
-        lambda: append_jurisdictions(table, subdivisions.normalize_subdivisions(feed, strict=strict)),
+        lambda: append_jurisdictions(
+            table, subdivisions.normalize_subdivisions(feed, strict=strict)
+        ),
         lambda: workspace.table("rejected_subdivisions").replace(sheets.malformed_records(feed)),
     )
     return hierarchy

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from packhouse.operators import loading, staging
 from packhouse.plans.workspace import Workspace
-from packhouse.rules import DEFAULT_SRID, DEFAULT_STAGING, PARCEL_STAGING, StagingRules
+from packhouse.rules import ADDRESSES, DEFAULT_SRID, DEFAULT_STAGING, PARCEL_STAGING, StagingRules
 from packhouse.runtime import concurrently
 from packhouse.sources import shapefiles, zip_files
 from packhouse.sources.zip_files import Loaded
@@ -56,7 +58,7 @@ def publish_parcels(workspace: Workspace) -> DataFrame:
 
 
 def unzip_archives(workspace: Workspace, entries: DataFrame) -> Loaded:
-    """Unpack every accepted zip into the table ``zip_members``, with ``unzip_failures`` beside it."""
+    """Unpack every accepted zip into the tables ``zip_members`` and ``unzip_failures``."""
     archives = staging.zipped_uploads(workspace.origins.read(), entries)
     blocks = workspace.table("zip_members").replace(zip_files.unzip_blocks(archives))
     members, failures = zip_files.unzip_members(blocks)
@@ -76,13 +78,19 @@ def load_geojson(workspace: Workspace, srid: int = DEFAULT_SRID) -> Loaded:
     return _publish(workspace, "geojson", loaded)
 
 
-def publish_addresses(workspace: Workspace) -> DataFrame:
-    """Expose the good records of archived address CSVs as the view ``all_addresses``.
+def publish_csv_deliveries(
+    workspace: Workspace,
+    view: str = ADDRESSES_VIEW,
+    ctype: str = ADDRESSES,
+    fields: Sequence[tuple[str, str]] = loading.ADDRESS_FIELDS,
+) -> DataFrame:
+    """Expose the archived CSVs of a content type as one view, typed by (name, type) pairs.
 
-    Returns all records, each with its ``status``.
+    The view has the good records. All records are returned, each with its ``status``.
     """
-    records = loading.load_csv_records(workspace.origins.read(), workspace.store.files())
-    records.where("status = 'ok'").drop("status").createOrReplaceTempView(ADDRESSES_VIEW)
+    origins, store_files = workspace.origins.read(), workspace.store.files()
+    records = loading.load_csv_records(origins, store_files, ctype, fields)
+    records.where("status = 'ok'").drop("status").createOrReplaceTempView(view)
     return records
 
 

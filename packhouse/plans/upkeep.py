@@ -21,9 +21,14 @@ def repair_content_store(workspace: Workspace, entries: DataFrame) -> DataFrame:
     sources = store_checks.spare_sources(workspace.store.files(), entries)
     plan = materialize(store_checks.plan_repairs(workspace.origins.read(), sources))
     restorable = plan.where("source IS NOT NULL").withColumnRenamed("name", "target")
-    receipts = workspace.store.put(attach_bytes(restorable, sources, ["source_kind", "source"]))
-    return plan.join(receipts.selectExpr("target AS name", "size"), "name", "left").select(
-        "name", "origin_id", "problem", "source_kind", "source", "size"
+    failures = workspace.store.put(attach_bytes(restorable, sources, ["source_kind", "source"]))
+    return plan.join(failures.toDF("name", "failure"), "name", "left").selectExpr(
+        "name",
+        "origin_id",
+        "problem",
+        "source_kind",
+        "source",
+        "if(failure IS NULL, n_bytes, NULL) AS size",
     )
 
 
@@ -39,11 +44,9 @@ def release_from_quarantine(
     decisions = materialize(store_checks.release_decisions(origins, stored, now, embargo))
     due = decisions.where("decision = 'release'").withColumn("target", F.col("name"))
     copies = due.select("name", "target", "hash").distinct()
-    receipts = workspace.repository.put(attach_bytes(copies, stored, ["name"]))
+    failures = workspace.repository.put(attach_bytes(copies, stored, ["name"]))
 
-    released = due.join(receipts.where("failure IS NOT NULL"), "target", "left_anti")
-    workspace.origins.replace(
-        origins.join(released.selectExpr("origin_id AS id", "false AS stays_open"), "id", "left")
-        .withColumn("is_open", F.coalesce("stays_open", "is_open"))
-    )
+    released = due.join(failures, "target", "left_anti").selectExpr("origin_id AS id", "decision")
+    is_open = F.expr("if(decision IS NULL, is_open, false)")
+    workspace.origins.replace(origins.join(released, "id", "left").withColumn("is_open", is_open))
     return decisions.select("origin_id", "embargo_end", "decision")

@@ -51,15 +51,19 @@ class Workspace:
 
     @cached_property
     def origins(self) -> Table:
-        return self._continued("origins", schemas.ORIGINS)
+        return self._continued("origins", schemas.ORIGINS, "id")
 
     @cached_property
     def donated_packs(self) -> Table:
-        return self._continued("donated_packs", schemas.DONATED_PACKS)
+        return self._continued("donated_packs", schemas.DONATED_PACKS, "pack_id")
 
     @cached_property
     def jurisdictions(self) -> Table:
-        return self._continued("jurisdictions", schemas.JURISDICTIONS)
+        return self._continued("jurisdictions", schemas.JURISDICTIONS, "osm_id")
+
+    @cached_property
+    def manifests(self) -> Table:
+        return self.table("manifests", schemas.MANIFESTS, ["path"])
 
     @cached_property
     def staging_steps(self) -> Table:
@@ -80,5 +84,5 @@ class Workspace:
         """The permanent home of content whose embargo is over."""
         return ContentStore(self.spark, self.folder("repository"))
 
-    def _continued(self, name: str, schema: str) -> Table:
-        return self.table(name, schema, initial=self.inputs.if_present(name))
+    def _continued(self, name: str, schema: str, key: str) -> Table:
+        return self.table(name, schema, [key], self.inputs.if_present(name))

@@ -26,9 +26,8 @@ def intake_run(spark: SparkSession, data_dir: str, user: str | None = None) -> D
     workspace = Workspace.trial(spark, data_dir)
     inputs = workspace.inputs
     _, registered = intake.run_intake(workspace, inputs.upload_entries, inputs.csv_downloads, user)
-    return registered.origins.select(
-        *_NEW_ORIGIN, "fmeta.username", "fmeta.ext", "fmeta.size", "fmeta.hashtype", "is_valid", "is_open"
-    )
+    upload = ("fmeta.username", "fmeta.ext", "fmeta.size", "fmeta.hashtype")
+    return registered.origins.select(*_NEW_ORIGIN, *upload, "is_valid", "is_open")
 
 
 def resume_stopped_intake(spark: SparkSession, data_dir: str) -> DataFrame:

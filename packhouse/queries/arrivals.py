@@ -58,7 +58,8 @@ def stream_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pack table after applying every downloaded sheet."""
     workspace = _backfill(spark, data_dir, packs.start_pack_refresh, "csv_downloads")
-    return packs.live_packs(workspace).read().drop("fetched_at", "record_no")
+    sources = packs.applied_records(workspace).read().select("pack_id", "download_id")
+    return workspace.donated_packs.read().join(sources, "pack_id", "left")
 
 
 def approx_distinct_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packhouse.operators import hierarchy, subdivisions
 from packhouse.plans import jurisdictions as jurisdiction_jobs
 from packhouse.plans.workspace import Workspace
+from packhouse.runtime import materialize
 from packhouse.sources.tables import Tables
 
 
@@ -38,6 +39,12 @@ def normalize_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return subdivisions.normalize_subdivisions(screened, keep=["download_id", "record_no"])
 
 
+def preview_subdivision_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the downloaded subdivisions would add to each country, and what would clash."""
+    candidates = materialize(normalize_subdivisions(spark, data_dir))
+    return subdivisions.preview_load(Tables(spark, data_dir).jurisdictions, candidates)
+
+
 def load_jurisdictions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the downloaded subdivisions; the whole hierarchy afterwards."""
     workspace = Workspace.trial(spark, data_dir)

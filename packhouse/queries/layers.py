@@ -24,6 +24,13 @@ def staging_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staging_worklist(Tables(spark, data_dir).origins)
 
 
+def planned_staging_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worklist once every waiting origin is planned: recorded commands, then new steps."""
+    workspace = Workspace.trial(spark, data_dir)
+    steps = staging_jobs.record_staging_steps(workspace, PARCEL_STAGING)
+    return staging.staging_worklist(workspace.origins.read(), steps)
+
+
 def unzip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every accepted zip, with their size and hash."""
     workspace = Workspace.trial(spark, data_dir)
@@ -52,7 +59,7 @@ def load_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_address_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every archived address CSV."""
-    return staging_jobs.publish_addresses(Workspace.trial(spark, data_dir))
+    return staging_jobs.publish_csv_deliveries(Workspace.trial(spark, data_dir))
 
 
 def union_staged_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,7 @@ def hash_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_declared_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload arrived as its manifest declares it."""
     tables = Tables(spark, data_dir)
-    manifest = checksums.read_manifests(tables.upload_entries)
-    return checksums.verify_declared_hashes(hashed_files(tables), manifest)
+    return checksums.verify_declared_hashes(hashed_files(tables), tables.upload_entries)
 
 
 def stale_manifest_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +118,15 @@ def uploads_since_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_checks.uploads_since_registration(tables.origins, tables.upload_entries)
 
 
+def clearable_pack_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pack folders hold nothing that the archive does not have intact."""
+    tables = Tables(spark, data_dir)
+    packs = discovery.pack_folders(tables.upload_entries, tables.jurisdictions)
+    return upload_checks.clearable_pack_folders(
+        tables.upload_entries, packs, tables.origins, tables.store_files
+    )
+
+
 def check_file_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's bytes are of the format that its extension claims."""
     tables = Tables(spark, data_dir)

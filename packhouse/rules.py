@@ -30,13 +30,18 @@ MUNICIPALITY_LEVEL = 8
 
 @dataclass(frozen=True)
 class UploadRules:
-    """Describes ``<base>/<user>[/<inbox>]/<jurisdiction>/_pk<N>[/<content type>]/<file>``."""
+    """Describes ``<base>/<user>[/<inbox>]/<jurisdiction>/_pk<N>[/<content type>]/<file>``.
+
+    With ``trust_file_times``, a file whose size and modification time have not changed is taken
+    to have the hash that it had before.
+    """
 
     base: str = "/home"
     inbox: str = "_inbox"
     manifest: str = "sha256sum.txt"
     notes: tuple[str, ...] = ("README.md", "README.txt")
     extensions: tuple[str, ...] = ACCEPTED_EXTENSIONS
+    trust_file_times: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "base", self.base.rstrip("/"))

@@ -66,10 +66,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Store one pass of a loop, and count in the same job the rows that meet a SQL condition.
+    """Materialize ``rows`` as a table, counting in the same job those that meet a SQL condition.
 
-    The rows go to a table, whose real size Spark then plans with. A checkpoint would keep the
-    estimate of the plan behind it, which is squared by every join of every pass.
+    Spark then plans with their real size. A checkpoint is cheaper but keeps the estimate of the
+    plan behind it, which in a loop is squared by every join of every pass.
     """
     spark, tally = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "pass")

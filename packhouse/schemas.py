@@ -30,6 +30,8 @@ ORIGINS = f"""
 
 STORE_FILES = "name string, size bigint, stored_at timestamp, content binary"
 
+MANIFESTS = "path string, part bigint, n_files bigint, text string"
+
 STAGING_STEPS = """
     origin_id bigint, step_no int, action string, source string, target string, srid int
 """

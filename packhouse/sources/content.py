@@ -20,8 +20,8 @@ from packhouse.sources import filesystem
 
 BYTE_COLUMNS = {"content": "binary", "location": "string"}
 
-# At eight bytes a key, the most that ``only_wanted`` broadcasts is 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# The most rows, of two longs each, that ``only_wanted`` ever broadcasts: 32 MB.
+FILTER_WORDS = 1 << 21
 
 
 def byte_columns(files: DataFrame) -> list[str]:
@@ -92,13 +92,16 @@ def with_content(files: DataFrame, first: int | None = None) -> DataFrame:
 def only_wanted(files: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Thin out ``files``, where they are scanned, ahead of a join with ``wanted``.
 
-    A run that needs a few files out of many then neither hashes nor shuffles the others. When too
-    many are wanted to broadcast their keys, all files go on and the join sorts them out.
+    A run that needs a few files out of many then neither hashes nor shuffles the others. Each
+    wanted key sets three bits in one of a fixed number of words, as in a Bloom filter: no wanted
+    file is lost, and past some ten million keys more and more others get through to the join.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return files
-    keys = wanted.select(F.xxhash64(*on).alias("_wanted"))
-    return files.join(F.broadcast(keys), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    key = ", ".join(on)
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return files.join(F.broadcast(words), is_set, "left_semi")
 
 
 def attach_bytes(wanted: DataFrame, files: DataFrame, on: Sequence[str]) -> DataFrame:

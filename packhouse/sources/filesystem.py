@@ -87,8 +87,8 @@ def blocks_of(stream) -> Iterator[bytes]:
         yield block
 
 
-def write_whole(location: str, blocks: Iterable[bytes]) -> int:
-    """Write a file that appears under its name complete or not at all; return its size.
+def write_whole(location: str, blocks: Iterable[bytes]) -> None:
+    """Write a file that appears under its name complete or not at all.
 
     If ``blocks`` raises, the draft is discarded and what had the name before stays.
     """
@@ -97,9 +97,9 @@ def write_whole(location: str, blocks: Iterable[bytes]) -> int:
     stream = system.open_output_stream(draft, compression=None)
     try:
         with stream:
-            size = sum(stream.write(block) for block in blocks)
+            for block in blocks:
+                stream.write(block)
     except Exception:
         system.delete_file(draft)
         raise
     system.move(draft, path)
-    return size

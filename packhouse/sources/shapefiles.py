@@ -28,7 +28,7 @@ from packhouse.functions.geometry import (
 )
 from packhouse.functions.names import stem
 from packhouse.functions.text import utf8_or_null
-from packhouse.operators.skew import lookup
+from packhouse.operators.skew import excluding
 from packhouse.rules import DEFAULT_SRID
 from packhouse.runtime import materialize
 from packhouse.sources.content import for_reading, open_bytes
@@ -66,7 +66,7 @@ def load_features(
     attributes: Sequence[tuple[str, str]] = PARCEL_ATTRIBUTES,
     srid: int = DEFAULT_SRID,
 ) -> Layers:
-    """Load from each archive the shapefile that is named like it; a layer loads whole or not at all.
+    """Load from each archive the shapefile that is named like it, wholly or not at all.
 
     ``archives`` has ``origin_id``, ``fname`` and the bytes or their location. ``attributes`` are
     (name, type) pairs; a blank or absent one is null. Coordinates are tagged with ``srid``, never
@@ -109,8 +109,7 @@ def load_features(
             "bundle.has_prj",
         )
     )
-    failed = bundles.where("status != 'ok'").select("origin_id")
-    features = lookup(rows, failed, "origin_id", "left_anti").select(
+    features = excluding(rows, bundles.where("status != 'ok'"), "origin_id").select(
         "origin_id", "gid", "geom", F.lit(srid).alias("srid"), *names
     )
     return Layers(features, bundles)

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from packhouse import schemas
 from packhouse.functions.evaluation import batched, expand_rows
 from packhouse.functions.names import path_of
-from packhouse.runtime import materialize, no_rows
+from packhouse.runtime import materialize_counting, no_rows
 from packhouse.sources import filesystem
 from packhouse.sources.content import for_reading, hash_files, only_wanted, open_bytes
 from packhouse.sources.tree import scan_tree
 
-_RECEIPTS = "target string, hash string, size bigint, failure string"
-
 
 class ContentStore:
     """A store folder, optionally on top of a table that holds the files archived before it.
@@ -60,16 +58,17 @@ class ContentStore:
 
 
 def store_content(copies: DataFrame, folder: str) -> DataFrame:
-    """Write the bytes of each row into ``folder`` as ``target``, and return the receipts.
+    """Write the bytes of each row into ``folder`` as ``target``, and return the failures.
 
     A file gets its name only once it is whole and was seen to have the row's ``hash``, so tasks
-    can be lost and repeated at any point. A receipt has ``target``, ``hash`` and either the
-    ``size`` written or a ``failure``: ``unsafe_name``, ``source_unreadable`` or ``source_changed``.
+    can be lost and repeated at any point. A ``target`` that was not written comes back with its
+    ``failure``: ``unsafe_name``, ``source_unreadable`` or ``source_changed``.
     """
     folder = filesystem.locate(copies.sparkSession, folder)
     filesystem.make_folder(folder)
     rows = for_reading(copies, "target", "hash")
-    return materialize(expand_rows(rows, partial(_copy, folder), _RECEIPTS))
+    failures = expand_rows(rows, partial(_copy, folder), "target string, failure string")
+    return materialize_counting(failures)[0]
 
 
 class _SourceChanged(Exception):
@@ -78,16 +77,16 @@ class _SourceChanged(Exception):
 
 def _copy(folder: str, target: str, expected: str, content, location) -> list[tuple]:
     if not filesystem.is_plain_name(target):
-        return [(target, expected, None, "unsafe_name")]
+        return [(target, "unsafe_name")]
     source = open_bytes(content, location)
     if source is None:
-        return [(target, expected, None, "source_unreadable")]
+        return [(target, "source_unreadable")]
     try:
         with source:
-            size = filesystem.write_whole(f"{folder}/{target}", _checked(source, expected))
+            filesystem.write_whole(f"{folder}/{target}", _checked(source, expected))
     except _SourceChanged:
-        return [(target, expected, None, "source_changed")]
-    return [(target, expected, size, None)]
+        return [(target, "source_changed")]
+    return []
 
 
 def _checked(source, expected: str) -> Iterator[bytes]:

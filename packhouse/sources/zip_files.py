@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from packhouse.functions.evaluation import expand_rows
+from packhouse.operators.skew import excluding
 from packhouse.sources.content import for_reading, open_bytes
 from packhouse.sources.filesystem import blocks_of
 
@@ -58,7 +59,7 @@ def unzip_blocks(archives: DataFrame) -> DataFrame:
 def unzip_members(blocks: DataFrame) -> Loaded:
     """Sort stored ``unzip_blocks`` into those of wholly readable archives, and the failures."""
     failures = blocks.where("failure IS NOT NULL").selectExpr("origin_id", "failure AS reason")
-    return Loaded(blocks.drop("failure").join(failures, "origin_id", "left_anti"), failures)
+    return Loaded(excluding(blocks.drop("failure"), failures, "origin_id"), failures)
 
 
 def flat_members(archive: zipfile.ZipFile) -> Iterator[tuple[str | None, zipfile.ZipInfo]]:

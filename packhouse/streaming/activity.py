@@ -54,9 +54,8 @@ def start_daily_uploads(workspace: Workspace, feed: Feed) -> StreamingQuery:
         )
         totals.replace(summed, batch)
 
-    events = _distinct_events(
-        workspace, feed, "uploaded_at", "received_at", "jurisd_osm_id", "size", "hash IS NULL AS is_unhashed"
-    )
+    columns = ("uploaded_at", "received_at", "jurisd_osm_id", "size", "hash IS NULL AS is_unhashed")
+    events = _distinct_events(workspace, feed, *columns)
     return feed.start(workspace, "daily_uploads", events, add)
 
 
@@ -114,7 +113,9 @@ def start_deliveries(
         deliveries(workspace).upsert(join_slots(theirs, gap), batch)
 
     totals = (
-        _distinct_events(workspace, feed, "lower(username) AS username", "uploaded_at", "pack_id", "size")
+        _distinct_events(
+            workspace, feed, "lower(username) AS username", "uploaded_at", "pack_id", "size"
+        )
         .groupBy("username", time_slot("uploaded_at", gap).alias("slot"), "pack_id")
         .agg(
             F.expr("min(uploaded_at) AS started_at"),

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from packhouse.plans.workspace import Workspace
-from packhouse.runtime import materialize, no_rows, scratch_folder, session_settings
+from packhouse.runtime import materialize, no_rows, scratch_folder, session_settings, task_count
 from packhouse.sources import filesystem
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STATE_STORE_SETTING: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
@@ -41,7 +42,9 @@ class Feed:
         folder = scratch_folder(spark, "feed")
         table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-        return cls(folder, ceil(n_files / batches), state_partitions=n_files)
+        return cls(
+            folder, ceil(n_files / batches), state_partitions=min(n_files, task_count(spark))
+        )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a stream with a declared schema."""

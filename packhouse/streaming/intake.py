@@ -10,7 +10,7 @@ from packhouse import schemas
 from packhouse.functions.names import path_of, store_name
 from packhouse.operators import registry
 from packhouse.operators.discovery import classify_files
-from packhouse.operators.skew import lowest_per_key
+from packhouse.operators.skew import lookup, lowest_per_key
 from packhouse.operators.validation import judge_files
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
@@ -95,7 +95,9 @@ def start_intake(
         needed = new_files.withColumns(
             {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
         )
-        copies = planned_copies(workspace).append(lowest_per_key(needed, ["target"], _PRECEDENCE), batch)
+        copies = planned_copies(workspace).append(
+            lowest_per_key(needed, ["target"], _PRECEDENCE), batch
+        )
         added = registry.register_origins(origins, copies, staging.database, _PRECEDENCE)
         workspace.origins.append(added, batch)
 
@@ -107,4 +109,4 @@ def streamed_origins(workspace: Workspace) -> DataFrame:
     """The origins that ``start_intake`` has registered, each with the ``event_id`` it came from."""
     events = planned_copies(workspace).read().selectExpr("hash AS fhash", *_PRECEDENCE)
     first = lowest_per_key(events, ["fhash"], _PRECEDENCE).select("fhash", "event_id")
-    return workspace.origins.read().join(first, "fhash")
+    return lookup(workspace.origins.read(), first, "fhash", "inner")

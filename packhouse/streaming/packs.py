@@ -13,15 +13,11 @@ from packhouse.runtime import concurrently, materialize
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 
-_PROVENANCE = {"fetched_at": "timestamp", "download_id": "bigint", "record_no": "bigint"}
 
-
-def live_packs(workspace: Workspace) -> Table:
-    """The pack table with the record that each row came from, null for a row that none has hit."""
-    schema = ", ".join([schemas.DONATED_PACKS, *map(" ".join, _PROVENANCE.items())])
-    unknown = {name: F.lit(None).cast(sql_type) for name, sql_type in _PROVENANCE.items()}
-    initial = workspace.donated_packs.read().withColumns(unknown)
-    return workspace.table("live_packs", schema, keys=["pack_id"], initial=initial)
+def applied_records(workspace: Workspace) -> Table:
+    """For each pack that a sheet has named, the most recent record and where it stood."""
+    schema = f"{schemas.DONATED_PACKS}, fetched_at timestamp, download_id bigint, record_no bigint"
+    return workspace.table("applied_pack_records", schema, keys=["pack_id"])
 
 
 def rejected_records(workspace: Workspace) -> Table:
@@ -31,20 +27,19 @@ def rejected_records(workspace: Workspace) -> Table:
 
 
 def start_pack_refresh(workspace: Workspace, feed: Feed) -> StreamingQuery:
-    """Upsert into ``live_packs`` each sound record that is more recent than its pack's row."""
+    """Upsert into the pack table each sound record that is the most recent for its pack so far."""
+    applied, rejected = applied_records(workspace), rejected_records(workspace)
 
     def apply(downloads: DataFrame, batch: str) -> None:
-        packs = live_packs(workspace)
         records = materialize(sheets.pack_records(downloads))
         recency = F.struct(*sheets.RECENCY)
-        held = packs.read().select("pack_id", recency.alias("held"))
-        newer = held.join(sheets.latest_packs(records), "pack_id", "right").where(
-            F.isnull("held") | (recency > F.col("held"))
-        )
+        held = applied.read().select("pack_id", recency.alias("held"))
+        candidates = sheets.latest_packs(records).join(held, "pack_id", "left")
+        newer = candidates.where(F.isnull("held") | (recency > F.col("held")))
         concurrently(
             workspace.spark,
-            lambda: packs.upsert(newer, batch),
-            lambda: rejected_records(workspace).upsert(sheets.malformed_records(records), batch),
+            lambda: workspace.donated_packs.upsert(applied.upsert(newer, batch), batch),
+            lambda: rejected.upsert(sheets.malformed_records(records), batch),
         )
 
     downloads = feed.read(workspace.spark, schemas.CSV_DOWNLOADS)

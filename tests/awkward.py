@@ -7,7 +7,7 @@ import json
 import zipfile
 from datetime import date, timedelta
 
-from tests.geodata import dbf_of, multipolygon, parcel_zip, shp_of, square, wkb_of, zip_of
+from tests.geodata import dbf_of, multipolygon, shp_of, square, wkb_of, zip_of
 from tests.support import SOME_TIME, download, event, listing, origin, sha256, stored, utc
 
 PACK = "/home/ana/_inbox/BR-SP/_pk001"
@@ -18,12 +18,19 @@ ITEM = "http://kb.example/entity/Q"
 
 def zips():
     records = [("a", " Rua Á ", "", "12.50"), ("b", "", "7", ""), ("c", "x", "8", "1e2")]
-    shapes = [[square(0, 0, 10), square(2, 2, 2)[::-1], square(20, 0, 5)], None, [square(0, 0, 1)[::-1]]]
+    shapes = [
+        [square(0, 0, 10), square(2, 2, 2)[::-1], square(20, 0, 5)],
+        None,
+        [square(0, 0, 1)[::-1]],
+    ]
     shp, dbf = shp_of(5, shapes), dbf_of(records)
     layers = {
         "sound": (shp, dbf),
         "deleted": (shp, dbf_of(records, deleted={0})),
-        "points": (shp_of(1, [(1.5, -2.0)]), dbf_of([("z", "r")], [("ZONE", "C", 2), ("REF", "C", 4)])),
+        "points": (
+            shp_of(1, [(1.5, -2.0)]),
+            dbf_of([("z", "r")], [("ZONE", "C", 2), ("REF", "C", 4)]),
+        ),
         "lines": (shp_of(3, [[[(0, 0), (1, 1)], [(2, 2), (3, 3), (4, 5)]]]), dbf_of(records[:1])),
         "void": (shp_of(5, []), dbf_of([])),
         "solid": (shp_of(11, [(1.0, 2.0)]), dbf_of(records[:1])),
@@ -35,10 +42,18 @@ def zips():
         "wordy": (shp, dbf_of([*records[:2], ("c", "x", "8", "much")])),
     }
     built = {
-        name: zip_of([(f"in/{name}.shp", shapefile), (f"in/{name}.dbf", table), (f"{name}.prj", b"")])
+        name: zip_of(
+            [(f"in/{name}.shp", shapefile), (f"in/{name}.dbf", table), (f"{name}.prj", b"")]
+        )
         for name, (shapefile, table) in layers.items()
     }
-    twice = [("a/", b""), ("a/v1.2.shp", shp), ("a/v1.2.dbf", dbf), ("old/v1.2.dbf", b"x"), ("v1.2.shx", b"")]
+    twice = [
+        ("a/", b""),
+        ("a/v1.2.shp", shp),
+        ("a/v1.2.dbf", dbf),
+        ("old/v1.2.dbf", b"x"),
+        ("v1.2.shx", b""),
+    ]
     hidden_damage = zip_of([("a/crc.txt", b"fine"), ("b/crc.txt", b"intact")], zipfile.ZIP_STORED)
     return built | {
         "v1.2": zip_of(twice),
@@ -53,7 +68,7 @@ def zips():
 
 
 ADDRESSES = (
-    '﻿any header\r\n\r\n1,"Rua ""A"", 1\r\nfundos",007,"",1,1,2024-02-29\r\n'
+    '\ufeffany header\r\n\r\n1,"Rua ""A"", 1\r\nfundos",007,"",1,1,2024-02-29\r\n'
     "2,on edge,,,10,5,\n3,in hole,,,3,3,\n4,on hole,,,2,3,\n5,corner,,,0,0,\n\n"
     "6,far,,,-0.5,900.25,\n7,same,,,1,1,\n8,no y,,,1,,\n9,bad,,,1e3,1,\n10,bad,,,1.,1,\n"
     "+11,bad,,,1,1,\n12,bad,,,1,1,2023-02-29\n13,short\n14,wide,,,1,1,,\n,,,,,,\n"
@@ -63,7 +78,10 @@ ADDRESSES = (
 GEOJSON = json.dumps(
     {
         "features": [
-            {"geometry": {"coordinates": [1, 2.5, 99], "type": "Point"}, "properties": {"ref": "é\n"}},
+            {
+                "geometry": {"coordinates": [1, 2.5, 99], "type": "Point"},
+                "properties": {"ref": "é\n"},
+            },
             {"geometry": {"type": "MultiPolygon", "coordinates": [[square(0.1, 1e-7, 3)]]}},
             {"geometry": {"type": "MultiPoint", "coordinates": []}, "properties": None},
             {"geometry": {"type": "MultiLineString", "coordinates": [[[0, 0], [-0.0, 1e21]]]}},
@@ -92,7 +110,8 @@ def upload_entries():
     manifest = (
         f"{sha256(b'roads')} *roads.csv\r\n{sha256(b'roads').upper()}  roads.csv\n\n indented *x\n"
         f"{sha256(b'')}  empty.json\nbb *two words.PDF\naa  two words.PDF\nalone\ncc *\n"
-        f"dd  a *star.csv\nee *gone.csv\n{sha256(b'notes')} *notes.txt\nff *.hidden.csv\ngg\t*locked.zip"
+        f"dd  a *star.csv\nee *gone.csv\n{sha256(b'notes')} *notes.txt\n"
+        "ff *.hidden.csv\ngg\t*locked.zip"
     )
     files = {
         f"{PACK}/sha256sum.txt": manifest.encode(),
@@ -107,12 +126,12 @@ def upload_entries():
         f"{PACK}/.hidden.csv": b"\nsecond line",
         f"{PACK}/.zip": b"3",
         f"{PACK}/line.zip\n": b"4",
-        f"{PACK}/kelvin.Kmz": b"5",
+        f"{PACK}/kelvin.\u212amz": b"5",
         f"{PACK}/locked.zip": None,
         f"{PACK}/README.md": b"6",
         f"{PACK}/readme.md": b"7",
         f"{PACK}/\U0001f600.pbf": b"123456OSMHeader",
-        f"{PACK}/￮.rar": b"<html>",
+        f"{PACK}/\uffee.rar": b"<html>",
         f"{PACK}/std/roads.csv": b"half written",
         f"{PACK}/lotes/deep.zip/z.csv": b"8",
         f"{PACK}/_pk2/inner.gz": b"\x1f\x8b kept",
@@ -129,15 +148,29 @@ def upload_entries():
         "/home/loose.txt": b"16",
     }
     files |= {f"{PACK}/lotes/{name}.zip": content for name, content in zips().items()}
-    contents = {2: "abcde", 20: "abcde", 21: "abcde", 22: "abc", 23: "abcxyz", 24: "ab", BIG_ID: "z"}
+    contents = {
+        2: "abcde",
+        20: "abcde",
+        21: "abcde",
+        22: "abc",
+        23: "abcxyz",
+        24: "ab",
+        BIG_ID: "z",
+    }
     for pack_id, letters in contents.items():
         files |= {f"/home/bo/BR/_pk{pack_id}/{letter}.pdf": letter.encode() for letter in letters}
     misspelt = ["br_sp", " BR ", "BR-S", "BR-SPP", "BR-XP", "BR-SÃO", "B", "BR-PS"]
-    folders = [f"/home/bo/{name}" for name in misspelt] + ["/home/bo/BR/_pk0", "/home/bo/BR-SP/_pk2/only/dir"]
+    folders = [f"/home/bo/{name}" for name in misspelt] + [
+        "/home/bo/BR/_pk0",
+        "/home/bo/BR-SP/_pk2/only/dir",
+    ]
     entries = listing(files, folders)
     detached = {"parent": "/home/nobody/BR/_pk1", "name": "a.csv", "isdir": False, "size": 5}
     newer = {"parent": PACK, "name": "late.tar.gz", "isdir": False, "size": 4, "content": b"late"}
-    return entries + [detached | {"modification": SOME_TIME}, newer | {"modification": utc(2024, 6, 1)}]
+    return entries + [
+        detached | {"modification": SOME_TIME},
+        newer | {"modification": utc(2024, 6, 1)},
+    ]
 
 
 def origins():
@@ -204,7 +237,9 @@ def staged_features():
         (99, 4, b"", None),
         (100, 1, holed, "left over from a stopped load"),
     ]
-    rows = [dict(zip(("origin_id", "gid", "geom", "street"), row)) | {"srid": 31983} for row in shapes]
+    rows = [
+        dict(zip(("origin_id", "gid", "geom", "street"), row)) | {"srid": 31983} for row in shapes
+    ]
     return rows + [{"origin_id": 11, "gid": 0, "geom": holed, "srid": 4326}]
 
 
@@ -214,18 +249,34 @@ def pack_descriptors():
     layers = {"z": {"file": 1}, 'a."b"': {"file": 2}, "é": {"file": 3}, "": {"file": 4}}
     layers |= {"dangling": {"file": 9}, "bare": 5, "null": None, "text": {"file": "1"}}
     whole = json.dumps({"layers": layers, "files": files}, indent=1)
-    bodies = [whole, whole[:-2], whole + "{}", f"[{whole}]", None, "", "null", "{}", "{'files': [{}]}"]
+    bodies = [
+        whole,
+        whole[:-2],
+        whole + "{}",
+        f"[{whole}]",
+        None,
+        "",
+        "null",
+        "{}",
+        "{'files': [{}]}",
+    ]
     bodies += ['{"files": [], "layers": {}}', '{"files": {"p": 1}, "layers": {"a": {"file": 1}}}']
-    bodies += ['\n {"files": [{"file": "\\u00e9\\n"}], "layers": ["a"]} ', '{"files": "[1]", "layers": "{}"}']
+    bodies += [
+        '\n {"files": [{"file": "\\u00e9\\n"}], "layers": ["a"]} ',
+        '{"files": "[1]", "layers": "{}"}',
+    ]
     return [{"doc_id": i, "pack_id": 1, "body": body} for i, body in enumerate(bodies)]
 
 
 def csv_downloads():
     packs = "/feeds/a/br-donatedPack.csv"
-    first = 'h\n1,5,ana,2020-01-01\n2,5,cy,\n2,5,bo,\n30,,,\nx,1,a,\n,1,a,\n3,-1,a,\n3,1,a,2020-1-1\n3,1\n'
-    second = f'﻿\r\nh\r\n1,5,ana,2020-01-01\r\n2,6,"bo",\r\n{BIG_ID},7,bo,\r\n31,"",a,\r\n32,1,"",'
+    first = 'h\n1,5,ana,2020-01-01\n2,5,cy,\n2,5,bo,\n30,,,\n'
+    first += 'x,1,a,\n,1,a,\n3,-1,a,\n3,1,a,2020-1-1\n3,1\n'
+    second = f'\ufeff\r\nh\r\n1,5,ana,2020-01-01\r\n2,6,"bo",\r\n{BIG_ID},7,bo,\r\n'
+    second += '31,"",a,\r\n32,1,"",'
     feed = (
-        f'h\nBR-SE,{ITEM}7,en,,018,,+0+3\nbr-x,{ITEM}8,"a,\nb","",n/a,7002,+593 2\n,{ITEM}9,,,"",7002,'
+        f'h\nBR-SE,{ITEM}7,en,,018,,+0+3\nbr-x,{ITEM}8,"a,\nb","",n/a,7002,+593 2'
+        f'\n,{ITEM}9,,,"",7002,'
         f"\nBR-A,{ITEM}x,a,b,,,\nBR-B,{ITEM}10,a,b,,-1,\nBR-SP,{ITEM}11,a,b,,2,{2**31}\nshort\n"
     )
     return [
@@ -235,7 +286,11 @@ def csv_downloads():
         download(5, packs, "", utc(2024, 3, 1)),
         download(6, packs, None, utc(2024, 4, 1)),
         download(7, "/feeds/b/cl-donatedPack.csv", "h\n1,5,,\n30,1,ana,", utc(2024, 1, 15)),
-        download(10, "/feeds/a/br-donor.csv", 'h\n5,a,b,"x\r\n""y""",\n5,, ,"",u\nx,a,b,c,d\n6,a\n007,,,z,'),
+        download(
+            10,
+            "/feeds/a/br-donor.csv",
+            'h\n5,a,b,"x\r\n""y""",\n5,, ,"",u\nx,a,b,c,d\n6,a\n007,,,z,',
+        ),
         download(11, "/feeds/a/wdquery-BR.csv", feed),
         download(12, "/feeds/a/wdquery-NA.csv", f"h\nNA-Ä,{ITEM}12,a,b,,,\n"),
         download(13, "/feeds/a/wdquery-ZZ.csv", f"h\nZZ-A,{ITEM}13,a,b,,,\n"),
@@ -244,7 +299,14 @@ def csv_downloads():
 
 
 def jurisdictions():
-    columns = ("osm_id", "parent_id", "admin_level", "isolabel_ext", "jurisd_base_id", "wikidata_id")
+    columns = (
+        "osm_id",
+        "parent_id",
+        "admin_level",
+        "isolabel_ext",
+        "jurisd_base_id",
+        "wikidata_id",
+    )
     rows = [
         (1, 1, 2, "BR", 76, 155),
         (50, None, 2, "BR", 77, None),
@@ -269,7 +331,8 @@ def jurisdictions():
 def kb_statements():
     text = """
         Q20 P300 BR-SP; Q20 P300 BR-XX; Q20 P300 BR-SP; Q20 P17 Q155; Q20 P17 Q1030; Q20 P17 Q4
-        Q20 label en en; Q20 label es es; Q20 label otro es; Q20 P402 9; Q20 P402 1000000; Q20 P9 007
+        Q20 label en en; Q20 label es es; Q20 label otro es; Q20 P402 9; Q20 P402 1000000
+        Q20 P9 007
         Q21 P300 BR-SQ; Q21 P17 Q155; Q21 label en en; Q21 label es es; Q21 P402 -1; Q21 P402 5
         Q22 P300 A; Q22 P17 Q155; Q22 label x en-gb; Q22 label x; Q23 P300 A; Q23 P17 Q298
         Q23 label a,"b" en; Q23 label c es; Q23 P473 +56; Q20 P131 Q1; Q24 P300 B
@@ -293,7 +356,14 @@ def upload_events():
         event(2, midnight + 59 * minute, fname="same.csv", username="ANA", hash=None),
         event(3, midnight + 89 * minute + timedelta(microseconds=1), fname="a.zip\n", pack_id=2),
         event(4, midnight, username="bo", pack_id=2, hash=sha256(b"a"), jurisd_osm_id=404),
-        event(5, midnight, username="stray", pack_id=4, fname="noext", received_at=midnight + 60 * minute),
+        event(
+            5,
+            midnight,
+            username="stray",
+            pack_id=4,
+            fname="noext",
+            received_at=midnight + 60 * minute,
+        ),
         event(6, midnight + 29 * minute, fname="same.csv", hash="h", received_at=utc(2026, 1, 1)),
         event(7, midnight, username="bo", pack_id=2, fname="b.PDF", hash="h", size=-1),
     ]
@@ -303,9 +373,18 @@ def upload_events():
 
 
 def tables():
-    countries = [("BR", 1, 155, "ACTIVE", "P9"), ("NA", -9, 1030, "backlog", None), ("CL", 60, 298, "PREPARING", "P473")]
+    countries = [
+        ("BR", 1, 155, "ACTIVE", "P9"),
+        ("NA", -9, 1030, "backlog", None),
+        ("CL", 60, 298, "PREPARING", "P473"),
+    ]
     packs = [(1, 5, "ana", date(2020, 1, 1)), (2, 5, "bo", None), (3, 7, "ana", None)]
-    packs += [(4, 8, "stray", None), (20, None, "bo", None), (21, 9, "Bo", None), (40, 9, None, None)]
+    packs += [
+        (4, 8, "stray", None),
+        (20, None, "bo", None),
+        (21, 9, "Bo", None),
+        (40, 9, None, None),
+    ]
     return {
         "upload_entries": upload_entries(),
         "upload_events": upload_events(),

@@ -16,7 +16,9 @@ from tests.support import read_table, run_sql, sha256
 
 def accepted(folder, ext):
     for row in read_table(folder, "origins"):
-        if row["is_open"] and row["is_valid"] and ((row["fmeta"] or {}).get("ext") or "").lower() == ext:
+        if row["is_open"] and row["is_valid"] and (
+            (row["fmeta"] or {}).get("ext") or ""
+        ).lower() == ext:
             yield row
 
 
@@ -76,7 +78,9 @@ def read_shapes(shp):
                 if not polygons or signed_area(ring) < 0:
                     polygons.append([])
                 polygons[-1].append(ring)
-            yield wkb_of("MultiLineString", parts) if kind == 3 else wkb_of("MultiPolygon", polygons)
+            yield wkb_of("MultiLineString", parts) if kind == 3 else wkb_of(
+                "MultiPolygon", polygons
+            )
         offset += 8 + 2 * struct.unpack_from(">i", shp, offset + 4)[0]
 
 
@@ -91,7 +95,9 @@ def read_records(dbf):
             dbf[at : at + 11].rstrip(b"\0").decode(): record.read(dbf[at + 16]).decode().strip(" ")
             for at in range(32, start - 1, 32)
         }
-        values = {name: cells.get(name.upper()) or None for name in ("ref", "street", "num", "area")}
+        values = {
+            name: cells.get(name.upper()) or None for name in ("ref", "street", "num", "area")
+        }
         yield values | {"area": values["area"] and float(values["area"])}
 
 
@@ -117,7 +123,9 @@ def sound_polygons(geom):
         polygons = []
         for _ in header(6)[1]:
             order, rings = header(3)
-            polygons.append([[take(f"{order}2d") for _ in range(*take(f"{order}I"))] for _ in rings])
+            polygons.append(
+                [[take(f"{order}2d") for _ in range(*take(f"{order}I"))] for _ in rings]
+            )
     except struct.error:
         return []
     is_sound = all(len(ring) >= 4 and ring[0] == ring[-1] for rings in polygons for ring in rings)
@@ -222,7 +230,9 @@ def layer_profiles(folder):
                 "min_y": min(ys, default=None),
                 "max_x": max(xs, default=None),
                 "max_y": max(ys, default=None),
-                "total_area": float(sum(abs(signed_area(ring)) * (-1 if i else 1) for i, ring in rings)),
+                "total_area": float(
+                    sum(abs(signed_area(ring)) * (-1 if i else 1) for i, ring in rings)
+                ),
             }
         )
     return profiles

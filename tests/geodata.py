@@ -33,7 +33,9 @@ def shp_of(shape_type, shapes):
         else:
             starts = [sum(map(len, shape[:i])) for i in range(len(shape))]
             points = [point for part in shape for point in part]
-            content = struct.pack(f"<i32x2i{len(starts)}i", shape_type, len(shape), len(points), *starts)
+            content = struct.pack(
+                f"<i32x2i{len(starts)}i", shape_type, len(shape), len(points), *starts
+            )
             content += b"".join(struct.pack("<2d", *point) for point in points)
         body += struct.pack(">2i", number, len(content) // 2) + content
     header = struct.pack(">i20xi", 9994, 50 + len(body) // 2)
@@ -48,7 +50,9 @@ def dbf_of(records, fields=PARCEL_FIELDS, deleted=(), encoding="utf-8"):
     data += b"\r"
     for i, record in enumerate(records):
         data += b"*" if i in deleted else b" "
-        data += b"".join(text.encode(encoding).ljust(field[2]) for text, field in zip(record, fields))
+        data += b"".join(
+            text.encode(encoding).ljust(field[2]) for text, field in zip(record, fields)
+        )
     return data + b"\x1a"
 
 

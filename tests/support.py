@@ -101,7 +101,12 @@ def origin(origin_id, content=None, path="/home/ana/BR/_pk1/a.zip", **others):
 def stored(original, ext, **others):
     """The store file for the bytes ``original``."""
     name = f"{sha256(original)}.{ext}"
-    return {"name": name, "size": len(original), "stored_at": SOME_TIME, "content": original} | others
+    return {
+        "name": name,
+        "size": len(original),
+        "stored_at": SOME_TIME,
+        "content": original,
+    } | others
 
 
 def download(download_id, path, body, fetched_at=SOME_TIME):
@@ -141,7 +146,9 @@ def run_sql(folder, sql):
 def assert_same_rows(actual, expected):
     """The same dicts in any order, with columns in the same order and floats nearly equal."""
     assert len(actual) == len(expected)
-    in_order = [sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)]
+    in_order = [
+        sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)
+    ]
     for got, wanted in zip(*in_order):
         assert list(got) == list(wanted)
         assert all(map(_same_value, got.values(), wanted.values())), (got, wanted)

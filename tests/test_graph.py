@@ -43,7 +43,9 @@ def test_walks_reach_their_goal_at_any_depth(nodes, parents):
     for node in sorted(parents):
         path, beyond = walk(parents, node, GOALS)
         found = (path[-1], False, len(path) - 1, path)
-        expected.append((node, *(found if path[-1] in GOALS else (None, beyond in path, None, None))))
+        expected.append(
+            (node, *(found if path[-1] in GOALS else (None, beyond in path, None, None)))
+        )
     assert rows_of(graph.walk_to_goal(nodes, with_path=True), "*") == expected
 
 
@@ -68,7 +70,9 @@ def test_components(spark, max_tail):
         groups = [group for group in groups if group not in touched] + [edge.union(*touched)]
 
     found = defaultdict(list)
-    components = graph.connected_components(spark.createDataFrame(edges, "a long, b long"), max_tail)
+    components = graph.connected_components(
+        spark.createDataFrame(edges, "a long, b long"), max_tail
+    )
     for node, component in rows_of(components, "id", "component"):
         found[component].append(node)
     assert sorted(found.values()) == sorted(sorted(group) for group in groups if len(group) > 1)

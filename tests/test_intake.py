@@ -1,5 +1,6 @@
 """The intake and the upkeep of the store, on a small tree whose verdicts are worked out by hand."""
 
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -26,7 +27,9 @@ FILES = {
     f"{PACK}/late.tar.gz": b"late",
     f"{PACK}/notes.txt": b"notes",
     f"{PACK}/README.md": b"about",
-    f"{PACK}/sha256sum.txt": manifest(**{"roads.csv": b"roads", "empty.json": b"", "notes.txt": b"notes"}),
+    f"{PACK}/sha256sum.txt": manifest(
+        **{"roads.csv": b"roads", "empty.json": b"", "notes.txt": b"notes"}
+    ),
     f"{PACK}/lotes/parcels.ZIP": b"parcels",
     f"{PACK}/lotes/sha256sum.txt": manifest(**{"parcels.ZIP": b"parcels"}),
     f"{PACK}/lotes/deep/z.csv": b"too deep",
@@ -49,9 +52,17 @@ VERDICTS = [
 ]
 STORE = {
     f"{sha256(data)}.{ext}": data
-    for data, ext in [(b"roads", "csv"), (b"roads", "json"), (b"", "json"), (b"late", "gz"), (b"parcels", "ZIP")]
+    for data, ext in [
+        (b"roads", "csv"),
+        (b"roads", "json"),
+        (b"", "json"),
+        (b"late", "gz"),
+        (b"parcels", "ZIP"),
+    ]
 }
-REGISTERED = [(name,) for name in ("a.zip", "empty.json", "late.tar.gz", "parcels.ZIP", "roads.csv")]
+REGISTERED = [
+    (name,) for name in ("a.zip", "empty.json", "late.tar.gz", "parcels.ZIP", "roads.csv")
+]
 
 
 @pytest.fixture
@@ -63,7 +74,9 @@ def workspace(make_workspace):
         donated_packs=[{"pack_id": key, "user_resp": user} for key, user in responsible.items()],
         jurisdictions=[{"osm_id": 1, "isolabel_ext": "BR"}, {"osm_id": 2, "isolabel_ext": "BR-SP"}],
         origins=[origin(7)],
-        csv_downloads=[download(1, "/feeds/a/br-donatedPack.csv", "header\n5,1,ana,\nfive,1,ana,\n")],
+        csv_downloads=[
+            download(1, "/feeds/a/br-donatedPack.csv", "header\n5,1,ana,\nfive,1,ana,\n")
+        ],
     )
 
 
@@ -79,12 +92,16 @@ def real_tree(tmp_path):
 def report(workspace, entries, **options):
     inputs = workspace.inputs
     packs = options.pop("packs", inputs.donated_packs)
-    files = validation.file_report_step2(entries, inputs.jurisdictions, inputs.auth_users, packs, **options)
+    files = validation.file_report_step2(
+        entries, inputs.jurisdictions, inputs.auth_users, packs, **options
+    )
     return rows_of(files, "username", "fid", "fname", "is_valid_err")
 
 
 def run(workspace):
-    return intake.run_intake(workspace, workspace.inputs.upload_entries, workspace.inputs.csv_downloads)
+    return intake.run_intake(
+        workspace, workspace.inputs.upload_entries, workspace.inputs.csv_downloads
+    )
 
 
 def files_in(workspace, folder):
@@ -103,7 +120,9 @@ def test_without_a_pack_table_an_account_is_enough(workspace):
 
 def test_a_real_tree_under_another_base_gives_the_same_report(workspace, real_tree):
     rules = UploadRules(base="/srv/uploads/")
-    assert report(workspace, intake.list_uploads(workspace, real_tree, rules), rules=rules) == VERDICTS
+    assert report(
+        workspace, intake.list_uploads(workspace, real_tree, rules), rules=rules
+    ) == VERDICTS
 
 
 def test_an_intake_archives_and_registers_each_content_once(workspace):
@@ -113,12 +132,14 @@ def test_an_intake_archives_and_registers_each_content_once(workspace):
     assert (first.n_open_valid, first.n_open_invalid) == (5, 0)
     assert rows_of(workspace.table("rejected_pack_records").read(), "reason") == [("bad_pack_id",)]
 
-    written = workspace.table("manifests").read().selectExpr(
+    written = workspace.manifests.read().selectExpr(
         "path AS parent", "'sha256sum.txt' AS name", "false AS isdir", "binary(text) AS content"
     )
     declared = rows_of(checksums.read_manifests(written), "refpath", "file", "hash")
     assert len(declared) == 8
-    assert all(sha256(FILES[str(Path(path).with_name(name))]) == found for path, name, found in declared)
+    assert all(
+        sha256(FILES[str(Path(path).with_name(name))]) == found for path, name, found in declared
+    )
 
     archived, second = run(workspace)
     assert archived.copies.isEmpty() and second.origins.isEmpty() and second.steps.isEmpty()
@@ -126,9 +147,15 @@ def test_an_intake_archives_and_registers_each_content_once(workspace):
 
 @pytest.mark.parametrize(
     ("owner", "step", "actions"),
-    [(ContentStore, "put", {"written"}), (intake, "register_files", {"kept"}), (intake, "record_staging_steps", set())],
+    [
+        (ContentStore, "put", {"written"}),
+        (intake, "register_files", {"kept"}),
+        (intake, "record_staging_steps", set()),
+    ],
 )
-def test_an_intake_stopped_at_any_step_is_finished_by_the_next(workspace, monkeypatch, owner, step, actions):
+def test_an_intake_stopped_at_any_step_is_finished_by_the_next(
+    workspace, monkeypatch, owner, step, actions
+):
     def stop(*_):
         raise InterruptedError
 
@@ -139,7 +166,9 @@ def test_an_intake_stopped_at_any_step_is_finished_by_the_next(workspace, monkey
     assert {action for (action,) in rows_of(archived.copies, "action")} == actions
     assert files_in(workspace, "store") == STORE
     assert rows_of(workspace.origins.read(), "fname") == REGISTERED
-    assert rows_of(workspace.staging_steps.read(), "action") == [("prepare",)] * 5 + [("unzip",)] * 2
+    assert rows_of(
+        workspace.staging_steps.read(), "action"
+    ) == [("prepare",)] * 5 + [("unzip",)] * 2
 
 
 def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tree):
@@ -152,6 +181,22 @@ def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tre
     assert set(STORE) - set(files_in(workspace, "store")) == {f"{sha256(b'late')}.gz"}
 
 
+def test_only_files_that_look_changed_are_hashed_again(workspace, real_tree):
+    def hashes(**rules):
+        entries = intake.list_uploads(workspace, real_tree)
+        hashed = intake.hash_uploads(workspace, entries, rules=UploadRules(**rules))
+        return rows_of(hashed.where("username = 'bo'"), "fname", "hash", "n_bytes")
+
+    hashes()
+    disguised = real_tree / "bo/BR/_pk2/copy.json"
+    modified = disguised.stat().st_mtime_ns
+    disguised.write_bytes(b"ROADS")
+    os.utime(disguised, ns=(modified, modified))
+    (real_tree / "bo/BR/_pk3/x.csv").write_bytes(b"new")
+    assert hashes() == [("copy.json", sha256(b"roads"), 5), ("x.csv", sha256(b"new"), 3)]
+    assert hashes(trust_file_times=False)[0] == ("copy.json", sha256(b"ROADS"), 5)
+
+
 def test_registering_by_manifest_works_user_by_user(workspace):
     entries = workspace.inputs.upload_entries
     of_bo = intake.register_uploads(workspace, entries, user="bo", staging=PARCEL_STAGING)
@@ -167,7 +212,10 @@ def test_the_command_line_takes_in_a_real_tree(spark, workspace, real_tree, tmp_
     sheets.mkdir(parents=True)
     (sheets / "br-donatedPack.csv").write_text("header\n3,1,bo,2024-01-01\n")
     where = ["--tables", workspace.inputs.folder, "--archive", workspace.root]
-    cli.main(["intake", *where, "--uploads", str(real_tree), "--sheets", str(tmp_path / "checkouts")], spark)
+    cli.main(
+        ["intake", *where, "--uploads", str(real_tree), "--sheets", str(tmp_path / "checkouts")],
+        spark,
+    )
     assert "5 origins registered" in capsys.readouterr().out
     assert files_in(workspace, "store").items() > STORE.items()
 
@@ -186,9 +234,20 @@ def test_after_a_repair_only_lost_copies_are_damaged(make_workspace):
         upload_entries=listing({"/home/ana/renamed": contents[1], "/home/ana/too": contents[0]}),
     )
     repairs = upkeep.repair_content_store(workspace, workspace.inputs.upload_entries)
-    assert rows_of(repairs, "origin_id", "source_kind", "size") == [(0, "store", 12), (1, "upload", 9), (2, "lost", None)]
-    audit = store_checks.audit_content_store(workspace.origins.read(), hash_files(workspace.store.files()))
-    assert rows_of(audit, "origin_id", "status") == [(0, "ok"), (1, "ok"), (2, "missing"), (None, "spare_copy")]
+    assert rows_of(repairs, "origin_id", "source_kind", "size") == [
+        (0, "store", 12),
+        (1, "upload", 9),
+        (2, "lost", None),
+    ]
+    audit = store_checks.audit_content_store(
+        workspace.origins.read(), hash_files(workspace.store.files())
+    )
+    assert rows_of(audit, "origin_id", "status") == [
+        (0, "ok"),
+        (1, "ok"),
+        (2, "missing"),
+        (None, "spare_copy"),
+    ]
 
 
 def test_a_release_copies_content_and_then_closes_its_origin(spark, make_workspace):
@@ -197,7 +256,9 @@ def test_a_release_copies_content_and_then_closes_its_origin(spark, make_workspa
         store_files=[stored(b"old", "zip")],
     )
     fresh = (f"{sha256(b'fresh')}.zip", sha256(b"fresh"), b"fresh")
-    workspace.store.put(spark.createDataFrame([fresh], "target string, hash string, content binary"))
+    workspace.store.put(
+        spark.createDataFrame([fresh], "target string, hash string, content binary")
+    )
     now = datetime.now(timezone.utc)
 
     first = upkeep.release_from_quarantine(workspace, now)

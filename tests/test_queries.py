@@ -1,4 +1,4 @@
-"""Every query against an independent statement of its result, on realistic and on awkward tables."""
+"""Every query against an independent statement of its result, on realistic and awkward tables."""
 
 from collections import Counter, defaultdict
 from math import ceil, floor
@@ -64,7 +64,9 @@ def test_distinct_content_estimates_are_close(spark, folder):
         day = row["uploaded_at"].date().isoformat()
         for period in (day, day[:7], "all") if row["hash"] is not None else ():
             hashes[period].add(row["hash"])
-    estimates = dict(rows_of(QUERIES["approx_distinct_contents"](spark, folder), "period", "n_contents"))
+    estimates = dict(
+        rows_of(QUERIES["approx_distinct_contents"](spark, folder), "period", "n_contents")
+    )
     assert estimates == pytest.approx({key: len(found) for key, found in hashes.items()}, 0.05, 2)
 
 
@@ -94,5 +96,7 @@ def test_content_types_are_predicted_far_better_than_by_guessing(spark, data_dir
     rows = rows_of(predictions)
     assert all(row["predicted"] in CONTENT_TYPES and 0 <= row["confidence"] <= 1 for row in rows)
     held_out = [row for row in rows if row["actual"]]
-    gain = sum((row["predicted"] == row["actual"]) - (commonest == row["actual"]) for row in held_out)
+    gain = sum(
+        (row["predicted"] == row["actual"]) - (commonest == row["actual"]) for row in held_out
+    )
     assert gain / len(held_out) >= 0.2

@@ -25,13 +25,18 @@ def test_refreshing_packs_again_changes_nothing(workspace):
 def test_malformed_donors_are_set_aside_as_written(workspace):
     donations.load_donors(workspace, workspace.inputs.csv_downloads)
     rejected = workspace.table("rejected_donor_records").read()
-    assert rows_of(rejected, "record", "reason") == [("6,a", "field_count"), ("x,a,b,c,d", "bad_donor_id")]
+    assert rows_of(rejected, "record", "reason") == [
+        ("6,a", "field_count"),
+        ("x,a,b,c,d", "bad_donor_id"),
+    ]
 
 
 def test_countries_load_from_a_csv_file_once(make_workspace, tmp_path):
     workspace = make_workspace()
     path = tmp_path / "countries.csv"
-    path.write_text('header\nNA,-195266,516,"Namibia, Republic of",ناميبيا,1030,,backlog\n', "utf-8")
+    path.write_text(
+        'header\nNA,-195266,516,"Namibia, Republic of",ناميبيا,1030,,backlog\n', "utf-8"
+    )
     for is_new in (True, False):
         loaded = jurisdictions.load_countries(workspace, path)
         assert rows_of(loaded, "*") == [
@@ -54,7 +59,9 @@ def test_subdivision_files_load_once_and_bad_records_are_set_aside(workspace):
 
 def test_a_trial_load_starts_afresh_and_leaves_the_hierarchy_alone(workspace):
     inputs = workspace.inputs
-    jurisdictions.try_subdivisions_from_statements(workspace, inputs.kb_statements, inputs.countries)
+    jurisdictions.try_subdivisions_from_statements(
+        workspace, inputs.kb_statements, inputs.countries
+    )
     folders = {path.name for path in Path(workspace.folder("subdivision_feed")).glob("*/country=*")}
     assert folders == {"country=BR", "country=CL", "country=NA"}
 
@@ -68,7 +75,10 @@ def test_a_trial_load_starts_afresh_and_leaves_the_hierarchy_alone(workspace):
 def test_the_saved_classifier_predicts_as_the_fitted_one(make_workspace):
     examples = [("docs", "termo"), ("vias", "ruas"), ("std", "ruas")] * 7
     workspace = make_workspace(
-        origins=[origin(i, path=f"/{word}_{i}.zip", ctype=ctype) for i, (ctype, word) in enumerate(examples)]
+        origins=[
+            origin(i, path=f"/{word}_{i}.zip", ctype=ctype)
+            for i, (ctype, word) in enumerate(examples)
+        ]
         + [origin(99, path="/", fmeta=None)]
     )
     predictions = models.learn_content_types(workspace)
@@ -84,7 +94,9 @@ def test_the_saved_classifier_predicts_as_the_fitted_one(make_workspace):
 
 def test_with_nothing_to_learn_from_the_guess_is_blind(make_workspace):
     workspace = make_workspace(origins=[origin(1)])
-    assert rows_of(models.learn_content_types(workspace), "role", "confidence") == [("untyped", 1 / 6)]
+    assert rows_of(
+        models.learn_content_types(workspace), "role", "confidence"
+    ) == [("untyped", 1 / 6)]
     assert models.saved_content_type_model(workspace) is None
 
 

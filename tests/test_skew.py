@@ -26,7 +26,9 @@ def lopsided(spark):
     rng = random.Random(1)
     keys = ["hot"] * 150 + [None] * 80 + [f"k{rng.randrange(30)}" for _ in range(70)]
     rng.shuffle(keys)
-    rows = [(key, i, rng.randrange(-3, 4), rng.choice([None, "a", "b"])) for i, key in enumerate(keys)]
+    rows = [
+        (key, i, rng.randrange(-3, 4), rng.choice([None, "a", "b"])) for i, key in enumerate(keys)
+    ]
     return spark.createDataFrame(rows, "key string, id int, weight int, value string")
 
 
@@ -77,6 +79,8 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark, join):
 
 
 def test_picks_put_nulls_behind_values(spark):
-    rows = spark.createDataFrame([(1, None, 0), (1, "b", 1), (1, "b", None)], "k int, a string, b int")
+    rows = spark.createDataFrame(
+        [(1, None, 0), (1, "b", 1), (1, "b", None)], "k int, a string, b int"
+    )
     assert rows_of(skew.lowest_per_key(rows, ["k"], ["a", "b"]), "*") == [(1, "b", 1)]
     assert rows_of(skew.greatest_per_key(rows, ["k"], ["a", "b"]), "*") == [(1, "b", 1)]

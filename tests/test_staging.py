@@ -40,9 +40,14 @@ def test_staging_loads_each_layer_once_and_retries_failures(spark, make_workspac
 
 def test_a_large_member_is_unpacked_in_blocks(make_workspace):
     large = b"0123456789" * (BLOCK_BYTES // 4)
-    archives = {"/home/a.zip": zip_of([("x/large", large), ("empty", b"")]), "/home/b.zip": b"no zip"}
+    archives = {
+        "/home/a.zip": zip_of([("x/large", large), ("empty", b"")]),
+        "/home/b.zip": b"no zip",
+    }
     workspace = make_workspace(
-        upload_entries=listing(archives), origins=[origin(i, b"", path) for i, path in enumerate(archives)]
+        upload_entries=listing(archives), origins=[
+            origin(i, b"", path) for i, path in enumerate(archives)
+        ]
     )
     blocks, failures = staging.unzip_archives(workspace, workspace.inputs.upload_entries)
     rows = rows_of(blocks, "member", "block_no", "size", "sha256", "content")
@@ -72,15 +77,22 @@ def test_only_good_addresses_are_published(spark, make_workspace):
     workspace = make_workspace(
         origins=[origin(1, text, "/a.csv", ctype="enderecos")], store_files=[stored(text, "csv")]
     )
-    assert rows_of(staging.publish_addresses(workspace), "status") == [("field_count",), ("ok",)]
-    assert rows_of(spark.table(staging.ADDRESSES_VIEW), "house_number", "x", "y") == [("007", 1.5, -2.0)]
+    assert rows_of(
+        staging.publish_csv_deliveries(workspace), "status"
+    ) == [("field_count",), ("ok",)]
+    assert rows_of(
+        spark.table(staging.ADDRESSES_VIEW), "house_number", "x", "y"
+    ) == [("007", 1.5, -2.0)]
 
 
 def test_other_formats_are_profiled_as_far_as_they_can_be_read(make_workspace):
     kml = b"""<kml><Folder><Placemark id="a"/><k:Placemark></k:Placemark></Folder><Folder/>
         <!-- <Placemark> --><![CDATA[<Folder>]]><Placemarks/></kml>"""
     files = [
-        ("kmz", zip_of([("doc.kml", kml), ("more/B.KML", b"<Placemark/>"), ("icon.png", b"<Folder>")])),
+        (
+            "kmz",
+            zip_of([("doc.kml", kml), ("more/B.KML", b"<Placemark/>"), ("icon.png", b"<Folder>")]),
+        ),
         ("kmz", zip_of([("icon.png", b"")])),
         ("kmz", zip_of([("doc.kml", kml)])[:-30]),
         ("DWG", b"AC1027\0"),
@@ -88,7 +100,9 @@ def test_other_formats_are_profiled_as_far_as_they_can_be_read(make_workspace):
         ("pbf", b"<html>"),
     ]
     inputs = make_workspace(
-        origins=[origin(i, data, f"/a.{ext}") for i, (ext, data) in enumerate([*files, ("rar", b"gone")])],
+        origins=[
+            origin(i, data, f"/a.{ext}") for i, (ext, data) in enumerate([*files, ("rar", b"gone")])
+        ],
         store_files=[stored(data, ext) for ext, data in files],
     ).inputs
     profiles = other_formats.profile_other_formats(inputs.origins, inputs.store_files)
@@ -108,7 +122,9 @@ def test_points_find_parcels_of_every_size_and_shape(spark):
     shapes = []
     for _ in range(60):
         x, y, reach = rng.randint(-20, 20), rng.randint(-20, 20), rng.choice([1, 4, 16, 10**7])
-        corners = [(x + rng.randint(-reach, reach), y + rng.randint(-reach, reach)) for _ in range(5)]
+        corners = [
+            (x + rng.randint(-reach, reach), y + rng.randint(-reach, reach)) for _ in range(5)
+        ]
         shapes.append([[*corners, corners[0]]])
     parcels = [(rng.randrange(4), rng.randrange(-15, 15), rng.choice(shapes)) for _ in range(120)]
     points = [(rng.randint(-40, 40) / 2, rng.randint(-40, 40) / 2) for _ in range(150)]

@@ -38,7 +38,9 @@ def test_a_table_continues_its_initial_rows_until_replaced(table, pairs):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     with pytest.raises(PySparkException):
-        table.replace(pairs((2, "a"), (3, "b")).selectExpr("k", "if(k = 3, raise_error('stop'), v) AS v"))
+        table.replace(
+            pairs((2, "a"), (3, "b")).selectExpr("k", "if(k = 3, raise_error('stop'), v) AS v")
+        )
     assert rows_of(table.read(), "*") == [(1, "initial")]
 
 
@@ -60,7 +62,9 @@ def test_upserts_replace_whole_keys_and_are_folded_in(table, pairs, monkeypatch)
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=len)
+        context = SimpleNamespace(
+            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=len
+        )
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     assert runtime.shared_folder(cluster({"spark.checkpoint.dir": "hdfs://a/b/"})) == "hdfs://a/b"
@@ -70,12 +74,20 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_registry_export_loses_nothing(make_workspace, tmp_path):
     rng = random.Random(8)
-    texts = ["".join(rng.choices('a ,"\r\n\t\\#\0é﻿\U0001f600', k=rng.randrange(5))) for _ in range(400)]
+    texts = [
+        "".join(rng.choices('a ,"\r\n\t\\#\0é\ufeff\U0001f600', k=rng.randrange(5)))
+        for _ in range(400)
+    ]
     origins = [
-        origin(i, b"", f"/{text}/x", fname=text, fhash=rng.choice([None, text]), kx_cmds=[text, None])
+        origin(
+            i, b"", f"/{text}/x", fname=text, fhash=rng.choice([None, text]), kx_cmds=[text, None]
+        )
         for i, text in enumerate([*texts, "null", "NA", "\\N", '""', "x" * 100_000])
     ]
-    origins += [origin(-1, modification=utc(1500, 1, 2, 3, 4, 5, 678901)), origin(-2, fmeta={}, config={})]
+    origins += [
+        origin(-1, modification=utc(1500, 1, 2, 3, 4, 5, 678901)),
+        origin(-2, fmeta={}, config={}),
+    ]
     registry = make_workspace(origins=origins).origins.read()
 
     csv_files.export_origin_csv(registry.limit(1), tmp_path / "export")
@@ -90,7 +102,9 @@ def test_the_registry_export_loses_nothing(make_workspace, tmp_path):
 
 def test_an_external_csv_is_typed_by_name_and_type_pairs(spark, tmp_path):
     (tmp_path / "x7").write_text('any,header\n1,"a ""b"""\n,""\n')
-    view = csv_files.external_csv_table(spark, tmp_path, 7, [("gid", "int"), ("street", "string")], 2)
+    view = csv_files.external_csv_table(
+        spark, tmp_path, 7, [("gid", "int"), ("street", "string")], 2
+    )
     assert view == "fdw7_2"
     assert rows_of(spark.table(view), "gid", "street") == [(1, 'a "b"'), (None, "")]
 
@@ -121,7 +135,7 @@ def test_locations_on_an_object_store_keep_their_names(monkeypatch):
     bucket = arrow_fs._MockFileSystem()
     monkeypatch.setitem(filesystem._connections, "s3://bucket/", (bucket, "bucket"))
     filesystem.make_folder("s3a://bucket/a")
-    assert filesystem.write_whole("s3a://bucket/a/50% #1?.gz", [b"ab", b"c"]) == 3
+    filesystem.write_whole("s3a://bucket/a/50% #1?.gz", [b"ab", b"c"])
     assert filesystem.names_in("s3a://bucket/a") == ["50% #1?.gz"]
     assert bucket.open_input_file("bucket/a/50% #1?.gz").read() == b"abc"
 
@@ -135,21 +149,28 @@ def test_the_store_takes_only_whole_files_with_the_right_hash(spark, tmp_path):
         ("unreadable.csv", sha256(b"a"), None),
         ("../escape.csv", sha256(b"a"), b"a"),
     ]
-    receipts = store.put(spark.createDataFrame(copies, "target string, hash string, content binary"))
-    assert rows_of(receipts, "target", "size", "failure") == [
-        ("../escape.csv", None, "unsafe_name"),
-        ("changed.csv", None, "source_changed"),
-        ("empty.csv", 0, None),
-        ("good.gz", 1, None),
-        ("unreadable.csv", None, "source_unreadable"),
+    failures = store.put(
+        spark.createDataFrame(copies, "target string, hash string, content binary")
+    )
+    assert rows_of(failures, "*") == [
+        ("../escape.csv", "unsafe_name"),
+        ("changed.csv", "source_changed"),
+        ("unreadable.csv", "source_unreadable"),
     ]
     written = {path.name: path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file()}
     assert written == {"good.gz": b"a", "empty.csv": b""}
 
 
-@pytest.mark.parametrize("max_keys", [0, 10])
-def test_bytes_are_attached_with_or_without_a_broadcast(spark, monkeypatch, max_keys):
-    monkeypatch.setattr(content, "MAX_BROADCAST_KEYS", max_keys)
+def test_unwanted_files_are_dropped_before_the_join(spark):
+    files = spark.range(20_000).selectExpr("id", "string(id) AS name")
+    passed = rows_of(content.only_wanted(files, files.where("id < 500"), ["name"]), "id")
+    assert passed[:500] == [(i,) for i in range(500)]
+    assert len(passed) < 510
+
+
+@pytest.mark.parametrize("n_words", [1, 1000])
+def test_bytes_are_attached_exactly_however_full_the_filter(spark, monkeypatch, n_words):
+    monkeypatch.setattr(content, "FILTER_WORDS", n_words)
     files = spark.createDataFrame([("a", b"1"), ("b", b"2")], "name string, content binary")
     wanted = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "name string")
     attached = content.attach_bytes(wanted, files, ["name"])

@@ -64,24 +64,32 @@ def run_with_a_crash(workspace, tmp_path, monkeypatch):
 def test_each_content_is_registered_once(workspace, run_with_a_crash):
     run_with_a_crash(intake.start_intake)
     assert rows_of(intake.streamed_origins(workspace), "fhash", "event_id") == [("x", 1), ("y", 5)]
-    assert [fhash for _, fhash in rows_of(workspace.origins.read(), "id", "fhash")] == ["known", "x", "y"]
+    assert [
+        fhash for _, fhash in rows_of(workspace.origins.read(), "id", "fhash")
+    ] == ["known", "x", "y"]
     assert rows_of(intake.planned_copies(workspace).read(), "target") == [("x.csv",), ("y.csv",)]
 
 
 def test_each_event_gets_one_verdict(workspace, run_with_a_crash):
     run_with_a_crash(intake.start_file_verdicts)
-    assert rows_of(intake.accepted_uploads(workspace).read(), "event_id") == [(1,), (2,), (4,), (5,)]
+    assert rows_of(
+        intake.accepted_uploads(workspace).read(), "event_id"
+    ) == [(1,), (2,), (4,), (5,)]
     assert rows_of(intake.refused_uploads(workspace).read(), "event_id") == [(3,)]
 
 
 def test_daily_totals_count_each_event_once(workspace, run_with_a_crash):
     run_with_a_crash(activity.start_daily_uploads)
-    assert rows_of(activity.daily_uploads(workspace).read(), "*") == [(SOME_TIME.date(), None, 5, 40, 1, 1)]
+    assert rows_of(activity.daily_uploads(workspace).read(), "*") == [
+        (SOME_TIME.date(), None, 5, 40, 1, 1)
+    ]
 
 
 def test_a_late_upload_does_not_replace_a_newer_one(workspace, run_with_a_crash):
     run_with_a_crash(activity.start_current_files)
-    inventory = rows_of(activity.current_files(workspace).read(), "fname", "event_id", "size", "n_uploads")
+    inventory = rows_of(
+        activity.current_files(workspace).read(), "fname", "event_id", "size", "n_uploads"
+    )
     assert inventory == [("a.csv", 4, 10, 1), ("b.csv", 2, None, 3), ("c.csv", 5, 10, 1)]
 
 
@@ -98,6 +106,8 @@ def test_an_older_sheet_never_overwrites_a_newer_one(workspace, run_with_a_crash
     newer = download(1, path, "header\n1,,,\n", utc(2024, 2, 1))
     older = download(2, path, "header\n1,5,old,\n3,5,cy,\nbad\n", utc(2024, 1, 1))
     run_with_a_crash(packs.start_pack_refresh, "csv_downloads", ([newer], [older]))
-    live = rows_of(packs.live_packs(workspace).read(), "pack_id", "user_resp", "download_id")
-    assert live == [(1, None, 1), (2, "bo", None), (3, "cy", 2)]
+    responsible = rows_of(workspace.donated_packs.read(), "pack_id", "user_resp")
+    assert responsible == [(1, None), (2, "bo"), (3, "cy")]
+    sources = rows_of(packs.applied_records(workspace).read(), "pack_id", "download_id")
+    assert sources == [(1, 1), (3, 2)]
     assert rows_of(packs.rejected_records(workspace).read(), "record") == [("bad",)]

@@ -17,10 +17,14 @@ def test_csv_records_come_back_as_they_were_written(spark):
     rng = random.Random(6)
 
     def value():
-        return rng.choice([None, "".join(rng.choices('a ,"\r\n\\$é \U0001f600', k=rng.randrange(5)))])
+        return rng.choice(
+            [None, "".join(rng.choices('a ,"\r\n\\$é \U0001f600', k=rng.randrange(5)))]
+        )
 
     def written(cell):
-        needs_quotes = cell is not None and (not cell or set(cell) & set(',"\r\n') or rng.random() < 0.2)
+        needs_quotes = cell is not None and (
+            not cell or set(cell) & set(',"\r\n') or rng.random() < 0.2
+        )
         return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell or ""
 
     files, expected = [], []
@@ -28,7 +32,12 @@ def test_csv_records_come_back_as_they_were_written(spark):
         records = [(value(), value(), value()) for _ in range(rng.randrange(1, 6))]
         lines = [",".join(map(written, record)) for record in records]
         ending = rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
-        files.append((file_id, rng.choice(["", "﻿", ending]) + ending.join(lines) + rng.choice(["", ending])))
+        files.append(
+            (
+                file_id,
+                rng.choice(["", "\ufeff", ending]) + ending.join(lines) + rng.choice(["", ending]),
+            )
+        )
         expected += [(file_id, n, "ok", *record) for n, record in enumerate(records) if n]
 
     table = spark.createDataFrame(files, "id int, body string")
@@ -51,9 +60,17 @@ def test_csv_fields_may_be_huge_unclosed_or_hold_stray_quotes(spark):
 @pytest.mark.parametrize(
     ("sql_type", "good", "bad"),
     [
-        ("int", {"0" * 30 + "7": 7, "2147483647": 2**31 - 1}, ["2147483648", "-1", "+1", " 1", "1\n", "١", ""]),
+        (
+            "int",
+            {"0" * 30 + "7": 7, "2147483647": 2**31 - 1},
+            ["2147483648", "-1", "+1", " 1", "1\n", "١", ""],
+        ),
         ("double", {"-0.5": -0.5, "12": 12.0}, ["1.", ".5", "1e3", "NaN", "1,5", "1d"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "0000-01-01"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-9", "2024", "0000-01-01"],
+        ),
     ],
 )
 def test_values_must_be_spelt_exactly(spark, sql_type, good, bad):
@@ -64,7 +81,10 @@ def test_values_must_be_spelt_exactly(spark, sql_type, good, bad):
 
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     rng = random.Random(7)
-    samples = [bytes(rng.choices(b"a\x80\xa0\xbf\xc0\xc3\xe0\xed\xef\xf0\xf4\xff", k=6)) for _ in range(500)]
+    samples = [
+        bytes(rng.choices(b"a\x80\xa0\xbf\xc0\xc3\xe0\xed\xef\xf0\xf4\xff", k=6))
+        for _ in range(500)
+    ]
     table = spark.createDataFrame([(sample,) for sample in samples], "content binary")
     for content, text in rows_of(table.withColumn("text", utf8_repaired(F.col("content"))), "*"):
         assert text == content.decode(errors="replace")
@@ -72,13 +92,15 @@ def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
 
 def test_manifest_lines(make_workspace):
     text = b"aa *x.zip\nbb  y.csv\ncc *a b.csv \r\ndd\n\n ee *z\nff  \xe9\r\r\n\r\ngg * *"
-    entries = make_workspace(upload_entries=listing({"/home/d/sha256sum.txt": text})).inputs.upload_entries
+    entries = make_workspace(
+        upload_entries=listing({"/home/d/sha256sum.txt": text})
+    ).inputs.upload_entries
     assert rows_of(checksums.read_manifests(entries), "line_no", "hash", "hashtype", "file") == [
         (1, "aa", "sha256sum-bin", "x.zip"),
         (2, "bb", "sha256sum-text", "y.csv"),
         (3, "cc", "sha256sum-bin", "a b.csv "),
         (4, "dd", "sha256sum-text", None),
-        (7, "ff", "sha256sum-text", "�\r"),
+        (7, "ff", "sha256sum-text", "\ufffd\r"),
         (9, "gg", "sha256sum-bin", " *"),
     ]
 
@@ -87,7 +109,10 @@ def test_a_huge_folder_gets_its_manifest_in_ordered_parts(spark):
     names = sorted(f"{sha256(bytes([i]))[:6]}.csv" for i in range(25))
     rows = [("/big", name, False, "h") for name in [*names, ".hidden.csv", "noext"]]
     hashed = spark.createDataFrame(
-        [*rows, ("/bare", "dir.zip", True, None)], "fpath string, fname string, isdir boolean, hash string"
+        [
+            *rows,
+            ("/bare", "dir.zip", True, None),
+        ], "fpath string, fname string, isdir boolean, hash string"
     )
     parts = checksums.manifest_parts(hashed, lines_per_part=10)
     assert rows_of(parts, "part", "n_files") == [(0, 0), (0, 10), (1, 10), (2, 5)]
@@ -101,7 +126,11 @@ def test_subdivision_ids_fall_back_to_the_item_number(make_workspace, spark):
     country = {"osm_id": 108089, "jurisd_base_id": 218, "abbrev": "EC", "admin_level": 2}
     jurisdictions = make_workspace(jurisdictions=[country]).inputs.jurisdictions
     feed = spark.createDataFrame(
-        [("EC-SE", 1124125, None, None, None), ("EC-T", 504252, "018", 7001, "+03"), ("EC-ZZ", 9, "n/a", 7002, "+593 2")],
+        [
+            ("EC-SE", 1124125, None, None, None),
+            ("EC-T", 504252, "018", 7001, "+03"),
+            ("EC-ZZ", 9, "n/a", 7002, "+593 2"),
+        ],
         "code string, number long, local_id string, osmid_min long, ldc string",
     ).selectExpr(
         "*",
