@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.names import extension_group
 from packhouse.functions.times import utc_day
-from packhouse.operators.skew import group_sum, lookup, ordered_window, running_sum
 from packhouse.runtime import materialize
+from packhouse.skew import group_sum, lookup, ordered_window, running_sum
 
 # 2 ** 15 registers: a standard error of 0.6%.
 _SKETCH_BITS = 15

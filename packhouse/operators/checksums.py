@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from packhouse.functions.names import path_of
 from packhouse.functions.text import utf8_repaired, without_final_cr
 from packhouse.operators.discovery import delivered_files
-from packhouse.operators.skew import join_on_paths, ordered_window, running_sum, with_path_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
+from packhouse.skew import join_on_paths, ordered_window, running_sum, with_path_key
 from packhouse.sources.content import byte_columns, hash_files, with_content
 
 # The longest piece of a manifest that one task puts together, about 5 MB.

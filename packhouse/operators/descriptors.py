@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packhouse.functions.evaluation import computed_once
 from packhouse.functions.json_text import parse_document
 from packhouse.functions.names import hash_in_name
-from packhouse.operators.skew import lookup, lowest_per_key
+from packhouse.skew import lookup, lowest_per_key
 
 
 def flatten_descriptors(descriptors: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.names import extension, is_extension, path_of
-from packhouse.operators.skew import join_on_paths, lookup
 from packhouse.rules import DEFAULT_RULES, UNKNOWN_EXTENSION, UNTYPED, UploadRules
+from packhouse.skew import join_on_paths, lookup
 from packhouse.sources.content import BYTE_COLUMNS
 
 _PACK_PREFIX = "_pk"

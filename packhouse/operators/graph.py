@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.evaluation import expand_rows
-from packhouse.operators.skew import lookup
 from packhouse.runtime import materialize_counting
+from packhouse.skew import lookup
 
 MAX_TAIL_EDGES = 50_000
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.operators import graph
-from packhouse.operators.skew import lookup
 from packhouse.operators.subdivisions import CODE, CONTAINED_IN, objects_of
 from packhouse.rules import COUNTRY_LEVEL, MUNICIPALITY_LEVEL, PARCELS
 from packhouse.runtime import materialize
+from packhouse.skew import lookup
 
 # The states of a country whose data is being collected.
 IN_WORK = ("ACTIVE", "PREPARING")

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.times import utc_month
 from packhouse.operators.registry import registered_hashes
-from packhouse.operators.skew import (
-    following,
-    lookup,
-    ordered_window,
-    position,
-    previous,
-    running_sum,
-)
 from packhouse.runtime import materialize
+from packhouse.skew import following, lookup, ordered_window, position, previous, running_sum
 
 _TOTAL_BYTES = "coalesce(sum(fmeta.size), 0) AS n_bytes"
 

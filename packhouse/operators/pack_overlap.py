@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.operators.graph import connected_components
-from packhouse.operators.skew import lookup, ordered_window, position, set_fingerprint
 from packhouse.runtime import materialize
+from packhouse.skew import lookup, ordered_window, position, set_fingerprint
 
 MIN_SHARED = 3
 MIN_SIMILARITY = Fraction(3, 5)

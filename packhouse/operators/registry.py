@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from packhouse import schemas
 from packhouse.functions.names import path_of, store_name
-from packhouse.operators.skew import lookup, lowest_per_key
+from packhouse.skew import lookup, lowest_per_key
 
 # Among files of equal content, the first in this order is the one that gets registered.
 PRECEDENCE = ("pack_id", "fname", "fpath")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.csv_text import Field, parse_records
-from packhouse.operators.skew import following, greatest_per_key, ordered_window, previous
+from packhouse.skew import following, greatest_per_key, ordered_window, previous
 
 PACK_SHEET_SUFFIX = "-donatedPack.csv"
 PACK_FIELDS = (

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.geometry import polygons
-from packhouse.operators.skew import lookup, set_fingerprint
 from packhouse.runtime import materialize
+from packhouse.skew import lookup, set_fingerprint
 
 # Grid cells of level n are 4 ** n units wide. Doubles end at level 512.
 _CELL_GROWTH = 4.0

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.names import is_extension, path_of, stem
 from packhouse.operators.registry import open_origins
-from packhouse.operators.skew import lookup, ordered_window, position
 from packhouse.rules import DEFAULT_STAGING, PARCELS, StagingRules
+from packhouse.skew import lookup, ordered_window, position
 from packhouse.sources.content import attach_bytes
 
 # The length of ``kx_cmds`` once an origin is planned, and once its layer is loaded as well.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from packhouse.functions.names import hash_in_name, path_of
 from packhouse.functions.times import after
 from packhouse.operators.registry import expected_copies, registered_hashes
-from packhouse.operators.skew import group_sum, lookup, lowest_per_key, ordered_window, position
 from packhouse.runtime import materialize
+from packhouse.skew import group_sum, lookup, lowest_per_key, ordered_window, position
 from packhouse.sources.content import byte_columns, hash_files, only_wanted
 
 DAMAGE = ("missing", "unreadable", "corrupt")

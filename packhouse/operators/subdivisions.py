@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from packhouse.functions.csv_text import Field, parse_records
 from packhouse.functions.text import parse_as
 from packhouse.operators.sheets import current_downloads
-from packhouse.operators.skew import lookup, lowest_per_key
 from packhouse.rules import COUNTRY_LEVEL, SUBDIVISION_LEVEL
+from packhouse.skew import lookup, lowest_per_key
 
 # The knowledge base's address for items, and the predicates that describe a place.
 ENTITY_PREFIX = "http://kb.example/entity/"

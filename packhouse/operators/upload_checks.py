@@ -13,9 +13,9 @@ from packhouse.functions.names import enclosing_paths, extension, is_extension,
 from packhouse.functions.text import utf8_repaired, without_byte_order_mark, without_final_cr
 from packhouse.operators import discovery
 from packhouse.operators.registry import PRECEDENCE, registered_hashes
-from packhouse.operators.skew import join_on_paths, lookup, lowest_per_key
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
+from packhouse.skew import join_on_paths, lookup, lowest_per_key
 from packhouse.sources.content import hash_files, with_content
 
 # Why a file is not seen, by how far down the expected layout its path gets.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from packhouse.operators.checksums import attach_hashes, is_hashable, read_manifests
 from packhouse.operators.discovery import delivered_files, entries_of
-from packhouse.operators.skew import lookup, ordered_window, position
-from packhouse.rules import DEFAULT_RULES, NO_HASH, NOT_AUTHORIZED, UNKNOWN_EXTENSION, UploadRules
+from packhouse.rules import DEFAULT_RULES, NOT_AUTHORIZED, NO_HASH, UNKNOWN_EXTENSION, UploadRules
+from packhouse.skew import lookup, ordered_window, position
 
 _IDENTITY = ("fpath", "fname", "username", "jurisdiction_osmid", "pack_id", "ctype")
 

@@ -10,6 +10,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -87,13 +88,26 @@ def blocks_of(stream) -> Iterator[bytes]:
         yield block
 
 
-def write_whole(location: str, blocks: Iterable[bytes]) -> None:
+@contextmanager
+def drafts_folder(parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent``, removed afterwards with what lost tasks left in it."""
+    location = f"{parent}/.drafts-{uuid.uuid4().hex}"
+    system, path = connect(location)
+    system.create_dir(path)
+    try:
+        yield location
+    finally:
+        system.delete_dir(path)
+
+
+def write_whole(location: str, blocks: Iterable[bytes], drafts: str | None = None) -> None:
     """Write a file that appears under its name complete or not at all.
 
-    If ``blocks`` raises, the draft is discarded and what had the name before stays.
+    It is drafted in the folder ``drafts``, or beside its place. If ``blocks`` raises, the draft is
+    discarded and what had the name before stays.
     """
     system, path = connect(location)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    _, draft = connect(f"{drafts or location.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
     stream = system.open_output_stream(draft, compression=None)
     try:
         with stream:

@@ -28,9 +28,9 @@ from packhouse.functions.geometry import (
 )
 from packhouse.functions.names import stem
 from packhouse.functions.text import utf8_or_null
-from packhouse.operators.skew import excluding
 from packhouse.rules import DEFAULT_SRID
 from packhouse.runtime import materialize
+from packhouse.skew import excluding
 from packhouse.sources.content import for_reading, open_bytes
 from packhouse.sources.zip_files import DAMAGED, flat_members, verify_member
 

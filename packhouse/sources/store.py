@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,28 +65,38 @@ def store_content(copies: DataFrame, folder: str) -> DataFrame:
     ``failure``: ``unsafe_name``, ``source_unreadable`` or ``source_changed``.
     """
     folder = filesystem.locate(copies.sparkSession, folder)
-    filesystem.make_folder(folder)
     rows = for_reading(copies, "target", "hash")
-    failures = expand_rows(rows, partial(_copy, folder), "target string, failure string")
-    return materialize_counting(failures)[0]
+    with filesystem.drafts_folder(folder) as drafts:
+        failures = expand_rows(rows, _Copier(folder, drafts), "target string, failure string")
+        return materialize_counting(failures)[0]
 
 
 class _SourceChanged(Exception):
     """The bytes being copied do not have the hash that they are to be stored under."""
 
 
-def _copy(folder: str, target: str, expected: str, content, location) -> list[tuple]:
-    if not filesystem.is_plain_name(target):
-        return [(target, "unsafe_name")]
-    source = open_bytes(content, location)
-    if source is None:
-        return [(target, "source_unreadable")]
-    try:
-        with source:
-            filesystem.write_whole(f"{folder}/{target}", _checked(source, expected))
-    except _SourceChanged:
-        return [(target, "source_changed")]
-    return []
+class _Copier:
+    """Copies a task's files. Each task drafts in its own folder, so they rarely wait for locks."""
+
+    def __init__(self, folder: str, drafts: str):
+        self.folder, self.drafts, self.own_drafts = folder, drafts, None
+
+    def __call__(self, target: str, expected: str, content, location) -> list[tuple]:
+        if not filesystem.is_plain_name(target):
+            return [(target, "unsafe_name")]
+        source = open_bytes(content, location)
+        if source is None:
+            return [(target, "source_unreadable")]
+        if self.own_drafts is None:
+            self.own_drafts = f"{self.drafts}/{uuid.uuid4().hex}"
+            filesystem.make_folder(self.own_drafts)
+        try:
+            with source:
+                blocks = _checked(source, expected)
+                filesystem.write_whole(f"{self.folder}/{target}", blocks, self.own_drafts)
+        except _SourceChanged:
+            return [(target, "source_changed")]
+        return []
 
 
 def _checked(source, expected: str) -> Iterator[bytes]:

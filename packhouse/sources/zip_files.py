@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from packhouse.functions.evaluation import expand_rows
-from packhouse.operators.skew import excluding
+from packhouse.skew import excluding
 from packhouse.sources.content import for_reading, open_bytes
 from packhouse.sources.filesystem import blocks_of
 

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from packhouse import schemas
 from packhouse.functions.times import after, time_slot, utc_day
 from packhouse.operators.holdings import with_country
-from packhouse.operators.skew import lookup
 from packhouse.plans.workspace import Workspace
+from packhouse.skew import lookup
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 

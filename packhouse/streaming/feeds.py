@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
@@ -20,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# A stream takes its settings from the session as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -85,8 +89,9 @@ class Feed:
             .option("checkpointLocation", progress)
             .trigger(**trigger)
         )
-        settings = {} if spark.conf.get(_STATE_STORE_SETTING, None) else dict(_STATE_ON_DISK)
-        if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        with session_settings(spark, settings):
-            return writer.start()
+        with _starting:
+            settings = {} if spark.conf.get(_STATE_STORE_SETTING, None) else dict(_STATE_ON_DISK)
+            if self.state_partitions is not None:
+                settings["spark.sql.shuffle.partitions"] = self.state_partitions
+            with session_settings(spark, settings):
+                return writer.start()

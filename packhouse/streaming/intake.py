@@ -10,11 +10,11 @@ from packhouse import schemas
 from packhouse.functions.names import path_of, store_name
 from packhouse.operators import registry
 from packhouse.operators.discovery import classify_files
-from packhouse.operators.skew import lookup, lowest_per_key
 from packhouse.operators.validation import judge_files
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
 from packhouse.runtime import concurrently
+from packhouse.skew import lookup, lowest_per_key
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 

@@ -16,9 +16,8 @@ from tests.support import read_table, run_sql, sha256
 
 def accepted(folder, ext):
     for row in read_table(folder, "origins"):
-        if row["is_open"] and row["is_valid"] and (
-            (row["fmeta"] or {}).get("ext") or ""
-        ).lower() == ext:
+        has_extension = ((row["fmeta"] or {}).get("ext") or "").lower() == ext
+        if row["is_open"] and row["is_valid"] and has_extension:
             yield row
 
 

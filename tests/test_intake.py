@@ -9,7 +9,7 @@ import pytest
 from packhouse import cli
 from packhouse.operators import checksums, store_checks, validation
 from packhouse.plans import intake, upkeep
-from packhouse.rules import NO_HASH, NOT_AUTHORIZED, PARCEL_STAGING, UNKNOWN_EXTENSION, UploadRules
+from packhouse.rules import NOT_AUTHORIZED, NO_HASH, PARCEL_STAGING, UNKNOWN_EXTENSION, UploadRules
 from packhouse.sources.content import hash_files
 from packhouse.sources.store import ContentStore
 from tests.support import download, listing, origin, rows_of, sha256, stored
@@ -120,9 +120,8 @@ def test_without_a_pack_table_an_account_is_enough(workspace):
 
 def test_a_real_tree_under_another_base_gives_the_same_report(workspace, real_tree):
     rules = UploadRules(base="/srv/uploads/")
-    assert report(
-        workspace, intake.list_uploads(workspace, real_tree, rules), rules=rules
-    ) == VERDICTS
+    entries = intake.list_uploads(workspace, real_tree, rules)
+    assert report(workspace, entries, rules=rules) == VERDICTS
 
 
 def test_an_intake_archives_and_registers_each_content_once(workspace):
@@ -166,9 +165,8 @@ def test_an_intake_stopped_at_any_step_is_finished_by_the_next(
     assert {action for (action,) in rows_of(archived.copies, "action")} == actions
     assert files_in(workspace, "store") == STORE
     assert rows_of(workspace.origins.read(), "fname") == REGISTERED
-    assert rows_of(
-        workspace.staging_steps.read(), "action"
-    ) == [("prepare",)] * 5 + [("unzip",)] * 2
+    planned = rows_of(workspace.staging_steps.read(), "action")
+    assert planned == [("prepare",)] * 5 + [("unzip",)] * 2
 
 
 def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tree):

@@ -1,6 +1,7 @@
 """Every query against an independent statement of its result, on realistic and awkward tables."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil, floor
 
 import pytest
@@ -20,6 +21,24 @@ def folder(request, spark, data_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables") / "awkward", **awkward.tables())
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, folder):
+    """The rows of a query. Those of the selected tests are computed ahead, a few at a time."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "result_of" in item.fixturenames
+    ]
+
+    def run(name):
+        return rows_of(QUERIES[name](spark, folder))
+
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def expected(folder, name):
     return run_sql(folder, plain_sql.statement(name))
 
@@ -32,22 +51,22 @@ def take_new_ids(rows, folder):
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) & set(plain_sql.names())))
-def test_matches_plain_sql(spark, folder, name):
-    rows = rows_of(QUERIES[name](spark, folder))
+def test_matches_plain_sql(result_of, folder, name):
+    rows = result_of(name)
     assert rows
     assert_same_rows(rows, expected(folder, name))
 
 
 @pytest.mark.parametrize("name", sorted(brute_force.QUERIES))
-def test_matches_brute_force(spark, folder, name):
-    rows = rows_of(QUERIES[name](spark, folder))
+def test_matches_brute_force(result_of, folder, name):
+    rows = result_of(name)
     assert rows
     assert_same_rows(rows, brute_force.QUERIES[name](folder))
 
 
 @pytest.mark.parametrize("name", ["intake_run", "register_uploads"])
-def test_new_origins_match_plain_sql_and_get_new_ids(spark, folder, name):
-    rows = take_new_ids(rows_of(QUERIES[name](spark, folder)), folder)
+def test_new_origins_match_plain_sql_and_get_new_ids(result_of, folder, name):
+    rows = take_new_ids(result_of(name), folder)
     assert_same_rows(rows, expected(folder, f"{name}_without_ids"))
 
 

@@ -94,9 +94,8 @@ def test_the_saved_classifier_predicts_as_the_fitted_one(make_workspace):
 
 def test_with_nothing_to_learn_from_the_guess_is_blind(make_workspace):
     workspace = make_workspace(origins=[origin(1)])
-    assert rows_of(
-        models.learn_content_types(workspace), "role", "confidence"
-    ) == [("untyped", 1 / 6)]
+    predictions = models.learn_content_types(workspace)
+    assert rows_of(predictions, "role", "confidence") == [("untyped", 1 / 6)]
     assert models.saved_content_type_model(workspace) is None
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from packhouse.operators import skew
+from packhouse import skew
 from packhouse.runtime import session_settings
 from tests.support import rows_of
 

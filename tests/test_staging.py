@@ -77,12 +77,10 @@ def test_only_good_addresses_are_published(spark, make_workspace):
     workspace = make_workspace(
         origins=[origin(1, text, "/a.csv", ctype="enderecos")], store_files=[stored(text, "csv")]
     )
-    assert rows_of(
-        staging.publish_csv_deliveries(workspace), "status"
-    ) == [("field_count",), ("ok",)]
-    assert rows_of(
-        spark.table(staging.ADDRESSES_VIEW), "house_number", "x", "y"
-    ) == [("007", 1.5, -2.0)]
+    records = staging.publish_csv_deliveries(workspace)
+    assert rows_of(records, "status") == [("field_count",), ("ok",)]
+    published = spark.table(staging.ADDRESSES_VIEW)
+    assert rows_of(published, "house_number", "x", "y") == [("007", 1.5, -2.0)]
 
 
 def test_other_formats_are_profiled_as_far_as_they_can_be_read(make_workspace):

@@ -64,17 +64,15 @@ def run_with_a_crash(workspace, tmp_path, monkeypatch):
 def test_each_content_is_registered_once(workspace, run_with_a_crash):
     run_with_a_crash(intake.start_intake)
     assert rows_of(intake.streamed_origins(workspace), "fhash", "event_id") == [("x", 1), ("y", 5)]
-    assert [
-        fhash for _, fhash in rows_of(workspace.origins.read(), "id", "fhash")
-    ] == ["known", "x", "y"]
+    by_id = rows_of(workspace.origins.read(), "id", "fhash")
+    assert [fhash for _, fhash in by_id] == ["known", "x", "y"]
     assert rows_of(intake.planned_copies(workspace).read(), "target") == [("x.csv",), ("y.csv",)]
 
 
 def test_each_event_gets_one_verdict(workspace, run_with_a_crash):
     run_with_a_crash(intake.start_file_verdicts)
-    assert rows_of(
-        intake.accepted_uploads(workspace).read(), "event_id"
-    ) == [(1,), (2,), (4,), (5,)]
+    accepted = intake.accepted_uploads(workspace).read()
+    assert rows_of(accepted, "event_id") == [(1,), (2,), (4,), (5,)]
     assert rows_of(intake.refused_uploads(workspace).read(), "event_id") == [(3,)]
 
 

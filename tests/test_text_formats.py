@@ -92,9 +92,8 @@ def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
 
 def test_manifest_lines(make_workspace):
     text = b"aa *x.zip\nbb  y.csv\ncc *a b.csv \r\ndd\n\n ee *z\nff  \xe9\r\r\n\r\ngg * *"
-    entries = make_workspace(
-        upload_entries=listing({"/home/d/sha256sum.txt": text})
-    ).inputs.upload_entries
+    workspace = make_workspace(upload_entries=listing({"/home/d/sha256sum.txt": text}))
+    entries = workspace.inputs.upload_entries
     assert rows_of(checksums.read_manifests(entries), "line_no", "hash", "hashtype", "file") == [
         (1, "aa", "sha256sum-bin", "x.zip"),
         (2, "bb", "sha256sum-text", "y.csv"),
@@ -109,10 +108,8 @@ def test_a_huge_folder_gets_its_manifest_in_ordered_parts(spark):
     names = sorted(f"{sha256(bytes([i]))[:6]}.csv" for i in range(25))
     rows = [("/big", name, False, "h") for name in [*names, ".hidden.csv", "noext"]]
     hashed = spark.createDataFrame(
-        [
-            *rows,
-            ("/bare", "dir.zip", True, None),
-        ], "fpath string, fname string, isdir boolean, hash string"
+        [*rows, ("/bare", "dir.zip", True, None)],
+        "fpath string, fname string, isdir boolean, hash string",
     )
     parts = checksums.manifest_parts(hashed, lines_per_part=10)
     assert rows_of(parts, "part", "n_files") == [(0, 0), (0, 10), (1, 10), (2, 5)]
