@@ -65,14 +65,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _intake(workspace: Workspace, args: argparse.Namespace) -> None:
     """Refresh packs, hash and validate uploads, archive new content and register it."""
-    archived, registered = intake.run_intake(
+    job = intake.Intake(
         workspace,
         _entries(workspace, args),
-        _downloads(workspace, args),
         args.user,
         UploadRules(trust_file_times=not args.rehash),
         StagingRules(load_parcels=args.load_parcels),
     )
+    archived, registered = job.run(_downloads(workspace, args))
     archived.copies.groupBy("action").count().show()
     print(f"{registered.origins.count()} origins registered")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions.evaluation import computed_once
 from packhouse.functions.names import path_of
 from packhouse.functions.text import utf8_repaired, without_final_cr
 from packhouse.operators.discovery import delivered_files
@@ -16,6 +17,8 @@ from packhouse.sources.content import byte_columns, hash_files, with_content
 # The longest piece of a manifest that one task puts together, about 5 MB.
 LINES_PER_PART = 50_000
 
+_FILE_KEY = ["path_key", "fname", "fpath"]
+
 
 def hash_deliveries(
     entries: DataFrame,
@@ -56,31 +59,30 @@ def manifest_files(entries: DataFrame, rules: UploadRules = DEFAULT_RULES) -> Da
 
 
 def read_manifests(entries: DataFrame, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
-    """One row per manifest line: ``refpath`` (its folder), ``line_no``, ``hash``, ``hashtype``
-    and ``file``.
+    """One row per manifest line: ``refpath``, ``line_no``, ``hash``, ``hashtype`` and ``file``.
 
-    A line is ``<hash> *<name>`` in binary mode or ``<hash>  <name>`` in text mode. The hash is
-    taken as written, and the name runs to the end of the line. Empty and indented lines give no
-    row.
+    A line is ``<hash> *<name>`` in binary mode or ``<hash>  <name>`` in text mode, and names a
+    file in the manifest's folder, ``refpath``. The hash is taken as written, and the name runs to
+    the end of the line. Empty and indented lines give no row.
     """
     manifests = manifest_files(entries, rules).select("parent", *byte_columns(entries))
-    lines = with_content(manifests).select(
-        "parent", F.posexplode(F.split(utf8_repaired(F.col("content")), "\n"))
-    )
+    lines = F.posexplode(F.split(utf8_repaired(F.col("content")), "\n")).alias("pos", "line")
     line = F.col("line")
+    halves = F.split(without_final_cr(line), r"\s++\*?", 2)
+    is_binary = line.contains(" *") | line.rlike(r"\s\*")
+    hashtype = F.when(is_binary, rules.hashtype("bin")).otherwise(rules.hashtype("text"))
     return (
-        lines.where(F.col("col").rlike(r"^\S"))
-        .withColumn("line", without_final_cr(F.col("col")))
-        .select(
-            F.col("parent").alias("refpath"),
-            F.expr("pos + 1L AS line_no"),
-            F.regexp_extract(line, r"^\S++", 0).alias("hash"),
-            F.when(line.rlike(r"\s\*"), rules.hashtype("bin"))
-            .otherwise(rules.hashtype("text"))
-            .alias("hashtype"),
-            F.regexp_extract(line, r"(?s)^\S++\s*+\*?+(.*)", 1).alias("file"),
+        with_content(manifests)
+        .select("parent", lines)
+        .select("*", computed_once(halves).alias("halves"), hashtype.alias("hashtype"))
+        .selectExpr(
+            "parent AS refpath",
+            "pos + 1L AS line_no",
+            "halves[0] AS hash",
+            "hashtype",
+            "nullif(get(halves, 1), '') AS file",
         )
-        .withColumn("file", F.expr("nullif(file, '')"))
+        .where("hash != ''")
     )
 
 
@@ -89,14 +91,13 @@ def attach_hashes(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Of several lines for one name, the lowest counts.
     """
-    keys = ["path_key", "fpath", "fname"]
     declared = (
-        with_path_key(_by_file(manifest), "fpath", "fname")
-        .groupBy(*keys)
+        with_path_key(_by_file(manifest), "fpath")
+        .groupBy(*_FILE_KEY)
         .agg(F.min(F.struct("hash", "hashtype")).alias("line"))
-        .select(*keys, "line.*")
+        .select(*_FILE_KEY, "line.*")
     )
-    return with_path_key(files, "fpath", "fname").join(declared, keys, "left").drop("path_key")
+    return with_path_key(files, "fpath").join(declared, _FILE_KEY, "left").drop("path_key")
 
 
 def plan_hash_folders(files: DataFrame) -> DataFrame:
@@ -141,20 +142,19 @@ def verify_declared_hashes(
     hashed: DataFrame, entries: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Compare what the manifests of delivery folders declare with the bytes that arrived."""
-    keys = ["path_key", "fpath", "fname"]
     hashed = materialize(hashed.select("fpath", "fname", "isdir", "hash"))
     folders = hashed.selectExpr("fpath AS parent").distinct()
     manifests = join_on_paths(manifest_files(entries, rules), folders, ["parent"], "left_semi")
     declared = (
-        with_path_key(_by_file(read_manifests(manifests, rules)), "fpath", "fname")
+        with_path_key(_by_file(read_manifests(manifests, rules)), "fpath")
         .withColumn("hash", F.lower("hash"))
-        .groupBy(*keys)
+        .groupBy(*_FILE_KEY)
         .agg(F.min("hash").alias("declared_hash"), F.count_distinct("hash").alias("n_declared"))
     )
-    arrived = with_path_key(hashed.where("NOT isdir"), "fpath", "fname").selectExpr(
-        *keys, "hash AS actual_hash", "true AS has_arrived"
+    arrived = with_path_key(hashed.where("NOT isdir"), "fpath").selectExpr(
+        *_FILE_KEY, "hash AS actual_hash", "true AS has_arrived"
     )
-    return arrived.join(declared, keys, "full").selectExpr(
+    return arrived.join(declared, _FILE_KEY, "full").selectExpr(
         "fpath",
         "fname",
         """CASE WHEN has_arrived IS NULL THEN 'no_file'

@@ -159,7 +159,8 @@ def _union_find(edges: list[list]) -> list[tuple]:
 
     def root(node):
         while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for a, b in edges:

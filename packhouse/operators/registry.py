@@ -62,15 +62,16 @@ def origin_rows(files: DataFrame, staging_db: str) -> DataFrame:
 
 def register_origins(
     origins: DataFrame,
-    new_files: DataFrame,
+    files: DataFrame,
     staging_db: str,
     precedence: Sequence[str] = PRECEDENCE,
 ) -> DataFrame:
-    """The rows to add to the registry for ``unregistered_files``: one per content.
+    """The rows to add to the registry for accepted files: one per content that it lacks.
 
     Ids are unique, lie above all old ones, may have gaps, and depend only on the data.
     """
-    rows = origin_rows(lowest_per_key(new_files, ["hash"], precedence), staging_db)
+    firsts = lowest_per_key(files, ["hash"], precedence)
+    rows = origin_rows(firsts.join(registered_hashes(origins), "hash", "left_anti"), staging_db)
     last_id = origins.select(F.greatest(F.max("id"), F.lit(0))).scalar()
     series = F.pmod(F.xxhash64("fhash"), F.lit(ID_SERIES))
     turn = F.row_number().over(Window.partitionBy(series).orderBy("fhash")).cast("bigint") - 1

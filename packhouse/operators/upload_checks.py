@@ -87,7 +87,7 @@ def suggest_folder_labels(
     )
     # Spark's size estimates ignore the multiplying of rows, so it is kept from broadcasting here.
     by_distance = (
-        join_on_paths(sought, offered.hint("merge"), ["gap", "rest"])
+        join_on_paths(sought, offered.hint("merge"), ["rest", "gap"])
         .select("typed", "meant")
         .distinct()
         .join(meanings, "meant")

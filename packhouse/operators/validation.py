@@ -28,7 +28,7 @@ def authorize_files(
     return lookup(files, granted, permits.columns).fillna({"is_authorized": False})
 
 
-def judge_files(
+def complete_verdicts(
     files: DataFrame, accounts: DataFrame, donated_packs: DataFrame | None
 ) -> DataFrame:
     """Extend the verdict on the extension of hashed files to their uploader and hash.
@@ -48,7 +48,7 @@ def judge_files(
     )
 
 
-def judge_hashed_files(
+def validate_hashed_files(
     hashed: DataFrame,
     accounts: DataFrame,
     donated_packs: DataFrame | None,
@@ -59,7 +59,7 @@ def judge_hashed_files(
         "hash": F.when(is_hashable(), F.col("hash")),
         "hashtype": F.lit(rules.hashtype("bin")),
     }
-    return judge_files(hashed.withColumns(declared), accounts, donated_packs)
+    return complete_verdicts(hashed.withColumns(declared), accounts, donated_packs)
 
 
 def validate_files(
@@ -73,7 +73,7 @@ def validate_files(
     """Every delivered file with its full verdict, taking hashes from the uploaded manifests."""
     files = delivered_files(entries, jurisdictions, user, rules)
     manifest = read_manifests(entries_of(entries, user, rules), rules)
-    return judge_files(attach_hashes(files, manifest), accounts, donated_packs)
+    return complete_verdicts(attach_hashes(files, manifest), accounts, donated_packs)
 
 
 def number_files(files: DataFrame) -> DataFrame:

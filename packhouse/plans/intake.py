@@ -7,6 +7,7 @@ work by comparing with what is already there. That is all it takes to resume a s
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,45 +47,6 @@ class Registered(NamedTuple):
     n_open_invalid: int
 
 
-def run_intake(
-    workspace: Workspace,
-    entries: DataFrame,
-    downloads: DataFrame,
-    user: str | None = None,
-    rules: UploadRules = DEFAULT_RULES,
-    staging: StagingRules = DEFAULT_STAGING,
-) -> tuple[Archived, Registered]:
-    """The scheduled intake from end to end, for every uploader or only for ``user``."""
-    hashed, _, _ = concurrently(
-        workspace.spark,
-        lambda: hash_uploads(workspace, entries, user, rules),
-        lambda: donations.refresh_packs(workspace, downloads),
-        lambda: donations.load_donors(workspace, downloads),
-    )
-    archived = archive_uploads(workspace, hashed, entries, workspace.store, rules)
-    return archived, register_files(workspace, archived.files, staging)
-
-
-def register_uploads(
-    workspace: Workspace,
-    entries: DataFrame,
-    user: str | None = None,
-    rules: UploadRules = DEFAULT_RULES,
-    staging: StagingRules = DEFAULT_STAGING,
-) -> Registered:
-    """Register the files that are valid under the manifests in place, reading no other file."""
-    files = validation.validate_files(
-        entries,
-        workspace.jurisdictions.read(),
-        workspace.inputs.auth_users,
-        workspace.donated_packs.read(),
-        user,
-        rules,
-    )
-    new_files = registry.unregistered_files(files, workspace.origins.read())
-    return register_files(workspace, new_files, staging)
-
-
 def list_uploads(workspace: Workspace, root: str, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
     """List the real tree at ``root``, which stands for the base, into the table ``upload_listing``.
 
@@ -93,65 +55,89 @@ def list_uploads(workspace: Workspace, root: str, rules: UploadRules = DEFAULT_R
     return workspace.table("upload_listing").replace(scan_tree(workspace.spark, root, rules.base))
 
 
-def hash_uploads(
-    workspace: Workspace,
-    entries: DataFrame,
-    user: str | None = None,
-    rules: UploadRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Hash the delivered files, once for all the steps that follow.
+@dataclass(frozen=True)
+class Intake:
+    """The intake of the uploads in ``entries``: those of every user, or only of ``user``."""
 
-    A run over all of a real tree keeps its result in the table ``upload_hashes``. Later runs then
-    read only the files that are new or changed, unless the rules say not to trust file times.
-    """
-    hashes, is_real_tree = workspace.table("upload_hashes"), "location" in entries.columns
-    may_reuse = is_real_tree and rules.trust_file_times and hashes.live_folders()
-    hashed = checksums.hash_deliveries(
-        entries, workspace.jurisdictions.read(), user, rules, hashes.read() if may_reuse else None
-    )
-    return hashes.replace(hashed) if is_real_tree and user is None else materialize(hashed)
-
-
-def write_manifests(
-    workspace: Workspace, hashed: DataFrame, rules: UploadRules = DEFAULT_RULES
-) -> DataFrame:
-    """Renew the manifests of the folders in ``hashed``, which are kept apart from the uploads."""
-    return workspace.manifests.upsert(checksums.manifest_parts(hashed, rules))
-
-
-def archive_uploads(
-    workspace: Workspace,
-    hashed: DataFrame,
-    entries: DataFrame,
-    store: ContentStore,
-    rules: UploadRules = DEFAULT_RULES,
-) -> Archived:
-    """Write manifests for ``hashed`` and copy its acceptable, new content to ``store``."""
-    judged = validation.judge_hashed_files(
-        hashed, workspace.inputs.auth_users, workspace.donated_packs.read(), rules
-    )
-    new_files = registry.unregistered_files(judged, workspace.origins.read())
-    archived, _ = concurrently(
-        workspace.spark,
-        lambda: _copy_to_store(new_files, entries, store),
-        lambda: write_manifests(workspace, hashed, rules),
-    )
-    return archived
-
-
-def register_files(
-    workspace: Workspace, new_files: DataFrame, staging: StagingRules = DEFAULT_STAGING
-) -> Registered:
-    """Append valid, unregistered files to the registry, then plan staging for all that lack it."""
-    origins = workspace.origins
-    added = origins.append(registry.register_origins(origins.read(), new_files, staging.database))
-    steps, counts = concurrently(
-        workspace.spark,
-        lambda: record_staging_steps(workspace, staging),
-        registry.origin_summary(origins.read()).first,
-    )
-    log.info("%d origins are open and valid, %d open and defective", *counts)
-    return Registered(added, steps, *counts)
+    workspace: Workspace
+    entries: DataFrame
+    user: str | None = None
+    rules: UploadRules = DEFAULT_RULES
+    staging: StagingRules = DEFAULT_STAGING
+
+    def run(self, downloads: DataFrame) -> tuple[Archived, Registered]:
+        """All steps, after bringing packs and donors up to date with the downloaded sheets."""
+        hashed, _, _ = concurrently(
+            self.workspace.spark,
+            self.hash_uploads,
+            lambda: donations.refresh_packs(self.workspace, downloads),
+            lambda: donations.load_donors(self.workspace, downloads),
+        )
+        archived = self.archive(hashed, self.workspace.store)
+        return archived, self.register(archived.files)
+
+    def hash_uploads(self) -> DataFrame:
+        """Hash the delivered files, once for all the steps that follow.
+
+        A run over all of a real tree keeps its result in the table ``upload_hashes``. Later runs
+        then read only new and changed files, unless the rules say not to trust file times.
+        """
+        kept = self.workspace.table("upload_hashes")
+        is_real_tree = "location" in self.entries.columns
+        may_reuse = is_real_tree and self.rules.trust_file_times and kept.live_folders()
+        hashed = checksums.hash_deliveries(
+            self.entries,
+            self.workspace.jurisdictions.read(),
+            self.user,
+            self.rules,
+            earlier=kept.read() if may_reuse else None,
+        )
+        return kept.replace(hashed) if is_real_tree and self.user is None else materialize(hashed)
+
+    def write_manifests(self, hashed: DataFrame) -> DataFrame:
+        """Renew the manifests of the hashed folders, which are kept apart from the uploads."""
+        parts, table = checksums.manifest_parts(hashed, self.rules), self.workspace.manifests
+        return table.replace(parts) if self.user is None else table.upsert(parts)
+
+    def archive(self, hashed: DataFrame, store: ContentStore) -> Archived:
+        """Write the manifests, and copy acceptable, unregistered content to ``store``."""
+        workspace = self.workspace
+        checked = validation.validate_hashed_files(
+            hashed, workspace.inputs.auth_users, workspace.donated_packs.read(), self.rules
+        )
+        new_files = registry.unregistered_files(checked, workspace.origins.read())
+        archived, _ = concurrently(
+            workspace.spark,
+            lambda: _copy_to_store(new_files, self.entries, store),
+            lambda: self.write_manifests(hashed),
+        )
+        return archived
+
+    def register(self, files: DataFrame) -> Registered:
+        """Register the new content of valid files, then plan staging for all that lack it."""
+        origins = self.workspace.origins
+        rows = registry.register_origins(origins.read(), files, self.staging.database)
+        added = origins.append(rows)
+        steps, counts = concurrently(
+            self.workspace.spark,
+            lambda: record_staging_steps(self.workspace, self.staging),
+            registry.origin_summary(origins.read()).first,
+        )
+        log.info("%d origins are open and valid, %d open and defective", *counts)
+        return Registered(added, steps, *counts)
+
+    def register_by_manifest(self) -> Registered:
+        """Register the files that are valid under the uploaded manifests, reading only those."""
+        workspace = self.workspace
+        files = validation.validate_files(
+            self.entries,
+            workspace.jurisdictions.read(),
+            workspace.inputs.auth_users,
+            workspace.donated_packs.read(),
+            self.user,
+            self.rules,
+        )
+        return self.register(files.where("is_valid"))
 
 
 def _copy_to_store(new_files: DataFrame, entries: DataFrame, store: ContentStore) -> Archived:

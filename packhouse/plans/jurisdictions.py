@@ -85,5 +85,6 @@ def try_subdivisions_from_statements(
         lambda: snapshot_jurisdictions(workspace),
         lambda: files.replace(subdivisions.subdivisions_from_triples(statements, countries)),
     )
-    screened = subdivisions.screen_feed(feed, trial.read())
+    # A folder name cannot tell an empty code from a null one, and no country has a null one.
+    screened = subdivisions.screen_feed(feed.fillna({"country": ""}), trial.read())
     return append_jurisdictions(trial, subdivisions.normalize_subdivisions(screened))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.operators import checksums, registry, store_checks
-from packhouse.plans import intake, upkeep
+from packhouse.plans import upkeep
+from packhouse.plans.intake import Intake
 from packhouse.plans.workspace import Workspace
 from packhouse.queries.common import validated_files
 from packhouse.rules import PARCEL_STAGING
@@ -23,19 +24,17 @@ _NEW_ORIGIN = ("fhash", "id", "jurisd_osm_id", "pack_id", "ctype", "fmeta.fpath"
 
 def intake_run(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """Run the whole intake; the origins that it registers."""
-    workspace = Workspace.trial(spark, data_dir)
-    inputs = workspace.inputs
-    _, registered = intake.run_intake(workspace, inputs.upload_entries, inputs.csv_downloads, user)
+    intake = _trial_intake(spark, data_dir, user=user)
+    _, registered = intake.run(intake.workspace.inputs.csv_downloads)
     upload = ("fmeta.username", "fmeta.ext", "fmeta.size", "fmeta.hashtype")
     return registered.origins.select(*_NEW_ORIGIN, *upload, "is_valid", "is_open")
 
 
 def resume_stopped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish an intake that stopped while copying; what became of each copy that it needed."""
-    workspace = Workspace.trial(spark, data_dir)
-    inputs = workspace.inputs
-    archived, _ = intake.run_intake(workspace, inputs.upload_entries, inputs.csv_downloads)
-    registered = workspace.origins.read().groupBy(F.col("fhash").alias("hash")).count()
+    intake = _trial_intake(spark, data_dir)
+    archived, _ = intake.run(intake.workspace.inputs.csv_downloads)
+    registered = intake.workspace.origins.read().groupBy(F.col("fhash").alias("hash")).count()
     return archived.copies.join(registered, "hash", "left").selectExpr(
         "target", "hash", "action", "size", "coalesce(count, 0) AS n_origins"
     )
@@ -43,19 +42,16 @@ def resume_stopped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_and_store_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy acceptable, unregistered content into an empty store; the files that it then holds."""
-    workspace = Workspace.trial(spark, data_dir)
-    entries = workspace.inputs.upload_entries
-    hashed = intake.hash_uploads(workspace, entries)
-    store = ContentStore(spark, workspace.folder("store"))
-    copies = intake.archive_uploads(workspace, hashed, entries, store).copies
+    intake = _trial_intake(spark, data_dir)
+    store = ContentStore(spark, intake.workspace.folder("store"))
+    copies = intake.archive(intake.hash_uploads(), store).copies
     return copies.where("size IS NOT NULL").select("target", "hash", "size", "n_sources")
 
 
 def register_uploads(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """Register what is valid under the uploaded manifests; the new origins and their steps."""
-    workspace = Workspace.trial(spark, data_dir)
-    entries = workspace.inputs.upload_entries
-    registered = intake.register_uploads(workspace, entries, user, staging=PARCEL_STAGING)
+    intake = _trial_intake(spark, data_dir, user=user, staging=PARCEL_STAGING)
+    registered = intake.register_by_manifest()
     actions = registered.steps.groupBy(F.col("origin_id").alias("id")).agg(
         F.expr("listagg(action, ',') WITHIN GROUP (ORDER BY step_no) AS actions")
     )
@@ -66,9 +62,8 @@ def register_uploads(spark: SparkSession, data_dir: str, user: str | None = None
 
 def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh checksum manifest for every folder that holds delivered files."""
-    workspace = Workspace.trial(spark, data_dir)
-    hashed = intake.hash_uploads(workspace, workspace.inputs.upload_entries)
-    return checksums.build_manifests(intake.write_manifests(workspace, hashed))
+    intake = _trial_intake(spark, data_dir)
+    return checksums.build_manifests(intake.write_manifests(intake.hash_uploads()))
 
 
 def plan_store_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +95,8 @@ def release_from_quarantine(
 ) -> DataFrame:
     """Release the content whose embargo is over; the decision on each open origin."""
     return upkeep.release_from_quarantine(Workspace.trial(spark, data_dir), now)
+
+
+def _trial_intake(spark: SparkSession, data_dir: str, **options) -> Intake:
+    workspace = Workspace.trial(spark, data_dir)
+    return Intake(workspace, workspace.inputs.upload_entries, **options)

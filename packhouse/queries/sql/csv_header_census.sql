@@ -5,7 +5,8 @@ WITH first_lines AS (
 ), decoded AS (
     SELECT ctype, pack_id, regexp_replace(array_to_string([
         coalesce(try(decode(unhex(letter))), chr(65533)) FOR letter IN regexp_extract_all(
-            bytes, '[CD].[89AB].|E.(?:[89AB].){1,2}|F.(?:[89AB].){1,3}|..')
+            bytes, '(C[2-9A-F]|D.)[89AB].|(E0[AB]|ED[89]|E[^0D][89AB]).([89AB].)?'
+                || '|(F0[9AB]|F48|F[123][89AB]).([89AB].){0,2}|..')
     ], ''), '^\x{FEFF}|\r$', '', 'g') AS line,
     if(len(string_split(line, ';')) > len(string_split(line, ',')), ';', ',') AS delimiter
     FROM first_lines

@@ -8,6 +8,7 @@ WITH files AS (
     FROM csv_downloads WHERE body <> ''
 )
 SELECT * EXCLUDE (records), generate_subscripts(records, 1) AS record_no,
-       [if(cell[2] = '"', replace(regexp_replace(cell[3:], '"$', ''), '""', '"'), nullif(cell[2:], ''))
+       [if(cell[2] = '"', replace(regexp_replace(cell[3:], '"$', ''), '""', '"'),
+           nullif(cell[2:], ''))
         FOR cell IN regexp_extract_all(',' || unnest(records), ',(?:[^",]|"[^"]*"?)*')] AS cells
 FROM files

@@ -6,7 +6,8 @@ WITH files AS (
     WHERE is_open AND is_valid AND ctype = 'enderecos' AND lower(fmeta.ext) = 'csv'
 ), split AS (
     SELECT id, generate_subscripts(records, 1) AS record_no,
-        [if(cell[2] = '"', replace(regexp_replace(cell[3:], '"$', ''), '""', '"'), nullif(cell[2:], ''))
+        [if(cell[2] = '"', replace(regexp_replace(cell[3:], '"$', ''), '""', '"'),
+            nullif(cell[2:], ''))
          FOR cell IN regexp_extract_all(',' || unnest(records), ',(?:[^",]|"[^"]*"?)*')] AS cells
     FROM files
 ), typed AS (

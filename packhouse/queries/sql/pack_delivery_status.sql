@@ -4,7 +4,8 @@ WITH counted AS (
         (SELECT count(*) FROM discover_pack_folders WHERE pack_id = p.pack_id) AS n_folders,
         (SELECT count(*) FROM file_report_step2 WHERE pack_id = p.pack_id) AS n_files,
         (SELECT count(*) FROM file_report_step2 WHERE pack_id = p.pack_id AND is_valid) AS n_valid,
-        (SELECT count(DISTINCT hash) FROM unregistered_files WHERE pack_id = p.pack_id) AS n_waiting,
+        (SELECT count(DISTINCT hash) FROM unregistered_files WHERE pack_id = p.pack_id)
+            AS n_waiting,
         (SELECT count(*) FROM origins WHERE pack_id = p.pack_id) AS n_origins
     FROM (
         SELECT pack_id FROM donated_packs

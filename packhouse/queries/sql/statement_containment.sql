@@ -1,5 +1,6 @@
 WITH RECURSIVE codes AS (
-    SELECT subject AS item, min(object) AS code FROM kb_statements WHERE predicate = 'P300' GROUP BY 1
+    SELECT subject AS item, min(object) AS code
+    FROM kb_statements WHERE predicate = 'P300' GROUP BY 1
 ), steps AS (
     SELECT DISTINCT subject, object FROM kb_statements
     WHERE predicate = 'P131' AND subject NOT IN (SELECT item FROM codes)

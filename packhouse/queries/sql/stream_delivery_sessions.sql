@@ -7,6 +7,7 @@ WITH marked AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY username ORDER BY uploaded_at) AS delivery
     FROM marked
 )
-SELECT username, min(uploaded_at) AS started_at, max(uploaded_at) AS ended_at, count(*) AS n_uploads,
-       count(DISTINCT pack_id) AS n_packs, coalesce(sum(size), 0)::BIGINT AS n_bytes
+SELECT username, min(uploaded_at) AS started_at, max(uploaded_at) AS ended_at,
+       count(*) AS n_uploads, count(DISTINCT pack_id) AS n_packs,
+       coalesce(sum(size), 0)::BIGINT AS n_bytes
 FROM numbered GROUP BY username, delivery

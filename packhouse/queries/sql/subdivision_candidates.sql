@@ -12,7 +12,8 @@ WITH feed AS (
     QUALIFY osm_id = min(osm_id) OVER (PARTITION BY abbrev)
 )
 SELECT download_id, record_no, coalesce(osmid_min, -number) AS osm_id, p.jurisd_base_id,
-       coalesce(try_cast(regexp_extract(local_id, '^[0-9]+$') AS BIGINT), number) AS jurisd_local_id,
+       coalesce(try_cast(regexp_extract(local_id, '^[0-9]+$') AS BIGINT), number)
+           AS jurisd_local_id,
        coalesce(label_es, label_en) AS name, p.abbrev AS parent_abbrev, short_code AS abbrev,
        number AS wikidata_id, lower(short_code) AS lexlabel, code AS isolabel_ext,
        try_cast(regexp_extract(replace(ldc, '+', ''), '^[0-9]+$') AS INT) AS ddd,

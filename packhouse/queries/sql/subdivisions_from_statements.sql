@@ -1,8 +1,9 @@
-SELECT c.abbrev AS country, code.object AS code, 'http://kb.example/entity/' || code.subject AS item,
+SELECT c.abbrev AS country, code.object AS code,
+       'http://kb.example/entity/' || code.subject AS item,
        en.object AS label_en, es.object AS label_es,
        min(more.object) FILTER (more.predicate = c.local_prop) AS local_id,
-       try_cast(regexp_extract(min(more.object) FILTER (more.predicate = 'P402'), '^[0-9]+$') AS BIGINT)
-           AS osmid_min,
+       try_cast(regexp_extract(min(more.object) FILTER (more.predicate = 'P402'), '^[0-9]+$')
+                AS BIGINT) AS osmid_min,
        min(more.object) FILTER (more.predicate = 'P473') AS ldc
 FROM kb_statements code
 JOIN kb_statements land ON land.subject = code.subject AND land.predicate = 'P17'

@@ -6,7 +6,8 @@ SELECT parent, name, size, CASE
         THEN 'outside_inbox'
     WHEN NOT EXISTS (FROM jurisdiction_folders WHERE starts_with(e.parent || '/', path || '/'))
         THEN 'no_jurisdiction'
-    WHEN NOT EXISTS (FROM discover_pack_folders WHERE starts_with(e.parent || '/', pack_path || '/'))
+    WHEN NOT EXISTS (FROM discover_pack_folders
+                     WHERE starts_with(e.parent || '/', pack_path || '/'))
         THEN 'no_pack'
     ELSE 'too_deep' END AS reason
 FROM upload_entries e

@@ -37,20 +37,20 @@ def excluding(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys, key, "left_anti") if n_keys else rows
 
 
-def with_path_key(rows: DataFrame, *paths: str) -> DataFrame:
-    """Add ``path_key``, a hash of text columns, to lead the keys of a join or grouping on them.
+def with_path_key(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``path_key``, the hash of a path column, to lead the keys of a join or grouping on it.
 
-    Paths share long beginnings, which makes them slow to sort. The hash settles nearly every
-    comparison first.
+    Paths share long beginnings, which makes them slow to sort. The hash settles most comparisons
+    first, and still keeps a folder's rows together.
     """
-    return rows.selectExpr("*", f"xxhash64({', '.join(paths)}) AS path_key")
+    return rows.selectExpr("*", f"xxhash64({path}) AS path_key")
 
 
 def join_on_paths(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``lookup``, for keys that are paths and file names."""
-    keyed = with_path_key(rows, *on).join(with_path_key(other, *on), ["path_key", *on], how)
+    """Like ``lookup``, for keys of which the first is a path or a similar text."""
+    keyed = with_path_key(rows, on[0]).join(with_path_key(other, on[0]), ["path_key", *on], how)
     return keyed.drop("path_key")
 
 

@@ -33,10 +33,14 @@ def for_reading(files: DataFrame, *columns: str) -> DataFrame:
     """``columns``, then ``content`` and ``location``: the input of a task that opens each file.
 
     Rows that only point to their bytes are tiny, so Spark would pack millions of files into one
-    task. They are spread out first.
+    task. They are spread out first, while rows that hold their bytes stay where they are.
     """
-    if "location" in files.columns:
-        files = files.repartition(task_count(files.sparkSession), "location", *columns[:1])
+    n_tasks = task_count(files.sparkSession)
+    if "content" not in files.columns:
+        files = files.repartition(n_tasks)
+    elif "location" in files.columns:
+        pointers = files.where("location IS NOT NULL").repartition(n_tasks)
+        files = files.where("location IS NULL").union(pointers)
     absent = {
         name: F.lit(None).cast(sql_type)
         for name, sql_type in BYTE_COLUMNS.items()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import schemas
-from packhouse.functions.evaluation import batched, expand_rows
+from packhouse.functions.evaluation import expand_rows
 from packhouse.functions.names import path_of
 from packhouse.runtime import materialize_counting, no_rows
 from packhouse.sources import filesystem
@@ -49,7 +49,7 @@ class ContentStore:
         if not filesystem.exists(self.folder):
             return found
         places = for_reading(names.withColumn("location", path_of(F.lit(self.folder))), "name")
-        written = places.where(batched(filesystem.exists, "boolean")("location"))
+        written = expand_rows(places, _if_present, "name string, location string")
         return _overlay(hash_files(written), found)
 
     def put(self, copies: DataFrame) -> DataFrame:
@@ -108,6 +108,10 @@ def _checked(source, expected: str) -> Iterator[bytes]:
         raise _SourceChanged
 
 
+def _if_present(name: str, _content: None, location: str) -> list[tuple]:
+    return [(name, location)] if filesystem.exists(location) else []
+
+
 def _overlay(upper: DataFrame, lower: DataFrame) -> DataFrame:
     showing = lower.join(upper.select("name"), "name", "left_anti")
     return upper.unionByName(showing, allowMissingColumns=True)

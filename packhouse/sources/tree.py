@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.evaluation import expand_rows
 from packhouse.functions.names import path_of
-from packhouse.runtime import materialize_counting, task_count
+from packhouse.runtime import materialize_counting
 from packhouse.sources import filesystem
 
 # Deep enough for <user>/<inbox>/<jurisdiction>/<pack>/<content type>/<file>.
 UPLOAD_DEPTH = 6
 
+_FOLDERS_PER_TASK = 10_000
+
 _LISTING = """
     parent string, name string, isdir boolean, size bigint, modification timestamp, location string
 """
@@ -52,10 +54,11 @@ def scan_tree(
         levels.append(level.withColumn("depth", F.lit(depth)))
         if n_folders == 0:
             break
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // _FOLDERS_PER_TASK)
         folders = (
             level.where("isdir AND location IS NOT NULL")
             .select(path_of(), "location")
-            .repartition(min(n_folders, task_count(spark)), "location")
+            .repartition(min(n_folders, n_tasks))
         )
     return reduce(DataFrame.unionByName, levels)
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from packhouse.runtime import no_rows
 from packhouse.sources import filesystem
 
-# Upserts are merged when the table is read, and folded into it once there are this many.
-MAX_PENDING_UPSERTS = 32
+# A table with keys is read by the jobs that write it, so it is compacted at this many folders.
+MAX_LIVE_FOLDERS = 64
 
 
 class _Commit(NamedTuple):
@@ -79,10 +79,7 @@ class Table:
         """Put ``rows`` in place of all rows with the same keys, writing only ``rows``."""
         if not (self.keys and self.schema):
             raise ValueError("upserts need a table with keys and a declared schema")
-        stored = self._commit(rows, "upsert", batch)
-        if sum(commit.mode == "upsert" for commit in self._live_commits()) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return stored
+        return self._commit(rows, "upsert", batch)
 
     def compact(self) -> None:
         """Rewrite the table as one folder."""
@@ -113,6 +110,8 @@ class Table:
                 raise RuntimeError(f"another job wrote to {self.folder} at the same time")
             filesystem.make_folder(f"{self.folder}/commits")
             filesystem.write_whole(f"{self.folder}/commits/{'_'.join(commit)}", [])
+            if self.keys and len(self._live_commits()) >= MAX_LIVE_FOLDERS:
+                self.compact()
         return self._scan([self._data_folder(commit)], rows.schema)
 
     def _commits(self) -> list[_Commit]:

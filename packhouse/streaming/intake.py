@@ -1,4 +1,4 @@
-"""Continuous intake: judge hashed file records as they arrive, and register new content."""
+"""Continuous intake: validate hashed file records as they arrive, and register new content."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from packhouse import schemas
 from packhouse.functions.names import path_of, store_name
 from packhouse.operators import registry
 from packhouse.operators.discovery import classify_files
-from packhouse.operators.validation import judge_files
+from packhouse.operators.validation import complete_verdicts
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
 from packhouse.runtime import concurrently
@@ -29,10 +29,10 @@ _PLANNED_COPY = f"{_FILE_RECORD}, source string, target string"
 _PRECEDENCE = (*registry.PRECEDENCE, "event_id")
 
 
-def judge_events(
+def validate_events(
     workspace: Workspace, events: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Judge events by the rules of the batch intake, against today's accounts and packs."""
+    """Validate events by the rules of the batch intake, against today's accounts and packs."""
     files = events.selectExpr(
         "* EXCEPT (username)",
         "lower(username) AS username",
@@ -41,7 +41,7 @@ def judge_events(
         "uploaded_at AS modification",
     ).withColumn("hashtype", F.lit(rules.hashtype("bin")))
     accounts = workspace.inputs.reloaded().auth_users
-    return judge_files(classify_files(files, rules), accounts, workspace.donated_packs.read())
+    return complete_verdicts(classify_files(files, rules), accounts, workspace.donated_packs.read())
 
 
 def accepted_uploads(workspace: Workspace) -> Table:
@@ -57,12 +57,12 @@ def refused_uploads(workspace: Workspace) -> Table:
 def start_file_verdicts(
     workspace: Workspace, feed: Feed, rules: UploadRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Judge each event once, and append it to ``accepted_uploads`` or ``refused_uploads``."""
+    """Validate each event once, and append it to ``accepted_uploads`` or ``refused_uploads``."""
 
     def sort_out(events: DataFrame, batch: str) -> None:
-        # Verdicts are stored first, so a batch that is run again cannot be judged differently.
-        judged = judge_events(workspace, events, rules)
-        verdicts = workspace.table("upload_verdicts", _VERDICT).append(judged, batch)
+        # Verdicts are stored first, so a batch that is run again cannot get different ones.
+        checked = validate_events(workspace, events, rules)
+        verdicts = workspace.table("upload_verdicts", _VERDICT).append(checked, batch)
         concurrently(
             workspace.spark,
             lambda: accepted_uploads(workspace).append(verdicts.where("is_valid"), batch),
@@ -86,12 +86,13 @@ def start_intake(
 ) -> StreamingQuery:
     """Register each new, accepted content once, after recording its ``planned_copies``.
 
-    The registry itself is the state: a repeated event or a late copy finds its hash there.
+    The registry itself is the state: a repeated event or a late copy finds its hash there. Events
+    carry no bytes; a repair of the store makes the planned copies from the upload tree.
     """
 
     def register(events: DataFrame, batch: str) -> None:
         origins = workspace.origins.read()
-        new_files = registry.unregistered_files(judge_events(workspace, events, rules), origins)
+        new_files = registry.unregistered_files(validate_events(workspace, events, rules), origins)
         needed = new_files.withColumns(
             {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
         )

@@ -112,7 +112,7 @@ def sound_polygons(geom):
         return struct.unpack(layout, stream.read(struct.calcsize(layout)))
 
     def header(kind):
-        order = "<" if take("B")[0] else ">"
+        order = "><"[take("B")[0]]
         found, count = take(f"{order}2I")
         if found != kind:
             raise struct.error
@@ -125,7 +125,7 @@ def sound_polygons(geom):
             polygons.append(
                 [[take(f"{order}2d") for _ in range(*take(f"{order}I"))] for _ in rings]
             )
-    except struct.error:
+    except (struct.error, IndexError):
         return []
     is_sound = all(len(ring) >= 4 and ring[0] == ring[-1] for rings in polygons for ring in rings)
     return polygons if is_sound and not stream.read() else []

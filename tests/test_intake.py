@@ -9,6 +9,7 @@ import pytest
 from packhouse import cli
 from packhouse.operators import checksums, store_checks, validation
 from packhouse.plans import intake, upkeep
+from packhouse.plans.intake import Intake
 from packhouse.rules import NOT_AUTHORIZED, NO_HASH, PARCEL_STAGING, UNKNOWN_EXTENSION, UploadRules
 from packhouse.sources.content import hash_files
 from packhouse.sources.store import ContentStore
@@ -99,9 +100,7 @@ def report(workspace, entries, **options):
 
 
 def run(workspace):
-    return intake.run_intake(
-        workspace, workspace.inputs.upload_entries, workspace.inputs.csv_downloads
-    )
+    return Intake(workspace, workspace.inputs.upload_entries).run(workspace.inputs.csv_downloads)
 
 
 def files_in(workspace, folder):
@@ -148,7 +147,7 @@ def test_an_intake_archives_and_registers_each_content_once(workspace):
     ("owner", "step", "actions"),
     [
         (ContentStore, "put", {"written"}),
-        (intake, "register_files", {"kept"}),
+        (Intake, "register", {"kept"}),
         (intake, "record_staging_steps", set()),
     ],
 )
@@ -170,10 +169,10 @@ def test_an_intake_stopped_at_any_step_is_finished_by_the_next(
 
 
 def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tree):
-    entries = intake.list_uploads(workspace, real_tree)
-    hashed = intake.hash_uploads(workspace, entries)
+    job = Intake(workspace, intake.list_uploads(workspace, real_tree))
+    hashed = job.hash_uploads()
     (real_tree / PACK.removeprefix("/home/") / "late.tar.gz").write_bytes(b"still uploading")
-    archived = intake.archive_uploads(workspace, hashed, entries, workspace.store)
+    archived = job.archive(hashed, workspace.store)
     assert ("source_changed",) in rows_of(archived.copies, "action")
     assert ("late.tar.gz",) not in rows_of(archived.files, "fname")
     assert set(STORE) - set(files_in(workspace, "store")) == {f"{sha256(b'late')}.gz"}
@@ -182,7 +181,7 @@ def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tre
 def test_only_files_that_look_changed_are_hashed_again(workspace, real_tree):
     def hashes(**rules):
         entries = intake.list_uploads(workspace, real_tree)
-        hashed = intake.hash_uploads(workspace, entries, rules=UploadRules(**rules))
+        hashed = Intake(workspace, entries, rules=UploadRules(**rules)).hash_uploads()
         return rows_of(hashed.where("username = 'bo'"), "fname", "hash", "n_bytes")
 
     hashes()
@@ -197,8 +196,8 @@ def test_only_files_that_look_changed_are_hashed_again(workspace, real_tree):
 
 def test_registering_by_manifest_works_user_by_user(workspace):
     entries = workspace.inputs.upload_entries
-    of_bo = intake.register_uploads(workspace, entries, user="bo", staging=PARCEL_STAGING)
-    of_all = intake.register_uploads(workspace, entries, staging=PARCEL_STAGING)
+    of_bo = Intake(workspace, entries, user="bo", staging=PARCEL_STAGING).register_by_manifest()
+    of_all = Intake(workspace, entries, staging=PARCEL_STAGING).register_by_manifest()
     assert rows_of(of_bo.origins, "fname") == [("copy.json",)]
     assert rows_of(of_all.origins, "fname") == [("empty.json",), ("parcels.ZIP",)]
     assert min(rows_of(of_all.origins, "id")) > max(rows_of(of_bo.origins, "id"))

@@ -51,8 +51,19 @@ def test_a_batch_is_written_once(table, pairs):
     assert rows_of(table.read(), "*") == [(1, "initial"), (2, "first")]
 
 
+def test_the_slower_of_two_writers_is_refused(spark, table, pairs, monkeypatch):
+    def overtaken(rows, folder):
+        rows.write.parquet(folder)
+        versioned.Table(spark, table.folder).append(pairs((2, "faster")))
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(pairs((2, "slower")))
+    assert rows_of(table.read(), "v") == [("faster",), ("initial",)]
+
+
 def test_upserts_replace_whole_keys_and_are_folded_in(table, pairs, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(versioned, "MAX_LIVE_FOLDERS", 2)
     table.upsert(pairs((None, "a"), (2, "b"), (2, "c")))
     table.upsert(pairs((2, "d")))
     assert len(table.live_folders()) == 1
