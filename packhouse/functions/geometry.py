@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Sequence
+from math import isfinite
 from operator import mul, sub
 
 from pyspark.sql import Column
@@ -29,6 +30,7 @@ _GEOJSON_TYPES = {
 NULL_SHAPE, POINT_SHAPE, LINE_SHAPE, POLYGON_SHAPE = 0, 1, 3, 5
 
 _POINT_BYTES = 16
+_EXTENT = "min_x double, min_y double, max_x double, max_y double"
 
 
 def shape_to_wkb(shape: Column | str) -> Column:
@@ -41,19 +43,20 @@ def geojson_to_wkb(geometry: Column | str) -> Column:
     return batched(_geojson_to_wkb, "binary")(geometry)
 
 
-def polygons(geom: Column | str) -> Column:
-    """The polygons of a sound MultiPolygon, each a list of flat rings; otherwise null.
+def polygon_rings(geom: Column | str) -> Column:
+    """The rings of a sound MultiPolygon with their place in it and extent; otherwise null.
 
-    A MultiPolygon is sound if it is not empty and all its rings have at least four points and
-    end where they start.
+    A MultiPolygon is sound if it is not empty and all its rings have at least four points, none
+    of them infinite or undefined, and end where they start. A polygon's rings after the first,
+    which is number 0, are its holes.
     """
-    return batched(_polygons, "array<array<array<double>>>")(geom)
+    ring = f"polygon_no int, ring_no int, {_EXTENT}, points array<double>"
+    return batched(_polygon_rings, f"array<struct<{ring}>>")(geom)
 
 
 def polygon_measures(geom: Column | str) -> Column:
     """Vertex count, extent and area (less holes) of a sound MultiPolygon; otherwise null."""
-    extent = "min_x double, min_y double, max_x double, max_y double"
-    return batched(_polygon_measures, f"n_vertices bigint, {extent}, area double")(geom)
+    return batched(_polygon_measures, f"n_vertices bigint, {_EXTENT}, area double")(geom)
 
 
 def _signed_area(ring: Sequence[float]) -> float:
@@ -129,25 +132,23 @@ def _as_list(value) -> list:
     return value
 
 
-def _polygons(geom: bytes) -> list[list[tuple[float, ...]]] | None:
+def _polygon_rings(geom: bytes) -> list[tuple] | None:
+    rings = []
     try:
         _, n_polygons, offset = _header(geom, 0, MULTI_POLYGON)
-        found = []
-        for _ in range(n_polygons):
+        for polygon_no in range(n_polygons):
             order, n_rings, offset = _header(geom, offset, POLYGON)
-            rings = []
-            for _ in range(n_rings):
+            for ring_no in range(n_rings):
                 (n_points,) = struct.unpack_from(f"{order}I", geom, offset)
                 ring = struct.unpack_from(f"{order}{2 * n_points}d", geom, offset + 4)
-                if n_points < 4 or ring[:2] != ring[-2:]:
+                if n_points < 4 or ring[:2] != ring[-2:] or not isfinite(sum(ring)):
                     return None
-                rings.append(ring)
+                xs, ys = ring[0::2], ring[1::2]
+                rings.append((polygon_no, ring_no, min(xs), min(ys), max(xs), max(ys), ring))
                 offset += 4 + _POINT_BYTES * n_points
-            if rings:
-                found.append(rings)
     except (IndexError, ValueError, struct.error):
         return None
-    return found if found and offset == len(geom) else None
+    return rings if rings and offset == len(geom) else None
 
 
 def _header(geom: bytes, offset: int, expected: int) -> tuple[str, int, int]:
@@ -159,13 +160,9 @@ def _header(geom: bytes, offset: int, expected: int) -> tuple[str, int, int]:
 
 
 def _polygon_measures(geom: bytes) -> tuple | None:
-    found = _polygons(geom)
+    found = _polygon_rings(geom)
     if found is None:
         return None
-    flat, area = [], 0.0
-    for rings in found:
-        for i, ring in enumerate(rings):
-            flat += ring
-            area += abs(_signed_area(ring)) * (-1 if i else 1)
-    xs, ys = flat[0::2], flat[1::2]
-    return len(xs), min(xs), min(ys), max(xs), max(ys), area
+    _, ring_nos, min_xs, min_ys, max_xs, max_ys, rings = zip(*found)
+    area = sum(abs(_signed_area(ring)) * (-1 if no else 1) for no, ring in zip(ring_nos, rings))
+    return sum(map(len, rings)) // 2, min(min_xs), min(min_ys), max(max_xs), max(max_ys), area

@@ -1,19 +1,29 @@
-"""Which parcels a point lies in: a spatial join on a grid that adapts to each parcel's size."""
+"""Which parcels a point lies in: a spatial join on grids that adapt to each parcel.
+
+Every ring is filed in a grid whose cells are about its own size, so it touches at most four. A
+ring with many vertices is also cut into horizontal bands: the points inside it are then spread
+over many tasks, and each is tested against a few edges only.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.geometry import polygons
+from packhouse.functions.evaluation import computed_once
+from packhouse.functions.geometry import polygon_rings
 from packhouse.runtime import materialize
 from packhouse.skew import lookup, set_fingerprint
 
-# Grid cells of level n are 4 ** n units wide. Doubles end at level 512.
+# Cells of level n are 4 ** n units across, so doubles allow only some hundreds of levels.
 _CELL_GROWTH = 4.0
-_FINEST_LEVEL = -8
+_FINEST_CELL = 2.0**-16
+# A ring with more vertices than this is cut into bands, each as high as so many average edges.
+_MAX_UNCUT_VERTICES = 64
+_EDGES_PER_BAND = 8
 
 _PARCEL = ["origin_id", "gid"]
+_GRID = ["level_x", "level_y"]
 
 
 def points_in_parcels(points: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -26,27 +36,13 @@ def points_in_parcels(points: DataFrame, parcels: DataFrame) -> DataFrame:
     Equal points and equal parcels are matched once, so copies never multiply each other.
     """
     points = materialize(points.where("x IS NOT NULL AND y IS NOT NULL"))
-    shapes = materialize(_polygons_with_extent(_distinct_parcels(parcels)))
-    levels = [row.level for row in shapes.select("level").distinct().collect()]
-
-    # A polygon is filed under the at most four cells of its own level that it touches, and a
-    # point looks into its one cell of each level in use.
-    filed = shapes
-    for axis in "xy":
-        cells = F.sequence(_cell(f"min_{axis}"), _cell(f"max_{axis}"))
-        filed = filed.withColumn(f"cell_{axis}", F.explode(cells))
-    probes = (
-        points.select("x", "y")
-        .distinct()
-        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        .withColumns({"cell_x": _cell("x"), "cell_y": _cell("y")})
-    )
+    rings = materialize(_rings_with_levels(_distinct_parcels(parcels)))
     covering = (
-        probes.join(filed, ["level", "cell_x", "cell_y"])
-        .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
-        .where(_covers(F.col("rings"), F.col("x"), F.col("y")))
-        .select("x", "y", *_PARCEL, "n_copies")
-        .distinct()
+        _touched_rings(points.select("x", "y").distinct(), rings)
+        .groupBy("x", "y", *_PARCEL, "n_copies", "digest", "polygon_no")
+        .agg(F.expr("bool_or(is_on_ring) OR max(ring_no) = 0 AS covers"))
+        .where("covers")
+        .dropDuplicates(["x", "y", *_PARCEL, "n_copies"])
         .groupBy("x", "y")
         .agg(F.sum("n_copies").alias("n_parcels"), _preferred().alias("parcel"))
     )
@@ -65,9 +61,9 @@ def _preferred() -> Column:
 def _distinct_parcels(parcels: DataFrame) -> DataFrame:
     """Of parcels with the same geometries only the preferred one, and ``n_copies`` of them."""
     rows = parcels.where("geom IS NOT NULL").select(*_PARCEL, "geom").distinct()
+    rows = rows.withColumn("digest", F.sha2("geom", 256))
     kinds = (
-        rows.withColumn("digest", F.sha2("geom", 256))
-        .groupBy(*_PARCEL)
+        rows.groupBy(*_PARCEL)
         .agg(set_fingerprint("digest").alias("kind"))
         .groupBy("kind")
         .agg(F.count("*").alias("n_copies"), _preferred().alias("parcel"))
@@ -76,46 +72,89 @@ def _distinct_parcels(parcels: DataFrame) -> DataFrame:
     return rows.join(kinds, _PARCEL)
 
 
-def _polygons_with_extent(parcels: DataFrame) -> DataFrame:
-    span = F.greatest(F.expr("max_x - min_x"), F.expr("max_y - min_y"))
+def _rings_with_levels(parcels: DataFrame) -> DataFrame:
+    span = F.expr("greatest(max_x - min_x, max_y - min_y)")
     # Cells are never so fine that their numbers outgrow the precision of a double.
-    reach = F.greatest(*[F.abs(name) for name in ("min_x", "max_x", "min_y", "max_y")]) / 2**40
-    level = F.ceil(F.log(_CELL_GROWTH, F.greatest(span, reach, F.lit(_CELL_GROWTH**_FINEST_LEVEL))))
+    finest = F.greatest(*map(F.abs, ("min_x", "max_x", "min_y", "max_y"))) / 2**40
+
+    def level(size: Column) -> Column:
+        size = F.greatest(F.least(size, span), finest, F.lit(_FINEST_CELL))
+        return F.ceil(F.log(_CELL_GROWTH, size)).cast("int")
+
+    n_vertices = F.size("points") / 2
+    climb = F.aggregate(
+        _edge_starts(), F.lit(0.0), lambda total, i: total + F.abs(_edge(i)[3] - _edge(i)[1])
+    )
+    band = F.when(n_vertices > _MAX_UNCUT_VERTICES, _EDGES_PER_BAND * climb / n_vertices)
     return (
-        parcels.select(*_PARCEL, "n_copies", F.explode(polygons("geom")).alias("rings"))
-        .selectExpr(
-            "*",
-            "filter(flatten(rings), (value, i) -> i % 2 = 0) AS xs",
-            "filter(flatten(rings), (value, i) -> i % 2 = 1) AS ys",
-        )
-        .selectExpr(
-            "* EXCEPT (xs, ys)",
-            *[f"array_{end}({axis}s) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"],
-        )
+        parcels.select(*_PARCEL, "n_copies", "digest", F.inline(polygon_rings("geom")))
         .where(span < float("inf"))
-        .withColumn("level", level.cast("int"))
+        .withColumns({"level_x": level(span), "level_y": level(band)})
+    )
+
+
+def _touched_rings(points: DataFrame, rings: DataFrame) -> DataFrame:
+    """Each point with the rings that it is inside of or, as ``is_on_ring`` tells, on."""
+    grids = [list(grid) for grid in rings.select(*_GRID).distinct().collect()]
+    pieces = rings.where("level_y = level_x").withColumn("cell_y", _cells("min_y", "max_y", "y"))
+    if any(level_y < level_x for level_x, level_y in grids):
+        pieces = pieces.unionByName(_bands(rings.where("level_y < level_x")))
+    probes = (
+        points.withColumn("grid", F.explode(F.lit(grids).cast("array<array<int>>")))
+        .selectExpr("x", "y", "grid[0] AS level_x", "grid[1] AS level_y")
+        .withColumns({"cell_x": _cell("x", "x"), "cell_y": _cell("y", "y")})
+    )
+    return (
+        pieces.withColumn("cell_x", _cells("min_x", "max_x", "x"))
+        .join(probes, [*_GRID, "cell_x", "cell_y"])
+        .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
+        .withColumn("side", computed_once(_side(F.col("x"), F.col("y"))))
+        .where("side >= 0")
+        .withColumn("is_on_ring", F.col("side") == 0)
+    )
+
+
+def _bands(rings: DataFrame) -> DataFrame:
+    """Each ring once per band, with only the edges that reach into the band.
+
+    Where edges are left out, the line that joins their neighbours lies outside the band as well,
+    so for points in the band the shorter ring gives the same answer.
+    """
+    details = [name for name in rings.columns if name != "points"]
+    edges = F.transform(_edge_starts(), lambda i: F.array(*_edge(i)))
+    y1, y2 = F.col("edge")[1], F.col("edge")[3]
+    in_order = F.sort_array(F.collect_list(F.struct("edge_no", "edge")))
+    return (
+        rings.select(*details, F.posexplode(edges).alias("edge_no", "edge"))
+        .withColumn("cell_y", _cells(F.least(y1, y2), F.greatest(y1, y2), "y"))
+        .groupBy(*details, "cell_y")
+        .agg(F.flatten(in_order["edge"]).alias("points"))
     )
 
 
-def _cell(coordinate: str) -> Column:
-    return F.floor(F.col(coordinate) / F.pow(F.lit(_CELL_GROWTH), "level"))
+def _cell(coordinate: Column | str, axis: str) -> Column:
+    return F.floor(F.try_divide(coordinate, F.pow(F.lit(_CELL_GROWTH), f"level_{axis}")))
+
+
+def _cells(low: Column | str, high: Column | str, axis: str) -> Column:
+    return F.explode(F.sequence(_cell(low, axis), _cell(high, axis)))
 
 
-def _covers(rings: Column, x: Column, y: Column) -> Column:
-    """Whether the point is on a ring, or inside the first ring and inside none of the others."""
+def _edge_starts() -> Column:
+    return F.expr("sequence(0, size(points) - 4, 2)")
 
-    def verdict(sides: Column) -> Column:
-        in_a_hole = F.array_contains(F.slice(sides, 2, F.size(sides)), 1)
-        return F.array_contains(sides, 0) | ((sides[0] == 1) & ~in_a_hole)
 
-    return F.exists(F.array(F.transform(rings, lambda ring: _side(ring, x, y))), verdict)
+def _edge(start: Column) -> list[Column]:
+    """``x1``, ``y1``, ``x2`` and ``y2`` of the edge that begins at that index of ``points``."""
+    points = F.col("points")
+    return [points[start + offset] for offset in range(4)]
 
 
-def _side(ring: Column, x: Column, y: Column) -> Column:
+def _side(x: Column, y: Column) -> Column:
     """1 inside the ring, -1 outside and 0 on it: each edge right of the point flips the sign."""
 
     def cross(side: Column, i: Column) -> Column:
-        x1, y1, x2, y2 = ring[i], ring[i + 1], ring[i + 2], ring[i + 3]
+        x1, y1, x2, y2 = _edge(i)
         turn = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
         return (
             F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), side)
@@ -124,4 +163,4 @@ def _side(ring: Column, x: Column, y: Column) -> Column:
             .otherwise(side)
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(ring) - 4, F.lit(2)), F.lit(-1), cross)
+    return F.aggregate(_edge_starts(), F.lit(-1), cross)

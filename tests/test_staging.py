@@ -125,7 +125,14 @@ def test_points_find_parcels_of_every_size_and_shape(spark):
         ]
         shapes.append([[*corners, corners[0]]])
     parcels = [(rng.randrange(4), rng.randrange(-15, 15), rng.choice(shapes)) for _ in range(120)]
-    points = [(rng.randint(-40, 40) / 2, rng.randint(-40, 40) / 2) for _ in range(150)]
+    for gid in range(3):
+        # A wandering line of many short edges, which gets cut into bands, with a hole.
+        outline = [(0, 0)]
+        for _ in range(300):
+            x, y = outline[-1]
+            outline.append((x + rng.randint(-4, 4), y + rng.choice([-0.5, 0, 0.5])))
+        parcels.append((9, gid, [[*outline, (0, 0)], square(-2, -2, 4)]))
+    points = [(rng.randint(-40, 40) / 2, rng.randint(-20, 20) / 2) for _ in range(200)]
 
     expected = []
     for x, y in points:
