@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packhouse import queries
 from packhouse.operators.store_checks import EMBARGO
@@ -17,6 +18,7 @@ from packhouse.plans.workspace import Workspace
 from packhouse.rules import StagingRules, UploadRules
 from packhouse.runtime import local_session
 from packhouse.sources.csv_files import collect_registry_csvs, export_origin_csv
+from packhouse.sources.manifest_files import export_manifests
 from packhouse.sources.tables import Tables
 from packhouse.streaming import activity, packs
 from packhouse.streaming import intake as streaming_intake
@@ -56,7 +58,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     unknown = sorted(set(filters) - set(inspect.signature(query).parameters))
     if unknown:
         raise SystemExit(f"{args.name} cannot be filtered by {', '.join(unknown)}")
-    result = query(spark, args.tables, **filters)
+    tables = Tables(spark, args.tables)
+    if args.archive:
+        tables = Workspace(tables, args.archive).current()
+    result = query(spark, tables, **filters)
+    if args.order_by:
+        result = result.orderBy(*map(F.asc_nulls_last, args.order_by))
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -103,6 +110,12 @@ def _export(workspace: Workspace, args: argparse.Namespace) -> None:
     print(f"exported to {exported.inputFiles()[0].rpartition('/')[0]}")
 
 
+def _manifests(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Write the checksum manifests of the last intake as files."""
+    skipped = export_manifests(workspace.manifests.read(), args.out)
+    print(f"{skipped.count()} manifests have paths that cannot be written")
+
+
 def _jurisdictions(workspace: Workspace, args: argparse.Namespace) -> None:
     """Load the countries and their downloaded subdivisions into the hierarchy."""
     jurisdictions.load_countries(workspace, args.country_list or workspace.inputs.countries)
@@ -139,8 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--uploads", help="a real upload tree, in place of upload_entries")
     sheets.add_argument("--sheets", help="a folder of CSV files, in place of csv_downloads")
 
-    query = commands.add_parser("query", parents=[tables], help="Run a query on the input tables.")
+    query = commands.add_parser("query", parents=[tables], help="Run a query; nothing is changed.")
     query.add_argument("name", choices=queries.catalog(), metavar="NAME")
+    query.add_argument("--archive", help="see the tables as this archive's jobs have left them")
+    query.add_argument("--order-by", nargs="+", metavar="COLUMN")
     query.add_argument("--user")
     query.add_argument("--valid", action=argparse.BooleanOptionalAction)
     query.add_argument("--countries", nargs="+")
@@ -160,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("repair", _repair, uploads)
     add_job("release", _release).add_argument("--embargo-days", type=int, default=EMBARGO.days)
     add_job("export", _export).add_argument("--out", required=True)
+    add_job("manifests", _manifests).add_argument("--out", required=True)
     add_job("jurisdictions", _jurisdictions, sheets).add_argument("--country-list", metavar="CSV")
     stream = add_job("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)

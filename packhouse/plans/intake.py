@@ -52,7 +52,7 @@ def list_uploads(workspace: Workspace, root: str, rules: UploadRules = DEFAULT_R
 
     The result serves as ``entries`` everywhere; files are then read from where they lie.
     """
-    return workspace.table("upload_listing").replace(scan_tree(workspace.spark, root, rules.base))
+    return workspace.upload_listing.replace(scan_tree(workspace.spark, root, rules.base))
 
 
 @dataclass(frozen=True)

@@ -48,10 +48,8 @@ def stage_parcel_layers(
 
 def publish_parcels(workspace: Workspace) -> DataFrame:
     """Publish the union of all loaded parcel layers as the view ``all_parcels``, and return it."""
-    loaded = workspace.loaded_features.read()
-    earlier = workspace.inputs.if_present("staged_features")
     union = staging.union_staged(
-        loaded.limit(0) if earlier is None else earlier, workspace.origins.read(), loaded
+        workspace.staged_features.read(), workspace.origins.read(), workspace.loaded_features.read()
     )
     union.createOrReplaceTempView(PARCELS_VIEW)
     return union

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -11,9 +11,18 @@ from pyspark.sql import SparkSession
 from packhouse import schemas
 from packhouse.runtime import scratch_folder
 from packhouse.sources.store import ContentStore
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 from packhouse.sources.versioned import Table
 
+_CONTINUED = (
+    "origins",
+    "donated_packs",
+    "jurisdictions",
+    "staging_steps",
+    "staged_features",
+    "loaded_features",
+)
+
 
 @dataclass
 class Workspace:
@@ -27,14 +36,22 @@ class Workspace:
     root: str
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> Workspace:
+    def trial(cls, spark: SparkSession, source: Source) -> Workspace:
         """A workspace in a new scratch folder, to see what a job would do to these tables."""
-        return cls(Tables(spark, data_dir), scratch_folder(spark, "workspace"))
+        return cls(Tables.of(spark, source), scratch_folder(spark, "workspace"))
 
     @property
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    def current(self) -> Tables:
+        """The input tables as the jobs have left them, to run queries on the archive itself."""
+        substitutes = {name: getattr(self, name).read for name in _CONTINUED}
+        substitutes["store_files"] = self.store.files
+        if self.upload_listing.live_folders():
+            substitutes["upload_entries"] = self.upload_listing.read
+        return replace(self.inputs, substitutes=substitutes)
+
     def folder(self, name: str) -> str:
         """The path of ``name`` under the root."""
         return f"{str(self.root).rstrip('/')}/{name}"
@@ -61,18 +78,28 @@ class Workspace:
     def jurisdictions(self) -> Table:
         return self._continued("jurisdictions", schemas.JURISDICTIONS, "osm_id")
 
+    @cached_property
+    def upload_listing(self) -> Table:
+        """The latest listing of a real upload tree."""
+        return self.table("upload_listing")
+
     @cached_property
     def manifests(self) -> Table:
         return self.table("manifests", schemas.MANIFESTS, ["path"])
 
     @cached_property
     def staging_steps(self) -> Table:
-        return self.table("staging_steps", schemas.STAGING_STEPS)
+        return self._continued("staging_steps", schemas.STAGING_STEPS, "origin_id", "step_no")
+
+    @cached_property
+    def staged_features(self) -> Table:
+        """The layers that the archive started with."""
+        return self._continued("staged_features", schemas.STAGED_FEATURES)
 
     @cached_property
     def loaded_features(self) -> Table:
-        """The layers that the staging job has added to the staged features of the inputs."""
-        return self.table("loaded_features", schemas.STAGED_FEATURES)
+        """The layers that the staging job has added since."""
+        return self._continued("loaded_features", schemas.STAGED_FEATURES)
 
     @cached_property
     def store(self) -> ContentStore:
@@ -84,5 +111,5 @@ class Workspace:
         """The permanent home of content whose embargo is over."""
         return ContentStore(self.spark, self.folder("repository"))
 
-    def _continued(self, name: str, schema: str, key: str) -> Table:
-        return self.table(name, schema, [key], self.inputs.if_present(name))
+    def _continued(self, name: str, schema: str, *keys: str) -> Table:
+        return self.table(name, schema, keys, self.inputs.if_present(name))

@@ -1,6 +1,7 @@
 """Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
-A query that runs a job does so in a trial workspace, so the input tables are never changed.
+In place of the folder, ``Workspace.current()`` gives them an archive in its present state. A query
+that runs a job does so in a trial workspace, so what it reads is never changed.
 """
 
 from __future__ import annotations

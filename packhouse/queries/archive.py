@@ -15,24 +15,24 @@ from packhouse.queries.common import validated_files
 from packhouse.rules import PARCEL_STAGING
 from packhouse.sources.content import hash_files
 from packhouse.sources.store import ContentStore
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 START_OF_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 _NEW_ORIGIN = ("fhash", "id", "jurisd_osm_id", "pack_id", "ctype", "fmeta.fpath", "fname")
 
 
-def intake_run(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def intake_run(spark: SparkSession, source: Source, user: str | None = None) -> DataFrame:
     """Run the whole intake; the origins that it registers."""
-    intake = _trial_intake(spark, data_dir, user=user)
+    intake = _trial_intake(spark, source, user=user)
     _, registered = intake.run(intake.workspace.inputs.csv_downloads)
     upload = ("fmeta.username", "fmeta.ext", "fmeta.size", "fmeta.hashtype")
     return registered.origins.select(*_NEW_ORIGIN, *upload, "is_valid", "is_open")
 
 
-def resume_stopped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_intake(spark: SparkSession, source: Source) -> DataFrame:
     """Finish an intake that stopped while copying; what became of each copy that it needed."""
-    intake = _trial_intake(spark, data_dir)
+    intake = _trial_intake(spark, source)
     archived, _ = intake.run(intake.workspace.inputs.csv_downloads)
     registered = intake.workspace.origins.read().groupBy(F.col("fhash").alias("hash")).count()
     return archived.copies.join(registered, "hash", "left").selectExpr(
@@ -40,17 +40,17 @@ def resume_stopped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hash_and_store_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_and_store_uploads(spark: SparkSession, source: Source) -> DataFrame:
     """Copy acceptable, unregistered content into an empty store; the files that it then holds."""
-    intake = _trial_intake(spark, data_dir)
+    intake = _trial_intake(spark, source)
     store = ContentStore(spark, intake.workspace.folder("store"))
     copies = intake.archive(intake.hash_uploads(), store).copies
     return copies.where("size IS NOT NULL").select("target", "hash", "size", "n_sources")
 
 
-def register_uploads(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def register_uploads(spark: SparkSession, source: Source, user: str | None = None) -> DataFrame:
     """Register what is valid under the uploaded manifests; the new origins and their steps."""
-    intake = _trial_intake(spark, data_dir, user=user, staging=PARCEL_STAGING)
+    intake = _trial_intake(spark, source, user=user, staging=PARCEL_STAGING)
     registered = intake.register_by_manifest()
     actions = registered.steps.groupBy(F.col("origin_id").alias("id")).agg(
         F.expr("listagg(action, ',') WITHIN GROUP (ORDER BY step_no) AS actions")
@@ -60,43 +60,43 @@ def register_uploads(spark: SparkSession, data_dir: str, user: str | None = None
     )
 
 
-def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_manifests(spark: SparkSession, source: Source) -> DataFrame:
     """A fresh checksum manifest for every folder that holds delivered files."""
-    intake = _trial_intake(spark, data_dir)
+    intake = _trial_intake(spark, source)
     return checksums.build_manifests(intake.write_manifests(intake.hash_uploads()))
 
 
-def plan_store_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_store_copies(spark: SparkSession, source: Source) -> DataFrame:
     """Which valid files would be copied where in the store."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return registry.plan_copies(validated_files(tables), tables.origins)
 
 
-def audit_content_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_content_store(spark: SparkSession, source: Source) -> DataFrame:
     """Whether every registered file is stored intact, and which stored files nothing registers."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return store_checks.audit_content_store(tables.origins, hash_files(tables.store_files))
 
 
-def spot_check_store(spark: SparkSession, data_dir: str, seed: str = "round1") -> DataFrame:
+def spot_check_store(spark: SparkSession, source: Source, seed: str = "round1") -> DataFrame:
     """Verify a repeatable twentieth of every pack in the store."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return store_checks.spot_check_store(tables.origins, tables.store_files, seed)
 
 
-def repair_content_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_content_store(spark: SparkSession, source: Source) -> DataFrame:
     """Restore lost or damaged copies; where each came from."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return upkeep.repair_content_store(workspace, workspace.inputs.upload_entries)
 
 
 def release_from_quarantine(
-    spark: SparkSession, data_dir: str, now: datetime = START_OF_2025
+    spark: SparkSession, source: Source, now: datetime = START_OF_2025
 ) -> DataFrame:
     """Release the content whose embargo is over; the decision on each open origin."""
-    return upkeep.release_from_quarantine(Workspace.trial(spark, data_dir), now)
+    return upkeep.release_from_quarantine(Workspace.trial(spark, source), now)
 
 
-def _trial_intake(spark: SparkSession, data_dir: str, **options) -> Intake:
-    workspace = Workspace.trial(spark, data_dir)
+def _trial_intake(spark: SparkSession, source: Source, **options) -> Intake:
+    workspace = Workspace.trial(spark, source)
     return Intake(workspace, workspace.inputs.upload_entries, **options)

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from packhouse.operators import arrivals
 from packhouse.plans import models
 from packhouse.plans.workspace import Workspace
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 from packhouse.streaming import activity, intake, packs
 from packhouse.streaming.feeds import Feed
 
 
-def stream_register_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_register_origins(spark: SparkSession, source: Source) -> DataFrame:
     """Run the continuous intake; the origins that it registers."""
-    workspace = _backfill(spark, data_dir, intake.start_intake)
+    workspace = _backfill(spark, source, intake.start_intake)
     return intake.streamed_origins(workspace).select(
         "fhash",
         "id",
@@ -32,63 +32,63 @@ def stream_register_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """The verdict on each upload, given as it arrives."""
-    workspace = _backfill(spark, data_dir, intake.start_file_verdicts)
+    workspace = _backfill(spark, source, intake.start_file_verdicts)
     accepted, refused = intake.accepted_uploads(workspace), intake.refused_uploads(workspace)
     verdicts = accepted.read().unionByName(refused.read())
     return verdicts.select("event_id", "username", "hash", "is_valid", "is_valid_err")
 
 
-def stream_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_uploads(spark: SparkSession, source: Source) -> DataFrame:
     """Upload counts and volumes per day and country."""
-    return activity.daily_uploads(_backfill(spark, data_dir, activity.start_daily_uploads)).read()
+    return activity.daily_uploads(_backfill(spark, source, activity.start_daily_uploads)).read()
 
 
-def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's uploads, grouped into deliveries."""
-    return activity.deliveries(_backfill(spark, data_dir, activity.start_deliveries)).read()
+    return activity.deliveries(_backfill(spark, source, activity.start_deliveries)).read()
 
 
-def stream_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_files(spark: SparkSession, source: Source) -> DataFrame:
     """The latest upload at every path."""
-    return activity.current_files(_backfill(spark, data_dir, activity.start_current_files)).read()
+    return activity.current_files(_backfill(spark, source, activity.start_current_files)).read()
 
 
-def stream_refresh_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_packs(spark: SparkSession, source: Source) -> DataFrame:
     """The pack table after applying every downloaded sheet."""
-    workspace = _backfill(spark, data_dir, packs.start_pack_refresh, "csv_downloads")
+    workspace = _backfill(spark, source, packs.start_pack_refresh, "csv_downloads")
     sources = packs.applied_records(workspace).read().select("pack_id", "download_id")
     return workspace.donated_packs.read().join(sources, "pack_id", "left")
 
 
-def approx_distinct_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_contents(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different contents arrive per day, per month and overall."""
-    return arrivals.approx_distinct_contents(Tables(spark, data_dir).upload_events)
+    return arrivals.approx_distinct_contents(Tables.of(spark, source).upload_events)
 
 
-def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and extreme upload sizes per extension."""
-    return arrivals.approx_size_quantiles(Tables(spark, data_dir).upload_events)
+    return arrivals.approx_size_quantiles(Tables.of(spark, source).upload_events)
 
 
-def approx_frequent_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_contents(spark: SparkSession, source: Source) -> DataFrame:
     """The contents that are uploaded over and over, such as templates and licences."""
-    return arrivals.frequent_contents(Tables(spark, data_dir).upload_events)
+    return arrivals.frequent_contents(Tables.of(spark, source).upload_events)
 
 
-def learn_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_size_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Uploads that look cut short or oversized for their extension."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return models.learn_size_outliers(workspace, workspace.inputs.upload_events)
 
 
 def _backfill(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Callable[[Workspace, Feed], StreamingQuery],
     table: str = "upload_events",
 ) -> Workspace:
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     start(workspace, Feed.replaying(getattr(workspace.inputs, table))).awaitTermination()
     return workspace

@@ -7,46 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from packhouse.operators import descriptors, sheets
 from packhouse.plans import donations
 from packhouse.plans.workspace import Workspace
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 
-def collect_pack_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_pack_sheets(spark: SparkSession, source: Source) -> DataFrame:
     """The pack sheets of all sources as one typed table, with a verdict per record."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     records = sheets.collect_pack_sheets(workspace.inputs.csv_downloads)
     return workspace.table("pack_sheets").replace(records)
 
 
-def refresh_donated_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_donated_packs(spark: SparkSession, source: Source) -> DataFrame:
     """The pack table after upserting the current sheets, with what changed."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return donations.refresh_packs(workspace, workspace.inputs.csv_downloads)
 
 
-def load_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_donors(spark: SparkSession, source: Source) -> DataFrame:
     """The donor table, built from the current sheets."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return donations.load_donors(workspace, workspace.inputs.csv_downloads)
 
 
-def pack_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_sheet_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The differences, row by row, between successive versions of each pack sheet."""
-    return sheets.pack_sheet_changes(Tables(spark, data_dir).csv_downloads)
+    return sheets.pack_sheet_changes(Tables.of(spark, source).csv_downloads)
 
 
-def pack_responsibility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_responsibility_history(spark: SparkSession, source: Source) -> DataFrame:
     """Who was responsible for each pack over time."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     history = sheets.pack_responsibility_history(workspace.inputs.csv_downloads)
     return workspace.table("pack_responsibility").replace(history)
 
 
-def flatten_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_descriptors(spark: SparkSession, source: Source) -> DataFrame:
     """One row per file that a pack descriptor lists."""
-    return descriptors.flatten_descriptors(Tables(spark, data_dir).pack_descriptors)
+    return descriptors.flatten_descriptors(Tables.of(spark, source).pack_descriptors)
 
 
-def descriptor_layer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptor_layer_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The registered file behind each layer that a pack descriptor declares."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return descriptors.descriptor_layer_sources(tables.pack_descriptors, tables.origins)

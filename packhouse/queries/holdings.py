@@ -10,12 +10,12 @@ from packhouse.plans.workspace import Workspace
 from packhouse.queries.common import validated_files
 from packhouse.runtime import scratch_folder
 from packhouse.sources.csv_files import export_origin_csv
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 
-def export_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_registry_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Export the registry as CSV; the registry as it reads back."""
-    exported = export_origin_csv(Tables(spark, data_dir).origins, scratch_folder(spark, "export"))
+    exported = export_origin_csv(Tables.of(spark, source).origins, scratch_folder(spark, "export"))
     return exported.selectExpr(
         "* EXCEPT (fmeta, config, kx_cmds)",
         "fmeta.fpath",
@@ -26,48 +26,48 @@ def export_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def origin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many origins are open and valid, and how many open and defective."""
-    return registry.origin_summary(Tables(spark, data_dir).origins)
+    return registry.origin_summary(Tables.of(spark, source).origins)
 
 
-def registry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Origins and bytes overall, by country and by content type."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return holdings.registry_summary(tables.origins, tables.jurisdictions)
 
 
-def pack_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_delivery_status(spark: SparkSession, source: Source) -> DataFrame:
     """How far each donation has come from acceptance through upload to registration."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     packs = discovery.pack_folders(tables.upload_entries, tables.jurisdictions)
     files = validated_files(tables)
     return holdings.pack_delivery_status(tables.donated_packs, packs, files, tables.origins)
 
 
-def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The successive versions of files that were delivered again under the same name."""
-    return holdings.file_versions(Tables(spark, data_dir).origins)
+    return holdings.file_versions(Tables.of(spark, source).origins)
 
 
-def donor_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_contributions(spark: SparkSession, source: Source) -> DataFrame:
     """Donors, credited and ranked by what they have added to the archive."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     donors = sheets.latest_donors(sheets.current_donor_records(tables.csv_downloads))
     return holdings.donor_contributions(tables.donated_packs, tables.origins, donors)
 
 
-def registry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_growth(spark: SparkSession, source: Source) -> DataFrame:
     """How each country's archive has grown, month by month."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return holdings.registry_growth(tables.origins, tables.jurisdictions)
 
 
-def learn_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_growth_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's trend in monthly volume, and the storage that it needs next year."""
-    return holdings.growth_trend(registry_growth(spark, data_dir))
+    return holdings.growth_trend(registry_growth(spark, source))
 
 
-def learn_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_content_type(spark: SparkSession, source: Source) -> DataFrame:
     """A suggested content type for held-out origins and for those delivered without one."""
-    return models.learn_content_types(Workspace.trial(spark, data_dir))
+    return models.learn_content_types(Workspace.trial(spark, source))

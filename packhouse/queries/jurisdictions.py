@@ -10,52 +10,52 @@ from packhouse.operators import hierarchy, subdivisions
 from packhouse.plans import jurisdictions as jurisdiction_jobs
 from packhouse.plans.workspace import Workspace
 from packhouse.runtime import materialize
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 
-def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_countries(spark: SparkSession, source: Source) -> DataFrame:
     """Load the country list as the top of the hierarchy; the countries, the new ones marked."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return jurisdiction_jobs.load_countries(workspace, workspace.inputs.countries)
 
 
-def subdivisions_from_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def subdivisions_from_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's coded subdivisions, derived from the statement graph."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return subdivisions.subdivisions_from_triples(tables.kb_statements, tables.countries)
 
 
-def read_subdivision_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_subdivision_csvs(spark: SparkSession, source: Source) -> DataFrame:
     """The downloaded per-country subdivision files as one typed feed."""
-    feed = subdivisions.read_subdivision_csv(Tables(spark, data_dir).csv_downloads)
+    feed = subdivisions.read_subdivision_csv(Tables.of(spark, source).csv_downloads)
     fields = [field.name for field in subdivisions.FEED_FIELDS]
     return feed.select("download_id", "record_no", "country", "status", *fields)
 
 
-def normalize_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_subdivisions(spark: SparkSession, source: Source) -> DataFrame:
     """The downloaded subdivisions as jurisdiction rows, attached to their country."""
-    feed = read_subdivision_csvs(spark, data_dir)
-    screened = subdivisions.screen_feed(feed, Tables(spark, data_dir).jurisdictions)
+    feed = read_subdivision_csvs(spark, source)
+    screened = subdivisions.screen_feed(feed, Tables.of(spark, source).jurisdictions)
     return subdivisions.normalize_subdivisions(screened, keep=["download_id", "record_no"])
 
 
-def preview_subdivision_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_subdivision_load(spark: SparkSession, source: Source) -> DataFrame:
     """What loading the downloaded subdivisions would add to each country, and what would clash."""
-    candidates = materialize(normalize_subdivisions(spark, data_dir))
-    return subdivisions.preview_load(Tables(spark, data_dir).jurisdictions, candidates)
+    candidates = materialize(normalize_subdivisions(spark, source))
+    return subdivisions.preview_load(Tables.of(spark, source).jurisdictions, candidates)
 
 
-def load_jurisdictions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_jurisdictions_from_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Load the downloaded subdivisions; the whole hierarchy afterwards."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     return jurisdiction_jobs.load_subdivision_files(workspace, workspace.inputs.csv_downloads)
 
 
 def load_jurisdictions_from_statements(
-    spark: SparkSession, data_dir: str, countries: Iterable[str] | None = None
+    spark: SparkSession, source: Source, countries: Iterable[str] | None = None
 ) -> DataFrame:
     """Load derived subdivisions into a trial copy of the hierarchy; that copy afterwards."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     inputs = workspace.inputs
     return jurisdiction_jobs.try_subdivisions_from_statements(
         workspace, inputs.kb_statements, inputs.countries, only=countries
@@ -63,50 +63,50 @@ def load_jurisdictions_from_statements(
 
 
 def jurisdiction_subtree(
-    spark: SparkSession, data_dir: str, countries: Iterable[str] | None = None
+    spark: SparkSession, source: Source, countries: Iterable[str] | None = None
 ) -> DataFrame:
     """The given countries, by default those in work, with everything below them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     chosen = hierarchy.countries_in_work(tables.countries) if countries is None else countries
     return hierarchy.jurisdiction_subtree(tables.jurisdictions, chosen)
 
 
-def jurisdiction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def jurisdiction_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Every jurisdiction's country, depth and chain of ancestors."""
-    return hierarchy.jurisdiction_lineage(Tables(spark, data_dir).jurisdictions)
+    return hierarchy.jurisdiction_lineage(Tables.of(spark, source).jurisdictions)
 
 
-def audit_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_jurisdictions(spark: SparkSession, source: Source) -> DataFrame:
     """What is inconsistent among the hierarchy's ids, labels, levels and links."""
-    return hierarchy.audit_jurisdictions(Tables(spark, data_dir).jurisdictions)
+    return hierarchy.audit_jurisdictions(Tables.of(spark, source).jurisdictions)
 
 
-def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The archive's holdings and covered municipalities, totalled up the hierarchy."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return hierarchy.coverage_rollup(tables.jurisdictions, tables.origins)
 
 
-def nearest_parcel_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_parcel_source(spark: SparkSession, source: Source) -> DataFrame:
     """The most local parcel delivery that covers each municipality."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return hierarchy.nearest_parcel_source(tables.jurisdictions, tables.origins)
 
 
-def subdivision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def subdivision_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Stored subdivisions whose code, names or map id no longer agree with the statements."""
-    feed = subdivisions_from_statements(spark, data_dir)
-    return subdivisions.subdivision_drift(Tables(spark, data_dir).jurisdictions, feed)
+    feed = subdivisions_from_statements(spark, source)
+    return subdivisions.subdivision_drift(Tables.of(spark, source).jurisdictions, feed)
 
 
-def dropped_subdivision_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_subdivision_items(spark: SparkSession, source: Source) -> DataFrame:
     """The coded places that a subdivision load loses, with what they lack."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return subdivisions.dropped_subdivision_items(
         tables.kb_statements, tables.countries, tables.jurisdictions
     )
 
 
-def statement_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_containment(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest coded subdivision of each uncoded place."""
-    return hierarchy.statement_containment(Tables(spark, data_dir).kb_statements)
+    return hierarchy.statement_containment(Tables.of(spark, source).kb_statements)

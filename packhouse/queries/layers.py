@@ -11,91 +11,98 @@ from packhouse.plans.workspace import Workspace
 from packhouse.queries.common import with_hex_geometry
 from packhouse.rules import DEFAULT_SRID, PARCEL_STAGING
 from packhouse.sources import shapefiles
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 
-def plan_staging_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_staging_steps(spark: SparkSession, source: Source) -> DataFrame:
     """The work folder, unzip step and parcel load step that each waiting origin gets."""
-    return staging_jobs.record_staging_steps(Workspace.trial(spark, data_dir), PARCEL_STAGING)
+    return staging_jobs.record_staging_steps(Workspace.trial(spark, source), PARCEL_STAGING)
 
 
-def staging_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The recorded staging work of all open, valid origins in running order."""
-    return staging.staging_worklist(Tables(spark, data_dir).origins)
+    tables = Tables.of(spark, source)
+    return staging.staging_worklist(tables.origins, tables.if_present("staging_steps"))
 
 
-def planned_staging_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_staging_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The worklist once every waiting origin is planned: recorded commands, then new steps."""
-    workspace = Workspace.trial(spark, data_dir)
-    steps = staging_jobs.record_staging_steps(workspace, PARCEL_STAGING)
-    return staging.staging_worklist(workspace.origins.read(), steps)
+    workspace = Workspace.trial(spark, source)
+    staging_jobs.record_staging_steps(workspace, PARCEL_STAGING)
+    return staging_worklist(spark, workspace.current())
 
 
-def unzip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def unzip_archives(spark: SparkSession, source: Source) -> DataFrame:
     """The members of every accepted zip, with their size and hash."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     blocks = staging_jobs.unzip_archives(workspace, workspace.inputs.upload_entries).rows
     return blocks.where("sha256 IS NOT NULL").select("origin_id", "member", "size", "sha256")
 
 
-def check_shapefile_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_shapefile_bundles(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the shapefile of each accepted zip will load, and if not why."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     archives = staging.zipped_uploads(tables.origins, tables.upload_entries)
     return shapefiles.load_features(archives).bundles
 
 
-def load_shapefile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_shapefile_features(spark: SparkSession, source: Source) -> DataFrame:
     """The features of the shapefile in every accepted zip."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     loaded = staging_jobs.load_shapefiles(workspace, workspace.inputs.upload_entries)
     return with_hex_geometry(loaded.rows)
 
 
-def load_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_geojson_features(spark: SparkSession, source: Source) -> DataFrame:
     """The features of every archived GeoJSON delivery."""
-    return with_hex_geometry(staging_jobs.load_geojson(Workspace.trial(spark, data_dir)).rows)
+    return with_hex_geometry(staging_jobs.load_geojson(Workspace.trial(spark, source)).rows)
 
 
-def load_address_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_address_csvs(spark: SparkSession, source: Source) -> DataFrame:
     """The typed records of every archived address CSV."""
-    return staging_jobs.publish_csv_deliveries(Workspace.trial(spark, data_dir))
+    return staging_jobs.publish_csv_deliveries(Workspace.trial(spark, source))
 
 
-def union_staged_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_staged_parcels(spark: SparkSession, source: Source) -> DataFrame:
     """The parcel layers loaded so far as one, each feature tagged with its origin."""
-    return with_hex_geometry(staging_jobs.publish_parcels(Workspace.trial(spark, data_dir)))
+    return with_hex_geometry(staging_jobs.publish_parcels(Workspace.trial(spark, source)))
 
 
-def stage_parcel_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_parcel_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Load all waiting parcel deliveries; the union of all parcel layers afterwards."""
-    workspace = Workspace.trial(spark, data_dir)
+    workspace = Workspace.trial(spark, source)
     staged = staging_jobs.stage_parcel_layers(workspace, workspace.inputs.upload_entries)
     return with_hex_geometry(staged.rows)
 
 
-def layer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The metadata sheet of each loaded layer: counts, extent and area."""
-    return layers.layer_profiles(Tables(spark, data_dir).staged_features)
+    return layers.layer_profiles(_all_features(Tables.of(spark, source)))
 
 
-def layer_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_novelty(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each loaded layer is new, and how much repeats or contradicts earlier ones."""
-    return layers.layer_novelty(Tables(spark, data_dir).staged_features)
+    return layers.layer_novelty(_all_features(Tables.of(spark, source)))
 
 
-def profile_other_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_other_formats(spark: SparkSession, source: Source) -> DataFrame:
     """The metadata sheet of accepted rar, dwg, pbf and kmz deliveries."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return other_formats.profile_other_formats(tables.origins, tables.store_files)
 
 
-def addresses_in_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def addresses_in_parcels(spark: SparkSession, source: Source) -> DataFrame:
     """The donated parcels in which each donated address lies."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     addresses = loading.load_csv_records(tables.origins, tables.store_files)
-    parcels = staging.staged_parcels(tables.staged_features, tables.origins)
+    loaded = tables.if_present("loaded_features")
+    parcels = staging.staged_parcels(tables.staged_features, tables.origins, loaded)
     return spatial.points_in_parcels(
         addresses.select("origin_id", "record_no", "x", "y"),
         parcels.where(F.col("srid") == DEFAULT_SRID),
     ).drop("x", "y")
+
+
+def _all_features(tables: Tables) -> DataFrame:
+    loaded = tables.if_present("loaded_features")
+    return tables.staged_features if loaded is None else tables.staged_features.unionByName(loaded)

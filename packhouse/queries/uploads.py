@@ -6,51 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import checksums, discovery, pack_overlap, upload_checks, validation
 from packhouse.queries.common import delivered_files, hashed_files, validated_files
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import Source, Tables
 
 
-def reconcile_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_users(spark: SparkSession, source: Source) -> DataFrame:
     """Who has both a home folder and an account, and what the others lack."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return discovery.reconcile_users(tables.upload_entries, tables.auth_users)
 
 
-def valid_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users who can deliver files."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return discovery.valid_users(tables.upload_entries, tables.auth_users)
 
 
-def resolve_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_roots(spark: SparkSession, source: Source) -> DataFrame:
     """The folder in which the intake looks for each user's deliveries."""
-    return discovery.resolve_roots(Tables(spark, data_dir).upload_entries)
+    return discovery.resolve_roots(Tables.of(spark, source).upload_entries)
 
 
-def discover_pack_folders(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def discover_pack_folders(
+    spark: SparkSession, source: Source, user: str | None = None
+) -> DataFrame:
     """The pack folders that are filed under known jurisdictions."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return discovery.pack_folders(tables.upload_entries, tables.jurisdictions, user)
 
 
-def pack_folder_report(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def pack_folder_report(spark: SparkSession, source: Source, user: str | None = None) -> DataFrame:
     """The folders of registered packs, with the details of each donation."""
-    packs = discover_pack_folders(spark, data_dir, user)
-    return validation.pack_report(packs, Tables(spark, data_dir).donated_packs)
+    packs = discover_pack_folders(spark, source, user)
+    return validation.pack_report(packs, Tables.of(spark, source).donated_packs)
 
 
 def file_report_step1(
-    spark: SparkSession, data_dir: str, user: str | None = None, is_valid: bool | None = None
+    spark: SparkSession, source: Source, user: str | None = None, is_valid: bool | None = None
 ) -> DataFrame:
     """Every delivered file, numbered per user, with the verdict on its extension."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return validation.file_report_step1(tables.upload_entries, tables.jurisdictions, user, is_valid)
 
 
 def file_report_step2(
-    spark: SparkSession, data_dir: str, user: str | None = None, is_valid: bool | None = None
+    spark: SparkSession, source: Source, user: str | None = None, is_valid: bool | None = None
 ) -> DataFrame:
     """Which delivered files may enter the archive, and why the others are refused."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return validation.file_report_step2(
         tables.upload_entries,
         tables.jurisdictions,
@@ -61,94 +63,94 @@ def file_report_step2(
     )
 
 
-def rejections_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejections_by_user(spark: SparkSession, source: Source) -> DataFrame:
     """Each uploader's accepted and refused files by cause."""
-    return validation.rejections_by_user(validated_files(Tables(spark, data_dir)))
+    return validation.rejections_by_user(validated_files(Tables.of(spark, source)))
 
 
-def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_manifests(spark: SparkSession, source: Source) -> DataFrame:
     """The lines of every checksum manifest in the tree."""
-    return checksums.read_manifests(Tables(spark, data_dir).upload_entries)
+    return checksums.read_manifests(Tables.of(spark, source).upload_entries)
 
 
-def plan_hash_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_hash_folders(spark: SparkSession, source: Source) -> DataFrame:
     """The folders that an intake hashes, with their users."""
-    return checksums.plan_hash_folders(delivered_files(Tables(spark, data_dir)))
+    return checksums.plan_hash_folders(delivered_files(Tables.of(spark, source)))
 
 
-def hash_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_uploads(spark: SparkSession, source: Source) -> DataFrame:
     """The SHA-256 and length of every delivered file."""
-    files = hashed_files(Tables(spark, data_dir)).where("NOT isdir")
+    files = hashed_files(Tables.of(spark, source)).where("NOT isdir")
     return files.select("fpath", "fname", "username", "pack_id", "hash", "n_bytes")
 
 
-def verify_declared_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_declared_hashes(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each upload arrived as its manifest declares it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return checksums.verify_declared_hashes(hashed_files(tables), tables.upload_entries)
 
 
-def stale_manifest_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_manifest_folders(spark: SparkSession, source: Source) -> DataFrame:
     """Which delivery folders need hashing again, so that a run can skip the rest."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return checksums.stale_manifest_folders(delivered_files(tables), tables.upload_entries)
 
 
-def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_uploads(spark: SparkSession, source: Source) -> DataFrame:
     """Content that was delivered more than once, and the space that storing it once saves."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.duplicate_uploads(hashed_files(tables), tables.origins)
 
 
-def unreached_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreached_uploads(spark: SparkSession, source: Source) -> DataFrame:
     """The files that the intake never sees, and why."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.unreached_uploads(tables.upload_entries, tables.jurisdictions)
 
 
-def suggest_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_folder_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The jurisdiction that each misspelt upload folder was probably meant to name."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.suggest_folder_labels(tables.upload_entries, tables.jurisdictions)
 
 
-def uploads_since_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+def uploads_since_registration(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the upload of each registered file is still in place, changed, moved or gone."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.uploads_since_registration(tables.origins, tables.upload_entries)
 
 
-def clearable_pack_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearable_pack_folders(spark: SparkSession, source: Source) -> DataFrame:
     """Which pack folders hold nothing that the archive does not have intact."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     packs = discovery.pack_folders(tables.upload_entries, tables.jurisdictions)
     return upload_checks.clearable_pack_folders(
         tables.upload_entries, packs, tables.origins, tables.store_files
     )
 
 
-def check_file_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_file_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each file's bytes are of the format that its extension claims."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.check_file_signatures(tables.upload_entries, tables.jurisdictions)
 
 
-def csv_header_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_census(spark: SparkSession, source: Source) -> DataFrame:
     """The column layouts that delivered CSV files have."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, source)
     return upload_checks.csv_header_census(tables.upload_entries, tables.jurisdictions)
 
 
-def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The files and bytes below every folder of the tree."""
-    return upload_checks.folder_usage(Tables(spark, data_dir).upload_entries)
+    return upload_checks.folder_usage(Tables.of(spark, source).upload_entries)
 
 
-def linked_pack_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_pack_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of packs that are connected through shared content."""
-    return pack_overlap.linked_pack_groups(hashed_files(Tables(spark, data_dir)))
+    return pack_overlap.linked_pack_groups(hashed_files(Tables.of(spark, source)))
 
 
-def similar_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_packs(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of packs that are largely the same delivery."""
-    return pack_overlap.similar_packs(hashed_files(Tables(spark, data_dir)))
+    return pack_overlap.similar_packs(hashed_files(Tables.of(spark, source)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def for_reading(files: DataFrame, *columns: str) -> DataFrame:
     return files.withColumns(absent).select(*columns, *BYTE_COLUMNS)
 
 
-def open_bytes(content: bytes | None, location: str | None):
+def open_bytes(content: bytes | None, location: str | None) -> BinaryIO | None:
     """Inside a task: an open file over a row's bytes, or ``None`` if they are unreadable."""
     if content is not None:
         return io.BytesIO(content)

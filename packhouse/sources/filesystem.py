@@ -6,18 +6,20 @@ object store. Names in it are written as they are, without URL escapes.
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 8 << 20
 MAX_NAME_BYTES = 255
+_READ_AHEAD_BYTES = 1 << 20
 
 # Errors that belong to one file. Any other fails the task, so that Spark tries it again.
 UNREADABLE = (FileNotFoundError, PermissionError, NotADirectoryError, IsADirectoryError)
@@ -76,13 +78,17 @@ def is_plain_name(name: str) -> bool:
     )
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a file for random access to its bytes, never decompressing it."""
+def open_file(location: str) -> BinaryIO:
+    """Open a file for random access to its bytes. A small one is fetched in a single request."""
     system, path = connect(location)
-    return system.open_input_file(path)
+    stream = system.open_input_file(path)
+    if stream.size() > BLOCK_BYTES:
+        return io.BufferedReader(stream, _READ_AHEAD_BYTES)
+    with stream:
+        return io.BytesIO(stream.read())
 
 
-def blocks_of(stream) -> Iterator[bytes]:
+def blocks_of(stream: BinaryIO) -> Iterator[bytes]:
     """The rest of an open file, in blocks of bounded size."""
     while block := stream.read(BLOCK_BYTES):
         yield block

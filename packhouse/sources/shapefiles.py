@@ -32,6 +32,7 @@ from packhouse.rules import DEFAULT_SRID
 from packhouse.runtime import materialize
 from packhouse.skew import excluding
 from packhouse.sources.content import for_reading, open_bytes
+from packhouse.sources.filesystem import BLOCK_BYTES
 from packhouse.sources.zip_files import DAMAGED, flat_members, verify_member
 
 # The attributes of a parcel layer. In the .dbf their names are in upper case.
@@ -149,7 +150,9 @@ def _split_bundle(wanted: list[bytes], origin_id: int, name: str, content, locat
 def _open_part(archive: zipfile.ZipFile, members: dict, name: str, part: str):
     if f"{name}.{part}" not in members:
         raise _Refused(f"no_{part}")
-    return io.BufferedReader(archive.open(members[f"{name}.{part}"]))
+    info = members[f"{name}.{part}"]
+    # The two parts are read in turns, so each takes large bites to keep the archive from seeking.
+    return io.BufferedReader(archive.open(info), min(info.file_size + 1, BLOCK_BYTES))
 
 
 def _live_records(shp, dbf, wanted: list[bytes]) -> Iterator[tuple]:

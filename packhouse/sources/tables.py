@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,24 @@ from packhouse.sources import filesystem
 
 
 def _table(name: str, schema: str) -> cached_property[DataFrame]:
-    return cached_property(lambda self: self.spark.read.schema(schema).parquet(self.path(name)))
+    def read(tables: Tables) -> DataFrame:
+        if name in tables.substitutes:
+            return tables.substitutes[name]()
+        return tables.spark.read.schema(schema).parquet(tables.path(name))
+
+    return cached_property(read)
 
 
 @dataclass
 class Tables:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema.
+
+    A table named in ``substitutes`` comes from that function instead.
+    """
 
     spark: SparkSession
     folder: str
+    substitutes: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     upload_entries = _table("upload_entries", schemas.UPLOAD_ENTRIES)
     upload_events = _table("upload_events", schemas.UPLOAD_EVENTS)
@@ -35,15 +45,28 @@ class Tables:
     jurisdictions = _table("jurisdictions", schemas.JURISDICTIONS)
     kb_statements = _table("kb_statements", schemas.KB_STATEMENTS)
 
+    # These two exist only once the staging job has run.
+    staging_steps = _table("staging_steps", schemas.STAGING_STEPS)
+    loaded_features = _table("loaded_features", schemas.STAGED_FEATURES)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Tables:
+        """The tables in a folder, or the given ones."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def if_present(self, name: str) -> DataFrame | None:
-        """The table of that name, or ``None`` if the folder does not have it."""
-        is_present = filesystem.exists(filesystem.locate(self.spark, self.path(name)))
+        """The table of that name, or ``None`` if there is none."""
+        location = filesystem.locate(self.spark, self.path(name))
+        is_present = name in self.substitutes or filesystem.exists(location)
         return getattr(self, name) if is_present else None
 
     def reloaded(self) -> Tables:
-        """The same folder with the files that it holds now, for jobs that outlive its updates."""
-        return Tables(self.spark, self.folder)
+        """The same tables as they are now, for jobs that outlive their updates."""
+        return replace(self)
+
+
+Source = str | Tables

@@ -219,6 +219,14 @@ def test_the_command_line_takes_in_a_real_tree(spark, workspace, real_tree, tmp_
     cli.main(["export", *where, "--out", str(tmp_path / "export")], spark)
     folder = Path(capsys.readouterr().out.split("file://")[1].strip())
     assert "x.csv" in "".join(file.read_text() for file in folder.glob("*.csv"))
+
+    cli.main(["manifests", *where, "--out", str(tmp_path / "manifests")], spark)
+    written = tmp_path / "manifests/home/bo/BR/_pk2/sha256sum.txt"
+    assert written.read_bytes() == FILES["/home/bo/BR/_pk2/sha256sum.txt"]
+
+    cli.main(["query", "audit_content_store", *where, "--out", str(tmp_path / "audit")], spark)
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert rows_of(audit, "status") == [("ok",)] * 5 + [("spare_copy",)]
     with pytest.raises(SystemExit, match="cannot be filtered by user"):
         cli.main(["query", "origin_summary", *where[:2], "--user", "ana"], spark)
 

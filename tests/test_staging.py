@@ -3,12 +3,13 @@
 import random
 
 from packhouse.operators import other_formats, spatial
-from packhouse.operators.staging import staging_worklist
 from packhouse.plans import intake, staging
+from packhouse.queries import layers
+from packhouse.sources.content import hash_files
 from packhouse.sources.filesystem import BLOCK_BYTES
 from tests import brute_force
 from tests.geodata import multipolygon, parcel_zip, square, zip_of
-from tests.support import listing, origin, rows_of, sha256, stored
+from tests.support import origin, rows_of, sha256, stored
 
 
 def test_staging_loads_each_layer_once_and_retries_failures(spark, make_workspace, tmp_path):
@@ -33,23 +34,28 @@ def test_staging_loads_each_layer_once_and_retries_failures(spark, make_workspac
     assert rows_of(workspace.loaded_features.read(), "origin_id") == [(1,), (2,)]
     assert rows_of(spark.table(staging.PARCELS_VIEW), "gid_prefix") == [(1,), (2,)]
 
-    worklist = staging_worklist(workspace.origins.read(), workspace.staging_steps.read())
+    profiles = layers.layer_profiles(spark, workspace.current())
+    assert rows_of(profiles, "origin_id", "total_area") == [(1, 78.0), (2, 0.0)]
+
+    worklist = layers.staging_worklist(spark, workspace.current())
     steps = "prepare -> /srv/staging/orig4\nload d.shp -> t4_01"
     assert rows_of(worklist, "*")[-1] == (4, 4, 2, steps)
 
 
-def test_a_large_member_is_unpacked_in_blocks(make_workspace):
-    large = b"0123456789" * (BLOCK_BYTES // 4)
-    archives = {
-        "/home/a.zip": zip_of([("x/large", large), ("empty", b"")]),
-        "/home/b.zip": b"no zip",
-    }
+def test_a_large_archive_is_streamed_and_unpacked_in_blocks(make_workspace, tmp_path):
+    large = random.Random(10).randbytes(BLOCK_BYTES * 5 // 2)
+    archives = {"a.zip": zip_of([("x/large", large), ("empty", b"")]), "b.zip": b"no zip"}
+    (tmp_path / "home").mkdir()
+    for name, data in archives.items():
+        (tmp_path / "home" / name).write_bytes(data)
     workspace = make_workspace(
-        upload_entries=listing(archives), origins=[
-            origin(i, b"", path) for i, path in enumerate(archives)
-        ]
+        origins=[origin(i, b"", f"/home/{name}") for i, name in enumerate(archives)]
     )
-    blocks, failures = staging.unzip_archives(workspace, workspace.inputs.upload_entries)
+    entries = intake.list_uploads(workspace, tmp_path / "home")
+    hashed = rows_of(hash_files(entries), "name", "hash", "n_bytes")
+    assert hashed == [(name, sha256(data), len(data)) for name, data in archives.items()]
+
+    blocks, failures = staging.unzip_archives(workspace, entries)
     rows = rows_of(blocks, "member", "block_no", "size", "sha256", "content")
     assert [row[:4] for row in rows] == [
         ("empty", 0, 0, sha256(b"")),
