@@ -176,11 +176,12 @@ def stale_manifest_folders(
     written = manifest_files(entries, rules).selectExpr(
         "parent AS fpath", "modification AS manifest_time"
     )
-    lines = _by_file(read_manifests(entries, rules))
-    named = lines.selectExpr("fpath", "fname", "true AS is_named").distinct()
+    lines = with_path_key(_by_file(read_manifests(entries, rules)), "fpath")
+    named = lines.select(*_FILE_KEY).distinct().withColumn("is_named", F.lit(True))
     dated = join_on_paths(files.withColumn("hashable", is_hashable()), written, ["fpath"], "left")
     return (
-        join_on_paths(dated, named, ["fpath", "fname"], "left")
+        with_path_key(dated, "fpath")
+        .join(named, _FILE_KEY, "left")
         .groupBy("fpath", "username", "manifest_time")
         .agg(
             F.expr("count_if(hashable) AS n_files"),

@@ -65,13 +65,16 @@ def register_origins(
     files: DataFrame,
     staging_db: str,
     precedence: Sequence[str] = PRECEDENCE,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """The rows to add to the registry for accepted files: one per content that it lacks.
 
-    Ids are unique, lie above all old ones, may have gaps, and depend only on the data.
+    Ids are unique, lie above all old ones, may have gaps, and depend only on the data. A caller
+    that knows which origins could share a hash with the files may pass those as ``rivals``.
     """
+    known = registered_hashes(origins if rivals is None else rivals)
     firsts = lowest_per_key(files, ["hash"], precedence)
-    rows = origin_rows(firsts.join(registered_hashes(origins), "hash", "left_anti"), staging_db)
+    rows = origin_rows(firsts.join(known, "hash", "left_anti"), staging_db)
     last_id = origins.select(F.greatest(F.max("id"), F.lit(0))).scalar()
     series = F.pmod(F.xxhash64("fhash"), F.lit(ID_SERIES))
     turn = F.row_number().over(Window.partitionBy(series).orderBy("fhash")).cast("bigint") - 1

@@ -15,8 +15,8 @@ from packhouse.functions.names import hash_in_name, path_of
 from packhouse.functions.times import after
 from packhouse.operators.registry import expected_copies, registered_hashes
 from packhouse.runtime import materialize
-from packhouse.skew import group_sum, lookup, lowest_per_key, ordered_window, position
-from packhouse.sources.content import byte_columns, hash_files, only_wanted
+from packhouse.skew import group_sum, lookup, lowest_per_key, only_wanted, ordered_window, position
+from packhouse.sources.content import byte_columns, hash_files
 
 DAMAGE = ("missing", "unreadable", "corrupt")
 EMBARGO = timedelta(days=180)
@@ -60,15 +60,16 @@ def plan_repairs(origins: DataFrame, sources: DataFrame) -> DataFrame:
 
     The store comes before the uploads. ``source_kind`` is ``lost`` if neither has them.
     """
-    hashed = materialize(hash_files(sources))
-    stored = hashed.where("source_kind = 'store'").withColumnRenamed("source", "name")
-    damaged = (
-        audit_content_store(origins, stored)
+    stored = materialize(hash_files(sources.where("source_kind = 'store'")))
+    damaged = materialize(
+        audit_content_store(origins, stored.withColumnRenamed("source", "name"))
         .where(F.col("status").isin(*DAMAGE))
         .join(origins.selectExpr("id AS origin_id", "fhash AS hash"), "origin_id")
         .selectExpr("name", "origin_id", "status AS problem", "hash")
     )
-    first = lowest_per_key(hashed, ["hash"], ["source_kind", "source"])
+    hashed = stored.unionByName(hash_files(sources.where("source_kind != 'store'")))
+    intact = only_wanted(hashed, damaged, ["hash"])
+    first = lowest_per_key(intact, ["hash"], ["source_kind", "source"])
     return lookup(damaged, first, "hash").fillna({"source_kind": "lost"})
 
 

@@ -15,8 +15,8 @@ from packhouse.operators import discovery
 from packhouse.operators.registry import PRECEDENCE, registered_hashes
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
-from packhouse.skew import join_on_paths, lookup, lowest_per_key
-from packhouse.sources.content import hash_files, with_content
+from packhouse.skew import join_on_paths, lookup, lowest_per_key, only_wanted
+from packhouse.sources.content import hash_files, with_first_bytes, with_first_line
 
 # Why a file is not seen, by how far down the expected layout its path gets.
 _UNREACHED = ("no_home", "outside_inbox", "no_jurisdiction", "no_pack", "too_deep")
@@ -85,9 +85,10 @@ def suggest_folder_labels(
         .withColumn("cut", _cut_at_gap("typed"))
         .selectExpr("typed", "stack(3, gap, cut, gap, typed, 0, cut) AS (gap, rest)")
     )
+    key = ["rest", "gap"]
     # Spark's size estimates ignore the multiplying of rows, so it is kept from broadcasting here.
     by_distance = (
-        join_on_paths(sought, offered.hint("merge"), ["rest", "gap"])
+        join_on_paths(sought, only_wanted(offered, sought, key).hint("merge"), key)
         .select("typed", "meant")
         .distinct()
         .join(meanings, "meant")
@@ -150,12 +151,14 @@ def duplicate_uploads(hashed: DataFrame, origins: DataFrame) -> DataFrame:
 def uploads_since_registration(origins: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each origin's upload is still in place, changed, moved or gone."""
     uploads = materialize(hash_files(entries.where("NOT isdir")).select("parent", "name", "hash"))
-    copies = uploads.groupBy(F.col("hash").alias("fhash")).agg(
+    registered = only_wanted(uploads, origins.selectExpr("fhash AS hash"), ["hash"])
+    copies = registered.groupBy(F.col("hash").alias("fhash")).agg(
         F.count("*").alias("n_copies"), F.min(path_of()).alias("found_at")
     )
-    in_place = origins.selectExpr("id", "fhash", "fmeta.fpath AS parent", "fname AS name").join(
-        uploads.withColumn("is_there", F.lit(True)), ["parent", "name"], "left"
-    )
+    place = ["parent", "name"]
+    expected = origins.selectExpr("id", "fhash", "fmeta.fpath AS parent", "fname AS name")
+    there = only_wanted(uploads, expected, place).withColumn("is_there", F.lit(True))
+    in_place = join_on_paths(expected, there, place, "left")
     return lookup(in_place, copies, "fhash").selectExpr(
         "id AS origin_id",
         """CASE WHEN fhash IS NULL OR parent IS NULL THEN 'unknown'
@@ -209,7 +212,7 @@ def check_file_signatures(
     """Whether the bytes of each file with an accepted extension are of the format it claims."""
 
     def read(candidates: DataFrame) -> DataFrame:
-        heads = with_content(candidates.where("NOT isdir"), first=SIGNATURE_BYTES)
+        heads = with_first_bytes(candidates.where("NOT isdir"), SIGNATURE_BYTES)
         return heads.withColumn("detected", detected_format("content")).drop("content")
 
     return (
@@ -226,15 +229,11 @@ def csv_header_census(
     """How many delivered CSV files and packs have each header, by content type."""
 
     def read(candidates: DataFrame) -> DataFrame:
-        files = with_content(
-            candidates.where(~F.col("isdir") & is_extension(extension("name"), "csv"))
-        )
-        first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
-        line = without_final_cr(without_byte_order_mark(F.col("line")))
+        files = candidates.where(~F.col("isdir") & is_extension(extension("name"), "csv"))
         return (
-            files.select("*", computed_once(utf8_repaired(first_line)).alias("line"))
-            .withColumn("line", line)
-            .drop("content")
+            with_first_line(files)
+            .withColumn("line", computed_once(utf8_repaired(F.col("content"))))
+            .withColumn("line", without_final_cr(without_byte_order_mark(F.col("line"))))
         )
 
     occurrences = partial(F.regexp_count, "line")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from packhouse.operators import store_checks
 from packhouse.plans.workspace import Workspace
 from packhouse.runtime import materialize
+from packhouse.skew import excluding
 from packhouse.sources.content import attach_bytes
 
 
@@ -46,7 +47,7 @@ def release_from_quarantine(
     copies = due.select("name", "target", "hash").distinct()
     failures = workspace.repository.put(attach_bytes(copies, stored, ["name"]))
 
-    released = due.join(failures, "target", "left_anti").selectExpr("origin_id AS id", "decision")
+    released = excluding(due, failures, "target").selectExpr("origin_id AS id", "decision")
     is_open = F.expr("if(decision IS NULL, is_open, false)")
     workspace.origins.replace(origins.join(released, "id", "left").withColumn("is_open", is_open))
     return decisions.select("origin_id", "embargo_end", "decision")

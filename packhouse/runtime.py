@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -39,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session on one machine falls
-    back to a temporary folder.
+    back to a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -49,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="packhouse-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from packhouse.runtime import materialize, materialize_counting
 
+# The most rows, of two longs each, that ``only_wanted`` ever broadcasts: 32 MB.
+FILTER_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -37,6 +40,21 @@ def excluding(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys, key, "left_anti") if n_keys else rows
 
 
+def only_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out ``rows``, without shuffling them, ahead of a join with ``wanted``.
+
+    Each wanted key sets three bits in one of a fixed number of words, as in a Bloom filter: no
+    wanted row is lost, and past some ten million keys more and more others get through to the
+    join. The keys must have the same types on both sides.
+    """
+    key = ", ".join(on)
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_path_key(rows: DataFrame, path: str) -> DataFrame:
     """Add ``path_key``, the hash of a path column, to lead the keys of a join or grouping on it.
 

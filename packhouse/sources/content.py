@@ -9,21 +9,19 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.evaluation import batched, expand_rows
+from packhouse.functions.evaluation import batched, computed_once, expand_rows
 from packhouse.runtime import task_count
+from packhouse.skew import only_wanted
 from packhouse.sources import filesystem
 
 BYTE_COLUMNS = {"content": "binary", "location": "string"}
 
-# The most rows, of two longs each, that ``only_wanted`` ever broadcasts: 32 MB.
-FILTER_WORDS = 1 << 21
-
 
 def byte_columns(files: DataFrame) -> list[str]:
     """The columns through which the bytes of ``files`` are reached."""
@@ -66,20 +64,46 @@ def hash_files(files: DataFrame) -> DataFrame:
     Bytes in the table are hashed where they are scanned. Bytes at a location are streamed, so a
     file can be of any size.
     """
-    content_hash, n_bytes = F.sha2("content", 256), F.length("content").cast("bigint")
+    others = [name for name in files.columns if name not in BYTE_COLUMNS]
+    digest = F.expr("struct(sha2(content, 256) AS hash, bigint(length(content)) AS n_bytes)")
     if "location" in files.columns:
-        files = for_reading(files, *[name for name in files.columns if name not in BYTE_COLUMNS])
-        streamed = batched(_digest, "struct<hash: string, n_bytes: bigint>")("location")
-        content_hash = F.coalesce(content_hash, streamed["hash"])
-        n_bytes = F.coalesce(n_bytes, streamed["n_bytes"])
-    return files.withColumns({"hash": content_hash, "n_bytes": n_bytes}).drop(*BYTE_COLUMNS)
+        files = for_reading(files, *others)
+        digest = F.coalesce(batched(_digest, "hash string, n_bytes bigint")("location"), digest)
+    # A filter or join on the hash would otherwise be pushed below it, and hash the file again.
+    return files.select(*others, computed_once(digest).alias("digest")).select(*others, "digest.*")
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Bring the bytes of each file into ``content``."""
+    return _read_locations(files, lambda stream: stream.read())
+
+
+def with_first_bytes(files: DataFrame, n_bytes: int) -> DataFrame:
+    """Make ``content`` the first bytes of each file."""
+    files = _read_locations(files, lambda stream: stream.read(n_bytes))
+    return files.withColumn("content", F.substring("content", 1, n_bytes))
+
 
+def with_first_line(files: DataFrame) -> DataFrame:
+    """Make ``content`` the bytes before the first LF of each file."""
+    files = _read_locations(files, lambda stream: stream.readline())
+    line = F.substring_index(F.col("content").cast("string"), "\n", 1)
+    return files.withColumn("content", line.cast("binary"))
 
-def with_content(files: DataFrame, first: int | None = None) -> DataFrame:
-    """Bring the bytes of each file into ``content``; only the ``first`` ones, if given."""
+
+def attach_bytes(wanted: DataFrame, files: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each wanted row the bytes of the file with its key; unreadable if there is none.
+
+    A run that needs a few files out of many does not shuffle the others.
+    """
+    sources = only_wanted(files.select(*on, *byte_columns(files)), wanted, on)
+    # Bytes are never broadcast: their compressed size on disk says little about the real one.
+    return wanted.join(sources.hint("merge"), list(on), "left")
+
+
+def _read_locations(files: DataFrame, take: Callable[[BinaryIO], bytes]) -> DataFrame:
     if "location" not in files.columns:
-        content = F.col("content") if first is None else F.substring("content", 1, first)
-        return files.withColumn("content", content)
+        return files
 
     def read(*row):
         *others, content, location = row
@@ -87,34 +111,13 @@ def with_content(files: DataFrame, first: int | None = None) -> DataFrame:
         if stream is None:
             return [(*others, None)]
         with stream:
-            return [(*others, stream.read(first))]
+            return [(*others, take(stream))]
 
     rows = for_reading(files, *[name for name in files.columns if name not in BYTE_COLUMNS])
     # Spark takes the result to be as small as the list of locations, and might broadcast it.
     return expand_rows(rows, read, rows.drop("location").schema.toNullable()).hint("merge")
 
 
-def only_wanted(files: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Thin out ``files``, where they are scanned, ahead of a join with ``wanted``.
-
-    A run that needs a few files out of many then neither hashes nor shuffles the others. Each
-    wanted key sets three bits in one of a fixed number of words, as in a Bloom filter: no wanted
-    file is lost, and past some ten million keys more and more others get through to the join.
-    """
-    key = ", ".join(on)
-    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
-    mask = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return files.join(F.broadcast(words), is_set, "left_semi")
-
-
-def attach_bytes(wanted: DataFrame, files: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give each wanted row the bytes of the file with its key; unreadable if there is none."""
-    sources = only_wanted(files.select(*on, *byte_columns(files)), wanted, on)
-    return wanted.join(sources, list(on), "left")
-
-
 def _digest(location: str) -> tuple[str, int] | None:
     stream = open_bytes(None, location)
     if stream is None:

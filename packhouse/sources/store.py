@@ -13,8 +13,9 @@ from packhouse import schemas
 from packhouse.functions.evaluation import expand_rows
 from packhouse.functions.names import path_of
 from packhouse.runtime import materialize_counting, no_rows
+from packhouse.skew import only_wanted
 from packhouse.sources import filesystem
-from packhouse.sources.content import for_reading, hash_files, only_wanted, open_bytes
+from packhouse.sources.content import for_reading, hash_files, open_bytes
 from packhouse.sources.tree import scan_tree
 
 

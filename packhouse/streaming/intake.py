@@ -14,7 +14,7 @@ from packhouse.operators.validation import complete_verdicts
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
 from packhouse.runtime import concurrently
-from packhouse.skew import lookup, lowest_per_key
+from packhouse.skew import lookup, lowest_per_key, only_wanted
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 
@@ -92,14 +92,13 @@ def start_intake(
 
     def register(events: DataFrame, batch: str) -> None:
         origins = workspace.origins.read()
-        new_files = registry.unregistered_files(validate_events(workspace, events, rules), origins)
-        needed = new_files.withColumns(
-            {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
-        )
-        copies = planned_copies(workspace).append(
-            lowest_per_key(needed, ["target"], _PRECEDENCE), batch
-        )
-        added = registry.register_origins(origins, copies, staging.database, _PRECEDENCE)
+        # The registry dwarfs a batch, so it is thinned out where it is scanned, not shuffled.
+        rivals = only_wanted(origins, events.selectExpr("hash AS fhash"), ["fhash"])
+        new_files = registry.unregistered_files(validate_events(workspace, events, rules), rivals)
+        paths = {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
+        needed = lowest_per_key(new_files.withColumns(paths), ["target"], _PRECEDENCE)
+        copies = planned_copies(workspace).append(needed, batch)
+        added = registry.register_origins(origins, copies, staging.database, _PRECEDENCE, rivals)
         workspace.origins.append(added, batch)
 
     events = feed.read(workspace.spark, schemas.UPLOAD_EVENTS)

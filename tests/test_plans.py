@@ -40,6 +40,11 @@ def test_file_bytes_are_reduced_in_the_jvm_before_any_shuffle(spark, data_dir, p
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_filtering_on_the_hash_does_not_hash_twice(spark, data_dir, plan_of):
+    hashed = common.hashed_files(Tables(spark, data_dir))
+    assert plan_of(hashed.where("hash > 'a'")).count("sha2(") == 1
+
+
 def test_registering_by_manifest_reads_the_bytes_of_manifests_only(spark, data_dir, plan_of):
     tables = Tables(spark, data_dir)
     new_files = registry.unregistered_files(common.validated_files(tables), tables.origins)

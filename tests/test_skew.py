@@ -78,6 +78,13 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark, join):
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
+def test_unwanted_rows_are_dropped_before_the_join(spark):
+    files = spark.range(20_000).selectExpr("id", "string(id) AS name")
+    passed = rows_of(skew.only_wanted(files, files.where("id < 500"), ["name"]), "id")
+    assert passed[:500] == [(i,) for i in range(500)]
+    assert len(passed) < 510
+
+
 def test_picks_put_nulls_behind_values(spark):
     rows = spark.createDataFrame(
         [(1, None, 0), (1, "b", 1), (1, "b", None)], "k int, a string, b int"

@@ -10,7 +10,7 @@ import pytest
 from pyarrow import fs as arrow_fs
 from pyspark.errors import PySparkException
 
-from packhouse import runtime
+from packhouse import runtime, skew
 from packhouse.sources import content, csv_files, filesystem, versioned
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tree import scan_tree
@@ -172,16 +172,9 @@ def test_the_store_takes_only_whole_files_with_the_right_hash(spark, tmp_path):
     assert written == {"good.gz": b"a", "empty.csv": b""}
 
 
-def test_unwanted_files_are_dropped_before_the_join(spark):
-    files = spark.range(20_000).selectExpr("id", "string(id) AS name")
-    passed = rows_of(content.only_wanted(files, files.where("id < 500"), ["name"]), "id")
-    assert passed[:500] == [(i,) for i in range(500)]
-    assert len(passed) < 510
-
-
 @pytest.mark.parametrize("n_words", [1, 1000])
 def test_bytes_are_attached_exactly_however_full_the_filter(spark, monkeypatch, n_words):
-    monkeypatch.setattr(content, "FILTER_WORDS", n_words)
+    monkeypatch.setattr(skew, "FILTER_WORDS", n_words)
     files = spark.createDataFrame([("a", b"1"), ("b", b"2")], "name string, content binary")
     wanted = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "name string")
     attached = content.attach_bytes(wanted, files, ["name"])
