@@ -70,7 +70,8 @@ def similar_packs(
     twins = sets.where("n_packs > 1").selectExpr(
         "set_id AS a", "set_id AS b", "size AS n_shared", "1D AS similarity"
     )
-    pairs = _similar_sets(elements, min_shared, Fraction(min_similarity)).unionByName(twins)
+    threshold = Fraction(min_similarity).limit_denominator(10_000)
+    pairs = _similar_sets(elements, min_shared, threshold).unionByName(twins)
     for side in ("a", "b"):
         holders = packs.selectExpr(
             f"set_id AS {side}", f"pack_id AS pack_{side}", f"pmod(hash(pack_id), {_SALTS}) AS salt"
@@ -90,11 +91,12 @@ def _similar_sets(elements: DataFrame, min_shared: int, threshold: Fraction) ->
 
     With contents ranked from the commonest down, two sets that share ``k`` of them share one
     that ranks ``k``-th or later in both. So candidates meet only on their rare contents, and the
-    licence that everybody includes brings none together.
+    licence that everybody includes brings none together. Contents of only one set rank last and
+    match nothing, so they are left out. The threshold t = p / q is applied in whole numbers.
     """
     p, q = threshold.numerator, threshold.denominator
-    frequency = elements.groupBy("hash").agg((-F.count("*")).alias("rarity")).where("rarity < -1")
-    shared = lookup(elements, frequency, "hash", "inner")
+    common = elements.groupBy("hash").count().where("count > 1")
+    shared = lookup(elements, common.selectExpr("hash", "-count AS rarity"), "hash", "inner")
     shared = materialize(ordered_window(shared, ["set_id"], ["rarity", "hash"], rank=position()))
     rare = shared.where(F.col("rank") >= min_shared)
     # Of a similar pair, the larger set shares at least t of itself and the smaller 2t / (1 + t).

@@ -13,6 +13,7 @@ from packhouse.functions.names import enclosing_paths, extension, is_extension,
 from packhouse.functions.text import utf8_repaired, without_byte_order_mark, without_final_cr
 from packhouse.operators import discovery
 from packhouse.operators.registry import PRECEDENCE, registered_hashes
+from packhouse.operators.spelling import within_one_edit
 from packhouse.rules import DEFAULT_RULES, UploadRules
 from packhouse.runtime import materialize
 from packhouse.skew import join_on_paths, lookup, lowest_per_key, only_wanted
@@ -57,10 +58,9 @@ def unreached_uploads(
 def suggest_folder_labels(
     entries: DataFrame, jurisdictions: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each root folder that names no jurisdiction, the labels at most one edit away.
+    """For each root folder that names no jurisdiction, the closest labels within one edit.
 
-    Names and labels meet in an equi-join on what is left of them after one deletion, so none is
-    missed and no name is compared with all labels.
+    Case, outer spaces and ``_`` for ``-`` do not count as edits.
     """
     labels = jurisdictions.where("isolabel_ext IS NOT NULL").selectExpr(
         "isolabel_ext AS name", "osm_id"
@@ -74,23 +74,8 @@ def suggest_folder_labels(
     meanings = labels.groupBy(_folded("name").alias("meant")).agg(
         F.min(F.struct("osm_id", "name")).alias("first"), F.count("*").alias("n_candidates")
     )
-
-    # A label offers itself at gap 0, and itself less each character at that character's place.
-    offered = meanings.select("meant", _gaps("meant", 0)).withColumn("rest", _cut_at_gap("meant"))
-    # A name looks for a label that it equals, has replaced a character of, lacks one, or adds one.
-    sought = (
-        unknown.select("typed")
-        .distinct()
-        .select("typed", _gaps("typed", 1))
-        .withColumn("cut", _cut_at_gap("typed"))
-        .selectExpr("typed", "stack(3, gap, cut, gap, typed, 0, cut) AS (gap, rest)")
-    )
-    key = ["rest", "gap"]
-    # Spark's size estimates ignore the multiplying of rows, so it is kept from broadcasting here.
     by_distance = (
-        join_on_paths(sought, only_wanted(offered, sought, key).hint("merge"), key)
-        .select("typed", "meant")
-        .distinct()
+        within_one_edit(unknown, meanings)
         .join(meanings, "meant")
         .groupBy("typed", F.expr("int(typed != meant) AS distance"))
         .agg(F.min("first").alias("first"), F.sum("n_candidates").alias("n_candidates"))
@@ -110,14 +95,6 @@ def _folded(name: str) -> Column:
     return F.translate(F.lower(F.trim(name)), "_", "-")
 
 
-def _gaps(text: str, beyond_end: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.length(text) + beyond_end)).alias("gap")
-
-
-def _cut_at_gap(text: str) -> Column:
-    return F.expr(f"concat(left({text}, gap - 1), substr({text}, gap + 1))")
-
-
 def duplicate_uploads(hashed: DataFrame, origins: DataFrame) -> DataFrame:
     """The contents that were delivered more than once, and the space that one copy saves."""
     files = materialize(

@@ -26,11 +26,10 @@ def learn_content_types(workspace: Workspace) -> DataFrame:
     """
     examples = content_types.split_examples(workspace.origins.read())
     model = content_types.fit_content_types(examples.training)
-    folder = model and workspace.folder(f"models/content_type-{uuid.uuid4().hex}")
-    predictions, _ = concurrently(
+    predictions, folder = concurrently(
         workspace.spark,
         lambda: materialize(content_types.predict_content_types(model, examples.unseen)),
-        lambda: model and model.save(folder),
+        lambda: None if model is None else _save(workspace, model),
     )
     report = content_types.holdout_accuracy(predictions).withColumn("folder", F.lit(folder))
     saved = workspace.table(*_CONTENT_TYPE_MODEL).replace(report).first()
@@ -54,3 +53,9 @@ def learn_size_outliers(workspace: Workspace, events: DataFrame) -> DataFrame:
 def saved_size_model(workspace: Workspace) -> DataFrame:
     """The model that ``learn_size_outliers`` saved last, for ``arrivals.size_outliers``."""
     return workspace.table(*_SIZE_MODEL).read()
+
+
+def _save(workspace: Workspace, model: PipelineModel) -> str:
+    folder = workspace.folder(f"models/content_type-{uuid.uuid4().hex}")
+    model.save(folder)
+    return folder

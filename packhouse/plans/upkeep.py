@@ -41,13 +41,14 @@ def release_from_quarantine(
     Returns the decision on every origin that was open. An origin is closed only once its copy is
     whole in the repository.
     """
-    origins, stored = workspace.origins.read(), workspace.store.files()
-    decisions = materialize(store_checks.release_decisions(origins, stored, now, embargo))
+    origins, stored = workspace.origins, workspace.store.files()
+    decisions = materialize(store_checks.release_decisions(origins.read(), stored, now, embargo))
     due = decisions.where("decision = 'release'").withColumn("target", F.col("name"))
     copies = due.select("name", "target", "hash").distinct()
     failures = workspace.repository.put(attach_bytes(copies, stored, ["name"]))
 
     released = excluding(due, failures, "target").selectExpr("origin_id AS id", "decision")
     is_open = F.expr("if(decision IS NULL, is_open, false)")
-    workspace.origins.replace(origins.join(released, "id", "left").withColumn("is_open", is_open))
+    # The registry is read afresh, as an intake may have added to it during the copying.
+    origins.replace(origins.read().join(released, "id", "left").withColumn("is_open", is_open))
     return decisions.select("origin_id", "embargo_end", "decision")

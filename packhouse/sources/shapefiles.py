@@ -15,7 +15,7 @@ from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.evaluation import expand_rows
@@ -45,6 +45,12 @@ _DBF_ENTRY_BYTES = 32
 _DBF_END_OF_FIELDS = b"\r"
 _DBF_DELETED = b"*"
 
+# A row is either a record of a layer or, if it has a ``bundle``, the summary of its archive.
+_RAW_RECORDS = """
+    origin_id bigint, gid bigint, shape binary, cells array<binary>,
+    bundle struct<status: string, n_members: bigint, has_shx: boolean, has_prj: boolean>
+"""
+
 
 class Layers(NamedTuple):
     """The ``features`` of all sound layers, and a report with one row for each of the ``bundles``.
@@ -77,30 +83,37 @@ def load_features(
     records = expand_rows(
         for_reading(archives.withColumn("stem", stem("fname")), "origin_id", "stem"),
         partial(_split_bundle, [name.upper().encode() for name in names]),
-        """origin_id bigint, gid bigint, shape binary, cells array<binary>,
-           bundle struct<status: string, n_members: bigint, has_shx: boolean, has_prj: boolean>""",
-    )
-    cells = {name: F.trim(utf8_or_null(F.get("cells", i))) for i, name in enumerate(names)}
-    typed = records.repartition("origin_id", "gid").withColumns(
-        {"geom": shape_to_wkb("shape")}
-        | {name: _typed(cells[name], sql_type) for name, sql_type in attributes}
+        _RAW_RECORDS,
     )
+    decoded = materialize(_decoded(records.repartition("origin_id", "gid"), attributes))
+    bundles = _bundle_report(decoded)
+    sound = excluding(decoded.where("bundle IS NULL"), bundles.where("status != 'ok'"), "origin_id")
+    features = sound.select("origin_id", "gid", "geom", F.lit(srid).alias("srid"), *names)
+    return Layers(features, bundles)
+
+
+def _decoded(records: DataFrame, attributes: Sequence[tuple[str, str]]) -> DataFrame:
+    """Records with ``geom`` and typed attributes; ``is_broken`` if any of them is unreadable."""
+    values = {"geom": shape_to_wkb("shape")}
     is_broken = F.isnotnull("shape") & F.isnull("geom")
-    for name in names:
-        is_broken |= F.isnull(name) & ~cells[name].eqNullSafe("")
-    decoded = materialize(typed.withColumn("is_broken", is_broken).drop("shape", "cells"))
+    for i, (name, sql_type) in enumerate(attributes):
+        text = F.trim(utf8_or_null(F.get("cells", i)))
+        values[name] = F.when(text != "", text.try_cast(sql_type))
+        is_broken |= F.isnull(name) & ~text.eqNullSafe("")
+    decoded = records.withColumns(values).withColumn("is_broken", F.isnull("bundle") & is_broken)
+    return decoded.drop("shape", "cells")
 
-    rows = decoded.where("gid IS NOT NULL")
-    bundles = (
+
+def _bundle_report(decoded: DataFrame) -> DataFrame:
+    status = F.expr("if(bundle.status = 'ok' AND is_broken, 'bad_records', bundle.status)")
+    return (
         decoded.groupBy("origin_id")
         .agg(
             F.max("bundle").alias("bundle"),
             F.count("gid").alias("n_records"),
-            F.expr("bool_or(is_broken AND gid IS NOT NULL) AS is_broken"),
-        )
-        .withColumn(
-            "status", F.expr("if(bundle.status = 'ok' AND is_broken, 'bad_records', bundle.status)")
+            F.bool_or("is_broken").alias("is_broken"),
         )
+        .withColumn("status", status)
         .selectExpr(
             "origin_id",
             "status",
@@ -110,14 +123,6 @@ def load_features(
             "bundle.has_prj",
         )
     )
-    features = excluding(rows, bundles.where("status != 'ok'"), "origin_id").select(
-        "origin_id", "gid", "geom", F.lit(srid).alias("srid"), *names
-    )
-    return Layers(features, bundles)
-
-
-def _typed(text: Column, sql_type: str) -> Column:
-    return F.when(text != "", text.try_cast(sql_type))
 
 
 class _Refused(Exception):

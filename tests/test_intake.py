@@ -274,3 +274,16 @@ def test_a_release_copies_content_and_then_closes_its_origin(spark, make_workspa
     later = upkeep.release_from_quarantine(workspace, now + timedelta(days=181))
     assert rows_of(later, "origin_id", "decision") == [(2, "release")]
     assert sorted(files_in(workspace, "repository").values()) == [b"fresh", b"old"]
+
+
+def test_a_release_keeps_origins_that_were_registered_meanwhile(make_workspace, monkeypatch):
+    workspace = make_workspace(origins=[origin(1, b"old")], store_files=[stored(b"old", "zip")])
+    put = workspace.repository.put
+
+    def put_during_an_intake(copies):
+        workspace.origins.append(workspace.origins.read().replace(1, 2, "id"))
+        return put(copies)
+
+    monkeypatch.setattr(workspace.repository, "put", put_during_an_intake)
+    upkeep.release_from_quarantine(workspace, datetime.now(timezone.utc))
+    assert rows_of(workspace.origins.read(), "id", "is_open") == [(1, False), (2, True)]

@@ -92,6 +92,12 @@ def test_the_saved_classifier_predicts_as_the_fitted_one(make_workspace):
     assert rows_of(again, "*") == rows_of(predictions, "*")
 
 
+def test_a_single_known_type_is_always_predicted(make_workspace):
+    workspace = make_workspace(origins=[origin(1, ctype="vias"), origin(2, b"", "/other.pdf")])
+    predictions = models.learn_content_types(workspace)
+    assert rows_of(predictions, "predicted", "confidence") == [("vias", 1.0)]
+
+
 def test_with_nothing_to_learn_from_the_guess_is_blind(make_workspace):
     workspace = make_workspace(origins=[origin(1)])
     predictions = models.learn_content_types(workspace)
