@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from packhouse import queries
 from packhouse.operators.store_checks import EMBARGO
-from packhouse.plans import intake, jurisdictions, staging, upkeep
+from packhouse.plans import donations, intake, jurisdictions, models, staging, upkeep
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import StagingRules, UploadRules
 from packhouse.runtime import local_session
@@ -72,18 +72,33 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _intake(workspace: Workspace, args: argparse.Namespace) -> None:
     """Refresh packs, hash and validate uploads, archive new content and register it."""
-    job = intake.Intake(
-        workspace,
-        _entries(workspace, args),
-        args.user,
-        UploadRules(trust_file_times=not args.rehash),
-        StagingRules(load_parcels=args.load_parcels),
-    )
+    job = _intake_job(workspace, args, UploadRules(trust_file_times=not args.rehash))
     archived, registered = job.run(_downloads(workspace, args))
     archived.copies.groupBy("action").count().show()
     print(f"{registered.origins.count()} origins registered")
 
 
+def _register(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Register uploads on the word of their manifests, without hashing or copying them."""
+    registered = _intake_job(workspace, args, UploadRules()).register_by_manifest()
+    print(f"{registered.origins.count()} origins registered")
+
+
+def _history(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Rebuild the tables of all pack sheet versions and of who was responsible when."""
+    downloads = _downloads(workspace, args)
+    records = donations.record_pack_sheets(workspace, downloads)
+    periods = donations.record_responsibility(workspace, downloads)
+    print(f"{records.count()} records, {periods.count()} periods of responsibility")
+
+
+def _learn(workspace: Workspace, _: argparse.Namespace) -> None:
+    """Fit and save the models of content types and of usual file sizes."""
+    models.learn_content_types(workspace)
+    outliers = models.learn_size_outliers(workspace, workspace.inputs.upload_events)
+    outliers.groupBy("direction").count().show()
+
+
 def _stage(workspace: Workspace, args: argparse.Namespace) -> None:
     """Unpack and load all waiting parcel deliveries."""
     staged = staging.stage_parcel_layers(workspace, _entries(workspace, args))
@@ -123,12 +138,28 @@ def _jurisdictions(workspace: Workspace, args: argparse.Namespace) -> None:
     print(f"{loaded.where('is_new').count()} subdivisions added")
 
 
+def _try_statements(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Derive subdivisions from the statements and load them into a trial copy."""
+    inputs = workspace.inputs
+    trial = jurisdictions.try_subdivisions_from_statements(
+        workspace, inputs.kb_statements, inputs.countries, args.countries
+    )
+    print(f"{trial.where('is_new').count()} subdivisions added to the trial copy")
+
+
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run a continuous job on a folder in which Parquet files arrive."""
     feed = Feed(args.feed, args.files_per_batch, args.interval)
     STREAMS[args.stream](workspace, feed).awaitTermination()
 
 
+def _intake_job(
+    workspace: Workspace, args: argparse.Namespace, rules: UploadRules
+) -> intake.Intake:
+    steps = StagingRules(load_parcels=args.load_parcels)
+    return intake.Intake(workspace, _entries(workspace, args), args.user, rules, steps)
+
+
 def _entries(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     if args.uploads:
         return intake.list_uploads(workspace, args.uploads)
@@ -147,10 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    tables, uploads, sheets = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    tables, uploads, sheets, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     tables.add_argument("--tables", required=True, help="the folder of input tables")
     uploads.add_argument("--uploads", help="a real upload tree, in place of upload_entries")
     sheets.add_argument("--sheets", help="a folder of CSV files, in place of csv_downloads")
+    scope.add_argument("--user", help="take only this user's uploads")
+    scope.add_argument("--load-parcels", action="store_true", help="also plan parcel load steps")
 
     query = commands.add_parser("query", parents=[tables], help="Run a query; nothing is changed.")
     query.add_argument("name", choices=queries.catalog(), metavar="NAME")
@@ -167,16 +200,18 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    run = add_job("intake", _intake, uploads, sheets)
-    run.add_argument("--user")
-    run.add_argument("--load-parcels", action="store_true", help="also plan parcel load steps")
+    run = add_job("intake", _intake, uploads, sheets, scope)
     run.add_argument("--rehash", action="store_true", help="also read files that look unchanged")
+    add_job("register", _register, uploads, scope)
+    add_job("history", _history, sheets)
+    add_job("learn", _learn)
     add_job("stage", _stage, uploads).add_argument("--out", help="a new folder for all parcels")
     add_job("repair", _repair, uploads)
     add_job("release", _release).add_argument("--embargo-days", type=int, default=EMBARGO.days)
     add_job("export", _export).add_argument("--out", required=True)
     add_job("manifests", _manifests).add_argument("--out", required=True)
     add_job("jurisdictions", _jurisdictions, sheets).add_argument("--country-list", metavar="CSV")
+    add_job("try-statements", _try_statements).add_argument("--countries", nargs="+")
     stream = add_job("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--feed", required=True)

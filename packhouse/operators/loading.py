@@ -11,7 +11,6 @@ from packhouse.functions.csv_text import parse_records
 from packhouse.functions.evaluation import computed_once
 from packhouse.functions.geometry import geojson_to_wkb
 from packhouse.functions.json_text import parse_document
-from packhouse.functions.names import is_extension
 from packhouse.functions.text import utf8_or_null
 from packhouse.operators.registry import expected_copies, open_origins
 from packhouse.rules import ADDRESSES, DEFAULT_SRID
@@ -37,7 +36,7 @@ def archived_copies(origins: DataFrame, store_files: DataFrame, *extensions: str
     Each has ``origin_id``, ``ext`` and either verified ``content`` or a ``failure``: ``no_copy``
     or ``corrupt_copy``.
     """
-    wanted = expected_copies(open_origins(origins).where(is_extension("fmeta.ext", *extensions)))
+    wanted = expected_copies(open_origins(origins, *extensions))
     wanted = wanted.selectExpr("origin_id", "name", "fhash", "lower(fmeta.ext) AS ext")
     failure = F.expr(
         """CASE WHEN content IS NULL THEN 'no_copy'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse import schemas
-from packhouse.functions.names import path_of, store_name
+from packhouse.functions.names import is_extension, path_of, store_name
 from packhouse.skew import lookup, lowest_per_key
 
 # Among files of equal content, the first in this order is the one that gets registered.
@@ -19,9 +19,10 @@ PRECEDENCE = ("pack_id", "fname", "fpath")
 ID_SERIES = 16_384
 
 
-def open_origins(origins: DataFrame) -> DataFrame:
-    """The origins that are open and valid: accepted, and still in quarantine."""
-    return origins.where("is_open AND is_valid")
+def open_origins(origins: DataFrame, *extensions: str) -> DataFrame:
+    """The origins that are valid and still in quarantine; only with these extensions, if given."""
+    origins = origins.where("is_open AND is_valid")
+    return origins.where(is_extension("fmeta.ext", *extensions)) if extensions else origins
 
 
 def registered_hashes(origins: DataFrame) -> DataFrame:

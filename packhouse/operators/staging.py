@@ -75,7 +75,7 @@ def staging_worklist(origins: DataFrame, steps: DataFrame | None = None) -> Data
 
 def zipped_uploads(origins: DataFrame, entries: DataFrame) -> DataFrame:
     """``origin_id``, ``fname`` and the present bytes of the upload of each open, valid zip."""
-    zips = open_origins(origins).where(is_extension("fmeta.ext", "zip"))
+    zips = open_origins(origins, "zip")
     wanted = zips.selectExpr("id AS origin_id", "fmeta.fpath AS parent", "fname AS name")
     found = attach_bytes(wanted, entries.where("NOT isdir"), ["parent", "name"])
     return found.drop("parent").withColumnRenamed("name", "fname")

@@ -63,16 +63,9 @@ def validate_hashed_files(
 
 
 def validate_files(
-    entries: DataFrame,
-    jurisdictions: DataFrame,
-    accounts: DataFrame,
-    donated_packs: DataFrame | None,
-    user: str | None = None,
-    rules: UploadRules = DEFAULT_RULES,
+    files: DataFrame, manifest: DataFrame, accounts: DataFrame, donated_packs: DataFrame | None
 ) -> DataFrame:
-    """Every delivered file with its full verdict, taking hashes from the uploaded manifests."""
-    files = delivered_files(entries, jurisdictions, user, rules)
-    manifest = read_manifests(entries_of(entries, user, rules), rules)
+    """The full verdict on ``delivered_files``, taking their hashes from the ``manifest`` lines."""
     return complete_verdicts(attach_hashes(files, manifest), accounts, donated_packs)
 
 
@@ -90,8 +83,9 @@ def file_report_step1(
     rules: UploadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Delivered files and the verdict on their extension, optionally for one user or verdict."""
+    details = ("isdir", "size", "ext", "is_valid", "is_valid_err")
     files = delivered_files(entries, jurisdictions, user, rules)
-    return _report(files, ["isdir", "size", "ext", "is_valid", "is_valid_err"], is_valid)
+    return _report(number_files(files.select(*_IDENTITY, *details)), details, is_valid)
 
 
 def file_report_step2(
@@ -104,8 +98,10 @@ def file_report_step2(
     rules: UploadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Delivered files and their full verdict, optionally for one user or verdict."""
-    files = validate_files(entries, jurisdictions, accounts, donated_packs, user, rules)
-    return _report(files, ["is_valid", "hash", "hashtype", "is_valid_err"], is_valid)
+    files = file_report_step1(entries, jurisdictions, user, rules=rules)
+    manifest = read_manifests(entries_of(entries, user, rules), rules)
+    checked = validate_files(files, manifest, accounts, donated_packs)
+    return _report(checked, ("is_valid", "hash", "hashtype", "is_valid_err"), is_valid)
 
 
 def pack_report(packs: DataFrame, donated_packs: DataFrame) -> DataFrame:
@@ -136,7 +132,7 @@ def rejections_by_user(files: DataFrame) -> DataFrame:
     )
 
 
-def _report(files: DataFrame, details: list[str], is_valid: bool | None) -> DataFrame:
+def _report(files: DataFrame, details: tuple[str, ...], is_valid: bool | None) -> DataFrame:
     # Files are numbered before the filter, so each keeps its number in every view of the report.
-    report = number_files(files.select(*_IDENTITY, *details)).select(*_IDENTITY, "fid", *details)
+    report = files.select(*_IDENTITY, "fid", *details)
     return report if is_valid is None else report.where(F.col("is_valid") == is_valid)

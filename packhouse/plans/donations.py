@@ -39,3 +39,14 @@ def load_donors(workspace: Workspace, downloads: DataFrame) -> DataFrame:
         ),
     )
     return donors
+
+
+def record_pack_sheets(workspace: Workspace, downloads: DataFrame) -> DataFrame:
+    """Rebuild the table ``pack_sheets`` from all versions of all pack sheets and return it."""
+    return workspace.table("pack_sheets").replace(sheets.collect_pack_sheets(downloads))
+
+
+def record_responsibility(workspace: Workspace, downloads: DataFrame) -> DataFrame:
+    """Rebuild the table ``pack_responsibility`` of who answered for each pack when; return it."""
+    history = sheets.pack_responsibility_history(downloads)
+    return workspace.table("pack_responsibility").replace(history)

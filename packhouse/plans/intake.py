@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.names import store_name
-from packhouse.operators import checksums, registry, validation
+from packhouse.operators import checksums, discovery, registry, validation
 from packhouse.plans import donations
 from packhouse.plans.staging import record_staging_steps
 from packhouse.plans.workspace import Workspace
@@ -128,14 +128,13 @@ class Intake:
 
     def register_by_manifest(self) -> Registered:
         """Register the files that are valid under the uploaded manifests, reading only those."""
-        workspace = self.workspace
+        workspace, user, rules = self.workspace, self.user, self.rules
+        entries = discovery.entries_of(self.entries, user, rules)
         files = validation.validate_files(
-            self.entries,
-            workspace.jurisdictions.read(),
+            discovery.delivered_files(entries, workspace.jurisdictions.read(), user, rules),
+            checksums.read_manifests(entries, rules),
             workspace.inputs.auth_users,
             workspace.donated_packs.read(),
-            self.user,
-            self.rules,
         )
         return self.register(files.where("is_valid"))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from packhouse.operators import loading, staging
+from packhouse.operators.registry import open_origins
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import ADDRESSES, DEFAULT_SRID, DEFAULT_STAGING, PARCEL_STAGING, StagingRules
 from packhouse.runtime import concurrently
@@ -72,7 +73,8 @@ def load_shapefiles(workspace: Workspace, entries: DataFrame, srid: int = DEFAUL
 
 def load_geojson(workspace: Workspace, srid: int = DEFAULT_SRID) -> Loaded:
     """Load every archived GeoJSON delivery into the table ``geojson_features``."""
-    loaded = loading.load_geojson_features(workspace.origins.read(), workspace.store.files(), srid)
+    origins = open_origins(workspace.origins.read(), "geojson")
+    loaded = loading.load_geojson_features(origins, workspace.copies_of(origins), srid)
     return _publish(workspace, "geojson", loaded)
 
 
@@ -86,8 +88,8 @@ def publish_csv_deliveries(
 
     The view has the good records. All records are returned, each with its ``status``.
     """
-    origins, store_files = workspace.origins.read(), workspace.store.files()
-    records = loading.load_csv_records(origins, store_files, ctype, fields)
+    origins = open_origins(workspace.origins.read(), "csv")
+    records = loading.load_csv_records(origins, workspace.copies_of(origins), ctype, fields)
     records.where("status = 'ok'").drop("status").createOrReplaceTempView(view)
     return records
 

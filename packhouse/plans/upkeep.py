@@ -41,7 +41,8 @@ def release_from_quarantine(
     Returns the decision on every origin that was open. An origin is closed only once its copy is
     whole in the repository.
     """
-    origins, stored = workspace.origins, workspace.store.files()
+    origins = workspace.origins
+    stored = workspace.copies_of(origins.read().where("is_open"))
     decisions = materialize(store_checks.release_decisions(origins.read(), stored, now, embargo))
     due = decisions.where("decision = 'release'").withColumn("target", F.col("name"))
     copies = due.select("name", "target", "hash").distinct()

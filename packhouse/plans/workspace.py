@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from packhouse import schemas
+from packhouse.operators.registry import expected_copies
 from packhouse.runtime import scratch_folder
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tables import Source, Tables
@@ -52,6 +53,10 @@ class Workspace:
             substitutes["upload_entries"] = self.upload_listing.read
         return replace(self.inputs, substitutes=substitutes)
 
+    def copies_of(self, origins: DataFrame) -> DataFrame:
+        """The store files that a job needs for these origins, and maybe others."""
+        return self.store.files(needed=expected_copies(origins))
+
     def folder(self, name: str) -> str:
         """The path of ``name`` under the root."""
         return f"{str(self.root).rstrip('/')}/{name}"

@@ -21,9 +21,8 @@ def hashed_files(tables: Tables) -> DataFrame:
 
 def validated_files(tables: Tables) -> DataFrame:
     """Every delivered file with its declared hash and full verdict."""
-    return validation.validate_files(
-        tables.upload_entries, tables.jurisdictions, tables.auth_users, tables.donated_packs
-    )
+    files, manifest = delivered_files(tables), checksums.read_manifests(tables.upload_entries)
+    return validation.validate_files(files, manifest, tables.auth_users, tables.donated_packs)
 
 
 def with_hex_geometry(features: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from packhouse.sources.tables import Source, Tables
 def collect_pack_sheets(spark: SparkSession, source: Source) -> DataFrame:
     """The pack sheets of all sources as one typed table, with a verdict per record."""
     workspace = Workspace.trial(spark, source)
-    records = sheets.collect_pack_sheets(workspace.inputs.csv_downloads)
-    return workspace.table("pack_sheets").replace(records)
+    return donations.record_pack_sheets(workspace, workspace.inputs.csv_downloads)
 
 
 def refresh_donated_packs(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,8 +36,7 @@ def pack_sheet_changes(spark: SparkSession, source: Source) -> DataFrame:
 def pack_responsibility_history(spark: SparkSession, source: Source) -> DataFrame:
     """Who was responsible for each pack over time."""
     workspace = Workspace.trial(spark, source)
-    history = sheets.pack_responsibility_history(workspace.inputs.csv_downloads)
-    return workspace.table("pack_responsibility").replace(history)
+    return donations.record_responsibility(workspace, workspace.inputs.csv_downloads)
 
 
 def flatten_descriptors(spark: SparkSession, source: Source) -> DataFrame:

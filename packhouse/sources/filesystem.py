@@ -49,10 +49,15 @@ def connect(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, prefix.rstrip("/") + path
 
 
+def describe(location: str) -> arrow_fs.FileInfo:
+    """The kind, size and modification time of what is at the location."""
+    system, path = connect(location)
+    return system.get_file_info(path)
+
+
 def exists(location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = connect(location)
-    return system.get_file_info(path).type != arrow_fs.FileType.NotFound
+    return describe(location).type != arrow_fs.FileType.NotFound
 
 
 def make_folder(location: str) -> None:

@@ -5,19 +5,20 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packhouse import schemas
 from packhouse.functions.evaluation import expand_rows
-from packhouse.functions.names import path_of
-from packhouse.runtime import materialize_counting, no_rows
-from packhouse.skew import only_wanted
+from packhouse.runtime import materialize_counting, no_rows, task_count
+from packhouse.skew import excluding, only_wanted
 from packhouse.sources import filesystem
 from packhouse.sources.content import for_reading, hash_files, open_bytes
 from packhouse.sources.tree import scan_tree
 
+_WRITTEN_FILES = "name string, size bigint, stored_at timestamp, location string"
+
 
 class ContentStore:
     """A store folder, optionally on top of a table that holds the files archived before it.
@@ -31,27 +32,27 @@ class ContentStore:
         self.folder = filesystem.locate(spark, folder)
         self.earlier = no_rows(spark, schemas.STORE_FILES) if earlier is None else earlier
 
-    def files(self) -> DataFrame:
-        """Every stored file: ``name``, ``size``, ``stored_at`` and a way to its bytes."""
+    def files(self, needed: DataFrame | None = None) -> DataFrame:
+        """The stored files: ``name``, ``size``, ``stored_at`` and a way to their bytes.
+
+        If only the files with a ``name`` in ``needed`` matter, those are looked up in parallel and
+        the folder is not listed.
+        """
         if not filesystem.exists(self.folder):
             return self.earlier
-        listing = scan_tree(self.spark, self.folder, max_depth=1).where("NOT isdir")
-        written = listing.selectExpr("name", "size", "modification AS stored_at", "location")
-        return _overlay(written, self.earlier)
+        if needed is None:
+            listing = scan_tree(self.spark, self.folder, max_depth=1).where("NOT isdir")
+            written = listing.selectExpr("name", "size", "modification AS stored_at", "location")
+        else:
+            names = needed.select("name").dropna().distinct().repartition(task_count(self.spark))
+            found = expand_rows(names, partial(_look_up, self.folder), _WRITTEN_FILES)
+            written, _ = materialize_counting(found)
+        showing = excluding(self.earlier, written.join(self.earlier, "name", "left_semi"), "name")
+        return written.unionByName(showing, allowMissingColumns=True)
 
     def inspect(self, names: DataFrame) -> DataFrame:
-        """``name``, ``hash`` and ``n_bytes`` of those of the distinct ``names`` that are stored.
-
-        Each name is looked up by itself, so the cost does not depend on the size of the folder.
-        """
-        names = names.select("name")
-        earlier = only_wanted(self.earlier.drop("size", "stored_at"), names, ["name"])
-        found = hash_files(earlier).join(names, "name", "left_semi")
-        if not filesystem.exists(self.folder):
-            return found
-        places = for_reading(names.withColumn("location", path_of(F.lit(self.folder))), "name")
-        written = expand_rows(places, _if_present, "name string, location string")
-        return _overlay(hash_files(written), found)
+        """``name`` and ``hash`` of at least those of the ``names`` that are stored."""
+        return hash_files(only_wanted(self.files(names), names, ["name"])).select("name", "hash")
 
     def put(self, copies: DataFrame) -> DataFrame:
         """Write ``copies`` into the folder; see ``store_content``."""
@@ -109,10 +110,9 @@ def _checked(source, expected: str) -> Iterator[bytes]:
         raise _SourceChanged
 
 
-def _if_present(name: str, _content: None, location: str) -> list[tuple]:
-    return [(name, location)] if filesystem.exists(location) else []
-
-
-def _overlay(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    showing = lower.join(upper.select("name"), "name", "left_anti")
-    return upper.unionByName(showing, allowMissingColumns=True)
+def _look_up(folder: str, name: str) -> Iterator[tuple]:
+    if filesystem.is_plain_name(name):
+        location = f"{folder}/{name}"
+        info = filesystem.describe(location)
+        if info.is_file:
+            yield name, info.size, info.mtime, location

@@ -1,9 +1,10 @@
-"""An archive's life through the command line, starting from nothing but accounts."""
+"""The command line, up to an archive's whole life that starts from nothing but accounts."""
 
 import pytest
 
 from packhouse import cli
 from packhouse.queries import catalog
+from tests import awkward
 from tests.geodata import parcel_zip, square
 from tests.support import event, rows_of, sha256, write_table
 
@@ -28,6 +29,22 @@ def test_an_unknown_query_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        (["register", "--user=ana"], "6 origins registered"),
+        (["history"], "16 records, 8 periods"),
+        (["learn"], "small"),
+        (["try-statements", "--countries", "NA"], "1 subdivisions added"),
+        (["query", "reconcile_users", "--order-by", "name"], "no filesys_user for auth_user ghost"),
+    ],
+)
+def test_commands_report_what_they_did(spark, make_workspace, capsys, command, printed):
+    workspace = make_workspace(**awkward.tables())
+    cli.main([*command, "--tables", workspace.inputs.folder, "--archive", workspace.root], spark)
+    assert printed in capsys.readouterr().out
+
+
 def test_a_new_archive_takes_in_stages_repairs_and_releases(spark, tmp_path):
     def run(*command, **folders):
         folders |= {"tables": "tables", "archive": "archive"}
