@@ -90,5 +90,5 @@ def _backfill(
     table: str = "upload_events",
 ) -> Workspace:
     workspace = Workspace.trial(spark, source)
-    start(workspace, Feed.replaying(getattr(workspace.inputs, table))).awaitTermination()
+    start(workspace, Feed.replaying(workspace.inputs, table)).awaitTermination()
     return workspace

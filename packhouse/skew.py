@@ -176,7 +176,8 @@ def ordered_window(
     )
 
     # Only groups that cross a border carry anything, so there are at most two rows per slice.
-    group = Window.partitionBy(*keys or [F.isnull("_slice")])
+    everything = F.isnotnull("_slice")
+    group = Window.partitionBy(*keys or [everything])
     slices = group.orderBy("_slice")
     carries = summaries.select(
         F.struct(*piece).alias("_piece"),

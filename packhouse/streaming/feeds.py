@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from packhouse.plans.workspace import Workspace
 from packhouse.runtime import materialize, no_rows, scratch_folder, session_settings, task_count
 from packhouse.sources import filesystem
+from packhouse.sources.tables import Tables
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,19 +41,25 @@ class Feed:
     state_partitions: int | None = None
 
     @classmethod
-    def replaying(cls, table: DataFrame, batches: int = 3) -> Feed:
-        """A feed that delivers a whole table, unchanged, in about that many batches: a backfill."""
-        spark = table.sparkSession
-        folder = scratch_folder(spark, "feed")
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-        return cls(
-            folder, ceil(n_files / batches), state_partitions=min(n_files, task_count(spark))
-        )
+    def replaying(cls, tables: Tables, name: str, batches: int = 3) -> Feed:
+        """A feed that delivers a whole input table in about that many batches: a backfill.
+
+        The table is streamed where it lies, unless it first has to be cut into more files.
+        """
+        spark, rows, folder = tables.spark, getattr(tables, name), tables.path(name)
+        n_files = len(rows.inputFiles())
+        n_tasks = max(n_files, spark.sparkContext.defaultParallelism)
+        if n_files < batches:
+            folder = scratch_folder(spark, "feed")
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+            n_tasks = n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        state_partitions = min(n_tasks, task_count(spark))
+        return cls(folder, ceil(n_files / batches), state_partitions=state_partitions)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a stream with a declared schema."""
-        reader = spark.readStream.schema(schema)
+        # By default Spark ignores a file that is dated a week before the newest one it has seen.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(str(self.folder))

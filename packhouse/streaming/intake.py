@@ -90,14 +90,16 @@ def start_intake(
     carry no bytes; a repair of the store makes the planned copies from the upload tree.
     """
 
-    def register(events: DataFrame, batch: str) -> None:
-        origins = workspace.origins.read()
-        # The registry dwarfs a batch, so it is thinned out where it is scanned, not shuffled.
-        rivals = only_wanted(origins, events.selectExpr("hash AS fhash"), ["fhash"])
+    def plan_copies(events: DataFrame) -> DataFrame:
+        rivals = _rivals(workspace.origins.read(), events)
         new_files = registry.unregistered_files(validate_events(workspace, events, rules), rivals)
         paths = {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
-        needed = lowest_per_key(new_files.withColumns(paths), ["target"], _PRECEDENCE)
-        copies = planned_copies(workspace).append(needed, batch)
+        return lowest_per_key(new_files.withColumns(paths), ["target"], _PRECEDENCE)
+
+    def register(events: DataFrame, batch: str) -> None:
+        copies = planned_copies(workspace).append(plan_copies(events), batch)
+        origins = workspace.origins.read()
+        rivals = _rivals(origins, copies)
         added = registry.register_origins(origins, copies, staging.database, _PRECEDENCE, rivals)
         workspace.origins.append(added, batch)
 
@@ -110,3 +112,8 @@ def streamed_origins(workspace: Workspace) -> DataFrame:
     events = planned_copies(workspace).read().selectExpr("hash AS fhash", *_PRECEDENCE)
     first = lowest_per_key(events, ["fhash"], _PRECEDENCE).select("fhash", "event_id")
     return lookup(workspace.origins.read(), first, "fhash", "inner")
+
+
+def _rivals(origins: DataFrame, files: DataFrame) -> DataFrame:
+    """The registry dwarfs a batch, so it is thinned out where it is scanned, not shuffled."""
+    return only_wanted(origins, files.selectExpr("hash AS fhash"), ["fhash"])

@@ -285,7 +285,9 @@ def csv_downloads():
         download(4, packs, second, utc(2024, 2, 1)),
         download(5, packs, "", utc(2024, 3, 1)),
         download(6, packs, None, utc(2024, 4, 1)),
-        download(7, "/feeds/b/cl-donatedPack.csv", "h\n1,5,,\n30,1,ana,", utc(2024, 1, 15)),
+        download(
+            7, "/feeds/b/cl-donatedPack.csv", "h\n1,5,,\n30,1,ana,0001-01-01", utc(2024, 1, 15)
+        ),
         download(
             10,
             "/feeds/a/br-donor.csv",

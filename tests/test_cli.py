@@ -1,5 +1,7 @@
 """The command line, up to an archive's whole life that starts from nothing but accounts."""
 
+from pathlib import Path
+
 import pytest
 
 from packhouse import cli
@@ -23,6 +25,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(catalog())
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {query.__doc__}" in text for name, query in catalog().items())
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "nonsense", "--tables", "anywhere"])

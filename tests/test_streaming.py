@@ -1,17 +1,20 @@
 """Continuous jobs across restarts, failed batches, redeliveries and late events."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from packhouse.sources.tables import Tables
 from packhouse.sources.versioned import Table
 from packhouse.streaming import activity, intake, packs
 from packhouse.streaming.feeds import Feed
 from tests.support import SOME_TIME, download, event, origin, rows_of, utc, write_table
 
 MINUTE = timedelta(minutes=1)
+LONG_AGO = utc(2020, 1, 1).timestamp()
 
 FIRST = [
     event(1, fname="b.csv", hash="x"),
@@ -37,7 +40,7 @@ def workspace(make_workspace):
 
 @pytest.fixture
 def run_with_a_crash(workspace, tmp_path, monkeypatch):
-    """Runs a job on two arrivals; the second batch fails after its first write and is run again."""
+    """Runs a job on two arrivals; the second is backdated, fails after one write and is rerun."""
     feed = Feed(tmp_path / "feed", state_partitions=2)
     feed.folder.mkdir()
     commit, commits = Table._commit, count()
@@ -51,6 +54,7 @@ def run_with_a_crash(workspace, tmp_path, monkeypatch):
         write_table(feed.folder / "1.parquet", table, arrivals[0])
         start(workspace, feed).awaitTermination()
         write_table(feed.folder / "2.parquet", table, arrivals[1])
+        os.utime(feed.folder / "2.parquet", (LONG_AGO, LONG_AGO))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Table, "_commit", commit_then_crash)
             start(workspace, feed).awaitTermination()
@@ -109,3 +113,17 @@ def test_an_older_sheet_never_overwrites_a_newer_one(workspace, run_with_a_crash
     sources = rows_of(packs.applied_records(workspace).read(), "pack_id", "download_id")
     assert sources == [(1, 1), (3, 2)]
     assert rows_of(packs.rejected_records(workspace).read(), "record") == [("bad",)]
+
+
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_takes_several_batches(spark, workspace, tmp_path, n_files):
+    table = tmp_path / "upload_events.parquet"
+    table.mkdir()
+    for i in range(n_files):
+        write_table(table / f"{i}.parquet", "upload_events", (FIRST + SECOND)[i::n_files])
+    feed = Feed.replaying(Tables(spark, tmp_path), "upload_events")
+    assert (feed.folder == str(table)) == (n_files > 1)
+
+    stream = activity.start_daily_uploads(workspace, feed)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 2]
