@@ -157,12 +157,12 @@ def _intake_job(
     workspace: Workspace, args: argparse.Namespace, rules: UploadRules
 ) -> intake.Intake:
     steps = StagingRules(load_parcels=args.load_parcels)
-    return intake.Intake(workspace, _entries(workspace, args), args.user, rules, steps)
+    return intake.Intake(workspace, _entries(workspace, args, args.user), args.user, rules, steps)
 
 
-def _entries(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+def _entries(workspace: Workspace, args: argparse.Namespace, user: str | None = None) -> DataFrame:
     if args.uploads:
-        return intake.list_uploads(workspace, args.uploads)
+        return intake.list_uploads(workspace, args.uploads, user=user)
     return workspace.inputs.upload_entries
 
 

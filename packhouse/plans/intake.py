@@ -47,11 +47,16 @@ class Registered(NamedTuple):
     n_open_invalid: int
 
 
-def list_uploads(workspace: Workspace, root: str, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
-    """List the real tree at ``root``, which stands for the base, into the table ``upload_listing``.
+def list_uploads(
+    workspace: Workspace, root: str, rules: UploadRules = DEFAULT_RULES, user: str | None = None
+) -> DataFrame:
+    """List the real tree at ``root``, which stands for the base, or only ``user``'s home in it.
 
-    The result serves as ``entries`` everywhere; files are then read from where they lie.
+    The result serves as ``entries`` everywhere; files are then read from where they lie. A
+    listing of the whole tree is kept as the table ``upload_listing``.
     """
+    if user is not None:
+        return scan_tree(workspace.spark, root, rules.base, only_in=user.lower())
     return workspace.upload_listing.replace(scan_tree(workspace.spark, root, rules.base))
 
 

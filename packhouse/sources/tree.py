@@ -31,14 +31,18 @@ _LISTING = """
 
 
 def scan_tree(
-    spark: SparkSession, root: str, shown_as: str | None = None, max_depth: int = UPLOAD_DEPTH
+    spark: SparkSession,
+    root: str,
+    shown_as: str | None = None,
+    max_depth: int = UPLOAD_DEPTH,
+    only_in: str | None = None,
 ) -> DataFrame:
     """One row per file and folder down to ``max_depth`` levels below ``root``.
 
     Columns are ``parent``, ``name``, ``isdir``, ``size`` (null for folders), ``modification``,
-    ``location`` and ``depth``. In ``parent`` the root is written as ``shown_as``. Links and
-    devices are listed as unreadable files and never followed, so an uploader cannot have
-    something from outside the tree archived.
+    ``location`` and ``depth``. In ``parent`` the root is written as ``shown_as``. With ``only_in``,
+    no other folder of the root is entered. Links and devices are listed as unreadable files and
+    not followed, since they may lead out of the tree.
     """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
@@ -54,6 +58,8 @@ def scan_tree(
         levels.append(level.withColumn("depth", F.lit(depth)))
         if n_folders == 0:
             break
+        if depth == 1 and only_in is not None:
+            level = level.where(F.col("name") == only_in)
         n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // _FOLDERS_PER_TASK)
         folders = (
             level.where("isdir AND location IS NOT NULL")

@@ -123,6 +123,14 @@ def test_a_real_tree_under_another_base_gives_the_same_report(workspace, real_tr
     assert report(workspace, entries, rules=rules) == VERDICTS
 
 
+def test_an_intake_for_one_user_enters_no_other_home(workspace, real_tree):
+    entries = intake.list_uploads(workspace, real_tree, user="Bo")
+    assert entries.where("depth > 1 AND parent NOT LIKE '/home/bo%'").isEmpty()
+    _, registered = Intake(workspace, entries, user="Bo").run(workspace.inputs.csv_downloads)
+    assert rows_of(registered.origins, "fname") == [("copy.json",)]
+    assert workspace.manifests.read().count() == 2
+
+
 def test_an_intake_archives_and_registers_each_content_once(workspace):
     _, first = run(workspace)
     assert files_in(workspace, "store") == STORE
