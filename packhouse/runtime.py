@@ -68,16 +68,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize ``rows`` as a table, counting in the same job those that meet a SQL condition.
+class ScratchTable:
+    """``rows`` computed once into a new folder of the shared one, and how many meet a condition.
 
     Spark then plans with their real size. A checkpoint is cheaper but keeps the estimate of the
     plan behind it, which in a loop is squared by every join of every pass.
     """
-    spark, tally = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "pass")
-    rows.observe(tally, F.expr(f"count_if({condition}) AS n")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), tally.get["n"]
+
+    def __init__(self, rows: DataFrame, counting: str = "true"):
+        self._spark, tally = rows.sparkSession, Observation()
+        self.folder = scratch_folder(self._spark, "pass")
+        rows.observe(tally, F.expr(f"count_if({counting}) AS n")).write.parquet(self.folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.folder)
+        self.count: int = tally.get["n"]
+
+    def release(self) -> None:
+        """Remove the table's folder. Whatever is made from ``rows`` must be written by now."""
+        context = self._spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def replaced_by(self, rows: DataFrame, counting: str = "true") -> ScratchTable:
+        """The next pass of a loop. This one is released as soon as that is written."""
+        successor = ScratchTable(rows, counting)
+        self.release()
+        return successor
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``rows`` as a scratch table that stays, and how many of them meet a SQL condition."""
+    table = ScratchTable(rows, condition)
+    return table.rows, table.count
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
