@@ -25,25 +25,27 @@ class Labeller(NamedTuple):
     """Votes on the share of a text's words that have a ``trait``.
 
     It votes good from the share ``good`` outwards and bad from ``bad`` outwards. It abstains between
-    the two, and on texts of fewer than ``min_words``.
+    the two, and on texts of fewer than ``min_words``. Most are written for one ``defect``.
     """
 
     trait: str
     good: float
     bad: float
     min_words: int
+    defect: str | None = None
 
 
 LABELLERS = (
     Labeller("plain", good=0.85, bad=0.7, min_words=5),
     Labeller("short", good=0.12, bad=0.04, min_words=40),
-    Labeller("shouted", good=0.1, bad=0.25, min_words=5),
-    Labeller("letterless", good=0.1, bad=0.25, min_words=10),
+    Labeller("shouted", good=0.1, bad=0.25, min_words=5, defect="shouting"),
+    Labeller("letterless", good=0.1, bad=0.25, min_words=10, defect="listing"),
     Labeller("symbolic", good=0.05, bad=0.15, min_words=8),
-    Labeller("overpunctuated", good=0.05, bad=0.2, min_words=5),
-    Labeller("repeats_word", good=0.08, bad=0.25, min_words=10),
-    Labeller("repeats_pair", good=0.08, bad=0.25, min_words=10),
+    Labeller("overpunctuated", good=0.05, bad=0.2, min_words=5, defect="noise"),
+    Labeller("repeats_word", good=0.08, bad=0.25, min_words=10, defect="repetition"),
+    Labeller("repeats_pair", good=0.08, bad=0.25, min_words=10, defect="repetition"),
 )
+CLASSES = ("good", *dict.fromkeys(labeller.defect for labeller in LABELLERS if labeller.defect))
 
 # The traits that a word has by itself. The others depend on the words before it.
 _WORD_TRAITS = {
@@ -58,6 +60,7 @@ _WORD_TRAITS = {
     "ends_sentence": r"[.!?]$",
 }
 _TRAITS = (*_WORD_TRAITS, "repeats_word", "repeats_pair")
+_LEAST_OWN_ACCURACY = 0.9
 _PAIR_MEMORY = 8
 _BUCKETS = 1 << 18
 _FEATURES_PER_WORD = 3
@@ -67,18 +70,21 @@ _EXTRA_WORDS = 4
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right on good and on bad ones."""
+    """The share of each of the ``CLASSES``, and how often each labeller's vote on it is right.
 
-    prior: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    Each defect is a class of its own. Under a single bad class, the labellers for a rare defect would
+    look wrong on most junk, and be outvoted on theirs.
+    """
+
+    shares: np.ndarray
+    accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a document is good, for each row of votes."""
-        if_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        if_bad = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
-        prior = np.log(self.prior / (1 - self.prior))
-        return training.sigmoid(prior + (votes == GOOD) @ if_good + (votes == BAD) @ if_bad)
+        """The probability of each class, good first, for each row of votes."""
+        says_bad = np.vstack([1 - self.accuracies[0], self.accuracies[1:]]).T
+        evidence = (votes == BAD) @ np.log(says_bad) + (votes == GOOD) @ np.log(1 - says_bad)
+        joint = self.shares * np.exp(evidence)
+        return joint / joint.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -93,19 +99,25 @@ class QualityModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> LabelModel:
     """Estimate accuracies from distinct rows of ``votes`` and the number of documents with each.
 
-    Weak priors say that most documents are good and seldom voted bad. They settle which class is
-    which, and keep a corpus without junk from being split in two.
+    A labeller is held to be mostly right on its own defect. However large the corpus, that settles
+    which class is which, and keeps one without junk together. Weak priors do the rest for small ones.
     """
-    says_good, says_bad, voted = votes == GOOD, votes == BAD, votes != ABSTAIN
-    is_good = np.where(says_bad.any(axis=1), 0.0, 1.0)
+    is_own = np.array([[each.defect == name for each in LABELLERS] for name in CLASSES])
+    is_good = np.array([[name == "good"] for name in CLASSES])
+    prior_right, prior_votes = np.where(is_own | is_good, [[[49.5]], [[50]]], [[[1]], [[2]]])
+
+    # To begin with, a document has a defect if its labeller says so and another one agrees.
+    is_seconded = (votes == BAD).sum(axis=1, keepdims=True) > 1
+    membership = ((votes == BAD) & is_seconded) @ is_own.T.astype(float)
+    membership[:, 0] = membership.sum(axis=1) == 0
+    membership /= membership.sum(axis=1, keepdims=True)
     for _ in range(iterations):
-        good, bad = counts * is_good, counts * (1 - is_good)
-        model = LabelModel(
-            prior=(good.sum() + 4) / (counts.sum() + 5),
-            accuracy_on_good=(good @ says_good + 49.5) / (good @ voted + 50),
-            accuracy_on_bad=(bad @ says_bad + 1) / (bad @ voted + 3),
-        )
-        is_good = model.posterior(votes)
+        documents = membership.T * counts
+        n_right = np.where(is_good, documents @ (votes == GOOD), documents @ (votes == BAD))
+        sizes = documents.sum(axis=1) + np.where(is_good[:, 0], 4, 0.25)
+        accuracies = (n_right + prior_right) / (documents @ (votes != ABSTAIN) + prior_votes)
+        model = LabelModel(sizes / sizes.sum(), accuracies.clip(is_own * _LEAST_OWN_ACCURACY))
+        membership = model.posterior(votes)
     return model
 
 
@@ -140,8 +152,8 @@ def fit_quality_model(
     chosen = drawn.where(F.col("draw") * int(counts.sum()) < sample_size)
     described = batches.annotate(chosen, describe, "ballot int, n_words long, features array<int>")
     sample = described.drop("text").where("n_words > 0").orderBy("draw").limit(sample_size).toArrow()
-    targets = labels.posterior(_votes(sample["ballot"].to_numpy()))
-    return QualityModel(labels, *_fit_scorer(sample, targets, labels.prior, steps))
+    targets = labels.posterior(_votes(sample["ballot"].to_numpy()))[:, 0]
+    return QualityModel(labels, *_fit_scorer(sample, targets, labels.shares[0], steps))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -154,7 +166,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     def judge(texts: pa.Array) -> list:
         words = _words(texts)
         traits, has_words = _traits(words), words.counts > 0
-        weak_labels = model.labels.posterior(_votes(_ballots(words, traits)))
+        weak_labels = model.labels.posterior(_votes(_ballots(words, traits)))[:, 0]
         sums = batches.sum_runs(model.weights[_features(words, traits)].sum(axis=0), words.bounds)
         scores = training.sigmoid(model.bias + sums / (words.counts + _EXTRA_WORDS)) * has_words
         return [weak_labels * has_words, scores, scores >= threshold]
