@@ -25,6 +25,9 @@ _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
 _SEPARATORS = batches.NOT_ALPHANUMERIC + b"0123456789"
 _BATCH_SIZE = 32
+_CHECKED_FRAGMENTS = 8_000
+# Many easy texts would otherwise make up for accepting mere guesses.
+_LEAST_CONFIDENCE = 0.9
 _LEARNING_RATE = 2.0
 _FRAGMENT_WORDS = (1, 2, 3, 5, 8, 13, 32)
 
@@ -87,13 +90,12 @@ def fit_language_model(
         held_out[np.flatnonzero(targets == language)[4::5]] = True
 
     fragments, sources = _fragments(excerpts, random)
-    learn = ~held_out[sources]
-    check = ~learn if held_out.any() else learn
-    embeddings, weights = _descend(
-        fragments.filter(learn), targets[sources][learn], len(languages), steps, random
-    )
-    model = LanguageModel(tuple(languages), embeddings, weights)
-    return _calibrated(model, fragments.filter(check), targets[sources][check], precision)
+    targets, is_checked = targets[sources], held_out[sources]
+    learnt = _balanced(targets, ~is_checked, steps * _BATCH_SIZE, random)
+    checked = _balanced(targets, is_checked | ~is_checked.any(), _CHECKED_FRAGMENTS, random)
+    weights = random.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
+    model = LanguageModel(tuple(languages), *_descend(fragments, targets, learnt, weights))
+    return _calibrated(model, fragments.take(checked), targets[checked], precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -180,19 +182,25 @@ def _fragments(excerpts: pa.Array, random: np.random.Generator) -> tuple[pa.Arra
     return _joined(words, np.arange(n_words), bounds), sources
 
 
+def _balanced(
+    targets: np.ndarray, is_eligible: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Draw eligible fragments so that every language is as likely as any other."""
+    odds = is_eligible / np.bincount(targets, is_eligible).clip(1)[targets]
+    return random.choice(len(targets), count, p=odds / odds.sum())
+
+
 def _descend(
-    texts: pa.Array, targets: np.ndarray, n_languages: int, steps: int, random: np.random.Generator
+    texts: pa.Array, targets: np.ndarray, order: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize cross-entropy over random minibatches, with a learning rate that falls to zero."""
+    """Minimize cross-entropy over minibatches, with a learning rate that falls to zero."""
     words = batches.split_words(texts, _SEPARATORS)
     buckets, bounds = _subwords(words.vocabulary)
     n_words, n_subwords = words.counts, np.diff(bounds)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
-    weights = random.normal(0, 0.5, (_DIMENSIONS, n_languages)).astype(np.float32)
-    rows = np.arange(_BATCH_SIZE)
+    rows, minibatches = np.arange(_BATCH_SIZE), order.reshape(-1, _BATCH_SIZE)
 
-    for step in range(steps):
-        batch = random.integers(len(targets), size=_BATCH_SIZE)
+    for step, batch in enumerate(minibatches):
         codes = words.codes[batches.ranges(words.bounds[batch], n_words[batch])]
         subwords = buckets[batches.ranges(bounds[codes], n_subwords[codes])]
         used, columns = np.unique(subwords, return_inverse=True)
@@ -204,7 +212,7 @@ def _descend(
         hidden = shares @ embeddings[used]
         errors = _softmax(hidden @ weights)
         errors[rows, targets[batch]] -= 1
-        errors *= _LEARNING_RATE * (1 - step / steps)
+        errors *= _LEARNING_RATE * (1 - step / len(minibatches))
         embeddings[used] -= shares.T @ (errors @ weights.T)
         weights -= hidden.T @ errors / _BATCH_SIZE
     return np.ascontiguousarray(embeddings.T), weights
@@ -225,4 +233,4 @@ def _calibrated(
     chances = best.probabilities(*evidence)
     is_right = chances.argmax(axis=1) == targets
     threshold = training.threshold_for(chances.max(axis=1), is_right, precision)
-    return replace(best, threshold=min(max(threshold, 0.5), precision))
+    return replace(best, threshold=min(max(threshold, _LEAST_CONFIDENCE), precision))
