@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +27,12 @@ def hash_deliveries(
     jurisdictions: DataFrame,
     user: str | None = None,
     rules: UploadRules = DEFAULT_RULES,
-    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``delivered_files`` with ``hash`` and ``n_bytes``, null for folders and unreadable files.
 
-    A file that an ``earlier`` result hashed at the same size and time is not read again.
+    Every file is read. Uploaders can set file times, so an unchanged look proves nothing.
     """
-
-    def read(candidates: DataFrame) -> DataFrame:
-        if earlier is None:
-            return _hash_where(candidates, "NOT isdir")
-        known = earlier.selectExpr(
-            "fpath AS parent", "fname AS name", "size", "modification", "hash AS known_hash"
-        )
-        matched = candidates.join(known, ["parent", "name", "size", "modification"], "left")
-        return _hash_where(matched, "NOT isdir AND known_hash IS NULL").selectExpr(
-            "* EXCEPT (known_hash, hash, n_bytes)",
-            "coalesce(known_hash, hash) AS hash",
-            "if(known_hash IS NULL, n_bytes, size) AS n_bytes",
-        )
-
+    read = partial(_hash_where, condition="NOT isdir")
     return delivered_files(entries, jurisdictions, user, rules, read)
 
 
@@ -115,13 +103,10 @@ def manifest_parts(
     manifest by itself. A folder with nothing to declare gets an empty manifest.
     """
     files = hashed.select("fpath", "fname", F.when(is_hashable(), F.col("hash")).alias("hash"))
-    if files.groupBy("fpath").count().where(F.col("count") > lines_per_part).isEmpty():
-        files = files.selectExpr("*", "0L AS part")
-    else:
-        line_no = running_sum(F.isnotnull("hash").cast("int"))
-        files = ordered_window(files, ["fpath"], ["fname"], line_no=line_no).selectExpr(
-            "*", f"greatest(line_no - 1, 0) div {lines_per_part} AS part"
-        )
+    line_no = running_sum(F.isnotnull("hash").cast("int"))
+    files = ordered_window(files, ["fpath"], ["fname"], line_no=line_no).selectExpr(
+        "*", f"greatest(line_no - 1, 0) div {lines_per_part} AS part"
+    )
     return (
         with_path_key(files, "fpath")
         .withColumn("line", F.concat("hash", F.lit(" *"), "fname", F.lit("\n")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from packhouse.functions.evaluation import expand_rows
 from packhouse.runtime import materialize
 from packhouse.sources import filesystem
 
@@ -14,17 +17,20 @@ from packhouse.sources import filesystem
 def export_manifests(parts: DataFrame, folder: str) -> DataFrame:
     """Write each manifest at its own path below ``folder``; return the paths that none can have.
 
-    The further parts of a huge manifest get ``.1``, ``.2`` and so on after its name.
+    The parts of a manifest are streamed into its one file in order, so it may be of any length.
     """
     write = partial(_write, filesystem.locate(parts.sparkSession, folder))
-    return materialize(expand_rows(parts.select("path", "part", "text"), write, "path string"))
-
-
-def _write(root: str, path: str, part: int, text: str) -> list[tuple]:
-    names = (f"{path}.{part}" if part else path).removeprefix("/").split("/")
-    if not all(map(filesystem.is_plain_name, names)):
-        return [(path,)]
-    folder = "/".join([root, *names[:-1]])
-    filesystem.make_folder(folder)
-    filesystem.write_whole(f"{folder}/{names[-1]}", [text.encode()])
-    return []
+    in_order = parts.repartition("path").sortWithinPartitions("path", "part")
+    return materialize(in_order.select("path", "text").mapInArrow(write, "path string"))
+
+
+def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for path, parts in groupby(rows, itemgetter("path")):
+        *folders, name = path.removeprefix("/").split("/")
+        if all(map(filesystem.is_plain_name, [*folders, name])):
+            folder = "/".join([root, *folders])
+            filesystem.make_folder(folder)
+            filesystem.write_whole(f"{folder}/{name}", (part["text"].encode() for part in parts))
+        else:
+            yield pa.record_batch({"path": [path]})

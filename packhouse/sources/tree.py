@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import stat
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,6 @@ from packhouse.functions.names import path_of
 from packhouse.runtime import materialize_counting
 from packhouse.sources import filesystem
 
-# Deep enough for <user>/<inbox>/<jurisdiction>/<pack>/<content type>/<file>.
-UPLOAD_DEPTH = 6
-
 _FOLDERS_PER_TASK = 10_000
 
 _LISTING = """
@@ -34,17 +32,18 @@ def scan_tree(
     spark: SparkSession,
     root: str,
     shown_as: str | None = None,
-    max_depth: int = UPLOAD_DEPTH,
+    max_depth: int | None = None,
     only_in: str | None = None,
 ) -> DataFrame:
-    """One row per file and folder down to ``max_depth`` levels below ``root``.
+    """One row per file and folder below ``root``, however deep unless there is a ``max_depth``.
 
     Columns are ``parent``, ``name``, ``isdir``, ``size`` (null for folders), ``modification``,
-    ``location`` and ``depth``. In ``parent`` the root is written as ``shown_as``. With ``only_in``,
-    no other folder of the root is entered. Links and devices are listed as unreadable files and
-    not followed, since they may lead out of the tree.
+    ``location``, ``depth`` and ``is_unlisted``, which marks a folder that may hold more than is
+    listed: it could not be read, or was not entered. In ``parent`` the root is written as
+    ``shown_as``. With ``only_in``, no other folder of the root is entered. Links and devices are
+    listed as unreadable files and not followed, since they may lead out of the tree.
     """
-    if max_depth < 1:
+    if max_depth is not None and max_depth < 1:
         raise ValueError("max_depth must be at least 1")
     location = filesystem.locate(spark, root)
     if not filesystem.exists(location):
@@ -53,23 +52,34 @@ def scan_tree(
     shown = str(root if shown_as is None else shown_as).rstrip("/")
     folders = spark.sql("SELECT ? AS parent, ? AS location", [shown, location])
     levels = []
-    for depth in range(1, max_depth + 1):
-        level, n_folders = materialize_counting(expand_rows(folders, _list, _LISTING), "isdir")
-        levels.append(level.withColumn("depth", F.lit(depth)))
-        if n_folders == 0:
-            break
+    for depth in count(1):
+        is_entered = F.expr("isdir AND location IS NOT NULL") & F.lit(depth != max_depth)
         if depth == 1 and only_in is not None:
-            level = level.where(F.col("name") == only_in)
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // _FOLDERS_PER_TASK)
-        folders = (
-            level.where("isdir AND location IS NOT NULL")
-            .select(path_of(), "location")
-            .repartition(min(n_folders, n_tasks))
+            is_entered &= F.col("name") == only_in
+        found = expand_rows(folders, partial(_list, depth == 1), _LISTING)
+        level, n_folders = materialize_counting(
+            found.withColumns({"depth": F.lit(depth), "is_entered": is_entered}), "is_entered"
         )
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(level)
+        if n_folders == 0:
+            return _with_unlisted(reduce(DataFrame.unionByName, levels))
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // _FOLDERS_PER_TASK)
+        folders = level.where("is_entered").select(path_of(), "location")
+        folders = folders.repartition(min(n_folders, n_tasks))
+
+
+def _with_unlisted(rows: DataFrame) -> DataFrame:
+    failed, _ = materialize_counting(rows.where("name IS NULL").selectExpr("location AS failed"))
+    return (
+        rows.where("name IS NOT NULL")
+        .join(failed, F.col("location") == F.col("failed"), "left")
+        .withColumn("is_unlisted", F.expr("isdir AND (NOT is_entered OR failed IS NOT NULL)"))
+        .drop("is_entered", "failed")
+    )
 
 
-def _list(parent: str, location: str) -> Iterator[tuple]:
+def _list(is_root: bool, parent: str, location: str) -> Iterator[tuple]:
+    """A folder's entries, and a row without a name if it cannot be read to its end."""
     system, path = filesystem.connect(location)
     is_mounted = isinstance(system, arrow_fs.LocalFileSystem)
     entries = _mounted_entries(path) if is_mounted else _remote_entries(system, path)
@@ -84,7 +94,9 @@ def _list(parent: str, location: str) -> Iterator[tuple]:
                 f"{location}/{name}" if can_open else None,
             )
     except filesystem.UNREADABLE:
-        return
+        if is_root:
+            raise
+        yield parent, None, False, None, None, location
 
 
 def _mounted_entries(path: str) -> Iterator[tuple]:
