@@ -62,21 +62,13 @@ def origin_rows(files: DataFrame, staging_db: str) -> DataFrame:
 
 
 def register_origins(
-    origins: DataFrame,
-    files: DataFrame,
-    staging_db: str,
-    precedence: Sequence[str] = PRECEDENCE,
-    rivals: DataFrame | None = None,
+    new_files: DataFrame, last_id: int, staging_db: str, precedence: Sequence[str] = PRECEDENCE
 ) -> DataFrame:
-    """The rows to add to the registry for accepted files: one per content that it lacks.
+    """The rows to add to the registry for ``unregistered_files``: one per content.
 
-    Ids are unique, lie above all old ones, may have gaps, and depend only on the data. A caller
-    that knows which origins could share a hash with the files may pass those as ``rivals``.
+    Ids are unique, lie above ``last_id``, may have gaps, and depend only on the data.
     """
-    known = registered_hashes(origins if rivals is None else rivals)
-    firsts = lowest_per_key(files, ["hash"], precedence)
-    rows = origin_rows(firsts.join(known, "hash", "left_anti"), staging_db)
-    last_id = origins.select(F.greatest(F.max("id"), F.lit(0))).scalar()
+    rows = origin_rows(lowest_per_key(new_files, ["hash"], precedence), staging_db)
     series = F.pmod(F.xxhash64("fhash"), F.lit(ID_SERIES))
     turn = F.row_number().over(Window.partitionBy(series).orderBy("fhash")).cast("bigint") - 1
     numbered = rows.withColumn("id", turn * ID_SERIES + series + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packhouse.operators import store_checks
 from packhouse.plans.workspace import Workspace
 from packhouse.runtime import materialize
-from packhouse.skew import excluding
+from packhouse.skew import lookup
 from packhouse.sources.content import attach_bytes
 
 
@@ -39,7 +39,7 @@ def release_from_quarantine(
     """Copy content whose embargo is over at ``now`` to the repository, then close its origins.
 
     Returns the decision on every origin that was open. An origin is closed only once its copy is
-    whole in the repository.
+    whole in the repository; if that could not be made, it stays open as ``copy_failed``.
     """
     origins = workspace.origins
     stored = workspace.copies_of(origins.read().where("is_open"))
@@ -48,8 +48,13 @@ def release_from_quarantine(
     copies = due.select("name", "target", "hash").distinct()
     failures = workspace.repository.put(attach_bytes(copies, stored, ["name"]))
 
-    released = excluding(due, failures, "target").selectExpr("origin_id AS id", "decision")
-    is_open = F.expr("if(decision IS NULL, is_open, false)")
-    # The registry is read afresh, as an intake may have added to it during the copying.
-    origins.replace(origins.read().join(released, "id", "left").withColumn("is_open", is_open))
-    return decisions.select("origin_id", "embargo_end", "decision")
+    outcomes = lookup(decisions, failures.toDF("name", "failure"), "name").selectExpr(
+        "origin_id",
+        "embargo_end",
+        "if(decision = 'release' AND failure IS NOT NULL, 'copy_failed', decision) AS decision",
+    )
+    released = outcomes.where("decision = 'release'").selectExpr("origin_id AS id")
+    if not released.isEmpty():
+        rows = origins.read().where("is_open").join(released, "id", "left_semi")
+        origins.upsert(rows.withColumn("is_open", F.lit(False)))
+    return outcomes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import contextvars
 import shutil
 import tempfile
 import threading
@@ -19,7 +20,11 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark keeps every checkpoint for good.
+CHECKPOINT_CLEANING = {"spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 _choosing_folder = threading.Lock()
+_scope: contextvars.ContextVar[list[ScratchTable]] = contextvars.ContextVar("scratch tables")
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
@@ -33,6 +38,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config(map=CHECKPOINT_CLEANING)
         .getOrCreate()
     )
 
@@ -78,6 +84,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, counting: str = "true"):
         self._spark, tally = rows.sparkSession, Observation()
         self.folder = scratch_folder(self._spark, "pass")
+        _scope.get([]).append(self)
         rows.observe(tally, F.expr(f"count_if({counting}) AS n")).write.parquet(self.folder)
         self.rows = self._spark.read.schema(rows.schema).parquet(self.folder)
         self.count: int = tally.get["n"]
@@ -95,8 +102,21 @@ class ScratchTable:
         return successor
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables of a job or a stream's batch when it ends, well or not."""
+    tables: list[ScratchTable] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.release()
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``rows`` as a scratch table that stays, and how many of them meet a SQL condition."""
+    """``rows`` as a scratch table for the rest of the job, and how many meet a SQL condition."""
     table = ScratchTable(rows, condition)
     return table.rows, table.count
 
@@ -116,7 +136,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -128,3 +128,29 @@ def write_whole(location: str, blocks: Iterable[bytes], drafts: str | None = Non
         system.delete_file(draft)
         raise
     system.move(draft, path)
+
+
+def move(draft: str, location: str) -> None:
+    """Give a finished file its name, in place of an earlier version."""
+    system, path = connect(location)
+    system.move(connect(draft)[1], path)
+
+
+def claim(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file, whole, unless the name is taken. Of racing jobs only one succeeds.
+
+    That holds on mounted file systems and HDFS. An object store checks and writes in two steps.
+    """
+    folder = location.rpartition("/")[0]
+    with drafts_folder(folder) as drafts:
+        write_whole(f"{drafts}/claim", [text.encode()])
+        system, draft = connect(f"{drafts}/claim")
+        if not isinstance(system, arrow_fs.LocalFileSystem):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+            storage = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            return storage.rename(path(f"{drafts}/claim"), path(location))
+        try:
+            os.link(draft, connect(location)[1])
+        except FileExistsError:
+            return False
+        return True

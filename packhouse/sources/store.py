@@ -1,4 +1,8 @@
-"""The content store: a flat folder in which each file is named ``<hash>.<ext>``."""
+"""The content store, in which each file is named ``<hash>.<ext>``.
+
+Files lie on *shelves*: sub-folders named after the first two characters of the hash. So many tasks
+can list the store, and no folder has to hold all of it.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packhouse import schemas
 from packhouse.functions.evaluation import expand_rows
@@ -17,6 +22,7 @@ from packhouse.sources import filesystem
 from packhouse.sources.content import for_reading, hash_files, open_bytes
 from packhouse.sources.tree import scan_tree
 
+_SHELF_CHARACTERS = 2
 _WRITTEN_FILES = "name string, size bigint, stored_at timestamp, location string"
 
 
@@ -24,7 +30,8 @@ class ContentStore:
     """A store folder, optionally on top of a table that holds the files archived before it.
 
     Files are only ever written to the folder. One that is there hides a file of the same name in
-    the ``earlier`` table, which is how a damaged old copy is replaced.
+    the ``earlier`` table, which is how a damaged old copy is replaced. Files that others have put
+    directly into the folder count too, unless a shelf has their name.
     """
 
     def __init__(self, spark: SparkSession, folder: str, earlier: DataFrame | None = None):
@@ -41,8 +48,7 @@ class ContentStore:
         if not filesystem.exists(self.folder):
             return self.earlier
         if needed is None:
-            listing = scan_tree(self.spark, self.folder, max_depth=1).where("NOT isdir")
-            written = listing.selectExpr("name", "size", "modification AS stored_at", "location")
+            written = self._listed()
         else:
             names = needed.select("name").dropna().distinct().repartition(task_count(self.spark))
             found = expand_rows(names, partial(_look_up, self.folder), _WRITTEN_FILES)
@@ -58,9 +64,16 @@ class ContentStore:
         """Write ``copies`` into the folder; see ``store_content``."""
         return store_content(copies, self.folder)
 
+    def _listed(self) -> DataFrame:
+        files = scan_tree(self.spark, self.folder, shown_as="").where("NOT isdir")
+        is_shelved = F.expr(f"parent = '/' || left(name, {_SHELF_CHARACTERS})")
+        shelved, loose = files.where(is_shelved), files.where(~is_shelved)
+        visible = shelved.unionByName(loose.join(shelved.select("name"), "name", "left_anti"))
+        return visible.selectExpr("name", "size", "modification AS stored_at", "location")
+
 
 def store_content(copies: DataFrame, folder: str) -> DataFrame:
-    """Write the bytes of each row into ``folder`` as ``target``, and return the failures.
+    """Write the bytes of each row to its shelf in ``folder`` as ``target``; return the failures.
 
     A file gets its name only once it is whole and was seen to have the row's ``hash``, so tasks
     can be lost and repeated at any point. A ``target`` that was not written comes back with its
@@ -82,9 +95,10 @@ class _Copier:
 
     def __init__(self, folder: str, drafts: str):
         self.folder, self.drafts, self.own_drafts = folder, drafts, None
+        self.shelves: set[str] = set()
 
     def __call__(self, target: str, expected: str, content, location) -> list[tuple]:
-        if not filesystem.is_plain_name(target):
+        if not _is_safe(target):
             return [(target, "unsafe_name")]
         source = open_bytes(content, location)
         if source is None:
@@ -92,10 +106,14 @@ class _Copier:
         if self.own_drafts is None:
             self.own_drafts = f"{self.drafts}/{uuid.uuid4().hex}"
             filesystem.make_folder(self.own_drafts)
+        shelf = _shelf(self.folder, target)
+        if shelf not in self.shelves:
+            filesystem.make_folder(shelf)
+            self.shelves.add(shelf)
         try:
             with source:
                 blocks = _checked(source, expected)
-                filesystem.write_whole(f"{self.folder}/{target}", blocks, self.own_drafts)
+                filesystem.write_whole(f"{shelf}/{target}", blocks, self.own_drafts)
         except _SourceChanged:
             return [(target, "source_changed")]
         return []
@@ -110,9 +128,17 @@ def _checked(source, expected: str) -> Iterator[bytes]:
         raise _SourceChanged
 
 
-def _look_up(folder: str, name: str) -> Iterator[tuple]:
-    if filesystem.is_plain_name(name):
-        location = f"{folder}/{name}"
-        info = filesystem.describe(location)
+def _is_safe(name: str) -> bool:
+    return filesystem.is_plain_name(name) and filesystem.is_plain_name(name[:_SHELF_CHARACTERS])
+
+
+def _shelf(folder: str, name: str) -> str:
+    return f"{folder}/{name[:_SHELF_CHARACTERS]}"
+
+
+def _look_up(folder: str, name: str) -> list[tuple]:
+    for place in (_shelf(folder, name), folder) if _is_safe(name) else ():
+        info = filesystem.describe(f"{place}/{name}")
         if info.is_file:
-            yield name, info.size, info.mtime, location
+            return [(name, info.size, info.mtime, f"{place}/{name}")]
+    return []

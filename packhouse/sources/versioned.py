@@ -1,39 +1,50 @@
 """Parquet tables whose every change shows completely or not at all.
 
-Each write goes to a new folder and is then published by one small marker file. A job that stops
-half way leaves a folder that nobody reads. Published folders never change, so a job can read a
-table and write to it in the same plan. A table has one writer at a time.
+Each write goes to a new folder and is then published by one small, numbered marker file that says
+all there is to know of the table. So only the newest marker is ever read, a job that stops half way
+leaves a folder that nobody reads, and of two jobs that want the same number only one gets it.
+Published folders never change, so a job can read a table and write to it in the same plan.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse.runtime import no_rows
 from packhouse.sources import filesystem
 
-# A table with keys is read by the jobs that write it, so it is compacted at this many folders.
-MAX_LIVE_FOLDERS = 64
+# So many folders of one tier are merged into one of the next. After n writes a table has a few
+# times log n folders, and each row has been rewritten at most log n times.
+FOLDERS_PER_TIER = 8
 
 
-class _Commit(NamedTuple):
-    number: str
-    token: str
+class _Part(NamedTuple):
+    name: str
     mode: str
-    batch: str
+    tier: int = 0
+
+
+class _State(NamedTuple):
+    version: int = 0
+    parts: Sequence[_Part] = ()
+    # For each stream that writes the table: its name, its latest batch and that batch's folder.
+    batches: Sequence[Sequence[str]] = ()
+    highest: int | None = None
 
 
 class Table:
     """A table in ``folder`` that starts out as ``initial``, or empty.
 
-    A write can name its ``batch``. A batch that was already written is not written again, which
-    makes replayed stream batches harmless. Every write returns its rows as stored.
+    A write can name its ``batch`` as ``<stream>-<number>``. A stream's latest batch is not written
+    again, which makes its replay harmless. Every write returns its rows as stored. The greatest
+    value of the column ``rising`` is kept with the marker.
     """
 
     def __init__(
@@ -43,51 +54,77 @@ class Table:
         schema: str | None = None,
         initial: DataFrame | None = None,
         keys: Sequence[str] = (),
+        rising: str | None = None,
     ):
         self.spark = spark
         self.folder = filesystem.locate(spark, folder)
         self.schema = schema
         self.initial = initial
         self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the frame returned."""
-        live = self._live_commits()
-        rows = None if any(commit.mode == "replace" for commit in live) else self.initial
-        written = [self._data_folder(commit) for commit in live if commit.mode != "upsert"]
-        if written:
-            stored = self._scan(written, self.schema)
+        self.rising = rising
+
+    def version(self) -> int:
+        """How many writes there have been, found by bisection and not by listing them."""
+        known, step = 0, 1
+        while filesystem.exists(self._marker(known + step)):
+            known, step = known + step, step * 2
+        while step := step // 2:
+            known += step * filesystem.exists(self._marker(known + step))
+        return known
+
+    def read(self, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not change the frame returned.
+
+        ``thin`` may drop unwanted keys where they are scanned, before upserts are applied.
+        """
+        parts = self._state().parts
+        rows = None if any(part.mode == "replace" for part in parts) else self.initial
+        if written := [part for part in parts if part.mode != "upsert"]:
+            stored = self._scan(self._folders(written), self.schema)
             rows = stored if rows is None else rows.unionByName(stored)
-        upserts = [self._data_folder(commit) for commit in live if commit.mode == "upsert"]
-        if upserts:
-            rows = self._merged(rows, upserts)
-        if rows is not None:
-            return rows
-        if self.schema is None:
+        if rows is None and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return no_rows(self.spark, self.schema)
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows``."""
-        return self._commit(rows, "append", batch)
+        rows = no_rows(self.spark, self.schema) if rows is None else thin(rows)
+        if upserts := [part for part in parts if part.mode == "upsert"]:
+            changes = self._latest(thin(self._changes(upserts)))
+            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+            current = changes.where("NOT _removed").select(*rows.columns)
+            rows = rows.join(changes, same_key, "left_anti").unionByName(current)
+        return rows
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, after: int | None = None
+    ) -> DataFrame:
+        """Add ``rows``. If they were made from version ``after``, it must still be the newest."""
+        return self._commit(rows, "append", batch, after)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._commit(rows, "replace", batch)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Put ``rows`` in place of all rows with the same keys, writing only ``rows``."""
+    def upsert(
+        self, rows: DataFrame, batch: str | None = None, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of all rows with their keys or those of ``removed``.
+
+        Nothing else is written.
+        """
         if not (self.keys and self.schema):
             raise ValueError("upserts need a table with keys and a declared schema")
-        return self._commit(rows, "upsert", batch)
+        return self._commit(rows, "upsert", batch, None, removed)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether this batch of a stream has been written already."""
+        return any(latest == batch for _, latest, _ in self._state().batches)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder."""
-        self.replace(self.read())
+    def highest(self) -> int:
+        """The greatest value that ``rising`` has ever had, and at least 0."""
+        noted = self._state().highest
+        return self.read().select(self._greatest(0)).first()[0] if noted is None else noted
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. Others may be expired by the storage."""
-        return [self._data_folder(commit) for commit in self._live_commits()]
+        """The folders that make up the table now."""
+        return self._folders(self._state().parts)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -95,45 +132,91 @@ class Table:
     def _scan(self, folders: list[str], schema: str | StructType | None) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema)
 
-    def _commit(self, rows: DataFrame, mode: str, batch: str | None) -> DataFrame:
+    def _commit(
+        self,
+        rows: DataFrame,
+        mode: str,
+        batch: str | None,
+        after: int | None = None,
+        removed: DataFrame | None = None,
+    ) -> DataFrame:
         if self.schema is not None:
             declared = StructType.fromDDL(self.schema)
             rows = rows.select(*declared.names).to(declared)
-        commits = self._commits()
-        commit = next((done for done in commits if batch and done.batch == batch), None)
-        if commit is None:
-            number = int(commits[-1].number) + 1 if commits else 1
-            commit = _Commit(f"{number:010d}", uuid.uuid4().hex[:12], mode, batch or "")
-            stored = rows.selectExpr("*", f"{number}L AS _commit") if mode == "upsert" else rows
-            self._write(stored, self._data_folder(commit))
-            if self._commits() != commits:
-                raise RuntimeError(f"another job wrote to {self.folder} at the same time")
-            filesystem.make_folder(f"{self.folder}/commits")
-            filesystem.write_whole(f"{self.folder}/commits/{'_'.join(commit)}", [])
-            if self.keys and len(self._live_commits()) >= MAX_LIVE_FOLDERS:
-                self.compact()
-        return self._scan([self._data_folder(commit)], rows.schema)
-
-    def _commits(self) -> list[_Commit]:
-        markers = filesystem.names_in(f"{self.folder}/commits")
-        return [_Commit(*name.split("_", 3)) for name in markers if name[0].isdigit()]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [i for i, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replacements, default=0) :]
-
-    def _data_folder(self, commit: _Commit) -> str:
-        return f"{self.folder}/{commit.number}_{commit.token}"
-
-    def _merged(self, rows: DataFrame | None, upserts: list[str]) -> DataFrame:
-        changes = (
-            self._scan(upserts, f"{self.schema}, _commit bigint")
-            .withColumn("_last", F.max("_commit").over(Window.partitionBy(*self.keys)))
-            .where("_commit = _last")
-            .drop("_commit", "_last")
+        state, stored = self._state(), rows
+        if mode == "upsert":
+            stored = rows.withColumn("_removed", F.lit(False))
+            if removed is not None:
+                gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
+                stored = stored.unionByName(gone, allowMissingColumns=True)
+            stored = stored.selectExpr("*", f"{state.version + 1}L AS _commit")
+
+        name = next((name for _, latest, name in state.batches if latest == batch), None)
+        if name is None:
+            name = self._publish(state, stored, mode, batch, after)
+        written = self._scan([f"{self.folder}/{name}"], stored.schema)
+        return written.where("NOT _removed").select(*rows.columns) if mode == "upsert" else written
+
+    def _publish(
+        self, state: _State, rows: DataFrame, mode: str, batch: str | None, after: int | None
+    ) -> str:
+        seen, batches = Observation(), state.batches
+        if self.rising:
+            rows = rows.observe(seen, self._greatest(self.highest()))
+        part = self._new_part(rows, mode)
+        if batch:
+            stream = batch.rpartition("-")[0]
+            batches = [entry for entry in batches if entry[0] != stream] + [
+                (stream, batch, part.name)
+            ]
+        parts = [part] if mode == "replace" else self._tidied(state.parts, part)
+        new = _State(
+            state.version + 1, parts, batches, seen.get["highest"] if self.rising else None
         )
-        if rows is None:
-            return changes
-        same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-        return rows.join(changes, same_key, "left_anti").unionByName(changes)
+        is_stale = after not in (None, state.version)
+        if is_stale or not filesystem.claim(self.spark, self._marker(new.version), json.dumps(new)):
+            raise RuntimeError(f"another job wrote to {self.folder} at the same time")
+        return part.name
+
+    def _new_part(self, rows: DataFrame, mode: str, tier: int = 0) -> _Part:
+        part = _Part(f"{mode}-{uuid.uuid4().hex}", mode, tier)
+        self._write(rows, *self._folders([part]))
+        return part
+
+    def _tidied(self, parts: Sequence[_Part], newest: _Part) -> list[_Part]:
+        """All parts, after merging the newest with its like for as long as that fills a tier."""
+        _, mode, tier = newest
+        peers = [part for part in (*parts, newest) if (part.mode, part.tier) == (mode, tier)]
+        if len(peers) < FOLDERS_PER_TIER:
+            return [*parts, newest]
+        if mode == "upsert":
+            rows = self._latest(self._changes(peers))
+        else:
+            rows = self._scan(self._folders(peers), self.schema)
+        others = [part for part in parts if part not in peers]
+        return self._tidied(others, self._new_part(rows, mode, tier + 1))
+
+    def _changes(self, upserts: Sequence[_Part]) -> DataFrame:
+        return self._scan(
+            self._folders(upserts), f"{self.schema}, _removed boolean, _commit bigint"
+        )
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        last = F.max("_commit").over(Window.partitionBy(*self.keys))
+        return changes.withColumn("_last", last).where("_commit = _last").drop("_last")
+
+    def _greatest(self, at_least: int) -> Column:
+        return F.greatest(F.max(self.rising), F.lit(at_least)).alias("highest")
+
+    def _state(self) -> _State:
+        if not (version := self.version()):
+            return _State()
+        with filesystem.open_file(self._marker(version)) as marker:
+            state = _State(*json.load(marker))
+        return state._replace(parts=[_Part(*part) for part in state.parts])
+
+    def _marker(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:010d}.json"
+
+    def _folders(self, parts: Sequence[_Part]) -> list[str]:
+        return [f"{self.folder}/{part.name}" for part in parts]

@@ -15,13 +15,15 @@ from packhouse import schemas
 from packhouse.functions.times import after, time_slot, utc_day
 from packhouse.operators.holdings import with_country
 from packhouse.plans.workspace import Workspace
-from packhouse.skew import lookup
+from packhouse.runtime import ScratchTable
+from packhouse.skew import lookup, only_wanted
 from packhouse.sources.versioned import Table
 from packhouse.streaming.feeds import Feed
 
 LATE_AFTER = timedelta(hours=1)
 DELIVERY_GAP = timedelta(minutes=30)
 
+_SLOT = ["username", "slot"]
 _DAILY_COUNTS = ("n_uploads", "n_bytes", "n_unhashed", "n_late")
 
 
@@ -89,7 +91,7 @@ def deliveries(workspace: Workspace) -> Table:
         username string, started_at timestamp, ended_at timestamp,
         n_uploads bigint, n_packs bigint, n_bytes bigint
     """
-    return workspace.table("deliveries", schema, keys=["username"])
+    return workspace.table("deliveries", schema, keys=["username", "started_at"])
 
 
 def start_deliveries(
@@ -98,19 +100,25 @@ def start_deliveries(
     """Keep ``deliveries`` as if all events had come in order; ``gap`` is fixed at the first start.
 
     Events in one slot of time as long as the gap always belong together. So the stream only
-    totals them per user, slot and pack, and the deliveries of the users that a batch touches are
+    totals them per user, slot and pack, and the deliveries in or next to a changed slot are
     put together again from those totals. A late event may thus join two deliveries into one.
     """
     schema = """
         username string, slot bigint, pack_id bigint,
         started_at timestamp, ended_at timestamp, n_uploads bigint, n_bytes bigint
     """
-    slots = workspace.table("upload_slots", schema, keys=["username", "slot", "pack_id"])
+    slots = workspace.table("upload_slots", schema, keys=[*_SLOT, "pack_id"])
+    table = deliveries(workspace)
 
     def regroup(changed: DataFrame, batch: str) -> None:
-        touched = slots.upsert(changed, batch).select("username").distinct()
-        theirs = lookup(slots.read(), touched, "username", "left_semi")
-        deliveries(workspace).upsert(join_slots(theirs, gap), batch)
+        touched = slots.upsert(changed, batch).select(*_SLOT).distinct()
+        theirs = table.read(lambda rows: only_wanted(rows, touched, ["username"]))
+        near = _by_slot(theirs, gap, margin=1).join(touched, _SLOT, "left_semi")
+        affected = ScratchTable(near.drop("slot").distinct()).rows
+        needed = touched.union(_by_slot(affected, gap).select(*_SLOT)).distinct()
+        parts = slots.read(lambda rows: only_wanted(rows, needed, _SLOT))
+        rebuilt = join_slots(lookup(parts, needed, _SLOT, "left_semi"), gap)
+        table.upsert(rebuilt, batch, removed=affected)
 
     totals = (
         _distinct_events(
@@ -155,6 +163,14 @@ def join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _by_slot(spans: DataFrame, gap: timedelta, margin: int = 0) -> DataFrame:
+    """Each delivery once for every slot that it covers, and ``margin`` more at both ends."""
+    first, last = time_slot("started_at", gap) - margin, time_slot("ended_at", gap) + margin
+    return spans.select(
+        "username", "started_at", "ended_at", F.explode(F.sequence(first, last)).alias("slot")
+    )
+
+
 def _distinct_events(workspace: Workspace, feed: Feed, *columns: str) -> DataFrame:
     events = feed.read(workspace.spark, schemas.UPLOAD_EVENTS)
     return events.selectExpr("event_id", *columns).dropDuplicates(["event_id"])

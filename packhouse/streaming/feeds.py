@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from packhouse.plans.workspace import Workspace
-from packhouse.runtime import materialize, no_rows, scratch_folder, session_settings, task_count
+from packhouse.runtime import materialize, no_rows, scratch_scope, session_settings
 from packhouse.sources import filesystem
 from packhouse.sources.tables import Tables
 
@@ -31,30 +31,20 @@ class Feed:
     """A folder in which Parquet files arrive, and how to take them in.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes what has arrived and stops, which
-    suits a scheduler. ``state_partitions`` counts only at a job's first start, and defaults to the
-    session's shuffle partitions.
+    suits a scheduler. A job's state has as many partitions as the session's shuffles had at its
+    first start.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
-    state_partitions: int | None = None
 
     @classmethod
     def replaying(cls, tables: Tables, name: str, batches: int = 3) -> Feed:
-        """A feed that delivers a whole input table in about that many batches: a backfill.
-
-        The table is streamed where it lies, unless it first has to be cut into more files.
-        """
-        spark, rows, folder = tables.spark, getattr(tables, name), tables.path(name)
-        n_files = len(rows.inputFiles())
-        n_tasks = max(n_files, spark.sparkContext.defaultParallelism)
-        if n_files < batches:
-            folder = scratch_folder(spark, "feed")
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-            n_tasks = n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        state_partitions = min(n_tasks, task_count(spark))
-        return cls(folder, ceil(n_files / batches), state_partitions=state_partitions)
+        """A backfill: a whole input table, streamed where it lies in at most that many batches."""
+        n_files = len(getattr(tables, name).inputFiles())
+        # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
+        return cls(tables.path(f"{{{name}}}"), max(1, ceil(n_files / batches)))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a stream with a declared schema."""
@@ -87,7 +77,8 @@ class Feed:
             # A stateful stream's own session has no adaptive execution, which splits hot join keys.
             rows = no_rows(spark, rows.schema).union(rows)
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, f"{query_id}-{batch_id}")
+            with scratch_scope():
+                handle(rows, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -97,8 +88,6 @@ class Feed:
             .trigger(**trigger)
         )
         with _starting:
-            settings = {} if spark.conf.get(_STATE_STORE_SETTING, None) else dict(_STATE_ON_DISK)
-            if self.state_partitions is not None:
-                settings["spark.sql.shuffle.partitions"] = self.state_partitions
+            settings = {} if spark.conf.get(_STATE_STORE_SETTING, None) else _STATE_ON_DISK
             with session_settings(spark, settings):
                 return writer.start()

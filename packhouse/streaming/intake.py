@@ -89,19 +89,24 @@ def start_intake(
     The registry itself is the state: a repeated event or a late copy finds its hash there. Events
     carry no bytes; a repair of the store makes the planned copies from the upload tree.
     """
+    origins, planned = workspace.origins, planned_copies(workspace)
 
-    def plan_copies(events: DataFrame) -> DataFrame:
-        rivals = _rivals(workspace.origins.read(), events)
-        new_files = registry.unregistered_files(validate_events(workspace, events, rules), rivals)
-        paths = {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
-        return lowest_per_key(new_files.withColumns(paths), ["target"], _PRECEDENCE)
+    def unregistered(files: DataFrame, among: DataFrame) -> DataFrame:
+        # The registry dwarfs a batch, so it is thinned out where it is scanned, not shuffled.
+        rivals = only_wanted(origins.read(), among.selectExpr("hash AS fhash"), ["fhash"])
+        return registry.unregistered_files(files, rivals)
 
     def register(events: DataFrame, batch: str) -> None:
-        copies = planned_copies(workspace).append(plan_copies(events), batch)
-        origins = workspace.origins.read()
-        rivals = _rivals(origins, copies)
-        added = registry.register_origins(origins, copies, staging.database, _PRECEDENCE, rivals)
-        workspace.origins.append(added, batch)
+        version, is_replay = origins.version(), planned.has_batch(batch)
+        new_files = unregistered(validate_events(workspace, events, rules), events)
+        paths = {"source": path_of("fpath", "fname"), "target": store_name("hash", "ext")}
+        firsts = lowest_per_key(new_files.withColumns(paths), ["target"], _PRECEDENCE)
+        copies = planned.append(firsts, batch)
+        if is_replay:
+            # Another job may have registered some of them since they were planned.
+            copies = unregistered(copies.withColumn("is_valid", F.lit(True)), copies)
+        added = registry.register_origins(copies, origins.highest(), staging.database, _PRECEDENCE)
+        origins.append(added, batch, version)
 
     events = feed.read(workspace.spark, schemas.UPLOAD_EVENTS)
     return feed.start(workspace, "intake", events, register)
@@ -112,8 +117,3 @@ def streamed_origins(workspace: Workspace) -> DataFrame:
     events = planned_copies(workspace).read().selectExpr("hash AS fhash", *_PRECEDENCE)
     first = lowest_per_key(events, ["fhash"], _PRECEDENCE).select("fhash", "event_id")
     return lookup(workspace.origins.read(), first, "fhash", "inner")
-
-
-def _rivals(origins: DataFrame, files: DataFrame) -> DataFrame:
-    """The registry dwarfs a batch, so it is thinned out where it is scanned, not shuffled."""
-    return only_wanted(origins, files.selectExpr("hash AS fhash"), ["fhash"])

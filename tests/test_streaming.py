@@ -41,7 +41,7 @@ def workspace(make_workspace):
 @pytest.fixture
 def run_with_a_crash(workspace, tmp_path, monkeypatch):
     """Runs a job on two arrivals; the second is backdated, fails after one write and is rerun."""
-    feed = Feed(tmp_path / "feed", state_partitions=2)
+    feed = Feed(tmp_path / "feed")
     feed.folder.mkdir()
     commit, commits = Table._commit, count()
 
@@ -115,15 +115,47 @@ def test_an_older_sheet_never_overwrites_a_newer_one(workspace, run_with_a_crash
     assert rows_of(packs.rejected_records(workspace).read(), "record") == [("bad",)]
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_takes_several_batches(spark, workspace, tmp_path, n_files):
+@pytest.mark.parametrize(("n_files", "batch_sizes"), [(1, [6]), (6, [2, 2, 2])])
+def test_a_table_is_replayed_where_it_lies(spark, workspace, tmp_path, n_files, batch_sizes):
     table = tmp_path / "upload_events.parquet"
     table.mkdir()
     for i in range(n_files):
         write_table(table / f"{i}.parquet", "upload_events", (FIRST + SECOND)[i::n_files])
     feed = Feed.replaying(Tables(spark, tmp_path), "upload_events")
-    assert (feed.folder == str(table)) == (n_files > 1)
+    assert feed.folder.startswith(str(tmp_path))
 
     stream = activity.start_daily_uploads(workspace, feed)
     stream.awaitTermination()
-    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 2]
+    assert [batch.numInputRows for batch in stream.recentProgress] == batch_sizes
+
+
+def test_a_batch_rewrites_only_the_deliveries_next_to_its_events(spark, workspace, tmp_path):
+    feed, table = Feed(tmp_path / "feed"), activity.deliveries(workspace)
+    feed.folder.mkdir()
+    arrivals = [[0, 200, 250, 275, 310, 600], [229]]
+    for number, minutes in enumerate(arrivals):
+        events = [event(minute, SOME_TIME + minute * MINUTE) for minute in minutes]
+        write_table(feed.folder / f"{number}.parquet", "upload_events", events)
+        activity.start_deliveries(workspace, feed).awaitTermination()
+
+    def starts(rows):
+        return {
+            (start - SOME_TIME) / MINUTE: n for start, n in rows_of(rows, "started_at", "n_uploads")
+        }
+
+    assert starts(table.read()) == {0: 1, 200: 4, 310: 1, 600: 1}
+    assert set(starts(spark.read.parquet(table.live_folders()[-1]))) == {200, 250}
+
+
+def test_a_replayed_batch_skips_what_was_registered_while_it_was_down(
+    workspace, tmp_path, monkeypatch
+):
+    feed = Feed(tmp_path / "feed")
+    feed.folder.mkdir()
+    write_table(feed.folder / "1.parquet", "upload_events", SECOND)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(workspace.origins, "append", None)
+        intake.start_intake(workspace, feed).awaitTermination()
+    workspace.origins.append(workspace.origins.read().replace(7, 8, "id").replace("known", "x"))
+    intake.start_intake(workspace, feed).awaitTermination()
+    assert rows_of(workspace.origins.read(), "fhash") == [("known",), ("x",), ("y",)]
