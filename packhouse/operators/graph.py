@@ -1,7 +1,8 @@
 """Walks and components on graphs of any size and depth, which may have cycles.
 
-Each algorithm repeats a few joins and materializes the outcome. Walks jump twice as far in each
-pass and components shrink by a constant factor, so long chains cost few passes.
+Each algorithm repeats a few joins and writes the outcome, releasing the pass before. Walks jump
+twice as far in each pass and components shrink by a constant factor, so long chains cost few
+passes.
 """
 
 from __future__ import annotations
@@ -11,11 +12,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.evaluation import expand_rows
-from packhouse.runtime import materialize_counting
-from packhouse.skew import lookup
-
-MAX_TAIL_EDGES = 50_000
+from packhouse.runtime import ScratchTable, no_rows
+from packhouse.skew import lookup, only_wanted
 
 
 def walk_to_goal(nodes: DataFrame, with_path: bool = False) -> DataFrame:
@@ -58,6 +56,7 @@ def _doubling_walks(
         "if(is_goal, 0, 1) AS hops",
         *(["array(id) AS path"] if with_path else []),
     )
+    write = ScratchTable
     while True:
         ahead = walks.selectExpr("id AS next", "struct(*) AS ahead")
         longer = lookup(walks.where("next IS NOT NULL"), ahead, "next").selectExpr(
@@ -67,8 +66,9 @@ def _doubling_walks(
             "hops + ahead.hops AS hops",
             *(["coalesce(array_union(path, ahead.path), path) AS path"] if with_path else []),
         )
-        walks, n = materialize_counting(walks.where("next IS NULL").unionByName(longer), counted)
-        yield walks, n
+        written = write(walks.where("next IS NULL").unionByName(longer), counted)
+        walks, write = written.rows, written.replaced_by
+        yield walks, written.count
 
 
 def cycle_members(nodes: DataFrame) -> DataFrame:
@@ -77,16 +77,16 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
     Each pass doubles the jumps and drops the nodes that no jump lands on or whose own leads
     nowhere. Once none is dropped, the jumps only permute what is left, which is the cycles.
     """
-    jumps, n_before = nodes.selectExpr("id", "parent AS next"), None
+    jumps, n_before, write = nodes.selectExpr("id", "parent AS next"), None, ScratchTable
     while True:
         landed_on = jumps.join(jumps.selectExpr("next AS id").distinct(), "id", "left_semi")
         doubled = lookup(
             landed_on, jumps.selectExpr("id AS next", "next AS beyond"), "next", "inner"
         )
-        jumps, n_left = materialize_counting(doubled.selectExpr("id", "beyond AS next"))
-        if n_left in (0, n_before):
-            return jumps.select("id")
-        n_before = n_left
+        left = write(doubled.selectExpr("id", "beyond AS next"))
+        if left.count in (0, n_before):
+            return left.rows.select("id")
+        jumps, n_before, write = left.rows, left.count, left.replaced_by
 
 
 def nearest_goals(edges: DataFrame) -> DataFrame:
@@ -94,55 +94,57 @@ def nearest_goals(edges: DataFrame) -> DataFrame:
 
     ``edges`` has ``source``, ``target``, their distance in ``hops``, and whether the target
     ``is_goal``. Goals spread backwards along the edges until no source learns of a new one.
+    A pass shuffles and writes only the news that it brings.
     """
-    edges, _ = materialize_counting(edges)
-    into = edges.where("NOT is_goal").selectExpr("source", "target", "hops AS step")
-    offers = edges.where("is_goal").selectExpr(
-        "source", "target AS goal", "hops", "true AS is_news"
-    )
+    graph = ScratchTable(edges)
+    into = graph.rows.where("NOT is_goal").selectExpr("source", "target", "hops AS step")
+    direct = graph.rows.where("is_goal").selectExpr("source", "target AS goal", "hops")
+    passes = [ScratchTable(_shortest(direct))]
     while True:
-        shortest = offers.groupBy("source").agg(F.min("hops").alias("hops"))
-        known, n_news = materialize_counting(
-            lookup(offers, shortest, ["source", "hops"], "left_semi")
-            .groupBy("source", "goal", "hops")
-            .agg(F.bool_and("is_news").alias("is_news")),
-            "is_news",
-        )
-        if n_news == 0:
-            return known.drop("is_news")
-        passed_on = into.join(
-            known.where("is_news").withColumnRenamed("source", "target"), "target"
-        )
-        offers = known.withColumn("is_news", F.lit(False)).unionByName(
-            passed_on.selectExpr("source", "goal", "hops + step AS hops", "is_news")
+        news = passes[-1].rows
+        known = edges.sparkSession.read.schema(news.schema).parquet(*[p.folder for p in passes])
+        if not passes[-1].count:
+            graph.release()
+            return _shortest(known)
+        told = news.withColumnRenamed("source", "target")
+        offers = lookup(only_wanted(into, told, ["target"]), told, "target", "inner").selectExpr(
+            "source", "goal", "hops + step AS hops"
         )
+        held = only_wanted(known, offers, ["source"])
+        best = _shortest(offers.unionByName(held))
+        passes.append(ScratchTable(best.join(held, best.columns, "left_anti")))
+
+
+def _shortest(offers: DataFrame) -> DataFrame:
+    least = offers.groupBy("source").agg(F.min("hops").alias("hops"))
+    nearest = lookup(offers, least, ["source", "hops"], "left_semi")
+    return nearest.select("source", "goal", "hops").distinct()
 
 
-def connected_components(edges: DataFrame, max_tail: int = MAX_TAIL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, some id that it is connected to, for nodes linked to another.
 
     ``edges`` has the ends ``a`` and ``b``. In each pass every node merges into the first of its
     neighbourhood in a freshly hashed order (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A node with many neighbours costs only a partial aggregate. The
-    last ``max_tail`` edges would take many passes over next to nothing, so one task joins them.
+    component analysis", 2020), until no edge is left. A node with many neighbours costs only a
+    partial aggregate.
     """
-    edges, n_edges = materialize_counting(_simple(edges))
-    merges = []
-    while not merges or n_edges > max_tail:
+    left, merges = ScratchTable(_simple(edges)), []
+    while left.count:
         rank = f"xxhash64(neighbour, {len(merges)})"
-        merge, _ = materialize_counting(
-            edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, neighbour)")
+        merge = ScratchTable(
+            left.rows.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, neighbour)")
             .groupBy("id")
             .agg(F.expr(f"min_by(neighbour, {rank}) AS component"))
-        )
+        ).rows
         merges.append(merge)
+        edges = left.rows
         for end in ("a", "b"):
             moved = lookup(edges, merge.toDF(end, "moved_to"), end, "inner")
             edges = moved.drop(end).withColumnRenamed("moved_to", end)
-        edges, n_edges = materialize_counting(_simple(edges))
+        left = left.replaced_by(_simple(edges))
 
-    tail = edges.agg(F.collect_list(F.array("a", "b")))
-    components = expand_rows(tail, _union_find, merges[0].schema)
+    components = no_rows(edges.sparkSession, left.rows.schema).toDF("id", "component")
     for merge in reversed(merges):
         components = lookup(merge, components.toDF("component", "final"), "component").selectExpr(
             "id", "coalesce(final, component) AS component"
@@ -152,17 +154,3 @@ def connected_components(edges: DataFrame, max_tail: int = MAX_TAIL_EDGES) -> Da
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _union_find(edges: list[list]) -> list[tuple]:
-    parent = {node: node for edge in edges for node in edge}
-
-    def root(node):
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return [(node, root(node)) for node in parent]

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.operators.graph import connected_components
+from packhouse.operators.set_similarity import similar_sets
 from packhouse.runtime import materialize
-from packhouse.skew import lookup, ordered_window, position, set_fingerprint
+from packhouse.skew import lookup, set_fingerprint
 
 MIN_SHARED = 3
 MIN_SIMILARITY = Fraction(3, 5)
@@ -71,7 +72,7 @@ def similar_packs(
         "set_id AS a", "set_id AS b", "size AS n_shared", "1D AS similarity"
     )
     threshold = Fraction(min_similarity).limit_denominator(10_000)
-    pairs = _similar_sets(elements, min_shared, threshold).unionByName(twins)
+    pairs = similar_sets(elements, min_shared, threshold).unionByName(twins)
     for side in ("a", "b"):
         holders = packs.selectExpr(
             f"set_id AS {side}", f"pack_id AS pack_{side}", f"pmod(hash(pack_id), {_SALTS}) AS salt"
@@ -84,41 +85,3 @@ def similar_packs(
         "n_shared",
         "similarity",
     )
-
-
-def _similar_sets(elements: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
-    """Exact similarity join by prefix filtering (Bayardo, Ma and Srikant, 2007).
-
-    With contents ranked from the commonest down, two sets that share ``k`` of them share one
-    that ranks ``k``-th or later in both. So candidates meet only on their rare contents, and the
-    licence that everybody includes brings none together. Contents of only one set rank last and
-    match nothing, so they are left out. The threshold t = p / q is applied in whole numbers.
-    """
-    p, q = threshold.numerator, threshold.denominator
-    common = elements.groupBy("hash").count().where("count > 1")
-    shared = lookup(elements, common.selectExpr("hash", "-count AS rarity"), "hash", "inner")
-    shared = materialize(ordered_window(shared, ["set_id"], ["rarity", "hash"], rank=position()))
-    rare = shared.where(F.col("rank") >= min_shared)
-    # Of a similar pair, the larger set shares at least t of itself and the smaller 2t / (1 + t).
-    smaller = rare.where(f"rank * {p + q} >= size * {2 * p}").selectExpr(
-        "hash", "set_id AS a", "size AS size_a", "rank AS rank_a"
-    )
-    larger = rare.where(f"rank * {q} >= size * {p}").selectExpr(
-        "hash", "set_id AS b", "size AS size_b", "rank AS rank_b"
-    )
-    pair = ["a", "b", "size_a", "size_b"]
-    candidates = (
-        smaller.join(larger, "hash")
-        .where("size_a < size_b OR size_a = size_b AND a < b")
-        .where(f"least(rank_a, rank_b) * {p + q} >= (size_a + size_b) * {p}")
-        .select(*pair)
-        .distinct()
-    )
-    return (
-        candidates.join(shared.selectExpr("set_id AS a", "hash"), "a")
-        .join(shared.selectExpr("set_id AS b", "hash"), ["b", "hash"], "left_semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_shared"))
-        .where(f"n_shared >= {min_shared} AND n_shared * {p + q} >= (size_a + size_b) * {p}")
-        .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS similarity")
-    )

@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from packhouse.operators import graph, hierarchy, pack_overlap
+from packhouse.operators import graph, hierarchy, pack_overlap, set_similarity
+from packhouse.runtime import ScratchTable
 from tests.support import rows_of
 
 
@@ -59,8 +60,7 @@ def test_only_nodes_on_a_cycle_are_its_members(nodes, parents):
     assert rows_of(graph.cycle_members(nodes), "id") == expected
 
 
-@pytest.mark.parametrize("max_tail", [0, 1000])
-def test_components(spark, max_tail):
+def test_components(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(500, 500)]
     edges += [(rng.randrange(200, 300), rng.randrange(300, 400)) for _ in range(120)]
@@ -70,9 +70,7 @@ def test_components(spark, max_tail):
         groups = [group for group in groups if group not in touched] + [edge.union(*touched)]
 
     found = defaultdict(list)
-    components = graph.connected_components(
-        spark.createDataFrame(edges, "a long, b long"), max_tail
-    )
+    components = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
     for node, component in rows_of(components, "id", "component"):
         found[component].append(node)
     assert sorted(found.values()) == sorted(sorted(group) for group in groups if len(group) > 1)
@@ -100,13 +98,47 @@ def test_containment_equals_a_breadth_first_search(spark):
     assert rows_of(hierarchy.statement_containment(table), "*") == expected
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 4)])
-def test_similar_packs_misses_no_pair(spark, threshold):
+def test_a_search_writes_each_source_once_however_long_the_way(spark, monkeypatch):
+    written = []
+
+    def write(rows):
+        written.append(ScratchTable(rows))
+        return written[-1]
+
+    monkeypatch.setattr(graph, "ScratchTable", write)
+    edges = [(i, i - 1, 2, i == 1) for i in range(1, 6)] + [(i, 0, 1, True) for i in range(10, 99)]
+    table = spark.createDataFrame(edges, "source int, target int, hops int, is_goal boolean")
+    assert rows_of(graph.nearest_goals(table), "*")[4] == (5, 0, 10)
+    assert sum(each.count for each in written[1:]) == len(edges)
+
+
+def test_packs_from_common_templates_do_not_all_meet(spark):
+    def pairs_met(n_packs):
+        rng = random.Random(6)
+        rows = [
+            (pack, 8, content) for pack in range(n_packs) for content in rng.sample(range(60), 8)
+        ]
+        shared = spark.createDataFrame(rows, "set_id long, size long, hash long").selectExpr(
+            "*", "bigint(row_number() OVER (PARTITION BY set_id ORDER BY hash)) AS rank"
+        )
+        members = set_similarity.bucket_members(shared, 3, Fraction(3, 5))
+        sizes = members.groupBy("bucket").pivot("is_smaller", [True, False]).count()
+        return sizes.selectExpr("sum(`true` * `false`)").first()[0]
+
+    assert pairs_met(16_000) < 8 * pairs_met(2_000) * 2
+
+
+@pytest.mark.parametrize(
+    ("threshold", "pairs_per_row"), [(Fraction(3, 5), 32), (Fraction(3, 5), 0), (Fraction(1, 4), 0)]
+)
+def test_similar_packs_misses_no_pair(spark, monkeypatch, threshold, pairs_per_row):
+    monkeypatch.setattr(set_similarity, "_PAIRS_PER_ROW", pairs_per_row)
     rng = random.Random(5)
     packs = {
         pack_id: {"licence", *(int(rng.expovariate(0.25)) for _ in range(rng.randrange(12)))}
         for pack_id in range(120)
     }
+    packs |= {pack_id: set(rng.sample(range(30, 50), 6)) for pack_id in range(200, 600)}
     packs |= {pack_id + 1000: packs[pack_id % 5] for pack_id in range(12)}
     expected = [
         (a, b, len(shared), len(shared) / len(packs[a] | packs[b]))
