@@ -20,7 +20,7 @@ from packhouse.functions.text import parse_as, without_byte_order_mark
 # Every quantifier is possessive, so matching is linear and needs no stack however long a field.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 class Field(NamedTuple):
@@ -32,19 +32,24 @@ class Field(NamedTuple):
     required: bool = False
 
 
-def parse_records(files: DataFrame, text: str, fields: Sequence[tuple]) -> DataFrame:
+def parse_records(
+    files: DataFrame, text: str, fields: Sequence[tuple], records_before: Column | int = 0
+) -> DataFrame:
     """One row per data record of the files in column ``text``, read by position.
 
     ``fields`` are ``Field``s or plain (name, type) pairs. The other columns of ``files`` are
     kept, and ``record_no``, ``record`` (as written) and ``status`` are added. The status is
     ``field_count``, the problem of the first malformed field, or ``ok``; the typed fields are
     null unless it is ``ok``. Records are spread evenly before they are typed, so one huge file
-    does not hold up the job.
+    does not hold up the job. A text may also be a block of a file, with ``records_before`` it.
     """
     fields = [Field(*field) for field in fields]
     kept = [name for name in files.columns if name != text]
+    before = F.lit(records_before)
+    body = F.when(before == 0, without_byte_order_mark(F.col(text))).otherwise(F.col(text))
     records = (
-        files.select(*kept, F.posexplode(_records(F.col(text))).alias("record_no", "record"))
+        files.select(*kept, F.posexplode(split_records(body)).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no") + before)
         .where("record_no > 0")
         .repartition("record_no", "record")
         .select("*", computed_once(_cells(F.col("record"))).alias("_cells"))
@@ -70,8 +75,9 @@ def parse_records(files: DataFrame, text: str, fields: Sequence[tuple]) -> DataF
     )
 
 
-def _records(text: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD)), "")
+def split_records(text: Column) -> Column:
+    """The records of a CSV text as they are written, less empty lines."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), "")
 
 
 def _cells(record: Column) -> Column:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def batched(convert: Callable[[Any], Any], returns: str) -> Callable[[Column | str], Column]:
-    """A column function that applies ``convert`` to the non-null values of Arrow batches."""
+def vectorized(convert: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function that applies ``convert`` to whole Arrow arrays."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(values):
-        results = [None if value is None else convert(value) for value in values.to_pylist()]
-        return pa.array(results, arrow_type)
+    def apply(*arrays):
+        # Delivered coordinates may be infinite or undefined, which is for ``convert`` to judge.
+        with np.errstate(all="ignore"):
+            return convert(*arrays).cast(arrow_type)
 
     apply.__name__ = convert.__name__.lstrip("_")
     return F.arrow_udf(apply, spark_type)
@@ -43,7 +44,7 @@ def expand_rows(
     """
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
-    blobs = [i for i, field in enumerate(layout) if pa.types.is_binary(field.type)]
+    blobs = [i for i, field in enumerate(layout) if field.type in (pa.binary(), pa.string())]
 
     def pack(results: list[tuple]) -> pa.RecordBatch:
         arrays = [pa.array(values, field.type) for values, field in zip(zip(*results), layout)]

@@ -1,168 +1,160 @@
-"""Planar geometry in well-known binary (WKB): small per-value codecs, run in Arrow batches.
-
-Inside this module a ring or line is a flat sequence ``x0, y0, x1, y1, ...``.
-"""
+"""Planar geometry as column functions. Each works on the buffers of a whole Arrow batch."""
 
 from __future__ import annotations
 
-import json
-import struct
-from collections.abc import Sequence
-from math import isfinite
-from operator import mul, sub
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from packhouse.functions.evaluation import batched
+from packhouse.functions import ragged, trapezoids, wkb
+from packhouse.functions.evaluation import vectorized
 
-# WKB type codes. That of a Multi form is that of its parts plus three.
-POINT, LINE_STRING, POLYGON, MULTI_POINT, MULTI_LINE_STRING, MULTI_POLYGON = range(1, 7)
-_GEOJSON_TYPES = {
-    "Point": POINT,
-    "LineString": LINE_STRING,
-    "Polygon": POLYGON,
-    "MultiPoint": MULTI_POINT,
-    "MultiLineString": MULTI_LINE_STRING,
-    "MultiPolygon": MULTI_POLYGON,
-}
+GEOJSON_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
 
 # The two-dimensional shape types of the ESRI Shapefile Technical Description (1998).
 NULL_SHAPE, POINT_SHAPE, LINE_SHAPE, POLYGON_SHAPE = 0, 1, 3, 5
 
-_POINT_BYTES = 16
+_SHAPE_HEADER_BYTES = 44
 _EXTENT = "min_x double, min_y double, max_x double, max_y double"
 
 
+def point_to_wkb(x: Column | str, y: Column | str) -> Column:
+    """A Point; null if either coordinate is."""
+    position = F.array(F.array(F.array(F.array(x, y))))
+    return vectorized(_positions_to_wkb, "binary")(F.lit(wkb.POINT), position)
+
+
 def shape_to_wkb(shape: Column | str) -> Column:
     """A shapefile record as a Point, MultiLineString or MultiPolygon; null if malformed."""
-    return batched(_shape_to_wkb, "binary")(shape)
+    return vectorized(_shapes_to_wkb, "binary")(shape)
 
 
-def geojson_to_wkb(geometry: Column | str) -> Column:
-    """The text of a GeoJSON geometry as 2-D WKB; null for collections and if malformed."""
-    return batched(_geojson_to_wkb, "binary")(geometry)
+def geojson_to_wkb(geometry_type: Column, coordinates: Column) -> Column:
+    """A GeoJSON type and the JSON text of its coordinates as 2-D WKB; null if malformed."""
+    kind = F.array_position(F.lit(list(GEOJSON_TYPES)), geometry_type).cast("int")
+    # Brackets make all types as deep as a MultiPolygon, so one parser in the JVM reads them all.
+    padding = F.get(F.lit([3, 2, 1, 2, 1, 0]), kind - 1)
+    nested = F.concat(F.repeat(F.lit("["), padding), coordinates, F.repeat(F.lit("]"), padding))
+    positions = F.from_json(nested, "array<array<array<array<double>>>>")
+    return vectorized(_positions_to_wkb, "binary")(kind, positions)
 
 
 def polygon_rings(geom: Column | str) -> Column:
     """The rings of a sound MultiPolygon with their place in it and extent; otherwise null.
 
-    A MultiPolygon is sound if it is not empty and all its rings have at least four points, none
-    of them infinite or undefined, and end where they start. A polygon's rings after the first,
-    which is number 0, are its holes.
+    A polygon's rings after the first, which is number 0, are its holes.
     """
     ring = f"polygon_no int, ring_no int, {_EXTENT}, points array<double>"
-    return batched(_polygon_rings, f"array<struct<{ring}>>")(geom)
+    return vectorized(_polygon_rings, f"array<struct<{ring}>>")(geom)
 
 
 def polygon_measures(geom: Column | str) -> Column:
     """Vertex count, extent and area (less holes) of a sound MultiPolygon; otherwise null."""
-    return batched(_polygon_measures, f"n_vertices bigint, {_EXTENT}, area double")(geom)
-
+    return vectorized(_polygon_measures, f"n_vertices bigint, {_EXTENT}, area double")(geom)
 
-def _signed_area(ring: Sequence[float]) -> float:
-    """Negative for a clockwise ring. Differences come first, as coordinates dwarf a parcel."""
-    xs, ys = [x - ring[0] for x in ring[2::2]], ring[1::2]
-    return sum(map(mul, xs, map(sub, (*ys[2:], ys[0]), ys))) / 2
 
+def polygon_trapezoids(geom: Column | str) -> Column:
+    """The ground that a sound MultiPolygon covers, as trapezoids that do not overlap; else none.
 
-def _wkb(kind: int, body: bytes) -> bytes:
-    return struct.pack("<BI", 1, kind) + body
-
-
-def _counted(items: list[bytes]) -> bytes:
-    return struct.pack("<I", len(items)) + b"".join(items)
-
-
-def _shape_to_wkb(shape: bytes) -> bytes | None:
-    kind = int.from_bytes(shape[:4], "little")
-    if kind == POINT_SHAPE:
-        return _wkb(POINT, shape[4:]) if len(shape) == 4 + _POINT_BYTES else None
-    if len(shape) < 44:
-        return None
-    n_parts, n_points = struct.unpack_from("<II", shape, 36)
-    points = shape[44 + 4 * n_parts :]
-    if len(shape) != 44 + 4 * n_parts + _POINT_BYTES * n_points:
-        return None
-    cuts = (*struct.unpack_from(f"<{n_parts}I", shape, 44), n_points)
-    spans = list(zip(cuts, cuts[1:]))
-    if cuts[0] != 0 or any(start >= end for start, end in spans):
-        return None
-    parts = [
-        struct.pack("<I", end - start) + points[start * _POINT_BYTES : end * _POINT_BYTES]
-        for start, end in spans
-    ]
-    if kind == LINE_SHAPE:
-        return _wkb(MULTI_LINE_STRING, _counted([_wkb(LINE_STRING, part) for part in parts]))
+    Each has vertical sides at ``x1`` and ``x2``, which reach from a ``low`` to a ``high`` y.
+    """
+    sides = "x1 double, x2 double, low1 double, low2 double, high1 double, high2 double"
+    return vectorized(_polygon_trapezoids, f"array<struct<{sides}>>")(geom)
+
+
+def _shapes_to_wkb(shapes: pa.Array) -> pa.Array:
+    data, bounds = ragged.bytes_of(shapes)
+    data = np.append(data, np.zeros(_SHAPE_HEADER_BYTES, np.uint8))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    kind, n_rings, n_points = (
+        wkb.numbers_at(data, starts + offset, "<u4").astype(int) for offset in (0, 36, 40)
+    )
+    is_point = kind == POINT_SHAPE
+    n_rings[is_point] = n_points[is_point] = 1
+    header = np.where(is_point, 4, _SHAPE_HEADER_BYTES + 4 * n_rings)
+    is_sound = (lengths == header + wkb.POINT_BYTES * n_points) & ((n_rings > 0) | (n_points == 0))
+
+    # A record lists the point at which each of its rings begins.
+    by_shape = ragged.bounds_of(n_rings * is_sound)
+    shape = ragged.owners(by_shape)
+    ring_no = np.arange(len(shape)) - by_shape[shape]
+    first = wkb.numbers_at(data, starts[shape] + _SHAPE_HEADER_BYTES + 4 * ring_no, "<u4")
+    first = first.astype(int) * ~is_point[shape]
+    count = np.where(ring_no + 1 == n_rings[shape], n_points[shape], np.roll(first, -1)) - first
+    is_sound[shape[(count <= 0) | (ring_no == 0) & (first != 0)]] = False
+    count *= is_sound[shape]
+    xy = wkb.points_at(data, (starts + header)[shape] + wkb.POINT_BYTES * first, count)
+    rings = wkb.Geometries(by_shape, np.arange(len(shape) + 1), ragged.bounds_of(count), xy)
 
     # The first ring and every clockwise one start a polygon; the others are holes of the latest.
-    grouped: list[list[bytes]] = []
-    for ring in parts:
-        if not grouped or _signed_area(struct.unpack_from(f"<{len(ring) // 8}d", ring, 4)) < 0:
-            grouped.append([])
-        grouped[-1].append(ring)
-    return _wkb(MULTI_POLYGON, _counted([_wkb(POLYGON, _counted(rings)) for rings in grouped]))
-
-
-def _geojson_to_wkb(text: str) -> bytes | None:
-    try:
-        geometry = json.loads(text, parse_int=float)
-        return _encode(_GEOJSON_TYPES[geometry["type"]], geometry["coordinates"])
-    except (KeyError, TypeError, ValueError):
-        return None
-
-
-def _encode(kind: int, coordinates: list) -> bytes:
-    if kind <= POLYGON:
-        return _wkb(kind, _positions(coordinates, kind - POINT))
-    return _wkb(kind, _counted([_encode(kind - 3, part) for part in _as_list(coordinates)]))
-
-
-def _positions(values: list, nesting: int) -> bytes:
-    if nesting:
-        return _counted([_positions(item, nesting - 1) for item in _as_list(values)])
-    x, y, *_ = _as_list(values)
-    if not (isinstance(x, float) and isinstance(y, float)):
-        raise TypeError("a position holds numbers")
-    return struct.pack("<dd", x, y)
-
-
-def _as_list(value) -> list:
-    if not isinstance(value, list):
-        raise TypeError("coordinates are nested lists")
-    return value
-
-
-def _polygon_rings(geom: bytes) -> list[tuple] | None:
-    rings = []
-    try:
-        _, n_polygons, offset = _header(geom, 0, MULTI_POLYGON)
-        for polygon_no in range(n_polygons):
-            order, n_rings, offset = _header(geom, offset, POLYGON)
-            for ring_no in range(n_rings):
-                (n_points,) = struct.unpack_from(f"{order}I", geom, offset)
-                ring = struct.unpack_from(f"{order}{2 * n_points}d", geom, offset + 4)
-                if n_points < 4 or ring[:2] != ring[-2:] or not isfinite(sum(ring)):
-                    return None
-                xs, ys = ring[0::2], ring[1::2]
-                rings.append((polygon_no, ring_no, min(xs), min(ys), max(xs), max(ys), ring))
-                offset += 4 + _POINT_BYTES * n_points
-    except (IndexError, ValueError, struct.error):
-        return None
-    return rings if rings and offset == len(geom) else None
-
-
-def _header(geom: bytes, offset: int, expected: int) -> tuple[str, int, int]:
-    order = "><"[geom[offset]]
-    kind, count = struct.unpack_from(f"{order}II", geom, offset + 1)
-    if kind != expected:
-        raise ValueError(f"geometry of type {kind}")
-    return order, count, offset + 9
-
-
-def _polygon_measures(geom: bytes) -> tuple | None:
-    found = _polygon_rings(geom)
-    if found is None:
-        return None
-    _, ring_nos, min_xs, min_ys, max_xs, max_ys, rings = zip(*found)
-    area = sum(abs(_signed_area(ring)) * (-1 if no else 1) for no, ring in zip(ring_nos, rings))
-    return sum(map(len, rings)) // 2, min(min_xs), min(min_ys), max(max_xs), max(max_ys), area
+    is_line = kind == LINE_SHAPE
+    openers = np.flatnonzero((ring_no == 0) | is_line[shape] | (rings.signed_areas() < 0))
+    grouped = rings._replace(
+        parts=np.searchsorted(openers, by_shape), rings=np.append(openers, len(shape))
+    )
+    kinds = np.select([is_point, is_line], [wkb.POINT, wkb.MULTI_LINE_STRING], wkb.MULTI_POLYGON)
+    return wkb.write(grouped, kinds, is_sound)
+
+
+def _positions_to_wkb(kinds: pa.Array, items: pa.Array) -> pa.Array:
+    kinds = kinds.fill_null(0).to_numpy()
+    is_sound, owner, levels = kinds > 0, np.arange(len(kinds)), []
+    for _ in range(4):
+        is_sound[owner[np.array(items.is_null())]] = False
+        sizes = items.value_lengths().fill_null(0).to_numpy()
+        levels.append((owner, sizes))
+        owner, items = np.repeat(owner, sizes), items.flatten()
+    is_sound[owner[np.array(items.is_null())]] = False
+    (_, n_parts), (part_owner, n_rings), (ring_owner, n_points), (point_owner, n_axes) = levels
+    is_sound[point_owner[n_axes < 2]] = False
+    numbers = np.append(items.to_numpy(zero_copy_only=False), [0, 0])
+    xy = numbers[ragged.bounds_of(n_axes)[:-1, None] + [0, 1]]
+
+    def one_by_one(sizes: np.ndarray, is_split: np.ndarray) -> np.ndarray:
+        return np.repeat(np.where(is_split, 1, sizes), np.where(is_split, sizes, 1))
+
+    # The points of a MultiPoint came as one ring, and the lines of a MultiLineString as one part.
+    per_geometry = ragged.bounds_of(n_rings)[ragged.bounds_of(n_parts)]
+    is_points, is_lines = kinds == wkb.MULTI_POINT, kinds == wkb.MULTI_LINE_STRING
+    all_points = np.diff(ragged.bounds_of(n_points)[per_geometry])
+    n_parts = np.select([is_points, is_lines], [all_points, np.diff(per_geometry)], n_parts)
+    rings_made = np.where(is_points[ring_owner], n_points, 1)
+    n_rings = ragged.sum_runs(rings_made, ragged.bounds_of(n_rings), int)
+    n_rings = one_by_one(n_rings, (is_points | is_lines)[part_owner])
+    n_points = one_by_one(n_points, is_points[ring_owner])
+    geometries = wkb.Geometries(*map(ragged.bounds_of, (n_parts, n_rings, n_points)), xy)
+    return wkb.write(geometries, kinds, is_sound)
+
+
+def _places_in(bounds: np.ndarray) -> np.ndarray:
+    return ragged.ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
+
+
+def _struct(schema: str, columns: list, is_null: np.ndarray | None = None) -> pa.Array:
+    names = [field.split()[0] for field in schema.split(",")]
+    mask = None if is_null is None else pa.array(is_null)
+    return pa.StructArray.from_arrays(columns, names, mask=mask)
+
+
+def _polygon_rings(geoms: pa.Array) -> pa.Array:
+    found = wkb.read_sound_polygons(geoms)
+    places = [np.repeat(_places_in(found.parts), np.diff(found.rings)), _places_in(found.rings)]
+    points = ragged.lists(found.xy.ravel(), 2 * found.points)
+    columns = [*places, *found.extents(found.points), points]
+    rings = _struct(f"polygon_no, ring_no, {_EXTENT}, points", columns)
+    return ragged.lists(rings, found.rings[found.parts], np.diff(found.parts) == 0)
+
+
+def _polygon_measures(geoms: pa.Array) -> pa.Array:
+    found = wkb.read_sound_polygons(geoms)
+    rings = found.rings[found.parts]
+    areas = np.abs(found.signed_areas()) * np.where(_places_in(found.rings) == 0, 1, -1)
+    points = found.points[rings]
+    columns = [np.diff(points), *found.extents(points), ragged.sum_runs(areas, rings)]
+    return _struct(f"n_vertices, {_EXTENT}, area", columns, np.diff(found.parts) == 0)
+
+
+def _polygon_trapezoids(geoms: pa.Array) -> pa.Array:
+    sides, bounds = trapezoids.decompose(wkb.read_sound_polygons(geoms))
+    return ragged.lists(_struct("x1, x2, low1, low2, high1, high2", sides), bounds)

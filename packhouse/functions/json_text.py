@@ -1,4 +1,11 @@
-"""Strict JSON."""
+"""Strict JSON.
+
+Asked for a string, ``from_json`` gives any value as text, so a string cannot be told from a number
+or an object that it spells. And it accepts a document with anything after it. Therefore every
+string of a document, keys included, is first *tagged* with a leading mark. Values read as strings
+then show their type, and an untagged end mark behind the document is something that no data can
+imitate.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +13,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_of_document"
+_TAG = "~"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
+def whole_document(text: Column) -> Column:
+    """A text that is exactly one JSON value, in tagged form; otherwise null."""
+    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+    items = F.from_json(
+        F.concat(F.lit("["), tagged, F.lit(',"end"]')), "array<string>", _STANDARD_ONLY
+    )
+    return F.transform(
+        F.array(items),
+        lambda read: F.when((F.size(read) == 2) & (F.get(read, 1) == "end"), F.get(read, 0)),
+    )[0]
 
-def parse_document(text: Column, schema: str) -> Column:
-    """The fields of ``schema`` from a text that is exactly one JSON object, else null.
 
-    ``from_json`` alone accepts a document with anything after it. So the text is first read as
-    the head of a list whose only other item, an end mark, must come right behind it.
+def members(value: Column, **types: str) -> Column:
+    """The named members of a tagged object; null for any other value.
+
+    A member that has not the type asked for is null, and a ``string`` is any tagged value.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    items = F.from_json(listed, f"array<struct<{_END_MARK}: boolean>>", _STANDARD_ONLY)
-    is_whole = items[_END_MARK] == F.array(F.lit(None), F.lit(True))
-    return F.when(text.rlike(r"^\s*\{") & is_whole, F.from_json(text, schema, _STANDARD_ONLY))
+    tagged = ", ".join(f"`{_TAG}{name}` {kind}" for name, kind in types.items())
+    plain = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+    found = F.when(value.startswith("{"), F.from_json(value, tagged, _STANDARD_ONLY))
+    return found.cast(f"struct<{plain}>")
+
+
+def as_text(value: Column) -> Column:
+    """A tagged string as it was written; null for any other value."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+
+
+def as_number(value: Column) -> Column:
+    """A number of up to twenty digits before the point, exactly; null for any other value."""
+    return value.try_cast("decimal(38, 18)")

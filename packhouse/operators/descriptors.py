@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.evaluation import computed_once
-from packhouse.functions.json_text import parse_document
+from packhouse.functions.json_text import as_number, as_text, members, whole_document
 from packhouse.functions.names import hash_in_name
 from packhouse.skew import lookup, lowest_per_key
 
@@ -16,26 +16,22 @@ def flatten_descriptors(descriptors: DataFrame) -> DataFrame:
 
     A descriptor that lists no file, or cannot be read, still gets one row.
     """
+    names = F.transform(F.array_distinct(F.map_keys("layers")), as_text)
     return (
         _parsed(descriptors)
-        .selectExpr(
-            "doc_id",
-            "files",
-            "size(files) AS n_files",
-            "array_distinct(map_keys(layers)) AS layers_keys",
-        )
+        .select("doc_id", "files", F.size("files").alias("n_files"), names.alias("layers_keys"))
         .select("doc_id", "n_files", "layers_keys", F.posexplode_outer("files"))
-        .selectExpr("doc_id", "pos", "col.file", "pos = n_files - 1 AS is_last", "layers_keys")
+        .withColumn("file", as_text(members(F.col("col"), file="string")["file"]))
+        .selectExpr("doc_id", "pos", "file", "pos = n_files - 1 AS is_last", "layers_keys")
     )
 
 
 def descriptor_layer_sources(descriptors: DataFrame, origins: DataFrame) -> DataFrame:
-    """Resolve each declared layer to the registered file that it is to be loaded from."""
-    layers = (
-        _parsed(descriptors)
-        .select("doc_id", "pack_id", F.inline(_layer_files()))
-        .withColumn("fhash", hash_in_name("file"))
-    )
+    """Resolve each declared layer to the registered file that it is to be loaded from.
+
+    ``srid`` is the layer's own, if it declares one that is an integer.
+    """
+    layers = _layer_files(_parsed(descriptors)).withColumn("fhash", hash_in_name("file"))
     registered = lowest_per_key(
         origins.selectExpr("fhash", "id AS origin_id", "pack_id AS origin_pack", "is_valid"),
         ["fhash"],
@@ -51,31 +47,33 @@ def descriptor_layer_sources(descriptors: DataFrame, origins: DataFrame) -> Data
                 WHEN (origin_pack = pack_id) IS NOT TRUE THEN 'other_pack'
                 WHEN is_valid IS NOT TRUE THEN 'invalid'
                 ELSE 'ok' END AS status""",
+        "srid",
     )
 
 
 def _parsed(descriptors: DataFrame) -> DataFrame:
     # Items are read one by one, so that an odd one does not void the list it stands in.
-    note = parse_document(F.col("body"), "files array<string>, layers map<string, string>")
-    files = F.transform("note.files", lambda item: F.from_json(item, "p double, file string"))
-    return descriptors.select("doc_id", "pack_id", computed_once(note).alias("note")).select(
-        "doc_id", "pack_id", "note.layers", computed_once(files).alias("files")
+    note = members(F.col("body"), files="array<string>", layers="map<string, string>")
+    return descriptors.withColumn("body", computed_once(whole_document(F.col("body")))).select(
+        "doc_id", "pack_id", F.inline(F.array(note))
     )
 
 
-def _layer_files() -> Column:
-    """Each layer's name, with the ``file`` of the first item whose ``p`` is the layer's number."""
+def _layer_files(notes: DataFrame) -> DataFrame:
+    """Each layer, with the ``file`` of the first item whose ``p`` is the layer's number."""
+    item = members(F.col("col"), p="string", file="string")
+    files = (
+        notes.select("doc_id", F.posexplode("files"))
+        .withColumn("item", computed_once(item))
+        .groupBy("doc_id", as_number(F.col("item.p")).alias("p"))
+        .agg(F.min_by(as_text(F.col("item.file")), "pos").alias("file"))
+    )
     # Of several layers with one name the last counts, as is usual in JSON.
-    names, bodies = F.reverse(F.map_keys("layers")), F.reverse(F.map_values("layers"))
-
-    def resolve(name: Column) -> Column:
-        number = F.from_json(_beside(bodies, names, name), "file double")["file"]
-        file = _beside(F.col("files.file"), F.col("files.p"), number)
-        return F.struct(name.alias("layer"), file.alias("file"))
-
-    return F.transform(F.array_distinct(names), resolve)
-
-
-def _beside(values: Column, keys: Column, key: Column) -> Column:
-    """The item of ``values`` at the place where ``keys`` first has ``key``, or null."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+    layers = (
+        notes.select("doc_id", "pack_id", F.posexplode("layers"))
+        .groupBy("doc_id", "pack_id", as_text(F.col("key")).alias("layer"))
+        .agg(members(F.max_by("value", "pos"), file="string", srid="string").alias("declared"))
+        .withColumn("p", as_number(F.col("declared.file")))
+        .withColumn("srid", F.col("declared.srid").try_cast("int"))
+    )
+    return lookup(layers, files, ["doc_id", "p"])

@@ -1,21 +1,28 @@
-"""Archived text deliveries as tables: typed CSV records and GeoJSON features."""
+"""Archived text deliveries as tables: typed CSV records and GeoJSON features.
+
+A file at a location is never held whole, so it may be of any size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions import json_text
 from packhouse.functions.csv_text import parse_records
-from packhouse.functions.evaluation import computed_once
+from packhouse.functions.evaluation import computed_once, expand_rows
 from packhouse.functions.geometry import geojson_to_wkb
-from packhouse.functions.json_text import parse_document
 from packhouse.functions.text import utf8_or_null
 from packhouse.operators.registry import expected_copies, open_origins
 from packhouse.rules import ADDRESSES, DEFAULT_SRID
-from packhouse.runtime import materialize
-from packhouse.sources.content import attach_bytes, with_content
+from packhouse.runtime import ScratchTable, task_count
+from packhouse.skew import excluding
+from packhouse.sources.content import attach_bytes, for_reading, open_bytes, verified
+from packhouse.sources.csv_blocks import csv_blocks
+from packhouse.sources.json_lists import list_items
 from packhouse.sources.zip_files import Loaded
 
 # The columns of an address delivery, in file order.
@@ -31,22 +38,13 @@ ADDRESS_FIELDS = (
 
 
 def archived_copies(origins: DataFrame, store_files: DataFrame, *extensions: str) -> DataFrame:
-    """The stored bytes of the open, valid origins with one of the ``extensions``.
+    """The stored copies of the open, valid origins with one of the ``extensions``.
 
-    Each has ``origin_id``, ``ext`` and either verified ``content`` or a ``failure``: ``no_copy``
-    or ``corrupt_copy``.
+    Each has ``origin_id``, ``ext``, a way to its bytes, and the ``fhash`` that these should have.
     """
     wanted = expected_copies(open_origins(origins, *extensions))
     wanted = wanted.selectExpr("origin_id", "name", "fhash", "lower(fmeta.ext) AS ext")
-    failure = F.expr(
-        """CASE WHEN content IS NULL THEN 'no_copy'
-                WHEN sha2(content, 256) != fhash THEN 'corrupt_copy' END"""
-    )
-    return (
-        with_content(attach_bytes(wanted, store_files, ["name"]))
-        .select("origin_id", "ext", "content", computed_once(failure).alias("failure"))
-        .withColumn("content", F.expr("if(failure IS NULL, content, NULL)"))
-    )
+    return attach_bytes(wanted, store_files, ["name"])
 
 
 def load_csv_records(
@@ -55,44 +53,79 @@ def load_csv_records(
     ctype: str = ADDRESSES,
     fields: Sequence[tuple[str, str]] = ADDRESS_FIELDS,
 ) -> DataFrame:
-    """The records of all archived CSVs of one content type, typed by (name, type) pairs.
+    """The ``csv_records`` of all archived CSVs of one content type."""
+    chosen = origins.where(F.col("ctype") == ctype)
+    return csv_records(archived_copies(chosen, store_files, "csv"), fields)
+
+
+def csv_records(copies: DataFrame, fields: Sequence[tuple[str, str]] = ADDRESS_FIELDS) -> DataFrame:
+    """The records of ``archived_copies`` of CSV files, typed by (name, type) pairs.
 
     Each has ``origin_id``, ``record_no`` and a ``status``. A copy that is missing, damaged or not
-    UTF-8 gives none.
+    UTF-8 gives none. Bytes that lie in a table are one block.
     """
-    copies = archived_copies(origins.where(F.col("ctype") == ctype), store_files, "csv")
-    texts = copies.select("origin_id", utf8_or_null(F.col("content")).alias("text"))
-    return parse_records(texts, "text", fields).drop("record")
+    blocks = []
+    if "content" in copies.columns:
+        whole = verified(copies.drop("location"), "fhash")
+        blocks.append(whole.selectExpr("origin_id", "0L AS records_before", "content"))
+    if "location" in copies.columns:
+        located = verified(copies.drop("content"), "fhash").where("failure IS NULL")
+        blocks.append(csv_blocks(located, "origin_id").where("is_utf8").drop("is_utf8"))
+    texts = reduce(DataFrame.unionByName, blocks).withColumn(
+        "content", utf8_or_null(F.col("content"))
+    )
+    records = parse_records(texts, "content", fields, F.col("records_before"))
+    return records.drop("record", "records_before")
 
 
 def load_geojson_features(
     origins: DataFrame, store_files: DataFrame, srid: int = DEFAULT_SRID
 ) -> Loaded:
-    """The features of all archived GeoJSON collections, with their geometry as WKB.
+    """The ``geojson_features`` of all archived GeoJSON collections."""
+    return geojson_features(archived_copies(origins, store_files, "geojson"), srid)
 
-    Collections are split into features by Spark and spread evenly before any is encoded.
+
+def geojson_features(copies: DataFrame, srid: int = DEFAULT_SRID) -> Loaded:
+    """The features of ``archived_copies`` of GeoJSON collections, each wholly or not at all.
+
+    The task that opens a collection only cuts it into features. Those are spread evenly before any
+    is parsed and encoded.
     """
-    features = parse_document(F.col("text"), "features array<string>")["features"]
-    collections = materialize(
-        archived_copies(origins, store_files, "geojson")
-        .withColumn("text", utf8_or_null(F.col("content")))
-        .select("origin_id", "failure", features.alias("features"))
-    )
-    failures = collections.where("features IS NULL").selectExpr(
-        "origin_id", "coalesce(failure, 'not_a_collection') AS reason"
+    cut = "origin_id bigint, gid bigint, feature string, reason string"
+    files = for_reading(verified(copies, "fhash"), "origin_id", "failure", spread=False)
+    items = ScratchTable(expand_rows(files, _features, cut)).rows
+    failures = items.where("reason IS NOT NULL").select("origin_id", "reason")
+    feature = json_text.members(
+        json_text.whole_document(F.col("feature")), geometry="string", properties="string"
     )
-    feature = F.from_json("col", "geometry string, properties struct<ref: string>")
+    geometry = json_text.members(F.col("feature.geometry"), type="string", coordinates="string")
+    ref = json_text.members(F.col("feature.properties"), ref="string")["ref"]
     rows = (
-        collections.select("origin_id", F.posexplode("features"))
-        .repartition("origin_id", "pos")
-        .select("origin_id", "pos", computed_once(feature).alias("feature"))
+        excluding(items, failures, "origin_id")
+        .repartition(task_count(copies.sparkSession), "origin_id", "gid")
+        .withColumn("feature", computed_once(feature))
+        .withColumn("geometry", computed_once(geometry))
+        .withColumn("geom_type", json_text.as_text(F.col("geometry.type")))
         .select(
             "origin_id",
-            F.expr("pos + 1L AS gid"),
-            F.get_json_object("feature.geometry", "$.type").alias("geom_type"),
-            geojson_to_wkb("feature.geometry").alias("geom"),
+            "gid",
+            "geom_type",
+            geojson_to_wkb(F.col("geom_type"), F.col("geometry.coordinates")).alias("geom"),
             F.lit(srid).alias("srid"),
-            "feature.properties.ref",
+            json_text.as_text(ref).alias("ref"),
         )
     )
     return Loaded(rows, failures)
+
+
+def _features(origin_id: int, failure: str | None, content, location) -> Iterator[tuple]:
+    stream = open_bytes(content, location)
+    if stream is None:
+        yield origin_id, None, None, failure or "no_copy"
+        return
+    try:
+        with stream:
+            for gid, feature in enumerate(list_items(stream, "features"), 1):
+                yield origin_id, gid, feature, None
+    except ValueError:
+        yield origin_id, None, None, "not_a_collection"

@@ -1,74 +1,88 @@
-"""The metadata sheet of deliveries in formats that are archived but not loaded."""
+"""Checks on deliveries in formats that are archived but not loaded."""
 
 from __future__ import annotations
 
+import zipfile
+from collections import Counter
+from xml.parsers import expat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.formats import detected_format, expected_format
-from packhouse.functions.names import extension, is_extension
-from packhouse.functions.text import utf8_repaired
+from packhouse.functions.evaluation import expand_rows
+from packhouse.functions.formats import SIGNATURE_BYTES, detected_format, expected_format
 from packhouse.operators.loading import archived_copies
-from packhouse.runtime import materialize
-from packhouse.sources.zip_files import unzip_blocks, unzip_members
+from packhouse.sources.content import for_reading, open_bytes, verified
+from packhouse.sources.zip_files import DAMAGED, flat_members, verify_member
 
 OTHER_FORMATS = ("rar", "dwg", "pbf", "kmz")
 
-_KML_FREE_TEXT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?]]>"
-_KML_OPENING_TAG = r"<(?:[\w.-]++:)?{}[\s/>]"
+_FINDINGS = """
+    origin_id bigint, ext string, n_bytes bigint, head binary,
+    status string, n_layers bigint, n_features bigint
+"""
 
 
 def profile_other_formats(origins: DataFrame, store_files: DataFrame) -> DataFrame:
-    """Size, format version and, where they can be counted, layers and features of each delivery.
+    """Integrity, size and format version of each delivery, and for a kmz what it holds.
 
     The features of a kmz are its placemarks, and its layers are its folders, or its documents if
-    they have none. Reading rar, dwg or pbf takes a decoder that Spark lacks: those are checked
-    for integrity and signature, get the status ``not_decoded``, and have null counts.
+    they have none. Nothing inside rar, dwg or pbf is read: a sound one has the status
+    ``not_decoded`` and null counts. Files are streamed, so they may be of any size.
     """
+    copies = verified(archived_copies(origins, store_files, *OTHER_FORMATS), "fhash")
+    files = for_reading(copies, "origin_id", "ext", "n_bytes", "failure", spread=False)
+    found = expand_rows(files, _examine, _FINDINGS)
     version = F.expr(
-        """CASE ext WHEN 'dwg' THEN try_validate_utf8(string(substring(content, 1, 6)))
-                    WHEN 'rar' THEN if(substring(content, 7, 1) = X'01', 'RAR5', 'RAR4') END"""
+        """CASE ext WHEN 'dwg' THEN try_validate_utf8(string(substring(head, 1, 6)))
+                    WHEN 'rar' THEN if(substring(head, 7, 1) = X'01', 'RAR5', 'RAR4') END"""
     )
-    is_genuine = detected_format("content") == expected_format(F.col("ext"))
-    sheets = archived_copies(origins, store_files, *OTHER_FORMATS).select(
+    is_genuine = detected_format("head") == expected_format(F.col("ext"))
+    return found.select(
         "origin_id",
         "ext",
-        F.length("content").cast("bigint").alias("n_bytes"),
+        F.when(~is_genuine, "wrong_format").otherwise(F.col("status")).alias("status"),
+        "n_bytes",
         F.when(is_genuine, version).alias("version"),
-        F.coalesce("failure", F.when(~is_genuine, "wrong_format")).alias("failure"),
-    )
-    unpacked = unzip_members(
-        materialize(unzip_blocks(archived_copies(origins, store_files, "kmz")))
-    )
-    return (
-        sheets.join(_kml_counts(unpacked.rows), "origin_id", "left")
-        .join(unpacked.failures, "origin_id", "left")
-        .selectExpr(
-            "origin_id",
-            "ext",
-            """coalesce(failure, reason, CASE WHEN ext != 'kmz' THEN 'not_decoded'
-                                              WHEN n_layers IS NULL THEN 'no_kml'
-                                              ELSE 'ok' END) AS status""",
-            "n_bytes",
-            "version",
-            "n_layers",
-            "n_features",
-        )
+        "n_layers",
+        "n_features",
     )
 
 
-def _kml_counts(blocks: DataFrame) -> DataFrame:
-    documents = (
-        blocks.where(is_extension(extension("member"), "kml"))
-        .groupBy("origin_id", "member")
-        .agg(F.expr("listagg(content) WITHIN GROUP (ORDER BY block_no) AS content"))
-        .withColumn("markup", F.regexp_replace(utf8_repaired(F.col("content")), _KML_FREE_TEXT, ""))
-    )
-    folders, placemarks = (
-        F.regexp_count("markup", F.lit(_KML_OPENING_TAG.format(tag)))
-        for tag in ("Folder", "Placemark")
-    )
-    return documents.groupBy("origin_id").agg(
-        F.sum(F.greatest(folders, F.lit(1))).alias("n_layers"),
-        F.sum(placemarks).alias("n_features"),
-    )
+def _examine(
+    origin_id: int, ext: str, n_bytes: int, failure: str, content, location
+) -> list[tuple]:
+    stream = open_bytes(content, location)
+    if stream is None:
+        return [(origin_id, ext, None, None, failure or "no_copy", None, None)]
+    with stream:
+        head = stream.read(SIGNATURE_BYTES)
+        contents = _kmz_contents(stream) if ext == "kmz" else ("not_decoded", None, None)
+    return [(origin_id, ext, n_bytes, head, *contents)]
+
+
+def _kmz_contents(stream) -> tuple[str, int | None, int | None]:
+    documents = []
+    try:
+        with zipfile.ZipFile(stream) as archive:
+            for name, info in flat_members(archive):
+                if name and name.lower().endswith(".kml"):
+                    documents.append(_element_counts(archive.open(info)))
+                else:
+                    verify_member(archive, info)
+    except (expat.ExpatError, LookupError):
+        return "bad_kml", None, None
+    except DAMAGED:
+        return "bad_zip", None, None
+    if not documents:
+        return "no_kml", None, None
+    n_layers = sum(max(counts["Folder"], 1) for counts in documents)
+    return "ok", n_layers, sum(counts["Placemark"] for counts in documents)
+
+
+def _element_counts(document) -> Counter:
+    counts, parser = Counter(), expat.ParserCreate()
+    parser.StartElementHandler = lambda name, _: counts.update([name.rpartition(":")[2]])
+    with document:
+        parser.ParseFile(document)
+    return counts

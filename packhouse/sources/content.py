@@ -12,10 +12,11 @@ import io
 from collections.abc import Callable, Sequence
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.evaluation import batched, computed_once, expand_rows
+from packhouse.functions.evaluation import computed_once, expand_rows
 from packhouse.runtime import task_count
 from packhouse.skew import only_wanted
 from packhouse.sources import filesystem
@@ -28,16 +29,16 @@ def byte_columns(files: DataFrame) -> list[str]:
     return [name for name in BYTE_COLUMNS if name in files.columns]
 
 
-def for_reading(files: DataFrame, *columns: str) -> DataFrame:
+def for_reading(files: DataFrame, *columns: str, spread: bool = True) -> DataFrame:
     """``columns``, then ``content`` and ``location``: the input of a task that opens each file.
 
     Rows that only point to their bytes are tiny, so Spark would pack millions of files into one
-    task. They are spread out first, while rows that hold their bytes stay where they are.
+    task. They are ``spread`` out first, while rows that hold their bytes stay where they are.
     """
     n_tasks = task_count(files.sparkSession)
-    if "content" not in files.columns:
+    if spread and "content" not in files.columns:
         files = files.repartition(n_tasks)
-    elif "location" in files.columns:
+    elif spread and "location" in files.columns:
         pointers = files.where("location IS NOT NULL").repartition(n_tasks)
         files = files.where("location IS NULL").union(pointers)
     absent = {
@@ -64,13 +65,20 @@ def hash_files(files: DataFrame) -> DataFrame:
     Bytes in the table are hashed where they are scanned. Bytes at a location are streamed, so a
     file can be of any size.
     """
-    others = [name for name in files.columns if name not in BYTE_COLUMNS]
-    digest = F.expr("struct(sha2(content, 256) AS hash, bigint(length(content)) AS n_bytes)")
-    if "location" in files.columns:
-        files = for_reading(files, *others)
-        digest = F.coalesce(batched(_digest, "hash string, n_bytes bigint")("location"), digest)
-    # A filter or join on the hash would otherwise be pushed below it, and hash the file again.
-    return files.select(*others, computed_once(digest).alias("digest")).select(*others, "digest.*")
+    return _with_digest(files).drop(*BYTE_COLUMNS)
+
+
+def verified(files: DataFrame, expected_hash: str) -> DataFrame:
+    """Add ``n_bytes`` and a ``failure``: ``no_copy``, ``corrupt_copy`` or null.
+
+    Only files without a failure keep the way to their bytes.
+    """
+    failure = F.when(F.isnull("hash"), "no_copy").when(
+        F.col("hash") != F.col(expected_hash), "corrupt_copy"
+    )
+    checked = _with_digest(files).withColumn("failure", failure).drop("hash")
+    sound = {name: F.when(F.isnull("failure"), F.col(name)) for name in byte_columns(files)}
+    return checked.withColumns(sound)
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -118,7 +126,23 @@ def _read_locations(files: DataFrame, take: Callable[[BinaryIO], bytes]) -> Data
     return expand_rows(rows, read, rows.drop("location").schema.toNullable()).hint("merge")
 
 
-def _digest(location: str) -> tuple[str, int] | None:
+def _with_digest(files: DataFrame) -> DataFrame:
+    names = files.columns
+    digest = F.expr("struct(sha2(content, 256) AS hash, bigint(length(content)) AS n_bytes)")
+    if "location" in names:
+        files = for_reading(files, *[name for name in names if name not in BYTE_COLUMNS])
+        streamed = F.arrow_udf(_digests, "hash string, n_bytes bigint")
+        digest = F.coalesce(streamed("location"), digest)
+    # A filter or join on the hash would otherwise be pushed below it, and hash the file again.
+    return files.select(*names, computed_once(digest).alias("digest")).select(*names, "digest.*")
+
+
+def _digests(locations):
+    layout = pa.struct({"hash": pa.string(), "n_bytes": pa.int64()})
+    return pa.array(map(_digest, locations.to_pylist()), layout)
+
+
+def _digest(location: str | None) -> tuple[str, int] | None:
     stream = open_bytes(None, location)
     if stream is None:
         return None

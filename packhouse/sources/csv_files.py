@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from packhouse import schemas
+from packhouse.functions.csv_text import split_records
 from packhouse.functions.names import extension, is_extension, path_of
 from packhouse.functions.text import utf8_repaired
+from packhouse.sources import filesystem
 from packhouse.sources.content import with_content
+from packhouse.sources.csv_blocks import csv_blocks
 from packhouse.sources.tree import scan_tree
 from packhouse.sources.versioned import Table
 
+_EXPORT_FILE = re.compile(r"origins-([0-9]+)\.csv")
+_WRITTEN_PART = re.compile(r"part-([0-9]+)-")
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Spark's defaults escape with backslashes and trim on writing.
@@ -33,18 +39,41 @@ def read_csv(
     spark: SparkSession, paths: str | list[str], schema: str | StructType, **options
 ) -> DataFrame:
     """Read CSV files with a header by position. Unquoted empty is null; quoted is empty text."""
+    return spark.read.schema(schema).options(multiLine=True, **_strictly(options)).csv(paths)
+
+
+def _strictly(options: dict) -> dict:
     # Spark also reads every field that equals the null mark as null, so it is one that none has.
-    settings = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**settings | options).csv(paths)
+    return _DIALECT | {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex} | options
 
 
 def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
-    """Write CSV files with a header into a new folder, with a sub-folder per ``split_by`` value."""
+    """Write CSV files with a header into a new folder, with a sub-folder per ``split_by`` value.
+
+    Nested columns become JSON text.
+    """
+    rows = rows.withColumns({name: F.to_json(name, _TIMES) for name in _nested(rows.schema)})
     if split_by:
         rows = rows.hint("rebalance", *split_by)
     rows.write.options(**_DIALECT, **_TIMES, lineSep="\n").partitionBy(*split_by).csv(folder)
 
 
+def read_written_csv(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
+    """Read what ``write_csv`` has written."""
+    declared, flat = StructType.fromDDL(schema), StructType()
+    nested = _nested(declared)
+    for field in declared:
+        flat.add(field.name, "string" if field.name in nested else field.dataType)
+    rows = read_csv(spark, folder, flat, **_TIMES, lineSep="\n", **options)
+    parsed = {name: F.from_json(name, kind, _TIMES) for name, kind in nested.items()}
+    return rows.withColumns(parsed).select(*flat.names)
+
+
+def _nested(schema: StructType) -> dict[str, DataType]:
+    kinds = (ArrayType, MapType, StructType)
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, kinds)}
+
+
 class CsvTable(Table):
     """A ``Table`` kept as CSV for readers outside Spark; nested columns are JSON text.
 
@@ -54,29 +83,39 @@ class CsvTable(Table):
     def __init__(self, spark: SparkSession, folder: str, schema: str, split_by: Sequence[str] = ()):
         super().__init__(spark, folder, schema)
         self.split_by = list(split_by)
-        self._fields = StructType.fromDDL(schema).fields
-        self._nested = [
-            field
-            for field in self._fields
-            if isinstance(field.dataType, (ArrayType, MapType, StructType))
-        ]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        as_json = {field.name: F.to_json(field.name, _TIMES) for field in self._nested}
-        write_csv(rows.withColumns(as_json), folder, self.split_by)
+        write_csv(rows, folder, self.split_by)
 
     def _scan(self, folders: list[str], schema: str | StructType | None) -> DataFrame:
-        flat = StructType()
-        for field in self._fields:
-            flat.add(field.name, "string" if field in self._nested else field.dataType)
-        parts = [read_csv(self.spark, folder, flat, **_TIMES, lineSep="\n") for folder in folders]
-        nested = {f.name: F.from_json(f.name, f.dataType, _TIMES) for f in self._nested}
-        return reduce(DataFrame.unionByName, parts).withColumns(nested).select(*flat.names)
+        parts = [read_written_csv(self.spark, folder, self.schema) for folder in folders]
+        return reduce(DataFrame.unionByName, parts)
 
 
-def export_origin_csv(origins: DataFrame, folder: str) -> DataFrame:
-    """Publish the registry as CSV in ``folder``, superseding an earlier export; read it back."""
-    return CsvTable(origins.sparkSession, folder, schemas.ORIGINS).replace(origins)
+def export_origin_csv(origins: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Publish the registry as the CSV files of ``folder``, in place of an earlier export.
+
+    The files have fixed names, and each is replaced in one step once all are written. There are
+    never fewer than before, so none is left over and none has to be removed. While their number
+    stays the same, an origin stays in its file, and even a reader who comes in between sees it
+    once. Returns what the folder then reads back as.
+    """
+    spark, root = origins.sparkSession, filesystem.locate(origins.sparkSession, folder)
+    earlier = filter(None, map(_EXPORT_FILE.fullmatch, filesystem.names_in(root)))
+    n_files = max(1, -(-origins.count() // rows_per_file), *[int(name[1]) + 1 for name in earlier])
+    names = StructType.fromDDL(schemas.ORIGINS).names
+    file_no = F.pmod(F.hash("id"), F.lit(n_files))
+    with filesystem.drafts_folder(root) as drafts:
+        write_csv(origins.select(*names).repartitionById(n_files, file_no), f"{drafts}/rows")
+        written = filter(None, map(_WRITTEN_PART.match, filesystem.names_in(f"{drafts}/rows")))
+        parts = {int(part[1]): part.string for part in written}
+        for number in range(n_files):
+            target = f"{root}/origins-{number:05d}.csv"
+            if number in parts:
+                filesystem.move(f"{drafts}/rows/{parts[number]}", target)
+            else:
+                filesystem.write_whole(target, [f"{','.join(names)}\n".encode()], drafts)
+    return read_written_csv(spark, root, schemas.ORIGINS, pathGlobFilter="origins-*.csv")
 
 
 def read_country_list(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +123,24 @@ def read_country_list(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.COUNTRY_LIST)
 
 
+def read_external_csv(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[tuple[str, str]],
+    block_bytes: int = filesystem.BLOCK_BYTES,
+    **options,
+) -> DataFrame:
+    """Like ``read_csv`` for a file or a folder of files, but many tasks read a large file."""
+    listed = spark.read.format("binaryFile").load(str(path))
+    blocks = csv_blocks(listed.selectExpr("path", "path AS location"), "path", block_bytes)
+    records = blocks.select(
+        "records_before", F.posexplode(split_records(utf8_repaired(F.col("content"))))
+    )
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields)
+    typed = F.from_csv("col", schema, _strictly(options) | {"header": False})
+    return records.where("records_before + pos > 0").select(F.inline(F.array(typed)))
+
+
 def external_csv_table(
     spark: SparkSession,
     folder: str,
@@ -94,10 +151,10 @@ def external_csv_table(
 ) -> str:
     """Expose the CSV at ``<folder>/x<source_id>`` as a view typed by (name, type) pairs.
 
-    The file is read whenever the view is queried. Returns the name of the view.
+    The file is read whenever the view is queried. Returns the name of the view, which lasts as long
+    as the session; ``Publications.publish_csv`` makes one that stays.
     """
-    schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in fields])
-    rows = read_csv(spark, f"{str(folder).rstrip('/')}/x{source_id}", schema, **options)
+    rows = read_external_csv(spark, f"{str(folder).rstrip('/')}/x{source_id}", fields, **options)
     view = f"fdw{source_id}_{subsource_id}"
     rows.createOrReplaceTempView(view)
     return view

@@ -80,20 +80,27 @@ def load_features(
     reprojected.
     """
     names = [name for name, _ in attributes]
-    records = expand_rows(
-        for_reading(archives.withColumn("stem", stem("fname")), "origin_id", "stem"),
-        partial(_split_bundle, [name.upper().encode() for name in names]),
-        _RAW_RECORDS,
-    )
-    decoded = materialize(_decoded(records.repartition("origin_id", "gid"), attributes))
+    decoded = materialize(_decoded(archives, attributes))
     bundles = _bundle_report(decoded)
     sound = excluding(decoded.where("bundle IS NULL"), bundles.where("status != 'ok'"), "origin_id")
     features = sound.select("origin_id", "gid", "geom", F.lit(srid).alias("srid"), *names)
     return Layers(features, bundles)
 
 
-def _decoded(records: DataFrame, attributes: Sequence[tuple[str, str]]) -> DataFrame:
+def check_bundles(
+    archives: DataFrame, attributes: Sequence[tuple[str, str]] = PARCEL_ATTRIBUTES
+) -> DataFrame:
+    """The ``bundles`` that ``load_features`` would report, without keeping any geometry."""
+    return _bundle_report(_decoded(archives, attributes))
+
+
+def _decoded(archives: DataFrame, attributes: Sequence[tuple[str, str]]) -> DataFrame:
     """Records with ``geom`` and typed attributes; ``is_broken`` if any of them is unreadable."""
+    records = expand_rows(
+        for_reading(archives.withColumn("stem", stem("fname")), "origin_id", "stem"),
+        partial(_split_bundle, [name.upper().encode() for name, _ in attributes]),
+        _RAW_RECORDS,
+    ).repartition("origin_id", "gid")
     values = {"geom": shape_to_wkb("shape")}
     is_broken = F.isnotnull("shape") & F.isnull("geom")
     for i, (name, sql_type) in enumerate(attributes):
@@ -132,16 +139,17 @@ class _Refused(Exception):
 def _split_bundle(wanted: list[bytes], origin_id: int, name: str, content, location):
     """The raw records of one archive's layer, then one row with the verdict on its structure."""
     source = open_bytes(content, location)
-    status, members = "no_source", {}
+    status, members, parts = "no_source", {}, (f"{name}.shp", f"{name}.dbf")
     if source is not None:
         try:
             with source, zipfile.ZipFile(source) as archive:
                 for member, info in flat_members(archive):
-                    verify_member(archive, info)
+                    if member not in parts:
+                        verify_member(archive, info)
                     if member is not None:
                         members[member] = info
-                shp, dbf = (_open_part(archive, members, name, part) for part in ("shp", "dbf"))
-                for gid, (shape, cells) in enumerate(_live_records(shp, dbf, wanted), 1):
+                layer = _layer_records(archive, [members.get(part) for part in parts], wanted)
+                for gid, (shape, cells) in enumerate(layer, 1):
                     yield origin_id, gid, shape, cells, None
             status = "ok"
         except _Refused as refusal:
@@ -152,12 +160,22 @@ def _split_bundle(wanted: list[bytes], origin_id: int, name: str, content, locat
     yield origin_id, None, None, None, bundle
 
 
-def _open_part(archive: zipfile.ZipFile, members: dict, name: str, part: str):
-    if f"{name}.{part}" not in members:
-        raise _Refused(f"no_{part}")
-    info = members[f"{name}.{part}"]
+def _layer_records(archive: zipfile.ZipFile, parts: list, wanted: list[bytes]) -> Iterator[tuple]:
+    """The records of a .shp and a .dbf, each of which is inflated only once."""
     # The two parts are read in turns, so each takes large bites to keep the archive from seeking.
-    return io.BufferedReader(archive.open(info), min(info.file_size + 1, BLOCK_BYTES))
+    shp, dbf = (
+        info and io.BufferedReader(archive.open(info), min(info.file_size + 1, BLOCK_BYTES))
+        for info in parts
+    )
+    try:
+        if not (shp and dbf):
+            raise _Refused("no_dbf" if shp else "no_shp")
+        yield from _live_records(shp, dbf, wanted)
+    finally:
+        # A part's checksum is tested at its end, and a damaged archive outranks any other fault.
+        for part in filter(None, (shp, dbf)):
+            while part.read(1 << 16):
+                pass
 
 
 def _live_records(shp, dbf, wanted: list[bytes]) -> Iterator[tuple]:

@@ -33,6 +33,7 @@ class Tables:
     substitutes: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     upload_entries = _table("upload_entries", schemas.UPLOAD_ENTRIES)
+    earlier_entries = _table("earlier_entries", schemas.EARLIER_ENTRIES)
     upload_events = _table("upload_events", schemas.UPLOAD_EVENTS)
     auth_users = _table("auth_users", schemas.AUTH_USERS)
     donated_packs = _table("donated_packs", schemas.DONATED_PACKS)
