@@ -15,8 +15,8 @@ from packhouse import queries
 from packhouse.operators.store_checks import EMBARGO
 from packhouse.plans import donations, intake, jurisdictions, models, staging, upkeep
 from packhouse.plans.workspace import Workspace
-from packhouse.rules import StagingRules, UploadRules
-from packhouse.runtime import local_session
+from packhouse.rules import StagingRules
+from packhouse.runtime import CHECKPOINT_CLEANING, local_session, scratch_scope
 from packhouse.sources.csv_files import collect_registry_csvs, export_origin_csv
 from packhouse.sources.manifest_files import export_manifests
 from packhouse.sources.tables import Tables
@@ -44,11 +44,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
         return
     if spark is None:
-        spark = local_session() if args.local else SparkSession.builder.getOrCreate()
-    if args.command == "query":
-        _query(spark, args)
-    else:
-        args.job(Workspace(Tables(spark, args.tables), args.archive), args)
+        on_cluster = SparkSession.builder.config(map=CHECKPOINT_CLEANING)
+        spark = local_session() if args.local else on_cluster.getOrCreate()
+    with scratch_scope():
+        if args.command == "query":
+            _query(spark, args)
+        else:
+            args.job(Workspace(Tables(spark, args.tables), args.archive), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,15 +74,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _intake(workspace: Workspace, args: argparse.Namespace) -> None:
     """Refresh packs, hash and validate uploads, archive new content and register it."""
-    job = _intake_job(workspace, args, UploadRules(trust_file_times=not args.rehash))
-    archived, registered = job.run(_downloads(workspace, args))
+    archived, registered = _intake_job(workspace, args).run(_downloads(workspace, args))
     archived.copies.groupBy("action").count().show()
     print(f"{registered.origins.count()} origins registered")
+    if args.out:
+        _export(workspace, args)
 
 
 def _register(workspace: Workspace, args: argparse.Namespace) -> None:
     """Register uploads on the word of their manifests, without hashing or copying them."""
-    registered = _intake_job(workspace, args, UploadRules()).register_by_manifest()
+    registered = _intake_job(workspace, args).register_by_manifest()
     print(f"{registered.origins.count()} origins registered")
 
 
@@ -101,12 +104,31 @@ def _learn(workspace: Workspace, _: argparse.Namespace) -> None:
 
 def _stage(workspace: Workspace, args: argparse.Namespace) -> None:
     """Unpack and load all waiting parcel deliveries."""
-    staged = staging.stage_parcel_layers(workspace, _entries(workspace, args))
+    staged = staging.stage_parcel_layers(workspace, _entries(workspace, args), view=args.parcels)
     staged.failures.groupBy("reason").count().show()
     if args.out:
         staged.rows.write.parquet(args.out)
 
 
+def _load_described(workspace: Workspace, _: argparse.Namespace) -> None:
+    """Load the layers that pack descriptors declare from the store."""
+    loaded = staging.load_described_layers(workspace, workspace.inputs.pack_descriptors)
+    loaded.failures.groupBy("reason").count().show()
+
+
+def _publish(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Publish all parcels and addresses as lasting views, and rebuild the address register."""
+    staging.publish_parcels(workspace, args.parcels)
+    staging.publish_csv_deliveries(workspace, args.addresses)
+    print(f"{staging.build_address_register(workspace).count()} addresses in the register")
+
+
+def _sql(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Query the published views."""
+    workspace.publications.attach()
+    workspace.spark.sql(args.statement).show(truncate=60)
+
+
 def _repair(workspace: Workspace, args: argparse.Namespace) -> None:
     """Restore lost or damaged copies in the store."""
     repairs = upkeep.repair_content_store(workspace, _entries(workspace, args))
@@ -120,9 +142,9 @@ def _release(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _export(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Publish the registry as CSV."""
+    """Publish the registry as CSV, in place of the earlier export in that folder."""
     exported = export_origin_csv(workspace.origins.read(), args.out)
-    print(f"exported to {exported.inputFiles()[0].rpartition('/')[0]}")
+    print(f"{exported.count()} origins exported to {args.out}")
 
 
 def _manifests(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -138,12 +160,20 @@ def _jurisdictions(workspace: Workspace, args: argparse.Namespace) -> None:
     print(f"{loaded.where('is_new').count()} subdivisions added")
 
 
+def _prepare_trial(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Make a fresh trial copy of the hierarchy, to correct before a load."""
+    jurisdictions.snapshot_jurisdictions(workspace)
+    if args.correct:
+        sources = workspace.inputs.kb_statements, workspace.inputs.countries
+        jurisdictions.correct_trial_copy(workspace, *sources).groupBy("state").count().show()
+
+
 def _try_statements(workspace: Workspace, args: argparse.Namespace) -> None:
     """Derive subdivisions from the statements and load them into a trial copy."""
-    inputs = workspace.inputs
-    trial = jurisdictions.try_subdivisions_from_statements(
-        workspace, inputs.kb_statements, inputs.countries, args.countries
-    )
+    if not args.keep_copy:
+        jurisdictions.snapshot_jurisdictions(workspace)
+    sources = workspace.inputs.kb_statements, workspace.inputs.countries
+    trial = jurisdictions.load_into_trial_copy(workspace, *sources, args.countries)
     print(f"{trial.where('is_new').count()} subdivisions added to the trial copy")
 
 
@@ -153,11 +183,9 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     STREAMS[args.stream](workspace, feed).awaitTermination()
 
 
-def _intake_job(
-    workspace: Workspace, args: argparse.Namespace, rules: UploadRules
-) -> intake.Intake:
+def _intake_job(workspace: Workspace, args: argparse.Namespace) -> intake.Intake:
     steps = StagingRules(load_parcels=args.load_parcels)
-    return intake.Intake(workspace, _entries(workspace, args, args.user), args.user, rules, steps)
+    return intake.Intake(workspace, _entries(workspace, args, args.user), args.user, staging=steps)
 
 
 def _entries(workspace: Workspace, args: argparse.Namespace, user: str | None = None) -> DataFrame:
@@ -178,7 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    tables, uploads, sheets, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables, uploads, sheets, scope, view = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    view.add_argument("--parcels", default=staging.PARCELS_VIEW, help="the name of the parcel view")
     tables.add_argument("--tables", required=True, help="the folder of input tables")
     uploads.add_argument("--uploads", help="a real upload tree, in place of upload_entries")
     sheets.add_argument("--sheets", help="a folder of CSV files, in place of csv_downloads")
@@ -201,17 +232,24 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add_job("intake", _intake, uploads, sheets, scope)
-    run.add_argument("--rehash", action="store_true", help="also read files that look unchanged")
+    run.add_argument("--export", dest="out", metavar="FOLDER", help="then replace the CSV export")
     add_job("register", _register, uploads, scope)
     add_job("history", _history, sheets)
     add_job("learn", _learn)
-    add_job("stage", _stage, uploads).add_argument("--out", help="a new folder for all parcels")
+    add_job("stage", _stage, uploads, view).add_argument("--out", help="a new folder for parcels")
+    add_job("load-described", _load_described)
+    add_job("publish", _publish, view).add_argument("--addresses", default=staging.ADDRESSES_VIEW)
+    add_job("sql", _sql).add_argument("statement")
     add_job("repair", _repair, uploads)
     add_job("release", _release).add_argument("--embargo-days", type=int, default=EMBARGO.days)
     add_job("export", _export).add_argument("--out", required=True)
     add_job("manifests", _manifests).add_argument("--out", required=True)
     add_job("jurisdictions", _jurisdictions, sheets).add_argument("--country-list", metavar="CSV")
-    add_job("try-statements", _try_statements).add_argument("--countries", nargs="+")
+    prepare = add_job("prepare-trial", _prepare_trial)
+    prepare.add_argument("--correct", action="store_true", help="add countries and update names")
+    trial = add_job("try-statements", _try_statements)
+    trial.add_argument("--countries", nargs="+")
+    trial.add_argument("--keep-copy", action="store_true", help="load the trial copy as it stands")
     stream = add_job("stream", _stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--feed", required=True)

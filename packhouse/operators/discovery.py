@@ -1,19 +1,22 @@
 """From a listing of the upload tree to homes, packs and delivered files.
 
 ``entries`` has one row per file or folder: ``parent``, ``name``, ``isdir`` and whatever else is
-known of it. The tree is descended by joining each level's paths to the next one's parents, for
-all users at once. Every folder on the way needs a row of its own.
+known of it. Its few folder rows are set apart once, and the tree is descended on those by joining
+each level's paths to the next one's parents, for all users at once. Only then are the files joined
+in. Every folder on the way needs a row of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.names import extension, is_extension, path_of
 from packhouse.rules import DEFAULT_RULES, UNKNOWN_EXTENSION, UNTYPED, UploadRules
+from packhouse.runtime import ScratchTable
 from packhouse.skew import join_on_paths, lookup
 from packhouse.sources.content import BYTE_COLUMNS
 
@@ -102,6 +105,27 @@ def discover_packs(entries: DataFrame, roots: DataFrame, jurisdictions: DataFram
     )
 
 
+class Layout(NamedTuple):
+    """The ``folders`` of a listing, and the ``roots`` and ``packs`` that they make up."""
+
+    folders: DataFrame
+    roots: DataFrame
+    packs: DataFrame
+
+
+def resolve_layout(
+    entries: DataFrame,
+    jurisdictions: DataFrame,
+    user: str | None = None,
+    rules: UploadRules = DEFAULT_RULES,
+) -> Layout:
+    """The layout of every home, or of ``user``'s, from a single scan of the listing."""
+    rows = entries_of(entries, user, rules).where("isdir").select("parent", "name")
+    folders = ScratchTable(rows).rows.withColumn("isdir", F.lit(True))
+    roots = resolve_roots(folders, user, rules)
+    return Layout(folders, roots, discover_packs(folders, roots, jurisdictions))
+
+
 def pack_folders(
     entries: DataFrame,
     jurisdictions: DataFrame,
@@ -109,8 +133,7 @@ def pack_folders(
     rules: UploadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The pack folders of every home, or of ``user``'s."""
-    entries = entries_of(entries, user, rules)
-    return discover_packs(entries, resolve_roots(entries, user, rules), jurisdictions)
+    return resolve_layout(entries, jurisdictions, user, rules).packs
 
 
 def entries_of(
@@ -175,10 +198,15 @@ def delivered_files(
     ``read`` may reduce the entries' bytes to what is needed of them, such as a hash. It is
     applied ahead of all joins, so the bytes themselves are never shuffled.
     """
+    layout = resolve_layout(entries, jurisdictions, user, rules)
     entries = entries_of(entries, user, rules)
-    folders = delivery_folders(entries, pack_folders(entries, jurisdictions, user, rules))
-    files = entries if read is None else read(maybe_delivered(entries, rules))
-    return classify_files(list_pack_files(files.drop(*BYTE_COLUMNS), folders, rules), rules)
+    return files_in(layout, read(maybe_delivered(entries, rules)) if read else entries, rules)
+
+
+def files_in(layout: Layout, entries: DataFrame, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
+    """``delivered_files`` for a caller that has resolved the layout already."""
+    folders = delivery_folders(layout.folders, layout.packs)
+    return classify_files(list_pack_files(entries.drop(*BYTE_COLUMNS), folders, rules), rules)
 
 
 def _top_folders(entries: DataFrame, rules: UploadRules) -> DataFrame:

@@ -54,6 +54,18 @@ def points_in_parcels(points: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def grid_level(size: Column) -> Column:
+    """The finest level with cells of at least that size, for a row that has an extent."""
+    # Cells are never so fine that their numbers outgrow the precision of a double.
+    finest = F.greatest(*map(F.abs, ("min_x", "max_x", "min_y", "max_y"))) / 2**40
+    return F.ceil(F.log(_CELL_GROWTH, F.greatest(size, finest, F.lit(_FINEST_CELL)))).cast("int")
+
+
+def grid_cell(coordinate: Column | str, level: Column | str) -> Column:
+    """The number of the cell that holds a coordinate, in the grid of that level."""
+    return F.floor(F.try_divide(coordinate, F.pow(F.lit(_CELL_GROWTH), level)))
+
+
 def _preferred() -> Column:
     return F.max_by(F.struct(*_PARCEL), F.struct("origin_id", F.bitwise_not("gid")))
 
@@ -74,13 +86,6 @@ def _distinct_parcels(parcels: DataFrame) -> DataFrame:
 
 def _rings_with_levels(parcels: DataFrame) -> DataFrame:
     span = F.expr("greatest(max_x - min_x, max_y - min_y)")
-    # Cells are never so fine that their numbers outgrow the precision of a double.
-    finest = F.greatest(*map(F.abs, ("min_x", "max_x", "min_y", "max_y"))) / 2**40
-
-    def level(size: Column) -> Column:
-        size = F.greatest(F.least(size, span), finest, F.lit(_FINEST_CELL))
-        return F.ceil(F.log(_CELL_GROWTH, size)).cast("int")
-
     n_vertices = F.size("points") / 2
     climb = F.aggregate(
         _edge_starts(), F.lit(0.0), lambda total, i: total + F.abs(_edge(i)[3] - _edge(i)[1])
@@ -89,7 +94,7 @@ def _rings_with_levels(parcels: DataFrame) -> DataFrame:
     return (
         parcels.select(*_PARCEL, "n_copies", "digest", F.inline(polygon_rings("geom")))
         .where(span < float("inf"))
-        .withColumns({"level_x": level(span), "level_y": level(band)})
+        .withColumns({"level_x": grid_level(span), "level_y": grid_level(F.least(band, span))})
     )
 
 
@@ -133,7 +138,7 @@ def _bands(rings: DataFrame) -> DataFrame:
 
 
 def _cell(coordinate: Column | str, axis: str) -> Column:
-    return F.floor(F.try_divide(coordinate, F.pow(F.lit(_CELL_GROWTH), f"level_{axis}")))
+    return grid_cell(coordinate, f"level_{axis}")
 
 
 def _cells(low: Column | str, high: Column | str, axis: str) -> Column:

@@ -16,7 +16,8 @@ from packhouse.functions.csv_text import Field, parse_records
 from packhouse.functions.text import parse_as
 from packhouse.operators.sheets import current_downloads
 from packhouse.rules import COUNTRY_LEVEL, SUBDIVISION_LEVEL
-from packhouse.skew import lookup, lowest_per_key
+from packhouse.runtime import ScratchTable
+from packhouse.skew import lookup, lowest_per_key, only_wanted
 
 # The knowledge base's address for items, and the predicates that describe a place.
 ENTITY_PREFIX = "http://kb.example/entity/"
@@ -26,6 +27,7 @@ MAP_ID = "P402"
 DIALLING_CODE = "P473"
 CONTAINED_IN = "P131"
 LABEL = "label"
+_LANGUAGES = ("en", "es")
 
 FEED_FILE = r"(?:^|/)wdquery-([^/]+)\.csv\z"
 FEED_FIELDS = (
@@ -68,12 +70,13 @@ def subdivisions_from_triples(statements: DataFrame, countries: DataFrame) -> Da
     Several codes, labels or countries give several rows. Of several optional values the least
     as text is taken, before the joins, so these never multiply rows.
     """
+    # There is at most one such predicate per country. As literals they filter at the scan.
+    local_props = [row.local_prop for row in countries.select("local_prop").dropna().collect()]
+    statements = _about_coded_places(statements, [COUNTRY, MAP_ID, DIALLING_CODE, *local_props])
     labels = {
         lang: objects_of(statements.where(F.col("lang") == lang), LABEL, f"label_{lang}")
-        for lang in ("en", "es")
+        for lang in _LANGUAGES
     }
-    # There is at most one such predicate per country. As literals they filter at the scan.
-    local_props = [row.local_prop for row in countries.select("local_prop").dropna().collect()]
     local_ids = (
         statements.where(F.col("predicate").isin(local_props))
         .groupBy("subject", F.col("predicate").alias("local_prop"))
@@ -100,6 +103,17 @@ def subdivisions_from_triples(statements: DataFrame, countries: DataFrame) -> Da
     )
 
 
+def _about_coded_places(statements: DataFrame, predicates: list[str]) -> DataFrame:
+    """The codes, labels and other wanted statements of coded places, set apart once.
+
+    Few subjects are coded, so the rest of the dump is dropped at the scan and never shuffled.
+    """
+    predicate = F.col("predicate")
+    is_label = (predicate == LABEL) & F.col("lang").isin(*_LANGUAGES)
+    wanted = statements.where(predicate.isin(CODE, *predicates) | is_label)
+    return ScratchTable(only_wanted(wanted, statements.where(predicate == CODE), ["subject"])).rows
+
+
 def read_subdivision_csv(downloads: DataFrame) -> DataFrame:
     """The feed in the current per-country files, each record with its ``status``."""
     files = downloads.withColumn("country", F.regexp_extract("path", FEED_FILE, 1))
@@ -249,6 +263,19 @@ def subdivision_drift(jurisdictions: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def with_present_names(jurisdictions: DataFrame, drift: DataFrame) -> DataFrame:
+    """The rows in which ``subdivision_drift`` finds a name out of date, with it set right."""
+    names = ("name", "name_en")
+    offered = [
+        F.max(F.when(F.col("field") == name, F.col("source_value"))).alias(name) for name in names
+    ]
+    present = drift.where(F.col("field").isin(*names)).groupBy("osm_id").agg(
+        F.struct(*offered).alias("now")
+    )
+    corrected = {name: F.coalesce(f"now.{name}", name) for name in names}
+    return jurisdictions.join(present, "osm_id").withColumns(corrected).drop("now")
+
+
 def dropped_subdivision_items(
     statements: DataFrame, countries: DataFrame, jurisdictions: DataFrame
 ) -> DataFrame:

@@ -27,19 +27,19 @@ def unreached_uploads(
     entries: DataFrame, jurisdictions: DataFrame, rules: UploadRules = DEFAULT_RULES
 ) -> DataFrame:
     """The files below the homes that no intake lists, each with the ``reason``."""
-    roots = discovery.resolve_roots(entries, rules=rules)
-    packs = discovery.discover_packs(entries, roots, jurisdictions)
+    folders, roots, packs = discovery.resolve_layout(entries, jurisdictions, rules=rules)
+    packs = materialize(packs)
     stages = [
         roots.select("home"),
         roots.select("root"),
-        discovery.jurisdiction_folders(entries, roots, jurisdictions).select("jurisdiction_path"),
+        discovery.jurisdiction_folders(folders, roots, jurisdictions).select("jurisdiction_path"),
         packs.select("pack_path"),
     ]
     landmarks = reduce(
         DataFrame.union,
         [paths.toDF("path").withColumn("stage", F.lit(i)) for i, paths in enumerate(stages, 1)],
     )
-    listed = discovery.delivery_folders(entries, packs).selectExpr("fpath AS parent")
+    listed = discovery.delivery_folders(folders, packs).selectExpr("fpath AS parent")
     unseen = entries.where(
         ~F.col("isdir")
         & F.col("parent").startswith(f"{rules.base}/")
@@ -149,6 +149,35 @@ def uploads_since_registration(origins: DataFrame, entries: DataFrame) -> DataFr
     )
 
 
+def changed_uploads(earlier: DataFrame, entries: DataFrame) -> DataFrame:
+    """The files that were ``added``, ``removed`` or ``changed`` between two listings of a tree.
+
+    Only those that are there now are read, for their ``hash``. Bytes replaced at the same size and
+    time go unnoticed here, which is why an intake hashes every file.
+    """
+
+    def files(listing: DataFrame, age: str) -> DataFrame:
+        return listing.where("NOT isdir").selectExpr(*place, f"struct(size, modification) AS {age}")
+
+    place = ["parent", "name"]
+    compared = join_on_paths(files(earlier, "old"), files(entries, "new"), place, "full")
+    changes = materialize(compared.where("old IS DISTINCT FROM new"))
+    wanted = changes.where("new IS NOT NULL")
+    candidates = only_wanted(entries.where("NOT isdir"), wanted, place)
+    to_read = join_on_paths(candidates, wanted, place, "left_semi")
+    hashes = hash_files(to_read).select(*place, "hash")
+    return join_on_paths(changes, hashes, place, "left").selectExpr(
+        *place,
+        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change",
+        *[
+            f"{age}.{fact} AS {age}_{fact}"
+            for fact in ("size", "modification")
+            for age in ("old", "new")
+        ],
+        "hash",
+    )
+
+
 def clearable_pack_folders(
     entries: DataFrame,
     packs: DataFrame,
@@ -160,12 +189,17 @@ def clearable_pack_folders(
 
     Every file below it counts, also one that the intake refuses or never sees; only manifests and
     notes do not. A file is safe if its content is registered and some store file has its bytes.
+    A folder that could not be listed counts as one file at risk, as nobody knows what it holds.
     """
     files = discovery.maybe_delivered(entries, rules).where("NOT isdir")
+    files = hash_files(files).select("parent", "size", "hash")
+    if "is_unlisted" in entries.columns:
+        unknown = entries.where("is_unlisted").select(path_of().alias("parent"))
+        files = files.unionByName(unknown, allowMissingColumns=True)
     kept = hash_files(store_files).selectExpr("hash", "true AS is_safe").distinct()
     safe = kept.join(registered_hashes(origins), "hash", "left_semi")
     by_folder = (
-        lookup(hash_files(files), safe, "hash")
+        lookup(files, safe, "hash")
         .groupBy("parent")
         .agg(
             F.expr("count(*) AS n_files"),

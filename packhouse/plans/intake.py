@@ -21,6 +21,7 @@ from packhouse.plans.workspace import Workspace
 from packhouse.rules import DEFAULT_RULES, DEFAULT_STAGING, StagingRules, UploadRules
 from packhouse.runtime import concurrently, materialize, materialize_counting
 from packhouse.sources.content import attach_bytes
+from packhouse.sources.csv_files import export_origin_csv
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tree import scan_tree
 
@@ -81,23 +82,15 @@ class Intake:
         archived = self.archive(hashed, self.workspace.store)
         return archived, self.register(archived.files)
 
+    def run_and_export(self, downloads: DataFrame, folder: str) -> DataFrame:
+        """``run``, then replace the registry's CSV export in ``folder``, and read that back."""
+        self.run(downloads)
+        return export_origin_csv(self.workspace.origins.read(), folder)
+
     def hash_uploads(self) -> DataFrame:
-        """Hash the delivered files, once for all the steps that follow.
-
-        A run over all of a real tree keeps its result in the table ``upload_hashes``. Later runs
-        then read only new and changed files, unless the rules say not to trust file times.
-        """
-        kept = self.workspace.table("upload_hashes")
-        is_real_tree = "location" in self.entries.columns
-        may_reuse = is_real_tree and self.rules.trust_file_times and kept.live_folders()
-        hashed = checksums.hash_deliveries(
-            self.entries,
-            self.workspace.jurisdictions.read(),
-            self.user,
-            self.rules,
-            earlier=kept.read() if may_reuse else None,
-        )
-        return kept.replace(hashed) if is_real_tree and self.user is None else materialize(hashed)
+        """Hash every delivered file, once for all the steps that follow."""
+        places = self.workspace.jurisdictions.read()
+        return materialize(checksums.hash_deliveries(self.entries, places, self.user, self.rules))
 
     def write_manifests(self, hashed: DataFrame) -> DataFrame:
         """Renew the manifests of the hashed folders, which are kept apart from the uploads."""
@@ -121,8 +114,10 @@ class Intake:
     def register(self, files: DataFrame) -> Registered:
         """Register the new content of valid files, then plan staging for all that lack it."""
         origins = self.workspace.origins
-        rows = registry.register_origins(origins.read(), files, self.staging.database)
-        added = origins.append(rows)
+        version = origins.version()
+        new_files = registry.unregistered_files(files, origins.read())
+        rows = registry.register_origins(new_files, origins.highest(), self.staging.database)
+        added = origins.append(rows, after=version)
         steps, counts = concurrently(
             self.workspace.spark,
             lambda: record_staging_steps(self.workspace, self.staging),
@@ -141,7 +136,7 @@ class Intake:
             workspace.inputs.auth_users,
             workspace.donated_packs.read(),
         )
-        return self.register(files.where("is_valid"))
+        return self.register(files)
 
 
 def _copy_to_store(new_files: DataFrame, entries: DataFrame, store: ContentStore) -> Archived:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from packhouse import schemas
 from packhouse.operators import sheets, subdivisions
 from packhouse.plans.workspace import Workspace
+from packhouse.rules import COUNTRY_LEVEL
 from packhouse.runtime import concurrently, materialize
 from packhouse.sources.csv_files import CsvTable, read_country_list
 from packhouse.sources.versioned import Table
@@ -57,34 +58,66 @@ def load_subdivision_files(
     return hierarchy
 
 
+def trial_copy(workspace: Workspace) -> Table:
+    """The copy of the hierarchy that loads are tried on. Any write to it is a correction."""
+    return workspace.table("trial_jurisdictions", schemas.JURISDICTIONS, keys=["osm_id"])
+
+
 def snapshot_jurisdictions(workspace: Workspace) -> Table:
-    """Make the table ``trial_jurisdictions`` a fresh copy of the hierarchy, to try a load on."""
-    trial = workspace.table("trial_jurisdictions", schemas.JURISDICTIONS)
+    """Make the ``trial_copy`` a fresh copy of the hierarchy, which discards its corrections."""
+    trial = trial_copy(workspace)
     trial.replace(workspace.jurisdictions.read())
     return trial
 
 
-def try_subdivisions_from_statements(
+def correct_trial_copy(
+    workspace: Workspace, statements: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Add the missing countries to the trial copy, and give its subdivisions their present names.
+
+    Returns the ``osm_id`` and ``state`` of the rows written: ``country_added`` or ``corrected``.
+    """
+    trial = trial_copy(workspace)
+    before = trial.read()
+    feed = subdivisions.subdivisions_from_triples(statements, countries)
+    renamed = subdivisions.with_present_names(before, subdivisions.subdivision_drift(before, feed))
+    added = subdivisions.new_jurisdictions(before, subdivisions.country_jurisdictions(countries))
+    return trial.upsert(renamed.unionByName(added)).selectExpr(
+        "osm_id", f"if(admin_level = {COUNTRY_LEVEL}, 'country_added', 'corrected') AS state"
+    )
+
+
+def load_into_trial_copy(
     workspace: Workspace,
     statements: DataFrame,
     countries: DataFrame,
     only: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Derive subdivisions, for all countries or ``only`` some, and load them into a trial copy.
+    """Derive subdivisions, of all countries or ``only`` some, into the trial copy as it stands.
 
     They pass through one CSV folder per country under ``subdivision_feed``, so what each country
     signs off is exactly what was loaded. Returns the whole trial copy.
     """
+    trial = trial_copy(workspace)
+    if not trial.version():
+        raise FileNotFoundError("no trial copy has been prepared")
     if only is not None:
         countries = countries.where(F.col("abbrev").isin(list(only)))
     files = CsvTable(
         workspace.spark, workspace.folder("subdivision_feed"), schemas.SUBDIVISION_FEED, ["country"]
     )
-    trial, feed = concurrently(
-        workspace.spark,
-        lambda: snapshot_jurisdictions(workspace),
-        lambda: files.replace(subdivisions.subdivisions_from_triples(statements, countries)),
-    )
+    feed = files.replace(subdivisions.subdivisions_from_triples(statements, countries))
     # A folder name cannot tell an empty code from a null one, and no country has a null one.
     screened = subdivisions.screen_feed(feed.fillna({"country": ""}), trial.read())
     return append_jurisdictions(trial, subdivisions.normalize_subdivisions(screened))
+
+
+def try_subdivisions_from_statements(
+    workspace: Workspace,
+    statements: DataFrame,
+    countries: DataFrame,
+    only: Iterable[str] | None = None,
+) -> DataFrame:
+    """``load_into_trial_copy``, on a fresh copy."""
+    snapshot_jurisdictions(workspace)
+    return load_into_trial_copy(workspace, statements, countries, only)

@@ -6,16 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from packhouse.operators import loading, staging
+from packhouse import schemas
+from packhouse.operators import addresses, described_layers, descriptors, loading, staging
 from packhouse.operators.registry import open_origins
 from packhouse.plans.workspace import Workspace
 from packhouse.rules import ADDRESSES, DEFAULT_SRID, DEFAULT_STAGING, PARCEL_STAGING, StagingRules
-from packhouse.runtime import concurrently
+from packhouse.runtime import ScratchTable, concurrently
 from packhouse.sources import shapefiles, zip_files
 from packhouse.sources.zip_files import Loaded
 
-PARCELS_VIEW = "all_parcels"
-ADDRESSES_VIEW = "all_addresses"
+PARCELS_VIEW = "vw0_union1"
+ADDRESSES_VIEW = "addresses"
 
 
 def record_staging_steps(workspace: Workspace, rules: StagingRules = DEFAULT_STAGING) -> DataFrame:
@@ -25,7 +26,10 @@ def record_staging_steps(workspace: Workspace, rules: StagingRules = DEFAULT_STA
 
 
 def stage_parcel_layers(
-    workspace: Workspace, entries: DataFrame, rules: StagingRules = PARCEL_STAGING
+    workspace: Workspace,
+    entries: DataFrame,
+    rules: StagingRules = PARCEL_STAGING,
+    view: str = PARCELS_VIEW,
 ) -> Loaded:
     """Plan, unpack and load every waiting parcel delivery, then publish all parcels as one layer.
 
@@ -44,16 +48,19 @@ def stage_parcel_layers(
         lambda: loaded.append(layers.features),
         lambda: workspace.table("staging_failures").replace(failed),
     )
-    return Loaded(publish_parcels(workspace), failures)
+    return Loaded(publish_parcels(workspace, view), failures)
 
 
-def publish_parcels(workspace: Workspace) -> DataFrame:
-    """Publish the union of all loaded parcel layers as the view ``all_parcels``, and return it."""
-    union = staging.union_staged(
+def all_parcels(workspace: Workspace) -> DataFrame:
+    """The union of all loaded parcel layers."""
+    return staging.union_staged(
         workspace.staged_features.read(), workspace.origins.read(), workspace.loaded_features.read()
     )
-    union.createOrReplaceTempView(PARCELS_VIEW)
-    return union
+
+
+def publish_parcels(workspace: Workspace, view: str = PARCELS_VIEW) -> DataFrame:
+    """Publish ``all_parcels`` as a lasting view, and return it."""
+    return workspace.publications.publish(view, all_parcels(workspace))
 
 
 def unzip_archives(workspace: Workspace, entries: DataFrame) -> Loaded:
@@ -84,16 +91,49 @@ def publish_csv_deliveries(
     ctype: str = ADDRESSES,
     fields: Sequence[tuple[str, str]] = loading.ADDRESS_FIELDS,
 ) -> DataFrame:
-    """Expose the archived CSVs of a content type as one view, typed by (name, type) pairs.
+    """Publish the archived CSVs of a content type as a lasting view, typed by (name, type) pairs.
 
     The view has the good records. All records are returned, each with its ``status``.
     """
     origins = open_origins(workspace.origins.read(), "csv")
     records = loading.load_csv_records(origins, workspace.copies_of(origins), ctype, fields)
-    records.where("status = 'ok'").drop("status").createOrReplaceTempView(view)
+    records = ScratchTable(records).rows
+    workspace.publications.publish(view, records.where("status = 'ok'").drop("status"))
     return records
 
 
+def build_address_register(workspace: Workspace, srid: int = DEFAULT_SRID) -> DataFrame:
+    """Rebuild the table ``address_register`` from the address files and the parcels in ``srid``."""
+    origins = workspace.origins.read()
+    points = loading.load_csv_records(origins, workspace.copies_of(open_origins(origins, "csv")))
+    parcels = staging.staged_parcels(
+        workspace.staged_features.read(), origins, workspace.loaded_features.read()
+    )
+    register = addresses.address_register(points, parcels.where(parcels["srid"] == srid), origins)
+    return workspace.table("address_register").replace(register)
+
+
+def load_described_layers(workspace: Workspace, notes: DataFrame) -> Loaded:
+    """Load the layers that pack descriptors declare, from the store, into ``described_features``.
+
+    New layers are appended in one commit, and none is loaded twice. The others are listed in
+    ``described_failures`` and tried again by the next run. Returns both tables.
+    """
+    table = workspace.table("described_features", schemas.DESCRIBED_FEATURES)
+    origins, version = workspace.origins.read(), table.version()
+    done = table.read().select("doc_id", "layer").distinct()
+    declared = descriptors.descriptor_layer_sources(notes, origins)
+    waiting = ScratchTable(declared.join(done, done.columns, "left_anti")).rows
+    stored = workspace.store.files(needed=waiting.selectExpr("file AS name"))
+    loaded = described_layers.load_layers(waiting, origins, stored)
+    _, failures = concurrently(
+        workspace.spark,
+        lambda: table.append(loaded.rows, after=version),
+        lambda: workspace.table("described_failures").replace(loaded.failures),
+    )
+    return Loaded(table.read(), failures)
+
+
 def _publish(workspace: Workspace, kind: str, loaded: Loaded) -> Loaded:
     rows, failures = concurrently(
         workspace.spark,

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from packhouse import schemas
 from packhouse.operators.registry import expected_copies
 from packhouse.runtime import scratch_folder
+from packhouse.sources.publications import Publications
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tables import Source, Tables
 from packhouse.sources.versioned import Table
@@ -73,7 +74,8 @@ class Workspace:
 
     @cached_property
     def origins(self) -> Table:
-        return self._continued("origins", schemas.ORIGINS, "id")
+        initial, folder = self.inputs.if_present("origins"), self.folder("tables/origins")
+        return Table(self.spark, folder, schemas.ORIGINS, initial, keys=["id"], rising="id")
 
     @cached_property
     def donated_packs(self) -> Table:
@@ -116,5 +118,10 @@ class Workspace:
         """The permanent home of content whose embargo is over."""
         return ContentStore(self.spark, self.folder("repository"))
 
+    @cached_property
+    def publications(self) -> Publications:
+        """The views that the jobs publish for others."""
+        return Publications(self.spark, self.folder("published"))
+
     def _continued(self, name: str, schema: str, *keys: str) -> Table:
         return self.table(name, schema, keys, self.inputs.if_present(name))

@@ -14,6 +14,7 @@ from packhouse.plans.workspace import Workspace
 from packhouse.queries.common import validated_files
 from packhouse.rules import PARCEL_STAGING
 from packhouse.sources.content import hash_files
+from packhouse.sources.csv_files import export_origin_csv
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tables import Source, Tables
 
@@ -30,6 +31,17 @@ def intake_run(spark: SparkSession, source: Source, user: str | None = None) ->
     return registered.origins.select(*_NEW_ORIGIN, *upload, "is_valid", "is_open")
 
 
+def intake_and_export(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Export the registry, run the intake and export again; what the one export path then holds."""
+    intake = _trial_intake(spark, source)
+    workspace = intake.workspace
+    folder, last_old_id = folder or workspace.folder("export"), workspace.origins.highest()
+    export_origin_csv(workspace.origins.read(), folder)
+    exported = intake.run_and_export(workspace.inputs.csv_downloads, folder)
+    old_id = F.when(F.col("id") <= last_old_id, F.col("id")).alias("old_id")
+    return exported.select(old_id, *_NEW_ORIGIN, "fmeta.size", "is_valid", "is_open")
+
+
 def resume_stopped_intake(spark: SparkSession, source: Source) -> DataFrame:
     """Finish an intake that stopped while copying; what became of each copy that it needed."""
     intake = _trial_intake(spark, source)

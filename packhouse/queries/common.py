@@ -19,12 +19,20 @@ def hashed_files(tables: Tables) -> DataFrame:
     return checksums.hash_deliveries(tables.upload_entries, tables.jurisdictions)
 
 
-def validated_files(tables: Tables) -> DataFrame:
+def validated_files(tables: Tables, layout: discovery.Layout | None = None) -> DataFrame:
     """Every delivered file with its declared hash and full verdict."""
-    files, manifest = delivered_files(tables), checksums.read_manifests(tables.upload_entries)
+    entries = tables.upload_entries
+    layout = layout or discovery.resolve_layout(entries, tables.jurisdictions)
+    files, manifest = discovery.files_in(layout, entries), checksums.read_manifests(entries)
     return validation.validate_files(files, manifest, tables.auth_users, tables.donated_packs)
 
 
+def all_features(tables: Tables) -> DataFrame:
+    """The features of every loaded layer, whatever has become of its origin."""
+    loaded = tables.if_present("loaded_features")
+    return tables.staged_features if loaded is None else tables.staged_features.unionByName(loaded)
+
+
 def with_hex_geometry(features: DataFrame) -> DataFrame:
     """Show ``geom`` as ``geom_hex``, the text form of WKB that GIS tools read."""
     return features.withColumn("geom", F.lower(F.hex("geom"))).withColumnRenamed("geom", "geom_hex")

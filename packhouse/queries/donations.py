@@ -47,4 +47,5 @@ def flatten_descriptors(spark: SparkSession, source: Source) -> DataFrame:
 def descriptor_layer_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The registered file behind each layer that a pack descriptor declares."""
     tables = Tables.of(spark, source)
-    return descriptors.descriptor_layer_sources(tables.pack_descriptors, tables.origins)
+    sources = descriptors.descriptor_layer_sources(tables.pack_descriptors, tables.origins)
+    return sources.drop("srid")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.operators import discovery, holdings, registry, sheets
+from packhouse.operators import discovery, holdings, integrity, registry, sheets
 from packhouse.plans import models
 from packhouse.plans.workspace import Workspace
-from packhouse.queries.common import validated_files
+from packhouse.queries.common import all_features, validated_files
 from packhouse.runtime import scratch_folder
 from packhouse.sources.csv_files import export_origin_csv
 from packhouse.sources.tables import Source, Tables
@@ -40,9 +40,22 @@ def registry_summary(spark: SparkSession, source: Source) -> DataFrame:
 def pack_delivery_status(spark: SparkSession, source: Source) -> DataFrame:
     """How far each donation has come from acceptance through upload to registration."""
     tables = Tables.of(spark, source)
-    packs = discovery.pack_folders(tables.upload_entries, tables.jurisdictions)
-    files = validated_files(tables)
-    return holdings.pack_delivery_status(tables.donated_packs, packs, files, tables.origins)
+    layout = discovery.resolve_layout(tables.upload_entries, tables.jurisdictions)
+    files = validated_files(tables, layout)
+    return holdings.pack_delivery_status(tables.donated_packs, layout.packs, files, tables.origins)
+
+
+def audit_registry_links(spark: SparkSession, source: Source) -> DataFrame:
+    """The broken keys and references among layers, origins, packs, donors, users and places."""
+    tables = Tables.of(spark, source)
+    return integrity.audit_registry_links(
+        tables.origins,
+        tables.donated_packs,
+        tables.jurisdictions,
+        tables.auth_users,
+        sheets.latest_donors(sheets.current_donor_records(tables.csv_downloads)),
+        all_features(tables),
+    )
 
 
 def file_versions(spark: SparkSession, source: Source) -> DataFrame:

@@ -62,6 +62,25 @@ def load_jurisdictions_from_statements(
     )
 
 
+def load_into_corrected_copy(spark: SparkSession, source: Source) -> DataFrame:
+    """Prepare a trial copy, correct it, and load derived subdivisions into it; that copy."""
+    workspace = Workspace.trial(spark, source)
+    sources = workspace.inputs.kb_statements, workspace.inputs.countries
+    trial = jurisdiction_jobs.snapshot_jurisdictions(workspace)
+    corrected = jurisdiction_jobs.correct_trial_copy(workspace, *sources)
+    loaded = jurisdiction_jobs.load_into_trial_copy(workspace, *sources).where("is_new")
+    states = corrected.union(loaded.selectExpr("osm_id", "'loaded'"))
+    names = ("abbrev", "isolabel_ext", "name", "name_en")
+    return (
+        trial.read()
+        .join(states, "osm_id", "left")
+        .select(
+            "osm_id", "jurisd_base_id", *names, "wikidata_id", "admin_level", "parent_id", "state"
+        )
+        .fillna({"state": "kept"})
+    )
+
+
 def jurisdiction_subtree(
     spark: SparkSession, source: Source, countries: Iterable[str] | None = None
 ) -> DataFrame:

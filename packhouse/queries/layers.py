@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.operators import layers, loading, other_formats, spatial, staging
+from packhouse.operators import layers, loading, other_formats, overlaps, spatial, staging
 from packhouse.plans import staging as staging_jobs
 from packhouse.plans.workspace import Workspace
-from packhouse.queries.common import with_hex_geometry
+from packhouse.queries.common import all_features, with_hex_geometry
 from packhouse.rules import DEFAULT_SRID, PARCEL_STAGING
+from packhouse.runtime import concurrently
 from packhouse.sources import shapefiles
+from packhouse.sources.publications import Publications
 from packhouse.sources.tables import Source, Tables
 
 
@@ -43,7 +45,7 @@ def check_shapefile_bundles(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the shapefile of each accepted zip will load, and if not why."""
     tables = Tables.of(spark, source)
     archives = staging.zipped_uploads(tables.origins, tables.upload_entries)
-    return shapefiles.load_features(archives).bundles
+    return shapefiles.check_bundles(archives)
 
 
 def load_shapefile_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +67,7 @@ def load_address_csvs(spark: SparkSession, source: Source) -> DataFrame:
 
 def union_staged_parcels(spark: SparkSession, source: Source) -> DataFrame:
     """The parcel layers loaded so far as one, each feature tagged with its origin."""
-    return with_hex_geometry(staging_jobs.publish_parcels(Workspace.trial(spark, source)))
+    return with_hex_geometry(staging_jobs.all_parcels(Workspace.trial(spark, source)))
 
 
 def stage_parcel_layers(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,16 +79,16 @@ def stage_parcel_layers(spark: SparkSession, source: Source) -> DataFrame:
 
 def layer_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The metadata sheet of each loaded layer: counts, extent and area."""
-    return layers.layer_profiles(_all_features(Tables.of(spark, source)))
+    return layers.layer_profiles(all_features(Tables.of(spark, source)))
 
 
 def layer_novelty(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each loaded layer is new, and how much repeats or contradicts earlier ones."""
-    return layers.layer_novelty(_all_features(Tables.of(spark, source)))
+    return layers.layer_novelty(all_features(Tables.of(spark, source)))
 
 
 def profile_other_formats(spark: SparkSession, source: Source) -> DataFrame:
-    """The metadata sheet of accepted rar, dwg, pbf and kmz deliveries."""
+    """Integrity and version of accepted rar, dwg, pbf and kmz files; what each kmz holds."""
     tables = Tables.of(spark, source)
     return other_formats.profile_other_formats(tables.origins, tables.store_files)
 
@@ -95,14 +97,57 @@ def addresses_in_parcels(spark: SparkSession, source: Source) -> DataFrame:
     """The donated parcels in which each donated address lies."""
     tables = Tables.of(spark, source)
     addresses = loading.load_csv_records(tables.origins, tables.store_files)
-    loaded = tables.if_present("loaded_features")
-    parcels = staging.staged_parcels(tables.staged_features, tables.origins, loaded)
-    return spatial.points_in_parcels(
-        addresses.select("origin_id", "record_no", "x", "y"),
-        parcels.where(F.col("srid") == DEFAULT_SRID),
-    ).drop("x", "y")
+    points = addresses.select("origin_id", "record_no", "x", "y")
+    return spatial.points_in_parcels(points, _parcels(tables)).drop("x", "y")
+
+
+def overlapping_parcels(
+    spark: SparkSession, source: Source, min_area: float = overlaps.MIN_AREA
+) -> DataFrame:
+    """How many other parcels claim some of each parcel's ground with different boundaries."""
+    found = overlaps.overlapping_parcels(_parcels(Tables.of(spark, source)), min_area)
+    return found.withColumnRenamed("origin_id", "gid_prefix")
+
+
+def build_address_register(spark: SparkSession, source: Source) -> DataFrame:
+    """One list of addresses per jurisdiction, each with one position and its source."""
+    return staging_jobs.build_address_register(Workspace.trial(spark, source))
 
 
-def _all_features(tables: Tables) -> DataFrame:
+def load_described_layers(spark: SparkSession, source: Source) -> DataFrame:
+    """The features of every layer that a pack descriptor declares, loaded from the store."""
+    workspace = Workspace.trial(spark, source)
+    loaded = staging_jobs.load_described_layers(workspace, workspace.inputs.pack_descriptors)
+    return with_hex_geometry(loaded.rows)
+
+
+def publish_lasting_views(
+    spark: SparkSession,
+    source: Source,
+    parcels_view: str = staging_jobs.PARCELS_VIEW,
+    addresses_view: str = staging_jobs.ADDRESSES_VIEW,
+) -> DataFrame:
+    """Publish all parcels and addresses under two names; what a new session reads by those."""
+    workspace = Workspace.trial(spark, source)
+    concurrently(
+        spark,
+        lambda: staging_jobs.publish_parcels(workspace, parcels_view),
+        lambda: staging_jobs.publish_csv_deliveries(workspace, addresses_view),
+    )
+    published = Publications(spark.newSession(), workspace.publications.folder)
+    parcels, addresses = (
+        published.read(name).withColumn("view_name", F.lit(name))
+        for name in (parcels_view, addresses_view)
+    )
+    return (
+        with_hex_geometry(parcels)
+        .withColumnsRenamed({"gid_prefix": "origin_id", "num": "house_number"})
+        .unionByName(addresses, allowMissingColumns=True)
+        .select("view_name", "origin_id", "gid", "street", "house_number", "geom_hex", "x", "y")
+    )
+
+
+def _parcels(tables: Tables) -> DataFrame:
     loaded = tables.if_present("loaded_features")
-    return tables.staged_features if loaded is None else tables.staged_features.unionByName(loaded)
+    parcels = staging.staged_parcels(tables.staged_features, tables.origins, loaded)
+    return parcels.where(F.col("srid") == DEFAULT_SRID)

@@ -120,6 +120,12 @@ def uploads_since_registration(spark: SparkSession, source: Source) -> DataFrame
     return upload_checks.uploads_since_registration(tables.origins, tables.upload_entries)
 
 
+def changed_uploads(spark: SparkSession, source: Source) -> DataFrame:
+    """The files added, removed or changed since the earlier listing, with the new hashes."""
+    tables = Tables.of(spark, source)
+    return upload_checks.changed_uploads(tables.earlier_entries, tables.upload_entries)
+
+
 def clearable_pack_folders(spark: SparkSession, source: Source) -> DataFrame:
     """Which pack folders hold nothing that the archive does not have intact."""
     tables = Tables.of(spark, source)

@@ -1,10 +1,12 @@
 """Declared schemas. Nothing that the library reads from outside has its types inferred."""
 
-UPLOAD_ENTRIES = """
+EARLIER_ENTRIES = """
     parent string, name string, isdir boolean, size bigint, modification timestamp,
-    owner_name string, content binary
+    owner_name string
 """
 
+UPLOAD_ENTRIES = f"{EARLIER_ENTRIES}, content binary"
+
 UPLOAD_EVENTS = """
     event_id bigint, uploaded_at timestamp, received_at timestamp, username string,
     jurisd_osm_id bigint, pack_id bigint, ctype string, fpath string, fname string,
@@ -41,6 +43,10 @@ STAGED_FEATURES = """
     ref string, street string, num string, area double
 """
 
+DESCRIBED_FEATURES = """
+    doc_id bigint, layer string, gid bigint, origin_id bigint, geom binary, srid int, ref string
+"""
+
 PACK_DESCRIPTORS = "doc_id bigint, pack_id bigint, body string"
 
 CSV_DOWNLOADS = "download_id bigint, path string, fetched_at timestamp, body string"

@@ -265,7 +265,12 @@ def pack_descriptors():
         '\n {"files": [{"file": "\\u00e9\\n"}], "layers": ["a"]} ',
         '{"files": "[1]", "layers": "{}"}',
     ]
-    return [{"doc_id": i, "pack_id": 1, "body": body} for i, body in enumerate(bodies)]
+    names = [file["name"] for file in store_files()]
+    srids = [4326, "4326", 4326.5, 2**31, None]
+    layers = {f"layer {i}": {"file": i // 2, "srid": srids[i % 5]} for i in range(2 * len(names))}
+    files = [{"p": p, "file": name} for p, name in enumerate(names)]
+    loadable = {"doc_id": -1, "pack_id": 2, "body": json.dumps({"files": files, "layers": layers})}
+    return [loadable] + [{"doc_id": i, "pack_id": 1, "body": body} for i, body in enumerate(bodies)]
 
 
 def csv_downloads():
@@ -374,6 +379,20 @@ def upload_events():
     return rows[:5] + rows[7:] + rows[:7]
 
 
+def earlier_entries():
+    differences = [
+        {},
+        {"size": 77},
+        {"modification": SOME_TIME.replace(microsecond=1)},
+        {"isdir": True},
+        {"isdir": False},
+    ]
+    rows = [entry | differences[i % 6] for i, entry in enumerate(upload_entries()) if i % 6 < 5]
+    return rows + [
+        entry | {"name": entry["name"].upper() + " "} for entry in upload_entries()[5::6]
+    ]
+
+
 def tables():
     countries = [
         ("BR", 1, 155, "ACTIVE", "P9"),
@@ -389,6 +408,7 @@ def tables():
     ]
     return {
         "upload_entries": upload_entries(),
+        "earlier_entries": earlier_entries(),
         "upload_events": upload_events(),
         "auth_users": [{"username": name} for name in ("ana", "bo", "cy", "ghost", "loose.txt")],
         "donated_packs": [

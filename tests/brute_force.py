@@ -2,12 +2,13 @@
 
 import io
 import json
+import re
 import struct
 import zipfile
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from packhouse.queries import plain_sql
 from tests.geodata import wkb_of
@@ -190,21 +191,67 @@ def load_geojson_features(folder):
         content = store.get(f"{row['fhash']}.{row['fmeta']['ext']}")
         if content is None or sha256(content) != row["fhash"]:
             continue
+        rows += [{"origin_id": row["id"]} | feature for feature in read_collection(content)]
+    return rows
+
+
+def read_collection(content):
+    try:
+        features = json.loads(content.decode())["features"]
+    except (ValueError, KeyError, TypeError):
+        return
+    for gid, feature in enumerate(features if isinstance(features, list) else [], 1):
+        geometry = (feature or {}).get("geometry") or {}
         try:
-            features = json.loads(content.decode())["features"]
-        except (ValueError, KeyError, TypeError):
-            continue
-        for gid, feature in enumerate(features if isinstance(features, list) else [], 1):
-            geometry = (feature or {}).get("geometry") or {}
-            try:
-                geom_hex = wkb_of(geometry["type"], geometry["coordinates"]).hex()
-            except (KeyError, TypeError, ValueError, struct.error):
-                geom_hex = None
-            ref = ((feature or {}).get("properties") or {}).get("ref")
-            rows.append(
-                {"origin_id": row["id"], "gid": gid, "geom_type": geometry.get("type")}
-                | {"geom_hex": geom_hex, "srid": 31983, "ref": ref}
-            )
+            geom_hex = wkb_of(geometry["type"], geometry["coordinates"]).hex()
+        except (KeyError, TypeError, ValueError, struct.error):
+            geom_hex = None
+        ref = ((feature or {}).get("properties") or {}).get("ref")
+        kind = geometry.get("type")
+        yield {"gid": gid, "geom_type": kind, "geom_hex": geom_hex, "srid": 31983, "ref": ref}
+
+
+def load_described_layers(folder):
+    store = {file["name"]: file["content"] for file in read_table(folder, "store_files")}
+    origins = {row["id"]: row for row in read_table(folder, "origins")}
+    bodies = {row["doc_id"]: row["body"] for row in read_table(folder, "pack_descriptors")}
+    layers = [
+        layer
+        for layer in run_sql(folder, plain_sql.statement("descriptor_layer_sources"))
+        if layer["status"] == "ok"
+        and sha256(store.get(layer["file"]) or b"") == origins[layer["origin_id"]]["fhash"]
+    ]
+    as_addresses = [
+        origins[layer["origin_id"]]
+        | {"id": i, "is_open": True, "ctype": "enderecos", "fmeta": {"ext": layer["file"][65:]}}
+        for i, layer in enumerate(layers)
+    ]
+    features = defaultdict(list)
+    for row in run_sql(folder, plain_sql.statement("load_address_csvs"), origins=as_addresses):
+        if row["status"] == "ok":
+            point = None if None in (row["x"], row["y"]) else wkb_of("Point", (row["x"], row["y"]))
+            features[row["origin_id"]].append((row["record_no"], point and point.hex(), None))
+
+    rows = []
+    for i, layer in enumerate(layers):
+        name, origin_id = layer["file"], layer["origin_id"]
+        if name.lower().endswith(".zip"):
+            stem = re.sub(r"\.[^.]+$", "", origins[origin_id]["fname"])
+            found = open_bundle(store[name], stem)[2]
+            features[i] = [
+                (n, g and g.hex(), cells["ref"]) for n, (g, cells) in enumerate(found, 1)
+            ]
+        elif name.lower().endswith(".geojson"):
+            features[i] = [
+                (f["gid"], f["geom_hex"], f["ref"]) for f in read_collection(store[name])
+            ]
+        srid = json.loads(bodies[layer["doc_id"]])["layers"][layer["layer"]].get("srid")
+        srid = srid if type(srid) is int and -(2**31) <= srid < 2**31 else 31983
+        rows += [
+            {"doc_id": layer["doc_id"], "layer": layer["layer"], "gid": gid, "origin_id": origin_id}
+            | {"geom_hex": geom_hex, "srid": srid, "ref": ref}
+            for gid, geom_hex, ref in features[i]
+        ]
     return rows
 
 
@@ -262,6 +309,118 @@ def addresses_in_parcels(folder):
     return rows
 
 
+def sound_parcels(folder):
+    """Each sound parcel row with its polygons and their extent."""
+    for row in run_sql(folder, plain_sql.statement("union_staged_parcels")):
+        polygons = sound_polygons(bytes.fromhex(row["geom_hex"] or ""))
+        points = [point for rings in polygons for ring in rings for point in ring]
+        if points and row["srid"] == 31983:
+            xs, ys = zip(*points)
+            yield row, polygons, (min(xs), min(ys), max(xs), max(ys))
+
+
+def common_area(*shapes):
+    """Cut the plane at all vertices and crossings, and test one point of each piece, exactly."""
+    edges = [
+        (x1, x2, (y2 - y1) / (x2 - x1), y1 - x1 * (y2 - y1) / (x2 - x1))
+        for ring in (ring for polygons in shapes for rings in polygons for ring in rings)
+        for (x1, y1), (x2, y2) in map(sorted, pairwise([tuple(map(Fraction, p)) for p in ring]))
+        if x1 < x2
+    ]
+    cuts = {x for edge in edges for x in edge[:2]}
+    for e, f in combinations(edges, 2):
+        x = e[0] if e[2] == f[2] else (f[3] - e[3]) / (e[2] - f[2])
+        if max(e[0], f[0]) < x < min(e[1], f[1]):
+            cuts.add(x)
+    area = 0
+    for left, right in pairwise(sorted(cuts)):
+        x = (left + right) / 2
+        heights = sorted({slope * x + base for x1, x2, slope, base in edges if x1 < x < x2})
+        for low, high in pairwise(heights):
+            y = (low + high) / 2
+            if all(any(rings and covers(rings, x, y) for rings in polygons) for polygons in shapes):
+                area += (right - left) * (high - low)
+    return float(area)
+
+
+def overlapping_parcels(folder):
+    rising = sorted(sound_parcels(folder), key=lambda parcel: parcel[0]["geom_hex"])
+    parcels = {
+        (row["gid_prefix"], row["gid"]): (box, row["geom_hex"], polygons)
+        for row, polygons, box in reversed(rising)
+    }
+    met, by_x = defaultdict(list), sorted(parcels, key=lambda key: parcels[key][0])
+    for i, a in enumerate(by_x):
+        box, geom_hex, polygons = parcels[a]
+        for b in by_x[i + 1 :]:
+            other_box, other_hex, other_polygons = parcels[b]
+            if other_box[0] >= box[2]:
+                break
+            if geom_hex != other_hex and other_box[1] < box[3] and box[1] < other_box[3]:
+                if (area := common_area(polygons, other_polygons)) > 0.01:
+                    met[a].append((b[0], area))
+                    met[b].append((a[0], area))
+    return [
+        {
+            "gid_prefix": layer,
+            "gid": gid,
+            "n_overlaps": len(met[layer, gid]),
+            "n_same_layer": sum(other == layer for other, _ in met[layer, gid]),
+            "max_overlap_area": max((area for _, area in met[layer, gid]), default=0.0),
+        }
+        for layer, gid in parcels
+    ]
+
+
+def build_address_register(folder):
+    sightings = [
+        (
+            (1, str(row["surveyed"] or ""), row["origin_id"], row["record_no"]),
+            row | {"source": "point"},
+        )
+        for row in run_sql(folder, plain_sql.statement("load_address_csvs"))
+        if None not in (row["x"], row["y"])
+    ]
+    for row, _, (x1, y1, x2, y2) in sound_parcels(folder):
+        row |= {"x": (x1 + x2) / 2, "y": (y1 + y2) / 2, "source": "parcel", "postcode": None}
+        row |= {"origin_id": row["gid_prefix"], "house_number": row["num"]}
+        sightings.append(((0, row["origin_id"], row["gid"], row["x"], row["y"]), row))
+
+    places = {row["id"]: row["jurisd_osm_id"] for row in read_table(folder, "origins")}
+    register = defaultdict(list)
+    for _, row in sorted(sightings, key=lambda sighting: sighting[0]):
+        street, number = (
+            re.sub(" +", " ", row[name] or "").strip(" ").lower() for name in (
+                "street", "house_number"
+            )
+        )
+        if street and number not in ("", "s/n") and places[row["origin_id"]] is not None:
+            register[places[row["origin_id"]], street, number].append(row)
+    return [
+        dict(zip(("jurisd_osm_id", "street", "house_number"), address))
+        | {"n_origins": len({row["origin_id"] for row in rows})}
+        | {name: rows[-1][name] for name in ("source", "origin_id", "x", "y", "postcode")}
+        for address, rows in register.items()
+    ]
+
+
+def load_into_corrected_copy(folder):
+    copy = {row["osm_id"]: row | {"state": "kept"} for row in read_table(folder, "jurisdictions")}
+    for row in run_sql(folder, plain_sql.statement("load_countries")):
+        copy.setdefault(row["osm_id"], row | {"state": "country_added"})
+    for row in run_sql(folder, plain_sql.statement("subdivision_drift")):
+        if row["field"] in ("name", "name_en"):
+            copy[row["osm_id"]] |= {row["field"]: row["source_value"], "state": "corrected"}
+    load = plain_sql.statement("load_jurisdictions_from_statements")
+    names = "osm_id jurisd_base_id abbrev isolabel_ext name name_en wikidata_id"
+    names += " admin_level parent_id"
+    return [
+        {name: row[name] for name in names.split()}
+        | {"state": "loaded" if row["is_new"] else copy[row["osm_id"]]["state"]}
+        for row in run_sql(folder, load, jurisdictions=list(copy.values()))
+    ]
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -272,5 +431,9 @@ QUERIES = {
         load_geojson_features,
         layer_profiles,
         addresses_in_parcels,
+        overlapping_parcels,
+        build_address_register,
+        load_described_layers,
+        load_into_corrected_copy,
     )
 }

@@ -15,6 +15,7 @@ from packhouse import schemas
 
 TABLES = (
     "upload_entries",
+    "earlier_entries",
     "upload_events",
     "auth_users",
     "donated_packs",
@@ -50,8 +51,12 @@ def write_tables(folder, **rows):
 
 
 def write_table(path, name, rows):
+    pq.write_table(_as_table(name, rows), path)
+
+
+def _as_table(name, rows):
     schema = to_arrow_schema(StructType.fromDDL(getattr(schemas, name.upper())))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    return pa.Table.from_pylist(rows, schema)
 
 
 def read_table(folder, name):
@@ -136,10 +141,17 @@ def rows_of(frame, *columns):
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns))), key=_sort_key)
 
 
-def run_sql(folder, sql):
+def files_below(folder):
+    """The name and bytes of every file at any depth."""
+    return {path.name: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def run_sql(folder, sql, **replaced):
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        for name, rows in replaced.items():
+            connection.register(name, _as_table(name, rows))
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

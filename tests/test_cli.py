@@ -8,7 +8,7 @@ from packhouse import cli
 from packhouse.queries import catalog
 from tests import awkward
 from tests.geodata import parcel_zip, square
-from tests.support import event, rows_of, sha256, write_table
+from tests.support import event, files_below, rows_of, sha256, write_table
 
 PARCELS = parcel_zip("quito", [[square(0, 0, 2)], [square(5, 5, 1)]])
 FILES = {
@@ -43,6 +43,9 @@ def test_an_unknown_query_is_refused(capsys):
         (["history"], "16 records, 8 periods"),
         (["learn"], "small"),
         (["try-statements", "--countries", "NA"], "1 subdivisions added"),
+        (["prepare-trial", "--correct"], "country_added"),
+        (["load-described"], "other_format"),
+        (["publish", "--parcels=lots"], "addresses in the register"),
         (["query", "reconcile_users", "--order-by", "name"], "no filesys_user for auth_user ghost"),
     ],
 )
@@ -52,7 +55,7 @@ def test_commands_report_what_they_did(spark, make_workspace, capsys, command, p
     assert printed in capsys.readouterr().out
 
 
-def test_a_new_archive_takes_in_stages_repairs_and_releases(spark, tmp_path):
+def test_a_new_archive_takes_in_stages_repairs_and_releases(spark, tmp_path, capsys):
     def run(*command, **folders):
         folders |= {"tables": "tables", "archive": "archive"}
         options = [f"--{key.replace('_', '-')}={tmp_path / name}" for key, name in folders.items()]
@@ -66,14 +69,16 @@ def test_a_new_archive_takes_in_stages_repairs_and_releases(spark, tmp_path):
     write_table(tmp_path / "tables/auth_users.parquet", "auth_users", [{"username": "ana"}])
 
     run("jurisdictions", sheets="sheets", country_list="countries.csv")
-    run("intake", uploads="home", sheets="sheets")
+    run("intake", uploads="home", sheets="sheets", export="export")
+    assert b"quito.zip" in files_below(tmp_path / "export")["origins-00000.csv"]
     run("stage", uploads="home", out="parcels")
     assert rows_of(spark.read.parquet(str(tmp_path / "parcels")), "ref") == [("r0",), ("r1",)]
+    run("sql", "SELECT 'last is ' || max(ref) FROM vw0_union1")
+    assert "last is r1" in capsys.readouterr().out
 
     (tmp_path / "home/ana/EC-P/_pk1/later.csv").write_bytes(b"later")
     write_table(tmp_path / "feed/1.parquet", "upload_events", [event(1, hash=sha256(b"later"))])
     run("stream", "intake", feed="feed")
     run("repair", uploads="home")
     run("release", "--embargo-days=0")
-    released = {file.read_bytes() for file in (tmp_path / "archive/repository").iterdir()}
-    assert released == {PARCELS, b"later"}
+    assert set(files_below(tmp_path / "archive/repository").values()) == {PARCELS, b"later"}

@@ -10,10 +10,13 @@ from packhouse import cli
 from packhouse.operators import checksums, store_checks, validation
 from packhouse.plans import intake, upkeep
 from packhouse.plans.intake import Intake
+from packhouse.queries import uploads
 from packhouse.rules import NOT_AUTHORIZED, NO_HASH, PARCEL_STAGING, UNKNOWN_EXTENSION, UploadRules
 from packhouse.sources.content import hash_files
+from packhouse.sources.manifest_files import export_manifests
 from packhouse.sources.store import ContentStore
-from tests.support import download, listing, origin, rows_of, sha256, stored
+from packhouse.sources.tree import scan_tree
+from tests.support import download, files_below, listing, origin, rows_of, sha256, stored
 
 PACK = "/home/ana/_inbox/BR-SP/_pk001"
 
@@ -104,7 +107,7 @@ def run(workspace):
 
 
 def files_in(workspace, folder):
-    return {path.name: path.read_bytes() for path in Path(workspace.folder(folder)).iterdir()}
+    return files_below(workspace.folder(folder))
 
 
 def test_a_filtered_report_keeps_its_numbers(workspace):
@@ -186,20 +189,21 @@ def test_a_file_that_changes_after_hashing_is_not_registered(workspace, real_tre
     assert set(STORE) - set(files_in(workspace, "store")) == {f"{sha256(b'late')}.gz"}
 
 
-def test_only_files_that_look_changed_are_hashed_again(workspace, real_tree):
-    def hashes(**rules):
+def test_a_file_replaced_at_the_same_size_and_time_is_archived(workspace, real_tree):
+    def take_in():
         entries = intake.list_uploads(workspace, real_tree)
-        hashed = Intake(workspace, entries, rules=UploadRules(**rules)).hash_uploads()
-        return rows_of(hashed.where("username = 'bo'"), "fname", "hash", "n_bytes")
+        return Intake(workspace, entries).run(workspace.inputs.csv_downloads)[1]
 
-    hashes()
+    take_in()
     disguised = real_tree / "bo/BR/_pk2/copy.json"
     modified = disguised.stat().st_mtime_ns
     disguised.write_bytes(b"ROADS")
     os.utime(disguised, ns=(modified, modified))
-    (real_tree / "bo/BR/_pk3/x.csv").write_bytes(b"new")
-    assert hashes() == [("copy.json", sha256(b"roads"), 5), ("x.csv", sha256(b"new"), 3)]
-    assert hashes(trust_file_times=False)[0] == ("copy.json", sha256(b"ROADS"), 5)
+    assert rows_of(take_in().origins, "fhash") == [(sha256(b"ROADS"),)]
+    assert files_in(workspace, "store")[f"{sha256(b'ROADS')}.json"] == b"ROADS"
+    assert (manifest(**{"copy.json": b"ROADS"}).decode(),) in rows_of(
+        workspace.manifests.read(), "text"
+    )
 
 
 def test_registering_by_manifest_works_user_by_user(workspace):
@@ -225,8 +229,7 @@ def test_the_command_line_takes_in_a_real_tree(spark, workspace, real_tree, tmp_
     assert files_in(workspace, "store").items() > STORE.items()
 
     cli.main(["export", *where, "--out", str(tmp_path / "export")], spark)
-    folder = Path(capsys.readouterr().out.split("file://")[1].strip())
-    assert "x.csv" in "".join(file.read_text() for file in folder.glob("*.csv"))
+    assert "x.csv" in (tmp_path / "export/origins-00000.csv").read_text()
 
     cli.main(["manifests", *where, "--out", str(tmp_path / "manifests")], spark)
     written = tmp_path / "manifests/home/bo/BR/_pk2/sha256sum.txt"
@@ -295,3 +298,39 @@ def test_a_release_keeps_origins_that_were_registered_meanwhile(make_workspace,
     monkeypatch.setattr(workspace.repository, "put", put_during_an_intake)
     upkeep.release_from_quarantine(workspace, datetime.now(timezone.utc))
     assert rows_of(workspace.origins.read(), "id", "is_open") == [(1, False), (2, True)]
+
+
+def test_a_release_reports_a_failed_copy_and_writes_only_what_it_closed(spark, make_workspace):
+    workspace = make_workspace(
+        origins=[origin(1, b"old"), origin(2, b"unnameable", "/a." + "x" * 200), origin(3)],
+        store_files=[stored(b"old", "zip"), stored(b"unnameable", "x" * 200)],
+    )
+    decisions = upkeep.release_from_quarantine(workspace, datetime.now(timezone.utc))
+    assert rows_of(decisions, "origin_id", "decision")[:2] == [(1, "release"), (2, "copy_failed")]
+    assert rows_of(workspace.origins.read(), "id", "is_open") == [(1, False), (2, True), (3, True)]
+    assert rows_of(spark.read.parquet(*workspace.origins.live_folders()), "id") == [(1,)]
+
+    upkeep.release_from_quarantine(workspace, datetime.now(timezone.utc))
+    assert workspace.origins.version() == 1
+
+
+def test_a_pack_with_a_deep_file_or_an_unlisted_folder_is_not_clearable(spark, workspace, tmp_path):
+    packs = tmp_path / "tree/bo/BR"
+    (packs / "_pk1/empty").mkdir(parents=True)
+    (packs / "_pk2/a/b/c/d/e/f").mkdir(parents=True)
+    (packs / "_pk2/a/b/c/d/e/f/only_copy.zip").write_bytes(b"never archived")
+    os.makedirs(bytes(packs) + b"/_pk3/not utf-8 \xff")
+    intake.list_uploads(workspace, tmp_path / "tree")
+    verdicts = uploads.clearable_pack_folders(spark, workspace.current())
+    assert rows_of(verdicts, "pack_id", "is_clearable") == [(1, True), (2, False), (3, False)]
+
+
+def test_the_manifest_of_a_huge_folder_is_exported_as_one_file(spark, tmp_path):
+    hashed = spark.range(checksums.LINES_PER_PART + 10).selectExpr(
+        "'/pack' AS fpath", "id || '.csv' AS fname", "false AS isdir", "sha2(fname, 256) AS hash"
+    )
+    assert export_manifests(checksums.manifest_parts(hashed), tmp_path / "out").isEmpty()
+    assert list(files_below(tmp_path / "out")) == ["sha256sum.txt"]
+    lines = checksums.read_manifests(scan_tree(spark, tmp_path / "out"))
+    in_order = [line[1:] for line in rows_of(lines, "line_no", "file", "hash")]
+    assert in_order == rows_of(hashed, "fname", "hash")

@@ -22,6 +22,39 @@ def plan_of(spark, capsys):
         yield explain
 
 
+@pytest.fixture
+def all_plans_of(spark, data_dir, plan_of, monkeypatch):
+    """The plan of a query's result, together with those of the tables that it writes on the way."""
+    plans, frames = [], type(spark.range(0))
+    for name in ("observe", "checkpoint"):
+
+        def noting(frame, *arguments, proceed=getattr(frames, name)):
+            plans.append(plan_of(frame))
+            return proceed(frame, *arguments)
+
+        monkeypatch.setattr(frames, name, noting)
+
+    def all_plans(name, **options):
+        return plan_of(QUERIES[name](spark, data_dir, **options)) + "".join(plans)
+
+    return all_plans
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "n_scans"),
+    [
+        ("discover_pack_folders", "upload_entries", 1),
+        ("file_report_step1", "upload_entries", 2),
+        ("unreached_uploads", "upload_entries", 2),
+        ("file_report_step2", "upload_entries", 3),
+        ("pack_delivery_status", "upload_entries", 3),
+        ("subdivisions_from_statements", "kb_statements", 2),
+    ],
+)
+def test_the_large_tables_are_scanned_few_times(all_plans_of, name, table, n_scans):
+    assert all_plans_of(name).count(f"{table}.parquet]") == n_scans
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -48,13 +81,13 @@ def test_filtering_on_the_hash_does_not_hash_twice(spark, data_dir, plan_of):
 def test_registering_by_manifest_reads_the_bytes_of_manifests_only(spark, data_dir, plan_of):
     tables = Tables(spark, data_dir)
     new_files = registry.unregistered_files(common.validated_files(tables), tables.origins)
-    plan = plan_of(registry.register_origins(tables.origins, new_files, "staging"))
+    plan = plan_of(registry.register_origins(new_files, 0, "staging"))
     filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content:binary", plan)
     assert filters and all("EqualTo(name,sha256sum.txt)" in pushed for pushed in filters)
 
 
-def test_a_report_for_one_user_filters_every_scan_of_the_listing(spark, data_dir, plan_of):
-    plan = plan_of(QUERIES["pack_folder_report"](spark, data_dir, user="Ana"))
+def test_a_report_for_one_user_filters_every_scan_of_the_listing(all_plans_of):
+    plan = all_plans_of("pack_folder_report", user="Ana")
     filters = re.findall(r"upload_entries.parquet]\nPushedFilters: (.*)", plan)
     assert filters and all("StringStartsWith(parent,/home/ana/)" in pushed for pushed in filters)
 

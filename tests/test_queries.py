@@ -70,6 +70,14 @@ def test_new_origins_match_plain_sql_and_get_new_ids(result_of, folder, name):
     assert_same_rows(rows, expected(folder, f"{name}_without_ids"))
 
 
+@pytest.mark.parametrize("name", ["intake_and_export"])
+def test_the_export_after_an_intake_has_old_and_new_origins_once(result_of, folder, name):
+    rows = result_of(name)
+    take_new_ids([row for row in rows if row["old_id"] is None], folder)
+    assert all(row.pop("id", None) == row["old_id"] for row in rows)
+    assert_same_rows(rows, expected(folder, "exported_origins_without_new_ids"))
+
+
 def test_stream_registers_each_new_hash_from_one_of_its_events(spark, folder):
     rows = take_new_ids(rows_of(QUERIES["stream_register_origins"](spark, folder)), folder)
     candidates = {row["event_id"]: row for row in expected(folder, "registrable_events")}

@@ -1,5 +1,6 @@
 """A query gives the same result whether its files' bytes are in a table or in real folders."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from packhouse.plans.workspace import Workspace
 from packhouse.queries import catalog, plain_sql
 from packhouse.sources.tables import Tables
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, listing, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -20,12 +21,22 @@ def both_forms(spark, tmp_path_factory):
     tables["upload_entries"] = [
         entry for entry in tables["upload_entries"] if entry["isdir"] or entry.get("content")
     ]
+    deep = {
+        "/home/deep/_inbox/BR/_pk77/lotes/2023/only_copy.zip": b"never archived",
+        "/home/deep/_inbox/BR/_pk78/a/b/c/d/e/moved.csv": awkward.ADDRESSES,
+    }
+    tables["upload_entries"] += listing(deep)
+    tables["upload_entries"] = [
+        entry | {"size": len(entry.get("content") or b""), "owner_name": None}
+        for entry in tables["upload_entries"]
+    ]
     for entry in sorted(tables["upload_entries"], key=lambda entry: entry["parent"]):
         path = Path(f"{root}{entry['parent']}/{entry['name']}")
         if entry["isdir"]:
             path.mkdir(parents=True)
         else:
             path.write_bytes(entry["content"])
+            os.utime(path, ns=(0, round(entry["modification"].timestamp() * 1e6) * 1000))
 
     moved = [file for file in tables["store_files"][::2] if file["content"]]
     (root / "archive/store").mkdir(parents=True)
@@ -45,6 +56,11 @@ def both_forms(spark, tmp_path_factory):
         "csv_header_census",
         "verify_declared_hashes",
         "uploads_since_registration",
+        "unreached_uploads",
+        "clearable_pack_folders",
+        "folder_usage",
+        "audit_content_store",
+        "load_described_layers",
         "repair_content_store",
         "resume_stopped_intake",
         "spot_check_store",
@@ -59,4 +75,7 @@ def test_real_files_give_the_same_result(spark, both_forms, name):
         expected = brute_force.QUERIES[name](folder)
     else:
         expected = run_sql(folder, plain_sql.statement(name))
+    for row in expected:
+        # A listing of real files does not tell their owners.
+        row.pop("owner_name", None)
     assert_same_rows(rows_of(catalog()[name](spark, archive)), expected)

@@ -72,6 +72,20 @@ def test_a_trial_load_starts_afresh_and_leaves_the_hierarchy_alone(workspace):
     assert workspace.jurisdictions.live_folders() == []
 
 
+def test_a_load_into_the_prepared_copy_keeps_any_correction(workspace):
+    sources = workspace.inputs.kb_statements, workspace.inputs.countries
+    with pytest.raises(FileNotFoundError):
+        jurisdictions.load_into_trial_copy(workspace, *sources)
+    trial = jurisdictions.snapshot_jurisdictions(workspace)
+    trial.upsert(
+        trial.read().where("osm_id = 1").selectExpr("* EXCEPT (info)", "'checked' AS info")
+    )
+    assert not jurisdictions.load_into_trial_copy(workspace, *sources).where("is_new").isEmpty()
+    again = jurisdictions.load_into_trial_copy(workspace, *sources)
+    assert again.where("is_new").isEmpty()
+    assert rows_of(again.where("info = 'checked'"), "osm_id") == [(1,)]
+
+
 def test_the_saved_classifier_predicts_as_the_fitted_one(make_workspace):
     examples = [("docs", "termo"), ("vias", "ruas"), ("std", "ruas")] * 7
     workspace = make_workspace(

@@ -1,12 +1,16 @@
 """Unpacking and loading deliveries. The damaged archives here are made up for the tests."""
 
+import json
 import random
 
-from packhouse.operators import other_formats, spatial
+import pytest
+
+from packhouse.operators import other_formats, overlaps, spatial
 from packhouse.plans import intake, staging
 from packhouse.queries import layers
 from packhouse.sources.content import hash_files
 from packhouse.sources.filesystem import BLOCK_BYTES
+from packhouse.sources.publications import Publications
 from tests import brute_force
 from tests.geodata import multipolygon, parcel_zip, square, zip_of
 from tests.support import origin, rows_of, sha256, stored
@@ -32,7 +36,7 @@ def test_staging_loads_each_layer_once_and_retries_failures(spark, make_workspac
     second = staging.stage_parcel_layers(workspace, intake.list_uploads(workspace, home))
     assert rows_of(second.failures, "origin_id") == [(3,), (4,)]
     assert rows_of(workspace.loaded_features.read(), "origin_id") == [(1,), (2,)]
-    assert rows_of(spark.table(staging.PARCELS_VIEW), "gid_prefix") == [(1,), (2,)]
+    assert rows_of(workspace.publications.read(staging.PARCELS_VIEW), "gid_prefix") == [(1,), (2,)]
 
     profiles = layers.layer_profiles(spark, workspace.current())
     assert rows_of(profiles, "origin_id", "total_area") == [(1, 78.0), (2, 0.0)]
@@ -78,14 +82,14 @@ def test_geojson_failures_are_listed_with_a_reason(make_workspace):
     assert rows_of(failures, "*") == [(1, "not_a_collection"), (2, "corrupt_copy"), (3, "no_copy")]
 
 
-def test_only_good_addresses_are_published(spark, make_workspace):
+def test_only_good_addresses_are_published(make_workspace):
     text = b"header\n1,Rua A,007,,1.5,-2,\n2,short\n"
     workspace = make_workspace(
         origins=[origin(1, text, "/a.csv", ctype="enderecos")], store_files=[stored(text, "csv")]
     )
     records = staging.publish_csv_deliveries(workspace)
     assert rows_of(records, "status") == [("field_count",), ("ok",)]
-    published = spark.table(staging.ADDRESSES_VIEW)
+    published = workspace.publications.read(staging.ADDRESSES_VIEW)
     assert rows_of(published, "house_number", "x", "y") == [("007", 1.5, -2.0)]
 
 
@@ -153,3 +157,61 @@ def test_points_find_parcels_of_every_size_and_shape(spark):
         ),
     )
     assert rows_of(matched, "*") == sorted(expected)
+
+
+def test_common_ground_is_exact_for_tangled_and_overlapping_polygons(spark):
+    rng = random.Random(11)
+
+    def ring(reach):
+        corners = [(rng.randint(-reach, reach), rng.randint(-reach, reach)) for _ in range(4)]
+        return [*corners, corners[0]]
+
+    shapes = [[[ring(reach), ring(3)], [ring(4)]] for reach in (2, 5, 9, 70, 900)]
+    shapes += [[[square(2000, 0, 1)]], [[square(2001, 0, 1)]], shapes[0]]
+    parcels = [(gid % 2, gid, multipolygon(*shape)) for gid, shape in enumerate(shapes)]
+    found = overlaps.overlapping_parcels(
+        spark.createDataFrame(parcels, "origin_id long, gid long, geom binary")
+    )
+    for gid, *results in rows_of(found, "gid", "n_overlaps", "n_same_layer", "max_overlap_area"):
+        areas = [
+            brute_force.common_area(shapes[gid], other) * (other != shapes[gid]) for other in shapes
+        ]
+        met = [other % 2 for other, area in enumerate(areas) if area > 0.01]
+        assert results == [len(met), met.count(gid % 2), pytest.approx(max(areas))]
+
+
+def test_a_described_layer_is_loaded_once_and_a_failed_one_again(spark, make_workspace):
+    zips = [parcel_zip("a", [[square(0, 0, side)]]) for side in (1, 2)]
+    files = [{"p": p, "file": f"{sha256(data)}.zip"} for p, data in enumerate(zips)]
+    body = json.dumps({"files": files, "layers": {f"l{p}": {"file": p} for p in range(3)}})
+    workspace = make_workspace(
+        origins=[origin(i, data) for i, data in enumerate(zips)],
+        store_files=[stored(zips[0], "zip")],
+        pack_descriptors=[{"doc_id": 1, "pack_id": 1, "body": body}],
+    )
+    first = staging.load_described_layers(workspace, workspace.inputs.pack_descriptors)
+    assert rows_of(first.failures, "layer", "reason") == [("l1", "no_source"), ("l2", "no_file")]
+
+    restored = [(files[1]["file"], sha256(zips[1]), zips[1])]
+    workspace.store.put(
+        spark.createDataFrame(restored, "target string, hash string, content binary")
+    )
+    second = staging.load_described_layers(workspace, workspace.inputs.pack_descriptors)
+    assert rows_of(second.rows, "layer", "gid") == [("l0", 1), ("l1", 1)]
+
+
+def test_publications_are_replaced_by_name_and_read_by_a_new_session(spark, tmp_path):
+    views = Publications(spark, tmp_path / "published")
+    views.publish("Parcels", spark.range(5))
+    views.publish("nothing", spark.range(0))
+    views.publish("parcels", spark.range(7, 9))
+    (tmp_path / "streets.csv").write_text("name\nold\n")
+    views.publish_csv("streets", tmp_path / "streets.csv", [("street", "string")])
+    (tmp_path / "streets.csv").write_text("name\nnew\n")
+    with pytest.raises(ValueError, match="plain SQL name"):
+        views.publish("../elsewhere", spark.range(1))
+
+    later = spark.newSession()
+    assert Publications(later, tmp_path / "published").attach() == ["nothing", "parcels", "streets"]
+    everything = "SELECT string(id) FROM (TABLE parcels UNION TABLE nothing) UNION TABLE streets"
+    assert rows_of(later.sql(everything), "*") == [("7",), ("8",), ("new",)]

@@ -3,6 +3,7 @@
 import csv
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +12,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.errors import PySparkException
 
 from packhouse import runtime, skew
-from packhouse.sources import content, csv_files, filesystem, versioned
+from packhouse.sources import content, csv_files, filesystem, tree, versioned
 from packhouse.sources.store import ContentStore
 from packhouse.sources.tree import scan_tree
-from tests.support import assert_same_rows, origin, rows_of, sha256, utc
+from tests.support import assert_same_rows, files_below, origin, rows_of, sha256, utc
 
 
 @pytest.fixture
@@ -45,12 +46,50 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
 
 
 def test_a_batch_is_written_once(table, pairs):
-    table.append(pairs((2, "first")), batch="b_1")
-    table.compact()
-    assert rows_of(table.append(pairs((2, "again")), batch="b_1"), "v") == [("first",)]
+    table.append(pairs((2, "first")), batch="a-1")
+    table.replace(table.read(), batch="b-1")
+    assert rows_of(table.append(pairs((2, "again")), batch="a-1"), "v") == [("first",)]
     assert rows_of(table.read(), "*") == [(1, "initial"), (2, "first")]
 
 
+def test_of_racing_claims_exactly_one_succeeds(spark, tmp_path):
+    marker = tmp_path / "commits/1"
+    with ThreadPoolExecutor(16) as pool:
+        won = list(pool.map(lambda n: filesystem.claim(spark, str(marker), str(n)), range(64)))
+    assert won.count(True) == 1
+    assert files_below(tmp_path) == {"1": str(won.index(True)).encode()}
+
+
+def test_rows_made_from_an_outdated_version_are_refused(table, pairs):
+    version = table.version()
+    table.append(pairs((2, "meanwhile")))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(pairs((2, "outdated")), after=version)
+
+
+def test_many_writes_keep_few_folders_and_never_rewrite_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
+    monkeypatch.delattr(filesystem, "names_in")
+    table = versioned.Table(spark, tmp_path / "t", "id bigint", rising="id")
+    table.replace(spark.range(100))
+    (base,) = table.live_folders()
+    for number in range(100, 127):
+        table.append(spark.range(number, number + 1, 1, 1), batch=f"stream-{number}")
+        assert table.live_folders()[0] == base and len(table.live_folders()) <= 7
+    assert (table.version(), table.highest(), len(table.live_folders())) == (28, 126, 2)
+    assert rows_of(table.read(), "id") == [(number,) for number in range(127)]
+    assert max(map(len, files_below(tmp_path / "t/commits").values())) < 600
+
+
+def test_scratch_tables_are_released_by_their_loop_and_their_scope(spark):
+    with runtime.scratch_scope():
+        first = runtime.ScratchTable(spark.range(3))
+        (second,) = runtime.concurrently(spark, lambda: first.replaced_by(first.rows, "id > 0"))
+        assert not filesystem.exists(first.folder)
+        assert (second.count, second.rows.count()) == (2, 3)
+    assert not filesystem.exists(second.folder)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, table, pairs, monkeypatch):
     def overtaken(rows, folder):
         rows.write.parquet(folder)
@@ -63,12 +102,14 @@ def test_the_slower_of_two_writers_is_refused(spark, table, pairs, monkeypatch):
 
 
 def test_upserts_replace_whole_keys_and_are_folded_in(table, pairs, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LIVE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
     table.upsert(pairs((None, "a"), (2, "b"), (2, "c")))
     table.upsert(pairs((2, "d")))
     assert len(table.live_folders()) == 1
     table.upsert(pairs((None, "e"), (1, "f")))
     assert rows_of(table.read(), "*") == [(1, "f"), (2, "d"), (None, "e")]
+    table.upsert(pairs((2, "g")), removed=pairs((1, None), (2, None)))
+    assert rows_of(table.read(), "*") == [(2, "g"), (None, "e")]
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -111,6 +152,38 @@ def test_the_registry_export_loses_nothing(make_workspace, tmp_path):
     assert names == texts
 
 
+def test_an_export_replaces_the_earlier_one_and_nothing_else(make_workspace, tmp_path):
+    registry = make_workspace(origins=[origin(i) for i in range(20)]).origins.read()
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export/notes.txt").write_text("not ours")
+    for rows in (registry, registry, registry.where("id = 3")):
+        csv_files.export_origin_csv(rows, tmp_path / "export", rows_per_file=5)
+        texts = [file.read_text() for file in (tmp_path / "export").rglob("*.csv")]
+        ids = [(int(row["id"]),) for text in texts for row in csv.DictReader(text.splitlines())]
+        assert (len(texts), sorted(ids)) == (4, rows_of(rows, "id"))
+    assert (tmp_path / "export/notes.txt").read_text() == "not ours"
+
+
+def test_registry_files_are_found_at_any_depth(spark, tmp_path):
+    deep = tmp_path.joinpath(*"abcdefghi")
+    deep.mkdir(parents=True)
+    (deep / "donors.csv").write_text("deep")
+    assert rows_of(csv_files.collect_registry_csvs(spark, tmp_path), "body") == [("deep",)]
+
+
+def test_a_folder_that_may_not_be_read_is_marked(spark, tmp_path, monkeypatch):
+    def guarded(path, entries=tree._mounted_entries):
+        if path.endswith("locked"):
+            raise PermissionError(path)
+        yield from entries(path)
+
+    monkeypatch.setattr(tree, "_mounted_entries", guarded)
+    (tmp_path / "locked/unseen").mkdir(parents=True)
+    (tmp_path / "open").mkdir()
+    listed = rows_of(scan_tree(spark, tmp_path), "name", "is_unlisted")
+    assert listed == [("locked", True), ("open", False)]
+
+
 def test_an_external_csv_is_typed_by_name_and_type_pairs(spark, tmp_path):
     (tmp_path / "x7").write_text('any,header\n1,"a ""b"""\n,""\n')
     view = csv_files.external_csv_table(
@@ -168,8 +241,21 @@ def test_the_store_takes_only_whole_files_with_the_right_hash(spark, tmp_path):
         ("changed.csv", "source_changed"),
         ("unreadable.csv", "source_unreadable"),
     ]
-    written = {path.name: path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file()}
-    assert written == {"good.gz": b"a", "empty.csv": b""}
+    assert files_below(tmp_path) == {"good.gz": b"a", "empty.csv": b""}
+
+
+def test_stored_files_lie_on_shelves_and_hide_loose_ones(spark, tmp_path):
+    store = ContentStore(spark, tmp_path / "store")
+    contents = spark.range(40).selectExpr(
+        "binary(string(id)) AS content", "sha2(content, 256) AS hash"
+    )
+    store.put(contents.selectExpr("*", "hash || '.csv' AS target"))
+    assert len(list(Path(tmp_path / "store").iterdir())) > 30
+    for name in (f"{sha256(b'7')}.csv", "stray.tmp"):
+        (tmp_path / "store" / name).write_bytes(b"loose")
+    hashed = content.hash_files(store.files())
+    assert hashed.count() == 41
+    assert rows_of(hashed.where("name != hash || '.csv'"), "name") == [("stray.tmp",)]
 
 
 @pytest.mark.parametrize("n_words", [1, 1000])
