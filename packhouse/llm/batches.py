@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from packhouse.functions.ragged import binaries, bounds_of, bytes_of, ranges
 from packhouse.llm.columns import other_columns, text_or_empty
 
 CHUNK_BYTES = 2 << 20
@@ -42,7 +43,9 @@ def annotate(
         return pa.StructArray.from_arrays(columns, fields=fields)
 
     def describe_texts(texts):
-        return pa.concat_arrays([describe_chunk(texts[rows]) for rows in chunks(texts, chunk_bytes)])
+        return pa.concat_arrays(
+            [describe_chunk(texts[rows]) for rows in chunks(texts, chunk_bytes)]
+        )
 
     described = F.arrow_udf(describe_texts, added)(text_or_empty(text))
     return docs.select(*other_columns(docs, added.names), F.inline(F.array(described)))
@@ -62,46 +65,6 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings or binaries in a row, without a copy, and the bounds of each."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the runs of ``data`` between ``bounds``, which count its items."""
-    offsets = bounds.astype(np.int64) * data.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The runs of ``values`` between ``bounds``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these sizes begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``arange(start, start + size)`` for each start and size, one after another."""
-    bounds = bounds_of(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
-
-
-def sum_runs(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-    """The sum of each run between ``bounds`` along the last axis; 0 for an empty run."""
-    sums = np.zeros((*values.shape[:-1], len(bounds) - 1), dtype)
-    filled = np.flatnonzero(np.diff(bounds))
-    if len(filled):
-        sums[..., filled] = np.add.reduceat(values, bounds[filled], axis=-1, dtype=dtype)
-    return sums
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, as the SplitMix64 generator does."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -16,7 +16,7 @@ _CUTS_PER_FEATURE = 24
 
 
 class Tree(NamedTuple):
-    """A full binary tree in heap order: node ``i`` leads to ``2 * i + 1``, or above its cut to the next."""
+    """A full binary tree: node ``i`` leads to ``2 * i + 1`` or, above its cut, to the next."""
 
     features: list[int]
     cuts: list[float]
@@ -85,7 +85,7 @@ def fit_boosted_trees(
         for feature, values in enumerate(rows.T)
         for cut in np.unique(np.quantile(np.unique(values), levels, method="lower")).tolist()
     ]
-    goes_right = np.column_stack([rows[:, feature] > cut for feature, cut in splits]).astype(np.float32)
+    goes_right = np.array([rows[:, feature] > cut for feature, cut in splits], np.float32).T.copy()
 
     trees, margins = [], np.zeros(len(rows))
     for _ in range(n_trees):

@@ -54,7 +54,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
             totals,
-            lambda own, i: F.when(i >= reach, combine(F.get(totals, i - reach), own)).otherwise(own),
+            lambda own, i: F.when(i < reach, own).otherwise(combine(F.get(totals, i - reach), own)),
         )
 
     def scan(items: Column) -> Column:
@@ -101,7 +101,9 @@ def outermost(spans: Column) -> Column:
     """Those of ``spans``, sorted by start and longest first, that lie in no earlier one."""
     return let(
         running(spans["end"], F.greatest),
-        lambda reach: F.filter(spans, lambda span, i: (i == 0) | (span["end"] > F.get(reach, i - 1))),
+        lambda reach: F.filter(
+            spans, lambda span, i: (i == 0) | (span["end"] > F.get(reach, i - 1))
+        ),
     )
 
 

@@ -11,12 +11,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions import ragged
 from packhouse.llm import batches, columns
 from packhouse.llm.fm_index import FMIndex
 from packhouse.runtime import ScratchTable
 from packhouse.sources import filesystem
 
-FINDINGS = "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>"
+FINDINGS = """
+    n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>
+"""
 
 # The index keeps 0 for its end, and 1 stands between documents, so no phrase runs across them.
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
@@ -90,7 +93,7 @@ class _Shard:
         answers = np.array([first_rows[found], n_rows[found], lengths[found]])
         (first_rows, n_rows, lengths), phrase_of = np.unique(answers, axis=1, return_inverse=True)
 
-        positions = self.index.locate(batches.ranges(first_rows, n_rows))
+        positions = self.index.locate(ragged.ranges(first_rows, n_rows))
         phrases = np.repeat(np.arange(len(n_rows)), n_rows)
         documents = np.searchsorted(self.first_symbols, positions, "right") - 1
         np.maximum.at(self.longest, positions - documents, lengths[phrases])
@@ -114,7 +117,7 @@ class _Shard:
         opens, closes = is_border[:-1], is_border[1:]
         starts, ends, documents = starts[opens], reach[closes], documents[opens]
 
-        data, text_bounds = batches.bytes_of(self.texts)
+        data, text_bounds = ragged.bytes_of(self.texts)
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
         offsets = np.array([words.starts[starts], words.ends[ends - 1], text_bounds[documents]])
         first, last, base = offsets - np.searchsorted(continuations, offsets)
@@ -123,7 +126,7 @@ class _Shard:
         bounds = np.searchsorted(documents, np.arange(len(self.texts) + 1))
         return [
             words.counts,
-            batches.sum_runs(ends - starts, bounds, np.int64),
+            ragged.sum_runs(ends - starts, bounds, np.int64),
             [sorted(ids - {None}) for ids in self.items],
-            batches.lists(spans, bounds),
+            ragged.lists(spans, bounds),
         ]

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions import ragged
 from packhouse.llm import batches
 
 _SLOT_BYTES = 4
@@ -49,7 +50,7 @@ def with_fingerprint(
         state = np.zeros((len(texts), slots), np.uint64)
         for member in range(tuple_length):
             state = batches.mix(state + tuples[:, :, member])
-        return [batches.binaries(state.astype("<u4").ravel(), np.arange(len(texts) + 1) * slots)]
+        return [ragged.binaries(state.astype("<u4").ravel(), np.arange(len(texts) + 1) * slots)]
 
     return batches.annotate(docs, fingerprint, f"`{output}` binary", text, chunk_bytes=1 << 17)
 
@@ -80,7 +81,7 @@ def _kmers(texts: pa.Array, length: int, at_least: int) -> tuple[np.ndarray, np.
         state ^= state >> 15
         state += points[offset : offset + len(state)]
         state *= 0x9E3779B1
-    return state.astype(np.uint64) << 32, batches.bounds_of([len(text) // 4 for text in wide])
+    return state.astype(np.uint64) << 32, ragged.bounds_of([len(text) // 4 for text in wide])
 
 
 def _lowest_in_text_order(kmers: np.ndarray, orders: np.ndarray, count: int) -> np.ndarray:

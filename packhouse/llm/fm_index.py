@@ -56,7 +56,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive ``symbols``, and every so-manieth suffix position."""
+    """The Burrows-Wheeler transform of positive ``symbols``, and a sample of suffix positions."""
 
     def __init__(self, symbols: np.ndarray, sample_every: int = 16):
         text = np.append(symbols.astype(np.int32), np.int32(0))
@@ -88,7 +88,8 @@ class FMIndex:
         steps = 0
         while len(waiting):
             arrived = self._is_sampled.at(rows)
-            positions[waiting[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            samples = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[waiting[arrived]] = samples + steps
             rows, waiting = self._preceding.sorted_rank(rows[~arrived]), waiting[~arrived]
             steps += 1
         return positions

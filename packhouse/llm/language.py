@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions import ragged
 from packhouse.llm import batches, training
 
 UNDETERMINED = "und"
@@ -52,10 +53,10 @@ class LanguageModel:
         words = batches.split_words(texts, _SEPARATORS)
         buckets, bounds = _subwords(words.vocabulary)
         codes = words.codes.astype(np.intp)
-        n_subwords = batches.sum_runs(np.diff(bounds)[codes], words.bounds).clip(1)
+        n_subwords = ragged.sum_runs(np.diff(bounds)[codes], words.bounds).clip(1)
         # Each distinct word's subwords are summed once, then each text's words.
         sums = [
-            batches.sum_runs(batches.sum_runs(row[buckets], bounds)[codes], words.bounds)
+            ragged.sum_runs(ragged.sum_runs(row[buckets], bounds)[codes], words.bounds)
             for row in self.embeddings
         ]
         return (np.array(sums) / n_subwords).T @ self.weights, n_subwords
@@ -131,7 +132,7 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = pc.utf8_lower(batches.as_strings(vocabulary))
     padded = pc.binary_join_element_wise(space, words, space, nothing)
     sizes = pc.utf8_length(padded).to_numpy()
-    text = batches.bytes_of(padded)[0].tobytes().decode() + " " * _LONGEST_SUBWORD
+    text = ragged.bytes_of(padded)[0].tobytes().decode() + " " * _LONGEST_SUBWORD
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
     n_points = int(sizes.sum())
@@ -143,7 +144,7 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(n_points)
     per_word = sum((sizes - n).clip(0) for n in range(_LONGEST_SUBWORD))
     in_word = room[:, None] > np.arange(_LONGEST_SUBWORD)
-    return buckets[in_word].astype(np.intp), batches.bounds_of(per_word)
+    return buckets[in_word].astype(np.intp), ragged.bounds_of(per_word)
 
 
 def _sample(docs: DataFrame, size: int, n_words: int) -> tuple[pa.Array, np.ndarray]:
@@ -169,7 +170,7 @@ def _sample(docs: DataFrame, size: int, n_words: int) -> tuple[pa.Array, np.ndar
 
 def _joined(words: batches.Words, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
     chosen = batches.as_strings(words.vocabulary).cast(pa.string()).take(words.codes[places])
-    return pc.binary_join(batches.lists(chosen, bounds), " ")
+    return pc.binary_join(ragged.lists(chosen, bounds), " ")
 
 
 def _fragments(excerpts: pa.Array, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
@@ -201,8 +202,8 @@ def _descend(
     rows, minibatches = np.arange(_BATCH_SIZE), order.reshape(-1, _BATCH_SIZE)
 
     for step, batch in enumerate(minibatches):
-        codes = words.codes[batches.ranges(words.bounds[batch], n_words[batch])]
-        subwords = buckets[batches.ranges(bounds[codes], n_subwords[codes])]
+        codes = words.codes[ragged.ranges(words.bounds[batch], n_words[batch])]
+        subwords = buckets[ragged.ranges(bounds[codes], n_subwords[codes])]
         used, columns = np.unique(subwords, return_inverse=True)
         cells = np.repeat(np.repeat(rows, n_words[batch]), n_subwords[codes]) * len(used) + columns
         counts = np.bincount(cells, minlength=_BATCH_SIZE * len(used)).astype(np.float32)

@@ -21,13 +21,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add to every row ``n_words``, ``matches``, ``detections``, ``labels`` and ``score``.
 
     Words are runs of ASCII letters, digits and other scripts, with A to Z lower-cased, so
-    punctuation and line breaks do not matter. A rule is tried only on texts with one of its keywords.
-
-    ``matches`` has every place where a rule applies: its first word (``start``, from 0), its ``end``,
-    and the rule's ``priority`` (its place in ``rules``), ``label`` and ``strength``. ``detections`` are
-    those left when overlaps are resolved: a match within a longer one yields to it, and of matches
-    that are equal or still overlap, the earliest rule wins. ``labels`` are their distinct labels in
-    order, and ``score`` is their greatest strength. A null text has no words and scores 0.
+    punctuation and line breaks do not matter. A rule is tried only on texts with one of its
+    keywords.
+
+    ``matches`` has every place where a rule applies: its first word (``start``, from 0), its
+    ``end``, and the rule's ``priority`` (its place in ``rules``), ``label`` and ``strength``.
+    ``detections`` are those left when overlaps are resolved: a match within a longer one yields to
+    it, and of matches that are equal or still overlap, the earliest rule wins. ``labels`` are their
+    distinct labels in order, and ``score`` is their greatest strength. A null text has no words and
+    scores 0.
     """
     table = columns.constant(
         [
@@ -83,7 +85,8 @@ def _apply(rule: Column, text: Column) -> Column:
 def _first_of_each_chain(spans: Column) -> Column:
     """The one of best priority from each run of overlapping spans, none of which holds another."""
     opens_chain = F.transform(
-        spans, lambda span, i: ((i == 0) | (span["start"] >= F.get(spans, i - 1)["end"])).cast("int")
+        spans,
+        lambda span, i: ((i == 0) | (span["start"] >= F.get(spans, i - 1)["end"])).cast("int"),
     )
     ranked = F.zip_with(
         columns.running(opens_chain, lambda left, right: left + right),

@@ -20,8 +20,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     lower-cased. One of at least ``min_length`` code points that ``min_documents`` or more documents
     hold stays only in the largest ``doc_id`` among them, as often as it stands there.
 
-    A null or empty text is one empty line and stays as it is. Rows with the same ``doc_id`` count as
-    one document. A row with a null ``doc_id`` counts as none, and loses every frequent line.
+    A null or empty text is one empty line and stays as it is. Rows with the same ``doc_id`` count
+    as one document. A row with a null ``doc_id`` counts as none, and loses every frequent line.
 
     Lines are shuffled only as 128-bit hashes, and each text at most once.
     """

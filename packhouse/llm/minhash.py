@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from packhouse.functions import ragged
 from packhouse.llm import batches
 
 
@@ -18,8 +19,8 @@ class MinHash:
     """What makes two documents near duplicates, and the signatures that find them.
 
     Words are split at ASCII white space, with A to Z lower-cased. A document is the set of its runs
-    of ``shingle_words`` words, as 64-bit hashes; fewer words are one shingle. Two sets are linked if
-    their intersection is at least ``percent`` of their union. With the defaults, a pair right at
+    of ``shingle_words`` words, as 64-bit hashes; fewer words are one shingle. Two sets are linked
+    if their intersection is at least ``percent`` of their union. With the defaults, a pair right at
     that limit shares no band once in twenty million times.
     """
 
@@ -44,7 +45,7 @@ class MinHash:
         return n
 
     def with_bands(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_shingles``, a 128-bit ``set_key`` for the whole set, and its ``buckets`` by band."""
+        """Add ``n_shingles``, a 128-bit ``set_key`` of the whole set, and ``buckets`` by band."""
 
         def sketch(texts: pa.Array) -> list:
             shingles, bounds = self._shingles(texts)
@@ -64,7 +65,7 @@ class MinHash:
         def expand(texts: pa.Array) -> list:
             shingles, bounds = self._shingles(texts)
             signatures = self._minima(shingles, bounds).view(np.int32)
-            return [_rows_as_lists(signatures), batches.lists(shingles.view(np.int64), bounds)]
+            return [_rows_as_lists(signatures), ragged.lists(shingles.view(np.int64), bounds)]
 
         schema = "signature array<int>, shingles array<long>"
         return batches.annotate(docs, expand, schema, chunk_bytes=1 << 18)
@@ -88,7 +89,7 @@ class MinHash:
         return shingles[kept], np.searchsorted(kept, bounds)
 
     def _minima(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each set's minimum under every hash of the strongly universal multiply-add-shift family."""
+        """Each set's minimum under every hash, from the universal multiply-add-shift family."""
         coefficients = batches.mix(np.arange(1, 2 * self.n_hashes + 1, dtype=np.uint64))
         keys, hashed = shingles >> 32, np.empty_like(shingles)
         filled = np.flatnonzero(np.diff(bounds))
@@ -102,4 +103,4 @@ class MinHash:
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
-    return batches.lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    return ragged.lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

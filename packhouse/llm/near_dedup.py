@@ -48,20 +48,26 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the one kept of its group."""
     dropped = ScratchTable(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
-    rows = columns.boxed(docs).join(dropped.rows, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
+    rows = columns.boxed(docs).join(
+        dropped.rows, F.col("doc.doc_id") == F.col("doc_id"), "left_anti"
+    )
     return columns.unboxed(rows, docs)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Each document whose set a smaller id has too, with the smallest such as its ``original``."""
-    groups = sketches.groupBy("set_key").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    members = lookup(sketches.select("doc_id", "set_key"), groups.where("n > 1"), "set_key", "inner")
+    groups = sketches.groupBy("set_key").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
+    members = lookup(
+        sketches.select("doc_id", "set_key"), groups.where("n > 1"), "set_key", "inner"
+    )
     return members.where("doc_id != original").drop("n").distinct()
 
 
 def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
     banded = ScratchTable(originals.select("doc_id", F.explode("buckets").alias("bucket")))
-    sizes = banded.rows.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
+    sizes = banded.rows.groupBy("bucket").count().where("count > 1").toDF("bucket", "n_members")
     members = banded.replaced_by(lookup(banded.rows, sizes, "bucket", "inner"))
 
     # Full sets are made only for the documents that share a bucket.
@@ -99,7 +105,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         values = sets.select("doc_id", column)
-        one_side = lookup(rows.select("doc_id", "partner"), values.toDF("doc_id", "a"), "doc_id", "inner")
+        one_side = lookup(
+            rows.select("doc_id", "partner"), values.toDF("doc_id", "a"), "doc_id", "inner"
+        )
         return lookup(one_side, values.toDF("partner", "b"), "partner", "inner")
 
     agreement = F.size(F.array_remove(F.zip_with("a", "b", lambda x, y: x == y), False))
@@ -119,7 +127,8 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     is_split = F.min("component_id") != F.max("component_id")
     split = labelled.groupBy("bucket").agg(is_split.alias("is_split")).where("is_split")
-    return lookup(labelled, split, "bucket", "left_semi").select("doc_id", "component_id").distinct()
+    in_split = lookup(labelled, split, "bucket", "left_semi")
+    return in_split.select("doc_id", "component_id").distinct()
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -128,9 +137,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     Every set is put in the same order, rarest shingles first, and ``rest`` counts them from a
     shingle to the end. If that is the first that two sets share, they share at most ``rest``.
     """
-    shingles = sets.select(
-        "doc_id", "component_id", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).withColumn("shingles", F.explode("shingles")).withColumnRenamed("shingles", "shingle")
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    shingles = sized.select("doc_id", "component_id", "size", F.explode("shingles").name("shingle"))
     shared = shingles.groupBy("shingle").count().where("count > 1")
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle"))
     return (
@@ -162,7 +170,7 @@ def _prefix_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     )
     cells = partners.groupBy(*cell).agg(F.max("partner_rest").alias("best_rest"))
     promising = lookup(prefixes, cells, "shingle", "inner").where(
-        "(partner_size, partner_component) < (size AS partner_size, component_id AS partner_component)"
+        "(partner_size < size OR partner_size = size AND partner_component < component_id)"
         " AND partner_component != component_id AND "
         + leaves_room("least(rest, best_rest)", "size + partner_size")
     )

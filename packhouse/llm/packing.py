@@ -48,9 +48,9 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to every row its ``sequence_id``, and its ``offset`` there, gapless from 0.
 
-    Each ``length`` must be from 1 to ``capacity``; anything else is an error. Pieces of equal length
-    rank by their other columns, so the result is the same in every run. Repeated rows are all placed.
-    Rows are shuffled in each step until they are placed, so they should be narrow.
+    Each ``length`` must be from 1 to ``capacity``; anything else is an error. Pieces of equal
+    length rank by their other columns, so the result is the same in every run. Repeated rows are
+    all placed. Rows are shuffled in each step until they are placed, so they should be narrow.
     """
     # Equal rows are numbered, which gives every piece a rank of its own.
     numbered = (
@@ -77,8 +77,12 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             "'gap' AS kind", f"{capacity}L AS size", "id AS sequence_id", "0L AS offset"
         )
         n_sequences += census.n_needed
-        unplaced = state.rows.where("kind != 'placed'").unionByName(opened, allowMissingColumns=True)
-        state = ScratchTable(_settle(_match(_with_slots(unplaced, census)), capacity), "kind = 'piece'")
+        unplaced = state.rows.where("kind != 'placed'").unionByName(
+            opened, allowMissingColumns=True
+        )
+        state = ScratchTable(
+            _settle(_match(_with_slots(unplaced, census)), capacity), "kind = 'piece'"
+        )
         steps.append(state.rows)
 
     placed = reduce(DataFrame.unionByName, steps).where("kind = 'placed'")
@@ -88,7 +92,8 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join placed pieces that have their ``ids`` into one row per sequence.
 
-    It has the ``doc_ids`` and ``lengths`` of its pieces in order, for attention masks, and all ``ids``.
+    It has the ``doc_ids`` and ``lengths`` of its pieces in order, for attention masks, and all
+    ``ids``.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length")))
     return placed.groupBy("sequence_id").agg(
@@ -111,7 +116,8 @@ class _Census(NamedTuple):
         """Read it off the counts by size, of which there are at most twice ``capacity``."""
         size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
         counts = {kind: np.zeros(capacity + 1, np.int64) for kind in ("piece", "gap")}
-        for kind, each, n in state.where("kind != 'placed'").groupBy("kind", size).count().collect():
+        tally = state.where("kind != 'placed'").groupBy("kind", size).count()
+        for kind, each, n in tally.collect():
             counts[kind][each] = n
         pieces, gaps = counts.values()
         if pieces[0]:
@@ -126,7 +132,8 @@ class _Census(NamedTuple):
 def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     """A lower bound on the further sequences for pieces and gaps, both counted by size.
 
-    The pieces from any size upwards must fit into gaps of at least that size, by volume and by number.
+    The pieces from any size upwards must fit into gaps of at least that size, by volume and by
+    number.
     """
     capacity = len(pieces) - 1
     excess_volume = np.cumsum(((pieces - gaps) * np.arange(capacity + 1))[::-1]).max()
@@ -166,7 +173,8 @@ def _match(entries: DataFrame) -> DataFrame:
     swept = skew.ordered_window(
         entries.withColumn("tightness", -F.col("size")), [], rank, depth=skew.running_sum(step)
     )
-    level = Window.partitionBy(F.expr("depth + IF(kind = 'gap', 0, 1)")).orderBy("tightness", "kind")
+    depth = F.expr("depth + IF(kind = 'gap', 0, 1)")
+    level = Window.partitionBy(depth).orderBy("tightness", "kind")
     return swept.withColumns(
         {name: F.coalesce(name, F.lag(name).over(level)) for name in ("sequence_id", "offset")}
     )

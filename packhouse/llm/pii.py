@@ -51,7 +51,9 @@ def _is_iban(value: Column) -> Column:
         marks = F.split(F.regexp_replace(compact, "^(....)(.*)", "$2$1"), "")
         numbers = F.transform(marks, lambda mark: F.conv(mark, 36, 10).cast("int"))
         rest = F.aggregate(
-            numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n > 9, 100).otherwise(10) + n) % 97
+            numbers, F.lit(0), lambda so_far, n: (
+                so_far * F.when(n > 9, 100).otherwise(10) + n
+            ) % 97
         )
         return F.when(compact.rlike(r"\A[A-Z]{2}\d\d[A-Z\d]{11,30}\z"), rest == 1).otherwise(False)
 
@@ -92,7 +94,8 @@ GENERATORS = (
     Generator(
         "email",
         "bracket",
-        r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[({]at[\])}] ?[\w-]++(?:(?: ?[\[({]dot[\])}] ?|\.)[\w-]++)++",
+        r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[({]at[\])}] ?[\w-]++"
+        r"(?:(?: ?[\[({]dot[\])}] ?|\.)[\w-]++)++",
     ),
     Generator("ip", "assignment", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Generator("card", "digit", r"\d(?<!\w\d)(?:\d{3}(?:[ .-]\d{4,6}){2,3}|\d{12,18})(?!\w)"),
@@ -101,8 +104,12 @@ GENERATORS = (
         "digit",
         r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,5}\)?(?:[ ./-]?\d{2,4}){2,4}(?!\w)",
     ),
-    Generator("national_id", "digit", r"\d(?<![\w.-]\d)\d{1,2}(?:[ .-]?\d{2,4}){2,3}(?:-?[A-Z])?(?!\w)"),
-    Generator("iban", "digit", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"),
+    Generator(
+        "national_id", "digit", r"\d(?<![\w.-]\d)\d{1,2}(?:[ .-]?\d{2,4}){2,3}(?:-?[A-Z])?(?!\w)"
+    ),
+    Generator(
+        "iban", "digit", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"
+    ),
     Generator("secret", "assignment", r"""(?<=[=:] ?["']?)[^\s"'=:,;&<>]{5,}[^\s"'=:,;&<>.]"""),
     Generator("secret", "code", r"(?<![\w+/-])(?=[a-z+/-]*+[A-Z]?[a-z+/-]*+[A-Z\d_])[\w+/-]{18,}+"),
 )
@@ -126,7 +133,8 @@ _CUES_BEFORE = (
     r"\b(?:ssn|social security|passport|tax id|national id|cpf|dni|nif|ausweis)\b",
     r"(?:passw(?:or[dt]|d)|pwd|secret|token|key|bearer|contraseña|de passe)(?: is)?\W{0,5}$",
     r"\b(?:ip|ipv6|host|server|address|client)\b",
-    r"\b(?:order|invoice|isbn|version|build|commit|sha\d*|md5|checksum|ticket|sku|id|serial)\W{0,5}$",
+    r"\b(?:order|invoice|isbn|version|build|commit|sha\d*|md5|checksum|ticket|sku|id|serial)"
+    r"\W{0,5}$",
     r"[$€£#] ?$",
     r"(?:https?:|[/.])$",
 )
@@ -141,7 +149,9 @@ class Detector:
     thresholds: dict[str, float]
 
 
-def fit_detector(examples: DataFrame, sample_size: int = 20_000, precision: float = 0.98) -> Detector:
+def fit_detector(
+    examples: DataFrame, sample_size: int = 20_000, precision: float = 0.98
+) -> Detector:
     """Learn from rows of ``text`` and the ``spans`` (kind, start, end) of all personal data in it.
 
     At most ``sample_size`` candidates are used; one is right if it is such a span. Those from a
@@ -156,7 +166,9 @@ def fit_detector(examples: DataFrame, sample_size: int = 20_000, precision: floa
         & (span["start"] == F.col("start"))
         & (span["end"] == F.col("end")),
     )
-    labelled = candidates.select("draw", "kind", "features", is_right.eqNullSafe(True).alias("label"))
+    labelled = candidates.select(
+        "draw", "kind", "features", is_right.eqNullSafe(True).alias("label")
+    )
     sample = labelled.orderBy(*labelled.columns).limit(sample_size).toArrow()
     held_out = sample["draw"].to_numpy() % 4 == 0
     if held_out.all():
@@ -246,7 +258,10 @@ def _features(generator: Column, match: Column) -> Column:
     features = [
         *[generator == number for number in range(len(GENERATORS))],
         F.length(value),
-        *[F.length(F.regexp_replace(value, f"[^{members}]+", "")) for members in _CHARACTER_CLASSES],
+        *[
+            F.length(F.regexp_replace(value, f"[^{members}]+", ""))
+            for members in _CHARACTER_CLASSES
+        ],
         *[check(value) for check in (_is_ipv4, _is_card, _is_iban)],
         *[value.rlike(shape) for shape in _FORMATS],
         *[before.rlike(f"(?iu){cue}") for cue in _CUES_BEFORE],

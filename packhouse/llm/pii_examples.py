@@ -12,7 +12,8 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# In a mask, ``<d4>`` stands for four characters of the alphabet ``d``, and ``<d4-9>`` for four to nine.
+# In a mask, ``<d4>`` stands for four characters of the alphabet ``d``, and ``<d4-9>`` for four to
+# nine.
 _ALPHABETS = {
     "d": string.digits,
     "n": "123456789",
@@ -25,7 +26,9 @@ _ALPHABETS = {
 }
 _FIELD = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
-_PHONE_LEADS = "phone: |Tel. |call |call me on |mobile |Fax: |Telefon |téléphone |teléfono |contact "
+_PHONE_LEADS = (
+    "phone: |Tel. |call |call me on |mobile |Fax: |Telefon |téléphone |teléfono |contact "
+)
 _SECRET_LEADS = 'password=|password: |pwd=|token = "|api_key="|secret: |access_token=|Passwort: '
 
 # The kind (none for a harmless look-alike), what may lead up to a value, and its masks.
@@ -34,26 +37,50 @@ _CASES = (
     ("email", "|write to ", "<l3-8> [at] example [dot] org|<l4>.<l5>(at)example.com"),
     ("ip", "|host |IP: |from ", "1<d2>.<n2>.<n1>.1<d2>|<n2>.1<d2>.<n2>.<n2>"),
     ("ip", "|IPv6 |address ", "2001:db8::<h4>:<h2-4>|2001:db8:<h4>:<h4>:<h3>:<h4>:<h4>:<h4>"),
-    ("card", "|card |Visa |carte ", "4<d15>|5<d3> <d4> <d4> <d4>|4<d3>-<d4>-<d4>-<d4>|37<d2> <d6> <d5>"),
+    (
+        "card",
+        "|card |Visa |carte ",
+        "4<d15>|5<d3> <d4> <d4> <d4>|4<d3>-<d4>-<d4>-<d4>|37<d2> <d6> <d5>",
+    ),
     ("card", "|card |<d2> ", "4<d3>.<d4>.<d4>.<d4>|5<d15>"),
     ("phone", "|" + _PHONE_LEADS, "+1 (<n3>) 555-<d4>|+<n2> <n2> <d4> <d4>|+<n2><d9>"),
     ("phone", "|||" + _PHONE_LEADS, "(<n3>) <n3>-<d4>|<n3>-<n3>-<d4>|<n3>.<n3>.<d4>"),
     ("phone", _PHONE_LEADS, "0<n2> <d4> <d4>|0<n1> <d2> <d2> <d2> <d2>|0<n3>/<d7>|<n3>-<d4>|<n10>"),
     ("national_id", "|SSN |CPF |tax id: ", "<d3>-<d2>-<d4>|<d3>.<d3>.<d3>-<d2>"),
-    ("national_id", "SSN: |passport no. |DNI |social security number ", "<d9>|<d8><u1>|<d3> <d2> <d4>"),
+    (
+        "national_id",
+        "SSN: |passport no. |DNI |social security number ",
+        "<d9>|<d8><u1>|<d3> <d2> <d4>",
+    ),
     ("iban", "|IBAN |account ", "DE00 <d4> <d4> <d4> <d4> <d2>|GB00<u4><d14>|ES00<d20>"),
     ("secret", _SECRET_LEADS, "<p8-16>|<h12-40>|<m16-40>|<l5-8><d2-4>"),
     ("secret", "Bearer |the token is |API key ", "<h24-48>|<m20-44>"),
     ("secret", "||key |key=", "AKIA<c16>|AKIA<u16>|ghp_<m36>|sk_live_<m24>|xoxb-<d11>-<m24>"),
-    (None, "|on |since |date: ", "20<d2>-0<n1>-1<d1>|1<d1>.0<n1>.19<d2>|19<d2>-20<d2>|2<d1>/11/20<d2>"),
+    (
+        None,
+        "|on |since |date: ",
+        "20<d2>-0<n1>-1<d1>|1<d1>.0<n1>.19<d2>|19<d2>-20<d2>|2<d1>/11/20<d2>",
+    ),
     (None, "|at |time: ", "1<d1>:2<d1>:3<d1>|20<d2>-11-2<d1> 1<d1>:0<d1>:4<d1>|<n1>:<n1>:<n2>"),
     (None, "order |invoice #|ticket |SKU |serial |id=", "<d6-16>|<d4>-<d4>|<d3>-<d7>|<u2><d12-18>"),
     (None, "ISBN |ISBN: ", "978-<d1>-<d3>-<d5>-<d1>|978<d10>|<d10>"),
-    (None, "|$|€ |about |total: ", "<n1><d1-11>|<n2> <d3> <d3>|<n1>.<d3>.<d3>|<n2>.<d4-8>|<d2> <d2> <d2>"),
+    (
+        None,
+        "|$|€ |about |total: ",
+        "<n1><d1-11>|<n2> <d3> <d3>|<n1>.<d3>.<d3>|<n2>.<d4-8>|<d2> <d2> <d2>",
+    ),
     (None, "version |build |v", "<n2>.<d1>.<n4>.<d3>|<n1>.<d2>.<d2>"),
     (None, "|commit |sha256: |md5=|checksum |id: ", "<h40>|<h32>|<h64>|<h8>-<h4>-<h4>-<h4>-<h12>"),
-    (None, 'name=|Note: |color: |class="|mode = |title: ', "<l6-14>|<u1><l5-12>|<l4>-<l6>|#<h6>|<l6><d1>"),
-    (None, "|see |https:", "//example.org/<l5>/<d4>/<l8>|<l7>_<l6>_<l8>|<u18-30>|<l6><u1><l7><u1><l6>"),
+    (
+        None,
+        'name=|Note: |color: |class="|mode = |title: ',
+        "<l6-14>|<u1><l5-12>|<l4>-<l6>|#<h6>|<l6><d1>",
+    ),
+    (
+        None,
+        "|see |https:",
+        "//example.org/<l5>/<d4>/<l8>|<l7>_<l6>_<l8>|<u18-30>|<l6><u1><l7><u1><l6>",
+    ),
     (None, "", "<u1><l8>-<u1><l9>|<u7>_<u5>_<u8>|<l5>/<l7>/<l6><d1>|<u2><d2> <d4> <d4> <d4>"),
 )
 _UNITS = (" people", " units", " km", " EUR", "%")

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions import ragged
 from packhouse.llm import batches, training
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -24,8 +25,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 class Labeller(NamedTuple):
     """Votes on the share of a text's words that have a ``trait``.
 
-    It votes good from the share ``good`` outwards and bad from ``bad`` outwards. It abstains between
-    the two, and on texts of fewer than ``min_words``. Most are written for one ``defect``.
+    It votes good from the share ``good`` outwards and bad from ``bad`` outwards. It abstains
+    between the two, and on texts of fewer than ``min_words``. Most are written for one ``defect``.
     """
 
     trait: str
@@ -72,8 +73,8 @@ _EXTRA_WORDS = 4
 class LabelModel:
     """The share of each of the ``CLASSES``, and how often each labeller's vote on it is right.
 
-    Each defect is a class of its own. Under a single bad class, the labellers for a rare defect would
-    look wrong on most junk, and be outvoted on theirs.
+    Each defect is a class of its own. Under a single bad class, the labellers for a rare defect
+    would look wrong on most junk, and be outvoted on theirs.
     """
 
     shares: np.ndarray
@@ -100,7 +101,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 200
     """Estimate accuracies from distinct rows of ``votes`` and the number of documents with each.
 
     A labeller is held to be mostly right on its own defect. However large the corpus, that settles
-    which class is which, and keeps one without junk together. Weak priors do the rest for small ones.
+    which class is which, and keeps one without junk together. Weak priors do the rest for small
+    ones.
     """
     is_own = np.array([[each.defect == name for each in LABELLERS] for name in CLASSES])
     is_good = np.array([[name == "good"] for name in CLASSES])
@@ -140,7 +142,7 @@ def fit_quality_model(
         traits = _traits(words)
         places, bounds = training.spread_words(words, words_per_document)
         features = _features(words, traits)[:, places].T.ravel()
-        listed = batches.lists(features, bounds * _FEATURES_PER_WORD)
+        listed = ragged.lists(features, bounds * _FEATURES_PER_WORD)
         return [_ballots(words, traits), words.counts, listed]
 
     tally = batches.annotate(texts, vote, "ballot int").groupBy("ballot").count().toArrow()
@@ -151,7 +153,8 @@ def fit_quality_model(
     drawn = texts.withColumn("draw", training.draw())
     chosen = drawn.where(F.col("draw") * int(counts.sum()) < sample_size)
     described = batches.annotate(chosen, describe, "ballot int, n_words long, features array<int>")
-    sample = described.drop("text").where("n_words > 0").orderBy("draw").limit(sample_size).toArrow()
+    usable = described.drop("text").where("n_words > 0")
+    sample = usable.orderBy("draw").limit(sample_size).toArrow()
     targets = labels.posterior(_votes(sample["ballot"].to_numpy()))[:, 0]
     return QualityModel(labels, *_fit_scorer(sample, targets, labels.shares[0], steps))
 
@@ -167,7 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
         words = _words(texts)
         traits, has_words = _traits(words), words.counts > 0
         weak_labels = model.labels.posterior(_votes(_ballots(words, traits)))[:, 0]
-        sums = batches.sum_runs(model.weights[_features(words, traits)].sum(axis=0), words.bounds)
+        sums = ragged.sum_runs(model.weights[_features(words, traits)].sum(axis=0), words.bounds)
         scores = training.sigmoid(model.bias + sums / (words.counts + _EXTRA_WORDS)) * has_words
         return [weak_labels * has_words, scores, scores >= threshold]
 
@@ -186,7 +189,7 @@ def _traits(words: batches.Words) -> np.ndarray:
         has_trait = pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
         own |= has_trait.astype(np.uint16) << bit
 
-    place_in_text = batches.ranges(np.zeros_like(words.counts), words.counts)
+    place_in_text = ragged.ranges(np.zeros_like(words.counts), words.counts)
 
     def repeats(distance: int) -> np.ndarray:
         return (words.codes == np.roll(words.codes, distance)) & (place_in_text >= distance)
@@ -207,7 +210,7 @@ def _ballots(words: batches.Words, traits: np.ndarray) -> np.ndarray:
     ballots = np.zeros(len(counts), np.int64)
     for digit, labeller in enumerate(LABELLERS):
         has_trait = traits >> _TRAITS.index(labeller.trait) & 1
-        share = batches.sum_runs(has_trait, words.bounds, np.int64) / counts.clip(1)
+        share = ragged.sum_runs(has_trait, words.bounds, np.int64) / counts.clip(1)
         badness = (share - labeller.good) / (labeller.bad - labeller.good)
         cases = [counts < labeller.min_words, badness <= 0, badness >= 1]
         ballots += (np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN) + 1) * 3**digit
@@ -237,13 +240,13 @@ def _fit_scorer(
     listed, n_words = sample["features"].combine_chunks(), sample["n_words"].to_numpy()
     used, features = np.unique(listed.flatten().to_numpy(), return_inverse=True)
     sizes = listed.value_lengths().to_numpy()
-    bounds = batches.bounds_of(sizes)
+    bounds = ragged.bounds_of(sizes)
     # The sampled words of a text stand for all its words.
     scale = _FEATURES_PER_WORD / sizes * n_words / (n_words + _EXTRA_WORDS)
 
     fitted, velocity = np.zeros(len(used)), np.zeros(len(used))
     for _ in range(steps):
-        margins = bias + batches.sum_runs(fitted[features], bounds) * scale
+        margins = bias + ragged.sum_runs(fitted[features], bounds) * scale
         errors = (training.sigmoid(margins) - targets) * scale / len(targets)
         gradient = np.bincount(features, np.repeat(errors, sizes)) + 1e-5 * fitted
         velocity = 0.95 * velocity - 8 * gradient

@@ -1,7 +1,7 @@
 """A corpus as compressed token ids on shared storage, in ascending ``doc_id`` order.
 
-A dataset is a folder with shard files under ``shards/`` and a Parquet table ``manifest/`` that lists
-them in order. A shard is a sequence of little-endian 64-bit integers:
+A dataset is a folder with shard files under ``shards/`` and a Parquet table ``manifest/`` that
+lists them in order. A shard is a sequence of little-endian 64-bit integers:
 
 =================  ====================================================================
 words              the ids of all its documents in a row, in Simple-8b blocks
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import skew
+from packhouse.functions import ragged
 from packhouse.llm import batches, simple8b
 from packhouse.llm.tokens import CHUNK_BYTES, ID_TYPE, text_encoder
 from packhouse.runtime import ScratchTable, task_count
@@ -87,7 +88,9 @@ def write_token_files(
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     shards = ScratchTable(in_order.mapInArrow(write, _SHARDS))
-    placed = skew.ordered_window(shards.rows, [], ["task", "part"], end=skew.running_sum("n_tokens"))
+    placed = skew.ordered_window(
+        shards.rows, [], ["task", "part"], end=skew.running_sum("n_tokens")
+    )
     manifest = placed.selectExpr(
         "file", "first_doc_id", "n_docs", "end - n_tokens AS start", "n_tokens"
     )
@@ -138,8 +141,8 @@ class _ShardWriter:
 
     def contents(self) -> Iterator[bytes]:
         self._encode(len(self._waiting))
-        block_bounds = batches.bounds_of(np.concatenate(self._block_sizes))
-        doc_bounds = batches.bounds_of(np.concatenate(self._lengths))
+        block_bounds = ragged.bounds_of(np.concatenate(self._block_sizes))
+        doc_bounds = ragged.bounds_of(np.concatenate(self._lengths))
         sizes = [len(block_bounds) - 1, len(doc_bounds) - 1]
         checksum = 0
         for section in (*self._words, block_bounds, *self._doc_ids, doc_bounds, sizes):
@@ -176,7 +179,9 @@ class ShardReader:
         """Raise an error unless the file has its checksum."""
         checksum, covered = 0, self._length - 2
         for start in range(0, covered, _IDS_PER_BATCH):
-            checksum = zlib.crc32(self._integers(start, min(_IDS_PER_BATCH, covered - start)), checksum)
+            checksum = zlib.crc32(
+                self._integers(start, min(_IDS_PER_BATCH, covered - start)), checksum
+            )
         if checksum != self._checksum:
             raise ValueError("the token shard does not match its checksum")
 
@@ -201,7 +206,7 @@ class ShardReader:
                     "doc_id": self.doc_ids[first:last],
                     "start": shard_start + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": batches.binaries(ids, bounds - bounds[0]).cast(pa.binary()),
+                    "ids": ragged.binaries(ids, bounds - bounds[0]).cast(pa.binary()),
                 }
             )
             first = last

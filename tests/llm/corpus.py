@@ -23,7 +23,9 @@ def prose(seed, n_words, syllables="ba re mi to lu sa ne ko"):
     """Sentences of invented words."""
     chance = random.Random(seed)
     made = [
-        "".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) + "." * (chance.random() < 0.1)
+        "".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) + "." * (
+            chance.random() < 0.1
+        )
         for _ in range(n_words)
     ]
     return " ".join(made).capitalize()
@@ -56,7 +58,7 @@ def odd_texts():
 
 
 def write_corpus(folder, texts):
-    """Write ``documents`` with ids far apart and on both sides of zero, and a small ``benchmark``."""
+    """Write ``documents``, with ids far apart on both sides of zero, and a small ``benchmark``."""
     rows = [
         {
             "doc_id": (number - 7) * (2**57 + 1),
@@ -69,7 +71,9 @@ def write_corpus(folder, texts):
     items = [(10, QUESTION), (9, QUESTION), (9, "One, two"), (3, None), (4, "?!")]
     Path(folder).mkdir(exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows[::-1], DOCUMENTS), f"{folder}/documents.parquet")
-    pq.write_table(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), f"{folder}/benchmark.parquet")
+    pq.write_table(
+        pa.table(list(map(list, zip(*items))), ["item_id", "text"]), f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

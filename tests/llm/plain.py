@@ -100,7 +100,8 @@ def kept_lines(docs, min_length=40, min_documents=5):
 
     def stays(doc_id, line):
         key = lower(line.strip(WHITE_SPACE))
-        return len(key) < min_length or len(holders[key]) < min_documents or doc_id == max(holders[key])
+        is_frequent = len(key) >= min_length and len(holders[key]) >= min_documents
+        return not is_frequent or doc_id == max(holders[key])
 
     for doc_id, text in docs:
         lines = (text or "").split("\n")
@@ -123,7 +124,9 @@ def smallest_reachable(nodes, links):
 
 def near_duplicates(docs, width, percent=80):
     """(doc_id, n_shingles, component_id, kept) for each document, comparing all pairs."""
-    sets = {doc_id: set(map(hash, runs(lower(text).encode().split(), width))) for doc_id, text in docs}
+    sets = {
+        doc_id: set(map(hash, runs(lower(text).encode().split(), width))) for doc_id, text in docs
+    }
     links = [
         (left, right)
         for (left, a), (right, b) in itertools.combinations(sets.items(), 2)
@@ -131,4 +134,7 @@ def near_duplicates(docs, width, percent=80):
         and 100 * (common := len(a & b)) >= percent * (len(a) + len(b) - common)
     ]
     component = smallest_reachable(sets, links)
-    return [(doc_id, len(sets[doc_id]), component[doc_id], component[doc_id] == doc_id) for doc_id, _ in docs]
+    return [
+        (doc_id, len(sets[doc_id]), component[doc_id], component[doc_id] == doc_id)
+        for doc_id, _ in docs
+    ]

@@ -40,8 +40,12 @@ def test_hits_do_not_depend_on_the_shards(spark, shard_bytes):
     docs = [(doc_id, text(40)) for doc_id in range(150)]
     items = [(rng.choice([None, *range(12)]), text(9) + "b a d") for _ in range(30)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.find_benchmark_passages(corpus.frame(spark, docs), benchmark, 4, shard_bytes)
-    for row, (hit, ids) in zip(rows_of(found.orderBy("doc_id")), plain.benchmark_hits(docs, items, 4)):
+    found = decontamination.find_benchmark_passages(
+        corpus.frame(spark, docs), benchmark, 4, shard_bytes
+    )
+    for row, (hit, ids) in zip(
+        rows_of(found.orderBy("doc_id")), plain.benchmark_hits(docs, items, 4)
+    ):
         words = plain.words(row["text"])
         covered = [row["text"][span["start"] : span["end"]] for span in row["spans"]]
         assert plain.words(" ".join(covered)) == [words[place] for place in sorted(hit)]
@@ -52,7 +56,9 @@ def test_hits_do_not_depend_on_the_shards(spark, shard_bytes):
 def test_passages_of_a_benchmark_in_many_blocks_are_cut_out(spark):
     benchmark = spark.range(10_000).selectExpr("id AS item_id", "'What is ' || id || '?' AS text")
     docs = corpus.frame(spark, [(1, "É: what IS 7, what is 9999! Fine."), (2, "what is"), (3, "7")])
-    cleaned = decontamination.remove_passages(decontamination.find_benchmark_passages(docs, benchmark))
+    cleaned = decontamination.remove_passages(
+        decontamination.find_benchmark_passages(docs, benchmark)
+    )
     assert rows_of(cleaned, "doc_id", "text", "items") == [
         (1, "É: ! Fine.", ["7", "9999"]),
         (2, "what is", []),

@@ -21,7 +21,9 @@ def edited(text, n_edits, rng):
 def test_stars_find_the_components_of_chains_hubs_and_tangles(spark):
     rng = random.Random(4)
     chain = rng.sample(range(-60, 60), 120)
-    links = [*zip(chain, chain[1:]), *[(999, spoke) for spoke in range(100, 400)], (7, 7), (500, 500)]
+    links = [
+        *zip(chain, chain[1:]), *[(999, spoke) for spoke in range(100, 400)], (7, 7), (500, 500)
+    ]
     links += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(130)]
     expected = plain.smallest_reachable({node for link in links for node in link}, links)
     found = star_components(spark.createDataFrame([*links, (None, 3)], "a long, b long"))
@@ -48,10 +50,14 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
 
 def test_repeated_rows_and_null_ids_do_not_make_a_line_frequent(spark):
     rare, frequent = "Rare line", "Frequent line"
-    docs = [(1, f"{rare}\n{frequent}")] * 3 + [(None, f"{rare}\n{frequent}"), (2, f"{frequent}\n{rare}")]
+    docs = [(1, f"{rare}\n{frequent}")] * 3 + [
+        (None, f"{rare}\n{frequent}"), (2, f"{frequent}\n{rare}")
+    ]
     docs += [(2, f"{rare}\n\n {frequent.upper()}\r"), (3, f"{frequent}\n{frequent}")]
     docs += [(0, "\n".join([frequent, "own"] * 20_000))]
-    cleaned = line_dedup.drop_repeated_lines(corpus.frame(spark, docs), min_length=9, min_documents=3)
+    cleaned = line_dedup.drop_repeated_lines(
+        corpus.frame(spark, docs), min_length=9, min_documents=3
+    )
     expected = [("\n".join(kept),) for _, kept in plain.kept_lines(docs, 9, 3)]
     assert rows_of(cleaned, "text") == sorted(expected)
 

@@ -19,7 +19,9 @@ from packhouse.llm import (
 from tests.llm import corpus
 from tests.support import rows_of
 
-ROWS = [(1, corpus.prose(1, 50))] * 2 + [(None, corpus.prose(2, 50)), (2, None), (None, None), (3, "")]
+ROWS = [(1, corpus.prose(1, 50))] * 2 + [
+    (None, corpus.prose(2, 50)), (2, None), (None, None), (3, "")
+]
 CLASHING = ["doc", "SCORE", "spans", "words", "key", "place", "dropped", "ids", "count", "a.`b`"]
 
 
@@ -44,7 +46,8 @@ def operators(spark, request):
 
 
 @pytest.mark.parametrize(
-    "name", "language pii decontamination tokens lines fingerprints quality near_dedup licenses".split()
+    "name",
+    "language pii decontamination tokens lines fingerprints quality near_dedup licenses".split(),
 )
 def test_rows_and_other_columns_pass_through(spark, operators, name):
     docs = corpus.frame(spark, ROWS).select(

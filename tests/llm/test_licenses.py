@@ -13,7 +13,9 @@ from tests.support import rows_of
 NOTICES = {
     "// SPDX-License-Identifier: GPL-2.0-or-later": (["gpl-2-or-later"], 1.0),
     "See https://creativecommons.org/licenses/by-nc-sa/4.0/": (["cc-by-nc-sa"], 0.95),
-    "Photo: CC BY-NC-ND 2.0. Text © 2020, all rights\nreserved.": (["all-rights-reserved", "cc-by-nc-nd"], 0.9),
+    "Photo: CC BY-NC-ND 2.0. Text © 2020, all rights\nreserved.": (
+        ["all-rights-reserved", "cc-by-nc-nd"], 0.9
+    ),
     "the GNU Lesser General Public License, version 2.1": (["lgpl-2.1"], 0.9),
     "GNU General Public License as published by the Free Software Foundation, either version 3 of "
     "the License, or (at your option) any later version.": (["gpl-3-or-later"], 0.9),
@@ -24,13 +26,16 @@ NOTICES = {
 
 def test_notices_get_their_most_specific_label(spark):
     found = scan_licenses(corpus.frame(spark, enumerate(NOTICES)))
-    assert [row[1:] for row in rows_of(found, "doc_id", "labels", "score")] == list(NOTICES.values())
+    verdicts = [row[1:] for row in rows_of(found, "doc_id", "labels", "score")]
+    assert verdicts == list(NOTICES.values())
 
 
 def test_containment_comes_before_priority(spark):
     patterns = {"first": "b c", "second": "a b", "long": "b c d", "twin": "a b", "gated": "e"}
     rules = [Rule(label, 0.5, ("b",), pattern) for label, pattern in patterns.items()]
-    texts = {"a b c": ["first"], "b c d": ["long"], "a b a b": ["second"], "e": [], "e b": ["gated"]}
+    texts = {
+        "a b c": ["first"], "b c d": ["long"], "a b a b": ["second"], "e": [], "e b": ["gated"]
+    }
     found = scan_licenses(corpus.frame(spark, enumerate(texts)), rules)
     assert [labels for _, labels in rows_of(found, "doc_id", "labels")] == list(texts.values())
 

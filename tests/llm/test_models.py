@@ -36,7 +36,10 @@ def test_a_threshold_never_splits_equal_confidences():
 def test_accuracies_are_recovered_from_votes_alone():
     rng = np.random.default_rng(7)
     says_bad = np.array(
-        [[0.9 if each.defect in (name, None) else 0.1 for each in quality.LABELLERS] for name in quality.CLASSES]
+        [
+            [0.9 if each.defect in (name, None) else 0.1 for each in quality.LABELLERS]
+            for name in quality.CLASSES
+        ]
     )
     says_bad[0] = np.linspace(0.01, 0.2, len(quality.LABELLERS))
     truth = rng.choice(len(quality.CLASSES), 50_000, p=[0.8, 0.05, 0.05, 0.05, 0.05])
@@ -52,8 +55,12 @@ def test_accuracies_are_recovered_from_votes_alone():
 @pytest.mark.parametrize("n_junk", [0, 12])
 def test_junk_goes_and_prose_of_any_length_stays(spark, n_junk):
     prose = [corpus.prose(seed, 1 + seed) for seed in range(150)]
-    spoilers = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:4] * 9 + " ko" * 60]
+    spoilers = [
+        str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:4] * 9 + " ko" * 60
+    ]
     junk = [spoilers[seed % 3](corpus.prose(seed, 80)) for seed in range(n_junk)]
     docs = corpus.frame(spark, enumerate(prose + junk))
-    verdicts = rows_of(quality.score_quality(docs, quality.fit_quality_model(docs)), "doc_id", "keep")
+    verdicts = rows_of(
+        quality.score_quality(docs, quality.fit_quality_model(docs)), "doc_id", "keep"
+    )
     assert [keep for _, keep in verdicts] == [True] * len(prose) + [False] * len(junk)

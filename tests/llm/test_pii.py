@@ -38,7 +38,9 @@ def test_context_decides_what_is_redacted(spark, detector):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     rng = random.Random(1)
-    marks = [*"0123456789....--  +@@()a_%é", "255", "256", "4111 1111 1111 1111", "x.y", "0.0.0", "+1 (2"]
+    marks = [
+        *"0123456789....--  +@@()a_%é", "255", "256", "4111 1111 1111 1111", "x.y", "0.0.0", "+1 (2"
+    ]
     texts = ["".join(rng.choices(marks, k=200)) for _ in range(300)]
     found = pii.find_personal_data(corpus.frame(spark, enumerate(texts)), detector)
     certain = found.select("doc_id", F.inline("spans")).where("certain")
@@ -61,6 +63,8 @@ def test_boosted_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     chances = trees.probabilities(rows[1_800:])
     assert np.abs(chances - labels[1_800:]).max() < 0.05
 
-    table = spark.createDataFrame(enumerate(rows[1_800:].tolist()), "id int, features array<double>")
+    table = spark.createDataFrame(
+        enumerate(rows[1_800:].tolist()), "id int, features array<double>"
+    )
     scored = rows_of(table.select("id", trees.probability(F.col("features"))), "*")
     assert [chance for _, chance in scored] == pytest.approx(chances)

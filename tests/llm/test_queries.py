@@ -48,7 +48,9 @@ def test_personal_data_spans(spark, folder, docs):
     for (doc_id, text), (*row, all_spans) in zip(docs, rows, strict=True):
         spans = plain.certain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         assert row == [doc_id, *counts, plain.sha256(",".join(listed))]
         assert [span for span in all_spans.split(",") if span in listed] == listed
 
@@ -56,7 +58,14 @@ def test_personal_data_spans(spark, folder, docs):
 def test_benchmark_overlap(spark, folder, docs):
     items = corpus.read_rows(folder, "benchmark", "item_id", "text")
     assert result(queries.benchmark_overlap, spark, folder) == [
-        (doc_id, len(plain.words(text)), len(hit), len(found), plain.sha256(",".join(found)), bool(hit))
+        (
+            doc_id,
+            len(plain.words(text)),
+            len(hit),
+            len(found),
+            plain.sha256(",".join(found)),
+            bool(hit),
+        )
         for (doc_id, text), (hit, found) in zip(docs, plain.benchmark_hits(docs, items, 10))
     ]
 
@@ -108,11 +117,16 @@ def test_quality_scores(spark, folder, docs, data_dir):
 
 
 def test_near_duplicate_components(spark, folder, docs):
-    assert result(queries.near_duplicate_components, spark, folder) == plain.near_duplicates(docs, 4)
+    rows = result(queries.near_duplicate_components, spark, folder)
+    assert rows == plain.near_duplicates(docs, 4)
 
 
 def test_license_labels(spark, folder, docs):
-    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {
+        "under the mit license": "mit",
+        "apache license version 2": "apache-2",
+        "cc by nc": "cc-by-nc",
+    }
     rows = result(queries.license_labels, spark, folder)
     for (doc_id, text), (*row, labels, score) in zip(docs, rows, strict=True):
         words = plain.words(text)

@@ -21,9 +21,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "CHUNK_BYTES", 2_000)
     monkeypatch.setattr(tokens, "_MEMO_BYTES", 10_000)
     rng = random.Random(3)
-    marks = [*"abSTÉßÿİΣ漢😀12''..,!<|>     \t\n\x1c\x85", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+    marks = [
+        *"abSTÉßÿİΣ漢😀12''..,!<|>     \t\n\x1c\x85", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"
+    ]
     texts = ["".join(rng.choices(marks, k=rng.randrange(60))) for _ in range(900)]
-    found = tokens.with_token_ids(corpus.frame(spark, enumerate(texts)), tokens.tokenizer_file(name), 9)
+    found = tokens.with_token_ids(
+        corpus.frame(spark, enumerate(texts)), tokens.tokenizer_file(name), 9
+    )
     expected = [plain.packed(plain.token_ids(text, name) + [9]) for text in texts]
     assert rows_of(found, "doc_id", "ids") == list(enumerate(expected))
 
@@ -55,7 +59,9 @@ def test_small_shards_read_back_in_order_and_are_checked(spark, tmp_path, monkey
     all_ids = [plain.token_ids(text) + [2] for _, text in docs]
     read = rows_of(token_files.read_token_files(spark, tmp_path), "start", "doc_id", "ids")
     assert len(shards) > 6
-    assert [row[1:] for row in read] == [(doc[0], plain.packed(ids)) for doc, ids in zip(docs, all_ids)]
+    assert [row[1:] for row in read] == [
+        (doc[0], plain.packed(ids)) for doc, ids in zip(docs, all_ids)
+    ]
     with shards[0].open("rb") as stream:
         assert token_files.ShardReader(stream).ids(50, 90).tolist() == sum(all_ids, [])[50:90]
     with pytest.raises(FileExistsError):
