@@ -16,7 +16,7 @@ from packhouse.runtime import ScratchTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier fitted on these documents rejects, such as null or empty texts."""
+    """Drop what a quality classifier fitted on these documents rejects, null texts included."""
     scored = quality.score_quality(columns.boxed(docs), quality.fit_quality_model(docs))
     return columns.unboxed(scored.where("keep"), docs)
 
@@ -32,11 +32,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         "text": F.col("text"),
         "n_chars": F.expr("IF(n_dropped > 0, length(text), rest.n_chars)"),
     }
-    return cleaned.select(*[updates.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
+    return cleaned.select(
+        *[updates.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near duplicates, and all texts without words."""
+    """Keep the smallest ``doc_id`` of each group of near duplicates, and all wordless texts."""
     return near_dedup.drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
