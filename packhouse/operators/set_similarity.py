@@ -66,7 +66,8 @@ def bucket_members(shared: DataFrame, min_shared: int, threshold: Fraction) -> D
         deeper = ScratchTable(_split(level.rows.where(may_move), shared), is_crowded)
         was_split = deeper.rows.selectExpr("coarser AS bucket", "true AS was_split").distinct()
         marked = lookup(level.rows, was_split, "bucket")
-        settled.append(marked.where(f"was_split IS NULL OR NOT ({may_move})"))
+        must_stay = "if(is_smaller, depth >= needed, n_open < n_smaller)"
+        settled.append(marked.where(f"was_split IS NULL OR {must_stay}"))
         level = deeper
     return reduce(
         DataFrame.union, [part.select(*members.columns) for part in (*settled, level.rows)]
