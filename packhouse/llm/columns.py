@@ -138,15 +138,17 @@ def other_columns(docs: DataFrame, results: Iterable[str], within: str = "") ->
     return [F.col(f"{within}.`{name}`" if within else f"`{name}`") for name in quoted]
 
 
-def boxed(docs: DataFrame) -> DataFrame:
-    """Each row as a struct ``doc`` beside its ``text``, so that working columns clash with none."""
-    return docs.select(F.struct("*").alias("doc"), text_or_empty().alias("text"))
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and every given column under a number, so that none can clash."""
+    numbered = [f"given_{place}" for place in range(len(docs.columns))]
+    return docs.select("doc_id", "text", "*").toDF("doc_id", "text", *numbered)
 
 
-def unboxed(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
-    """The columns of ``docs`` from rows that began as ``boxed(docs)``, followed by ``results``."""
-    added = [value.alias(name) for name, value in results.items()]
-    return rows.select(*other_columns(docs, results, within="doc"), *added)
+def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``docs`` from rows that began as ``set_aside(docs)``, then ``results``."""
+    given = enumerate(docs.columns)
+    kept = {f"given_{place}": name for place, name in given if name.lower() not in results}
+    return rows.select(*kept, *results.values()).toDF(*kept.values(), *results)
 
 
 def step_by_step(rows: DataFrame, **steps: Column) -> DataFrame:

@@ -39,7 +39,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         _RULE_TABLE,
     )
     keywords = " ".join(sorted({keyword for rule in rules for keyword in rule.keywords}))
-    words = F.regexp_extract_all(columns.ascii_lower(F.col("text")), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(columns.ascii_lower(columns.text_or_empty()), F.lit(_WORD), 0)
     admitted = F.filter(table, lambda rule: F.arrays_overlap(rule["keywords"], F.col("keywords")))
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     found = columns.let(
@@ -48,14 +48,14 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ordered = columns.sorted_by(found, lambda one: [one["start"], -one["end"], one["priority"]])
 
     rows = columns.step_by_step(
-        columns.boxed(docs),
+        columns.set_aside(docs),
         words=words,
         keywords=F.array_intersect("words", F.split(F.lit(keywords), " ")),
         matches=F.when(F.size("keywords") > 0, ordered).otherwise(F.array()),
         outermost=columns.outermost(F.col("matches")),
         detections=_first_of_each_chain(F.col("outermost")),
     )
-    return columns.unboxed(
+    return columns.restored(
         rows,
         docs,
         n_words=F.size("words").cast("long"),

@@ -38,14 +38,13 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
         .agg(F.collect_set("position").alias("dropped"))
     )
 
-    is_same_row = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (
-        F.xxhash64("doc.text") == F.col("text_hash")
-    )
-    rows = columns.boxed(docs).select("doc").join(losses.rows, is_same_row, "left")
-    text, dropped = F.col("doc.text"), F.col("dropped")
+    is_same_row = F.expr("doc_id <=> loser AND xxhash64(text) = text_hash")
+    by_row = losses.rows.withColumnRenamed("doc_id", "loser")
+    rows = columns.set_aside(docs).join(by_row, is_same_row, "left")
+    text, dropped = F.col("text"), F.col("dropped")
     kept = columns.let(F.split(text, "\n"), lambda all_lines: _reassembled(all_lines, dropped))
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    return columns.unboxed(
+    return columns.restored(
         rows,
         docs,
         text=F.when(dropped.isNull(), text).otherwise(kept),

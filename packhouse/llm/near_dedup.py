@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.llm import columns
 from packhouse.llm.components import star_components
 from packhouse.llm.minhash import MinHash
 from packhouse.runtime import ScratchTable
@@ -48,10 +47,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the one kept of its group."""
     dropped = ScratchTable(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
-    rows = columns.boxed(docs).join(
-        dropped.rows, F.col("doc.doc_id") == F.col("doc_id"), "left_anti"
-    )
-    return columns.unboxed(rows, docs)
+    return docs.join(dropped.rows, docs["doc_id"] == dropped.rows["doc_id"], "left_anti")
 
 
 def _copies(sketches: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         steps.append(state.rows)
 
     placed = reduce(DataFrame.unionByName, steps).where("kind = 'placed'")
-    return columns.unboxed(placed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    places = ["sequence_id", "offset"]
+    return placed.select(*columns.other_columns(pieces, places, within="doc"), *places)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

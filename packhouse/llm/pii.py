@@ -204,10 +204,10 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     ranked = columns.sorted_by(
         selected, lambda span: [span["start"], -span["end"], ~span["certain"], -span["probability"]]
     )
-    rows = columns.step_by_step(_with_candidates(columns.boxed(docs)), ranked=ranked)
+    rows = columns.step_by_step(_with_candidates(columns.set_aside(docs)), ranked=ranked)
     certain = F.filter("ranked", lambda span: span["certain"])
     likely = F.filter(columns.outermost(F.col("ranked")), lambda span: ~span["certain"])
-    return columns.unboxed(rows, docs, spans=F.sort_array(F.concat(certain, likely)))
+    return columns.restored(rows, docs, spans=F.sort_array(F.concat(certain, likely)))
 
 
 def redact(found: DataFrame) -> DataFrame:

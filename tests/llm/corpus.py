@@ -61,7 +61,7 @@ def write_corpus(folder, texts):
     """Write ``documents``, with ids far apart on both sides of zero, and a small ``benchmark``."""
     rows = [
         {
-            "doc_id": (number - 7) * (2**57 + 1),
+            "doc_id": (number - 7) * (2**55 + 1),
             "text": text,
             "lang": ("en", "fr", None)[number % 3],
             "n_chars": text and len(text) or None,
