@@ -17,8 +17,8 @@ from packhouse.runtime import ScratchTable
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality classifier fitted on these documents rejects, null texts included."""
-    scored = quality.score_quality(columns.boxed(docs), quality.fit_quality_model(docs))
-    return columns.unboxed(scored.where("keep"), docs)
+    scored = quality.score_quality(columns.set_aside(docs), quality.fit_quality_model(docs))
+    return columns.restored(scored.where("keep"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     They go whole, since the text around a quoted question tends to hold its answer.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.find_benchmark_passages(columns.boxed(docs), benchmark)
-    return columns.unboxed(found.where("n_hit = 0"), docs)
+    found = decontamination.find_benchmark_passages(columns.set_aside(docs), benchmark)
+    return columns.restored(found.where("n_hit = 0"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
