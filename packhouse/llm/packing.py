@@ -90,12 +90,16 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*columns.other_columns(pieces, places, within="doc"), *places)
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces that have their ``ids`` into one row per sequence.
+def pack_sequences(tokenized: DataFrame, capacity: int) -> DataFrame:
+    """Pack the ``ids`` of all documents, and return one row per sequence.
 
     It has the ``doc_ids`` and ``lengths`` of its pieces in order, for attention masks, and all
-    ``ids``.
+    their ``ids``. These wait in a table while the pieces are placed. Null ids give no piece.
     """
+    digest = F.unhex(F.sha2("ids", 256))
+    pieces = ScratchTable(cut_pieces(tokenized, capacity).withColumn("digest", digest)).rows
+    contents = pieces.select("digest", "ids").distinct()
+    placed = skew.lookup(best_fit(pieces.drop("ids"), capacity), contents, "digest", "inner")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length")))
     return placed.groupBy("sequence_id").agg(
         in_order["doc_id"].alias("doc_ids"),

@@ -103,8 +103,7 @@ def test_a_piece_that_can_have_no_place_is_an_error(spark, length):
 
 def test_sequences_are_assembled_from_the_ids_of_their_pieces(spark):
     docs = [(1, plain.packed(range(11))), (2, plain.packed([20] * 5)), (3, None)]
-    pieces = packing.cut_pieces(spark.createDataFrame(docs, "doc_id long, ids binary"), 8)
-    assembled = packing.assemble_sequences(packing.best_fit(pieces, 8))
+    assembled = packing.pack_sequences(spark.createDataFrame(docs, "doc_id long, ids binary"), 8)
     assert rows_of(assembled, "doc_ids", "lengths", "ids") == [
         ([1], [8], plain.packed(range(8))),
         ([2, 1], [5, 3], plain.packed([20] * 5 + [8, 9, 10])),
