@@ -24,6 +24,7 @@ MAX_LANGUAGES = 1_000
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
+_LONGEST_SAMPLED_WORD = 40
 _SEPARATORS = batches.NOT_ALPHANUMERIC + b"0123456789"
 _BATCH_SIZE = 32
 _CHECKED_FRAGMENTS = 8_000
@@ -75,10 +76,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of at most ``sample_size`` documents.
 
-    Languages get equal shares of the sample, and a document gives ``words_per_document`` words from
-    all over its text. A fifth of the sample calibrates the probabilities and sets the threshold at
-    which accepted fragments are right with that ``precision``. Without any labelled text that has a
-    letter, the model knows only ``und``.
+    Languages get equal shares of the sample, and a document gives ``words_per_document`` words of
+    up to 40 letters from all over its text. A fifth of the sample calibrates the probabilities and
+    sets the threshold at which accepted fragments are right with that ``precision``. Without any
+    labelled text that has a letter, the model knows only ``und``.
     """
     excerpts, labels = _sample(docs, sample_size, words_per_document)
     languages, targets = np.unique(labels, return_inverse=True)
@@ -170,6 +171,7 @@ def _sample(docs: DataFrame, size: int, n_words: int) -> tuple[pa.Array, np.ndar
 
 def _joined(words: batches.Words, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
     chosen = batches.as_strings(words.vocabulary).cast(pa.string()).take(words.codes[places])
+    chosen = pc.utf8_slice_codeunits(chosen, 0, _LONGEST_SAMPLED_WORD)
     return pc.binary_join(ragged.lists(chosen, bounds), " ")
 
 

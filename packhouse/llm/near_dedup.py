@@ -17,6 +17,8 @@ from packhouse.llm.minhash import MinHash
 from packhouse.runtime import ScratchTable
 from packhouse.skew import lookup, only_wanted
 
+_ROW = ["doc_id", "set_key"]
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -29,10 +31,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sketches = ScratchTable(minhash.with_bands(texts).drop("text")).rows
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = ScratchTable(_copies(linkable)).rows
-    originals = linkable.join(copies, ["doc_id", "set_key"], "left_anti")
+    originals = linkable.join(copies, _ROW, "left_anti").dropDuplicates(_ROW)
     components = _components(texts, originals, minhash).toDF("original", "component_id")
 
-    folded = sketches.join(copies, ["doc_id", "set_key"], "left").select(
+    folded = sketches.join(copies, _ROW, "left").select(
         "doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")
     )
     component = F.coalesce("component_id", "original")
@@ -69,7 +71,7 @@ def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> Dat
     # Full sets are made only for the documents that share a bucket.
     involved = members.rows.select("doc_id").distinct()
     wanted = only_wanted(texts, involved, ["doc_id"]).join(involved, "doc_id", "left_semi")
-    sets = ScratchTable(minhash.with_sets(wanted).drop("text"))
+    sets = ScratchTable(minhash.with_sets(wanted.distinct()).drop("text"))
 
     components = star_components(_confirmed(_central_pairs(members.rows), sets.rows, minhash))
     unsettled = sets.rows.join(_unsettled(members.rows, components), "doc_id")
