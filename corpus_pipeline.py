@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return columns.restored(found.where("n_hit = 0"), docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def place_in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence. A null text is its end token alone."""
     return packing_plan(docs)
 
@@ -62,7 +62,7 @@ STAGES = [
     ("line_dedup", drop_repeated_lines),
     ("near_dedup", drop_near_duplicates),
     ("decontamination", drop_contaminated),
-    ("packing", pack_sequences),
+    ("packing", place_in_sequences),
 ]
 
 
