@@ -72,7 +72,7 @@ def fit_language_model(
     sample_size: int = 8_000,
     words_per_document: int = 64,
     steps: int = 1_500,
-    precision: float = 0.99,
+    precision: float = 0.95,
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of at most ``sample_size`` documents.
 
