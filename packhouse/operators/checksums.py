@@ -128,10 +128,10 @@ def verify_declared_hashes(
 ) -> DataFrame:
     """Compare what the manifests of delivery folders declare with the bytes that arrived."""
     hashed = materialize(hashed.select("fpath", "fname", "isdir", "hash"))
-    folders = hashed.selectExpr("fpath AS parent").distinct()
-    manifests = join_on_paths(manifest_files(entries, rules), folders, ["parent"], "left_semi")
+    folders = hashed.select("fpath").distinct()
+    lines = _by_file(read_manifests(entries, rules)).select("fpath", "fname", "hash")
     declared = (
-        with_path_key(_by_file(read_manifests(manifests, rules)), "fpath")
+        with_path_key(join_on_paths(lines, folders, ["fpath"], "left_semi"), "fpath")
         .withColumn("hash", F.lower("hash"))
         .groupBy(*_FILE_KEY)
         .agg(F.min("hash").alias("declared_hash"), F.count_distinct("hash").alias("n_declared"))

@@ -18,6 +18,7 @@ from packhouse.skew import lookup
 
 MIN_AREA = 0.01
 
+_VERTICES_PER_STRIP = 12
 _EXTENT = ("min_x", "min_y", "max_x", "max_y")
 
 
@@ -33,7 +34,7 @@ def overlapping_parcels(parcels: DataFrame, min_area: float = MIN_AREA) -> DataF
     shapes = ScratchTable(
         parcels.dropDuplicates(["shape"])
         .select("shape", "geom", F.inline(F.array(polygon_measures("geom"))))
-        .select("shape", *_EXTENT, polygon_trapezoids("geom").alias("ground"))
+        .select("shape", "n_vertices", *_EXTENT, polygon_trapezoids("geom").alias("ground"))
     )
     overlaps = shapes.replaced_by(
         _common_areas(_neighbours(shapes.rows), shapes.rows)
@@ -68,7 +69,7 @@ def _neighbours(shapes: DataFrame) -> DataFrame:
     """
     span = F.expr("greatest(max_x - min_x, max_y - min_y)")
     boxes = shapes.where(span < float("inf")).select(
-        "shape", *_EXTENT, grid_level(span).alias("own")
+        "shape", "n_vertices", *_EXTENT, grid_level(span).alias("own")
     )
     # Doubles allow only some hundreds of levels.
     levels = F.lit([row.own for row in boxes.select("own").distinct().collect()]).cast("array<int>")
@@ -78,7 +79,7 @@ def _neighbours(shapes: DataFrame) -> DataFrame:
             cells = F.sequence(*[grid_cell(f"{end}_{axis}", "level") for end in ("min", "max")])
             rows = rows.withColumn(f"cell_{axis}", F.explode(cells))
         return rows.select(
-            "level", "cell_x", "cell_y", F.struct("own", "shape", *_EXTENT).alias(name)
+            "level", "cell_x", "cell_y", F.struct("own", *boxes.columns[:-1]).alias(name)
         )
 
     filed = in_cells(boxes.withColumn("level", F.col("own")), "b")
@@ -92,15 +93,33 @@ def _neighbours(shapes: DataFrame) -> DataFrame:
         looking.join(filed, ["level", "cell_x", "cell_y"])
         .withColumns(shared)
         .where(F.expr("min_x < max_x AND min_y < max_y AND a < b") & is_corner[0] & is_corner[1])
-        .select(F.col("a.shape").alias("a"), F.col("b.shape").alias("b"), *_EXTENT)
+        .selectExpr(
+            f"least(a.n_vertices, b.n_vertices) div {_VERTICES_PER_STRIP} + 1 AS n_strips",
+            "a.shape AS a",
+            "b.shape AS b",
+            *_EXTENT,
+        )
     )
 
 
 def _common_areas(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    def with_pieces(rows: DataFrame, side: str, piece: str) -> DataFrame:
+    """The area that each pair shares, summed in vertical strips of its shared extent.
+
+    Detailed outlines get many strips, so each trapezoid meets only a few, and many tasks take part.
+    """
+
+    def strip(x: Column) -> Column:
+        within = F.least(F.greatest(x, "min_x"), "max_x")
+        share = (within - F.col("min_x")) / F.expr("max_x - min_x")
+        return F.least(F.floor(share * F.col("n_strips")), F.col("n_strips") - 1)
+
+    def pieces_of(side: str, piece: str) -> DataFrame:
         pieces = shapes.select(F.col("shape").alias(side), F.explode("ground").alias(piece))
-        return lookup(rows, pieces, side, "inner").where(
-            f"{piece}.x1 < max_x AND {piece}.x2 > min_x"
+        strips = F.sequence(strip(F.col(f"{piece}.x1")), strip(F.col(f"{piece}.x2")))
+        return (
+            lookup(pairs, pieces, side, "inner")
+            .where(f"{piece}.x1 < max_x AND {piece}.x2 > min_x")
+            .withColumn("strip", F.explode(strips))
         )
 
     def height(piece: str, edge: str, x: str) -> Column:
@@ -116,9 +135,10 @@ def _common_areas(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     unlike = mean_distance("high", "low") + mean_distance("low", "high")
     like = mean_distance("high", "high") + mean_distance("low", "low")
     return (
-        with_pieces(with_pieces(pairs, "a", "p"), "b", "q")
+        pieces_of("a", "p")
+        .join(pieces_of("b", "q").select("a", "b", "strip", "q"), ["a", "b", "strip"])
         .selectExpr("*", "greatest(p.x1, q.x1) AS x1", "least(p.x2, q.x2) AS x2")
-        .where("x1 < x2")
+        .where(F.expr("x1 < x2") & (F.col("strip") == strip(F.col("x1"))))
         .select("a", "b", computed_once((unlike - like) / 2 * F.expr("x2 - x1")).alias("area"))
         .groupBy("a", "b")
         .agg(F.sum("area").alias("area"))

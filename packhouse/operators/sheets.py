@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.csv_text import Field, parse_records
-from packhouse.skew import following, greatest_per_key, ordered_window, previous
+from packhouse.skew import following, greatest_per_key, only_wanted, ordered_window, previous
 
 PACK_SHEET_SUFFIX = "-donatedPack.csv"
 PACK_FIELDS = (
@@ -44,7 +44,9 @@ def usable_downloads(downloads: DataFrame, suffix: str = "") -> DataFrame:
 def current_downloads(downloads: DataFrame, suffix: str = "") -> DataFrame:
     """The latest usable fetch of each path that ends in ``suffix``."""
     usable = usable_downloads(downloads, suffix)
-    return usable.join(_current_ids(usable), "download_id", "left_semi")
+    current = _current_ids(usable)
+    # The bodies of all the older fetches are dropped where they are scanned.
+    return only_wanted(usable, current, ["download_id"]).join(current, "download_id", "left_semi")
 
 
 def pack_records(downloads: DataFrame) -> DataFrame:

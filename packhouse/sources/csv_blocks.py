@@ -1,7 +1,7 @@
 """CSV files of any size, read by many tasks although quoted fields may hold line breaks.
 
 A task that starts in the middle of a file cannot know whether its first line begins a record or
-goes on inside quotes. So each range of lines is first surveyed under both assumptions. Chaining
+goes on inside quotes. So each range of lines is first read under both assumptions. Chaining
 those small results tells which one holds, where records really begin, and how many come before.
 """
 
@@ -36,12 +36,12 @@ def csv_blocks(files: DataFrame, key: str, block_bytes: int = filesystem.BLOCK_B
         _ranges,
         f"{owner}, start bigint, end bigint",
     )
-    surveys = expand_rows(
+    probes = expand_rows(
         ranges.repartition(n_tasks, "location", "start"),
-        _survey,
+        _probe,
         f"{owner}, end bigint, is_utf8 boolean, readings array<{_READING}>",
     )
-    by_file = surveys.groupBy(key, "location").agg(
+    by_file = probes.groupBy(key, "location").agg(
         F.bool_and("is_utf8"), F.sort_array(F.collect_list(F.struct("end", "readings")))
     )
     described = "is_utf8 boolean, records_before bigint"
@@ -56,7 +56,7 @@ def _ranges(key, location: str, block_bytes: int) -> Iterator[tuple]:
         yield key, location, start, min(start + block_bytes, size)
 
 
-def _survey(key, location: str, start: int, end: int) -> list[tuple]:
+def _probe(key, location: str, start: int, end: int) -> list[tuple]:
     """Read the lines that begin within a range, as if from outside and from inside quotes."""
     with filesystem.open_file(location) as stream:
         if start:
@@ -86,14 +86,14 @@ def _reading(lines: bytes, start: int, in_quotes: bool) -> tuple[int | None, int
     return start + first - in_quotes if n_records else None, n_records, not ends_outside
 
 
-def _chain(key, location: str, is_utf8: bool, surveys: list[dict]) -> Iterator[tuple]:
+def _chain(key, location: str, is_utf8: bool, probes: list[dict]) -> Iterator[tuple]:
     in_quotes, n_before, starts = False, 0, []
-    for survey in surveys:
-        first, n_records, in_quotes = survey["readings"][in_quotes].values()
+    for probe in probes:
+        first, n_records, in_quotes = probe["readings"][in_quotes].values()
         if n_records:
             starts.append((n_before, first))
         n_before += n_records
-    ends = [first for _, first in starts[1:]] + [surveys[-1]["end"]]
+    ends = [first for _, first in starts[1:]] + [probes[-1]["end"]]
     for start, end in zip(starts, ends):
         yield key, location, is_utf8, *start, end
 
