@@ -2,17 +2,21 @@
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of input
 tables. All but the last return documents with the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.llm import columns, decontamination, line_dedup, near_dedup, quality
 from packhouse.llm.minhash import MinHash
 from packhouse.llm.queries import packing_plan, read_table
-from packhouse.runtime import ScratchTable
+from packhouse.runtime import CHECKPOINT_CLEANING, ScratchTable, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = written.replaced_by(result) if written else ScratchTable(result)
         docs = written.rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job of its own."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with the tables documents and benchmark")
+    parser.add_argument("out", help="a new folder for the places of all pieces, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.config(map=CHECKPOINT_CLEANING).getOrCreate()
+    with scratch_scope():
+        run(spark, args.tables).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
