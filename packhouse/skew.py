@@ -157,18 +157,22 @@ def _neighbour(value: Column | str, shift: Callable, outermost: Callable) -> Mea
 
 
 def ordered_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n_slices: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add window ``measures`` over groups of equal ``keys`` in rising ``order``.
 
     ``order`` must tell the rows of a group apart. Rows are cut into even, ordered slices, so a
     large group spans many tasks; each slice is windowed alone and then corrected by what it
-    carries over from the others. With no keys the whole table is one group.
+    carries over from the others. With no keys the whole table is one group. Without ``n_slices``,
+    adaptive execution chooses their number.
     """
     # Slice borders are sampled, so they are fixed by materializing before they are used twice.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    ranges = rows.repartitionByRange(*[n_slices] if n_slices else [], *keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     sort_key = F.struct(*order)
     summaries = sliced.groupBy(*piece).agg(
