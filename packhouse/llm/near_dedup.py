@@ -47,19 +47,21 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the one kept of its group."""
+    """The rows of ``docs`` whose ``doc_id`` is the one kept of its group, or null.
+
+    Rows with the same id are one document, and stay or go together.
+    """
     dropped = ScratchTable(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
     return docs.join(dropped.rows, docs["doc_id"] == dropped.rows["doc_id"], "left_anti")
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Each document whose set a smaller id has too, with the smallest such as its ``original``."""
-    groups = sketches.groupBy("set_key").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("n")
-    )
-    members = lookup(
-        sketches.select("doc_id", "set_key"), groups.where("n > 1"), "set_key", "inner"
+    keyed = sketches.select(*_ROW)
+    groups = keyed.groupBy("set_key").agg(
+        F.expr("min(doc_id) AS original"), F.expr("count(*) AS n")
     )
+    members = lookup(keyed, groups.where("n > 1"), "set_key", "inner")
     return members.where("doc_id != original").drop("n").distinct()
 
 
@@ -102,10 +104,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     """The pairs whose signatures agree well enough, and whose full sets are then linked."""
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
-        values = sets.select("doc_id", column)
-        one_side = lookup(
-            rows.select("doc_id", "partner"), values.toDF("doc_id", "a"), "doc_id", "inner"
-        )
+        values, ids = sets.select("doc_id", column), rows.select("doc_id", "partner")
+        one_side = lookup(ids, values.toDF("doc_id", "a"), "doc_id", "inner")
         return lookup(one_side, values.toDF("partner", "b"), "partner", "inner")
 
     agreement = F.size(F.array_remove(F.zip_with("a", "b", lambda x, y: x == y), False))

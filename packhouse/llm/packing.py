@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from packhouse import skew
 from packhouse.llm import columns
 from packhouse.llm.tokens import ID_TYPE
-from packhouse.runtime import ScratchTable
+from packhouse.runtime import ScratchTable, task_count
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
@@ -77,12 +77,9 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             "'gap' AS kind", f"{capacity}L AS size", "id AS sequence_id", "0L AS offset"
         )
         n_sequences += census.n_needed
-        unplaced = state.rows.where("kind != 'placed'").unionByName(
-            opened, allowMissingColumns=True
-        )
-        state = ScratchTable(
-            _settle(_match(_with_slots(unplaced, census)), capacity), "kind = 'piece'"
-        )
+        entries = state.rows.where("kind != 'placed'").unionByName(opened, allowMissingColumns=True)
+        matched = _match(_with_slots(entries, census))
+        state = ScratchTable(_settle(matched, capacity), counting="kind = 'piece'")
         steps.append(state.rows)
 
     placed = reduce(DataFrame.unionByName, steps).where("kind = 'placed'")
@@ -174,9 +171,12 @@ def _match(entries: DataFrame) -> DataFrame:
     one slot and one piece of each size, however many pieces are equally long.
     """
     rank = ["tightness", "kind", "sequence_id", "doc", "copy"]
-    step = F.expr("IF(kind = 'gap', 1, -1)")
     swept = skew.ordered_window(
-        entries.withColumn("tightness", -F.col("size")), [], rank, depth=skew.running_sum(step)
+        entries.withColumn("tightness", -F.col("size")),
+        keys=[],
+        order=rank,
+        n_slices=task_count(entries.sparkSession),
+        depth=skew.running_sum(F.expr("IF(kind = 'gap', 1, -1)")),
     )
     depth = F.expr("depth + IF(kind = 'gap', 0, 1)")
     level = Window.partitionBy(depth).orderBy("tightness", "kind")

@@ -48,10 +48,11 @@ LABELLERS = (
 )
 CLASSES = ("good", *dict.fromkeys(labeller.defect for labeller in LABELLERS if labeller.defect))
 
-# The traits that a word has by itself. The others depend on the words before it.
+# The traits that a word has by itself. The others depend on the words before it. Scripts without
+# capitals often have no spaces either, so their "words" always pass as plain and short.
 _WORD_TRAITS = {
-    "plain": r"^[\p{Pi}\p{Ps}\"'¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\p{Pf}\p{Pe}\"']?[.,;:!?]?$",
-    "short": r"^\pL{1,3}[.,]?$",
+    "plain": r"^[\p{Pi}\p{Ps}\"'¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\p{Pf}\p{Pe}\"']?[.,;:!?]?$|\p{Lo}{2}",
+    "short": r"^\pL{1,3}[.,]?$|\p{Lo}{2}",
     "shouted": r"^[^\p{Ll}]*\p{Lu}{2}[^\p{Ll}]*$",
     "letterless": r"^\PL+$",
     "symbolic": r"[\pS#%&*\\_{}]",
@@ -101,12 +102,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 200
     """Estimate accuracies from distinct rows of ``votes`` and the number of documents with each.
 
     A labeller is held to be mostly right on its own defect. However large the corpus, that settles
-    which class is which, and keeps one without junk together. Weak priors do the rest for small
-    ones.
+    which class is which, and keeps one without junk together. Weak priors help with small ones.
     """
     is_own = np.array([[each.defect == name for each in LABELLERS] for name in CLASSES])
     is_good = np.array([[name == "good"] for name in CLASSES])
-    prior_right, prior_votes = np.where(is_own | is_good, [[[49.5]], [[50]]], [[[1]], [[2]]])
+    prior_votes = np.where(is_own | is_good, 50, 2)
+    prior_right = np.where(is_own | is_good, 0.99, 0.5) * prior_votes
 
     # To begin with, a document has a defect if its labeller says so and another one agrees.
     is_seconded = (votes == BAD).sum(axis=1, keepdims=True) > 1

@@ -55,6 +55,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 @pytest.mark.parametrize("n_junk", [0, 12])
 def test_junk_goes_and_prose_of_any_length_stays(spark, n_junk):
     prose = [corpus.prose(seed, 1 + seed) for seed in range(150)]
+    prose.append(corpus.prose(0, 900, "山 川 水，日 月 人").replace(" ", "").replace(".", "。\n"))
     spoilers = [
         str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:4] * 9 + " ko" * 60
     ]

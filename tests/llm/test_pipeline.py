@@ -31,6 +31,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = result
 
 
+def test_stages_keep_repeated_rows_null_ids_and_long_texts(spark, tmp_path):
+    folder = corpus.write_corpus(tmp_path, [])
+    rows = [(1, CLEAN[0]), (1, CLEAN[0]), (2, corpus.prose(2, 50_000)), (None, CLEAN[1])]
+    docs = corpus.frame(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = ScratchTable(stage(spark, docs, folder)).rows
+    assert rows_of(docs, "*") == rows
+
+
 @pytest.mark.parametrize("texts", [[], [None, CLEAN[0], CLEAN[0]]])
 def test_a_run_packs_what_is_left(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, corpus.write_corpus(tmp_path, texts))
