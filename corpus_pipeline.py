@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of input
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given. Rows that repeat a
+``doc_id`` and its text share their fate, a null ``doc_id`` is no reason to go, and an empty table
+stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
