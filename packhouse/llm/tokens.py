@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from packhouse.functions import ragged
 from packhouse.llm import batches
 
 ID_TYPE = np.dtype("<u4")
@@ -19,7 +21,8 @@ CHUNK_BYTES = 4 << 20
 
 _MEMO_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 15
-_PROBE = " It's a test,\tof  2 lines\r\n\nand\x0bmore\x0c. Été \N{COMBINING ACUTE ACCENT}a 10 20 "
+_PUNCTUATED_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+_PROBE = f" It's a Test,\tof  2 LINES.\r\n\nand\x0bmore\x0c. Été?! 10 20 all{string.punctuation} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,30 +60,42 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     """
     encode = text_encoder(docs.sparkSession, tokenizer_path, end_id)
     return batches.annotate(
-        docs, lambda texts: [batches.binaries(*encode(texts))], "ids binary", chunk_bytes=CHUNK_BYTES
+        docs, lambda texts: [ragged.binaries(*encode(texts))], "ids binary", chunk_bytes=CHUNK_BYTES
     )
 
 
 class _Encoder:
     """Has the tokenizer encode each distinct word once, and remembers a bounded number of them.
 
-    That is right for tokenizers that split at white space and drop it. For any other, a whole text
-    is treated as one word.
+    That is right for tokenizers that lower-case, drop white space and split letters from
+    punctuation. For one that a probe shows to do otherwise, whole texts are encoded.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        by_word = self._encode_new(pa.array(_PROBE.split())).flatten().to_pylist()
-        self.separators = batches.WHITE_SPACE if whole == by_word else b""
         self.memo: list[tuple[pa.Array, pa.Array]] = []
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self.is_by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and bounds by text."""
-        words = batches.split_words(texts, self.separators, lower=False)
-        ids = self._look_up(words.vocabulary).take(words.codes)
+        if self.is_by_word:
+            return self._encode_by_word(texts)
+        ids = self._encode_new(texts)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = batches.split_words(texts, batches.WHITE_SPACE, lower=False)
+        written = batches.as_strings(words.vocabulary)
+        # Each word is two halves, so that "Word," and "word." need only what "word" has needed.
+        letters, marks = pc.extract_regex(written, _PUNCTUATED_WORD).flatten()
+        halves = [pc.coalesce(pc.utf8_lower(letters), written), marks.fill_null("")]
+        coded = pa.concat_arrays(halves).cast(pa.large_binary()).dictionary_encode()
+        word_by_word = coded.indices.to_numpy().reshape(2, -1).T.ravel()
+        of_halves = self._look_up(coded.dictionary).take(word_by_word)
+        ids = ragged.lists(of_halves.flatten(), of_halves.offsets.to_numpy()[::2]).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
@@ -111,4 +126,4 @@ class _Encoder:
             ids += encoded.ids
             owners = np.array(encoded.word_ids, np.intp)
             counts[some] = np.bincount(owners, minlength=some.stop - some.start)
-        return batches.lists(np.array(ids, np.uint32), batches.bounds_of(counts))
+        return ragged.lists(np.array(ids, np.uint32), ragged.bounds_of(counts))
