@@ -91,13 +91,12 @@ def fit_language_model(
     for language in range(len(languages)):
         held_out[np.flatnonzero(targets == language)[4::5]] = True
 
-    fragments, sources = _fragments(excerpts, random)
-    targets, is_checked = targets[sources], held_out[sources]
-    learnt = _balanced(targets, ~is_checked, steps * _BATCH_SIZE, random)
-    checked = _balanced(targets, is_checked | ~is_checked.any(), _CHECKED_FRAGMENTS, random)
+    words = batches.split_words(excerpts, _SEPARATORS)
+    learnt = _fragments(words, targets, ~held_out, steps * _BATCH_SIZE, random)
+    checked = _fragments(words, targets, held_out | ~held_out.any(), _CHECKED_FRAGMENTS, random)
     weights = random.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
-    model = LanguageModel(tuple(languages), *_descend(fragments, targets, learnt, weights))
-    return _calibrated(model, fragments.take(checked), targets[checked], precision)
+    model = LanguageModel(tuple(languages), *_descend(*learnt, weights))
+    return _calibrated(model, *checked, precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -175,33 +174,31 @@ def _joined(words: batches.Words, places: np.ndarray, bounds: np.ndarray) -> pa.
     return pc.binary_join(ragged.lists(chosen, bounds), " ")
 
 
-def _fragments(excerpts: pa.Array, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
-    """Cut excerpts into runs of few and of many words, and tell the excerpt of each."""
-    words = batches.split_words(excerpts, _SEPARATORS)
-    n_words = len(words.codes)
-    cuts = np.cumsum(random.choice(_FRAGMENT_WORDS, n_words))
-    bounds = np.union1d(words.bounds, cuts[cuts < n_words])
-    sources = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
-    return _joined(words, np.arange(n_words), bounds), sources
-
-
-def _balanced(
-    targets: np.ndarray, is_eligible: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw eligible fragments so that every language is as likely as any other."""
+def _fragments(
+    words: batches.Words,
+    targets: np.ndarray,
+    is_eligible: np.ndarray,
+    count: int,
+    random: np.random.Generator,
+) -> tuple[pa.Array, np.ndarray]:
+    """Runs of few and of many words from eligible excerpts, with their equally likely languages."""
     odds = is_eligible / np.bincount(targets, is_eligible).clip(1)[targets]
-    return random.choice(len(targets), count, p=odds / odds.sum())
+    sources = random.choice(len(targets), count, p=odds / odds.sum())
+    lengths = np.minimum(random.choice(_FRAGMENT_WORDS, count), words.counts[sources])
+    starts = words.bounds[sources] + random.integers(words.counts[sources] - lengths + 1)
+    texts = _joined(words, ragged.ranges(starts, lengths), ragged.bounds_of(lengths))
+    return texts, targets[sources]
 
 
 def _descend(
-    texts: pa.Array, targets: np.ndarray, order: np.ndarray, weights: np.ndarray
+    texts: pa.Array, targets: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimize cross-entropy over minibatches, with a learning rate that falls to zero."""
     words = batches.split_words(texts, _SEPARATORS)
     buckets, bounds = _subwords(words.vocabulary)
     n_words, n_subwords = words.counts, np.diff(bounds)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
-    rows, minibatches = np.arange(_BATCH_SIZE), order.reshape(-1, _BATCH_SIZE)
+    rows, minibatches = np.arange(_BATCH_SIZE), np.arange(len(targets)).reshape(-1, _BATCH_SIZE)
 
     for step, batch in enumerate(minibatches):
         codes = words.codes[ragged.ranges(words.bounds[batch], n_words[batch])]
