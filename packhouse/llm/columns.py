@@ -92,7 +92,7 @@ def matches(text: Column, pattern: Column, width: Callable[[Column], Column] = F
 
 
 def sorted_by(items: Column, key: Callable[[Column], list[Column]]) -> Column:
-    """An array in the rising order of the values that ``key`` gives for each item."""
+    """An array in the rising order of the values that ``key`` gives, then of the items."""
     keyed = F.transform(items, lambda item: record(key=F.struct(*key(item)), item=item))
     return F.sort_array(keyed)["item"]
 

@@ -47,14 +47,13 @@ def _is_card(value: Column) -> Column:
 def _is_iban(value: Column) -> Column:
     """Whether it is shaped like an international bank account number and has its check digits."""
 
+    def followed_by(rest: Column, number: Column) -> Column:
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
     def passes(compact: Column) -> Column:
         marks = F.split(F.regexp_replace(compact, "^(....)(.*)", "$2$1"), "")
         numbers = F.transform(marks, lambda mark: F.conv(mark, 36, 10).cast("int"))
-        rest = F.aggregate(
-            numbers, F.lit(0), lambda so_far, n: (
-                so_far * F.when(n > 9, 100).otherwise(10) + n
-            ) % 97
-        )
+        rest = F.aggregate(numbers, F.lit(0), followed_by)
         return F.when(compact.rlike(r"\A[A-Z]{2}\d\d[A-Z\d]{11,30}\z"), rest == 1).otherwise(False)
 
     return columns.let(F.replace(value, F.lit(" ")), passes)
@@ -190,7 +189,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Places count code points, and ends are exclusive. Spans may overlap, but one that lies within
     another is listed only if it is certain; of equal ones the likeliest wins. A null text has none.
     """
-    thresholds = F.map_from_arrays(*map(F.lit, map(list, zip(*detector.thresholds.items()))))
+    thresholds = F.create_map(
+        *[F.lit(part) for pair in detector.thresholds.items() for part in pair]
+    )
     judged = F.transform(
         "candidates",
         lambda candidate: columns.record(

@@ -52,11 +52,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``; counts and digest are of the certain."""
 
     def listed(spans: Column) -> Column:
-        by_kind = columns.sorted_by(
-            spans, lambda span: [
-                F.array_position(F.lit(list(pii.KINDS)), span["kind"]), span["start"]
-            ]
-        )
+        kinds = F.lit(list(pii.KINDS))
+        by_kind = columns.sorted_by(spans, lambda span: [F.array_position(kinds, span["kind"])])
         places = F.transform(
             by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
         )
@@ -92,10 +89,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The sequence and offset of every piece of ``docs``, with the CRC-32 of its token ids."""
     tokenized = tokens.with_token_ids(docs, tokens.tokenizer_file(TOKENIZER), end_id=1)
-    pieces = packing.cut_pieces(tokenized, SEQUENCE_TOKENS)
-    return packing.best_fit(
-        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS
-    )
+    pieces = packing.cut_pieces(tokenized, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

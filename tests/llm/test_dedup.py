@@ -50,9 +50,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
 
 def test_repeated_rows_and_null_ids_do_not_make_a_line_frequent(spark):
     rare, frequent = "Rare line", "Frequent line"
-    docs = [(1, f"{rare}\n{frequent}")] * 3 + [
-        (None, f"{rare}\n{frequent}"), (2, f"{frequent}\n{rare}")
-    ]
+    docs = [(1, f"{rare}\n{frequent}")] * 3
+    docs += [(None, f"{rare}\n{frequent}"), (2, f"{frequent}\n{rare}")]
     docs += [(2, f"{rare}\n\n {frequent.upper()}\r"), (3, f"{frequent}\n{frequent}")]
     docs += [(0, "\n".join([frequent, "own"] * 20_000))]
     cleaned = line_dedup.drop_repeated_lines(

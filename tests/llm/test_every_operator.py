@@ -19,9 +19,8 @@ from packhouse.llm import (
 from tests.llm import corpus
 from tests.support import rows_of
 
-ROWS = [(1, corpus.prose(1, 50))] * 2 + [
-    (None, corpus.prose(2, 50)), (2, None), (None, None), (3, "")
-]
+ROWS = [(1, corpus.prose(1, 50))] * 2
+ROWS += [(None, corpus.prose(2, 50)), (2, None), (None, None), (3, "")]
 CLASHING = ["doc", "SCORE", "spans", "words", "key", "place", "dropped", "ids", "count", "a.`b`"]
 
 
