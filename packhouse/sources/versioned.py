@@ -166,13 +166,11 @@ class Table:
         part = self._new_part(rows, mode)
         if batch:
             stream = batch.rpartition("-")[0]
-            batches = [entry for entry in batches if entry[0] != stream] + [
-                (stream, batch, part.name)
-            ]
+            others = [entry for entry in batches if entry[0] != stream]
+            batches = [*others, (stream, batch, part.name)]
         parts = [part] if mode == "replace" else self._tidied(state.parts, part)
-        new = _State(
-            state.version + 1, parts, batches, seen.get["highest"] if self.rising else None
-        )
+        highest = seen.get["highest"] if self.rising else None
+        new = _State(state.version + 1, parts, batches, highest)
         is_stale = after not in (None, state.version)
         if is_stale or not filesystem.claim(self.spark, self._marker(new.version), json.dumps(new)):
             raise RuntimeError(f"another job wrote to {self.folder} at the same time")

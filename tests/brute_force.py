@@ -390,9 +390,8 @@ def build_address_register(folder):
     register = defaultdict(list)
     for _, row in sorted(sightings, key=lambda sighting: sighting[0]):
         street, number = (
-            re.sub(" +", " ", row[name] or "").strip(" ").lower() for name in (
-                "street", "house_number"
-            )
+            re.sub(" +", " ", row[name] or "").strip(" ").lower()
+            for name in ("street", "house_number")
         )
         if street and number not in ("", "s/n") and places[row["origin_id"]] is not None:
             register[places[row["origin_id"]], street, number].append(row)
