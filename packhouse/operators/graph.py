@@ -94,25 +94,25 @@ def nearest_goals(edges: DataFrame) -> DataFrame:
 
     ``edges`` has ``source``, ``target``, their distance in ``hops``, and whether the target
     ``is_goal``. Goals spread backwards along the edges until no source learns of a new one.
-    A pass shuffles and writes only the news that it brings.
+    A pass writes only the news that it brings.
     """
     graph = ScratchTable(edges)
     into = graph.rows.where("NOT is_goal").selectExpr("source", "target", "hops AS step")
     direct = graph.rows.where("is_goal").selectExpr("source", "target AS goal", "hops")
-    passes = [ScratchTable(_shortest(direct))]
+    passes = [ScratchTable(direct)]
     while True:
         news = passes[-1].rows
         known = edges.sparkSession.read.schema(news.schema).parquet(*[p.folder for p in passes])
         if not passes[-1].count:
             graph.release()
             return _shortest(known)
-        told = news.withColumnRenamed("source", "target")
-        offers = lookup(only_wanted(into, told, ["target"]), told, "target", "inner").selectExpr(
+        told = _shortest(news).withColumnRenamed("source", "target")
+        offers = lookup(into, told, "target", "inner").selectExpr(
             "source", "goal", "hops + step AS hops"
         )
-        held = only_wanted(known, offers, ["source"])
-        best = _shortest(offers.unionByName(held))
-        passes.append(ScratchTable(best.join(held, best.columns, "left_anti")))
+        held = only_wanted(known, offers, ["source"]).toDF("holder", "held_goal", "held_hops")
+        is_stale = "holder = source AND (held_hops < hops OR held_hops = hops AND held_goal = goal)"
+        passes.append(ScratchTable(offers.join(held, F.expr(is_stale), "left_anti").distinct()))
 
 
 def _shortest(offers: DataFrame) -> DataFrame:
