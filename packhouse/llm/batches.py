@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,13 +16,24 @@ from pyspark.sql.types import StructType
 from packhouse.functions.ragged import binaries, bounds_of, bytes_of, ranges
 from packhouse.llm.columns import other_columns, text_or_empty
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few MB of texts at a time, unless the session has a limit of its own.
+
+    By default it sends ten thousand documents, and both sides keep several buffers of that size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def annotate(
     docs: DataFrame,
@@ -35,17 +46,17 @@ def annotate(
 
     Only the text goes to Python, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
-    def describe_chunk(texts: pa.Array) -> pa.Array:
-        columns = [_as_type(values, field.type) for values, field in zip(describe(texts), fields)]
-        return pa.StructArray.from_arrays(columns, fields=fields)
-
-    def describe_texts(texts):
-        return pa.concat_arrays(
-            [describe_chunk(texts[rows]) for rows in chunks(texts, chunk_bytes)]
-        )
+    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in chunks(texts, chunk_bytes):
+                columns = map(_as_type, describe(texts[rows]), [field.type for field in fields])
+                yield pa.StructArray.from_arrays(list(columns), fields=fields)
+        # The worker lives on, and would keep these pages from whatever it runs next.
+        pa.default_memory_pool().release_unused()
 
     described = F.arrow_udf(describe_texts, added)(text_or_empty(text))
     return docs.select(*other_columns(docs, added.names), F.inline(F.array(described)))

@@ -36,8 +36,9 @@ def find_benchmark_passages(
     words inside any occurrence of a phrase, and ``spans`` are the runs of such words, in code
     points. ``items`` has the distinct non-null ids of the items found, sorted as strings.
 
-    Documents are not shuffled. A task indexes ``shard_bytes`` of them at a time, or one longer
-    text, and streams the benchmark past the index in blocks, so neither has to fit in memory.
+    Documents are not shuffled. A task indexes up to ``shard_bytes`` of an Arrow batch at a time, or
+    one longer text, and streams the benchmark past the index in blocks, so neither has to fit in
+    memory.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     folder = filesystem.locate(docs.sparkSession, ScratchTable(items.hint("rebalance")).folder)

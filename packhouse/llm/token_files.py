@@ -59,6 +59,7 @@ def write_token_files(
     if filesystem.exists(f"{root}/manifest"):
         raise FileExistsError(f"{folder} already holds a dataset")
     filesystem.make_folder(f"{root}/shards")
+    batches.limit_arrow_batches(spark)
     encode = text_encoder(spark, tokenizer_path, end_id)
 
     def fill_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[_ShardWriter]:

@@ -17,9 +17,9 @@ from packhouse.functions import ragged
 from packhouse.llm import batches
 
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 15
 _PUNCTUATED_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
 _PROBE = f" It's a Test,\tof  2 LINES.\r\n\nand\x0bmore\x0c. Été?! 10 20 all{string.punctuation} "
