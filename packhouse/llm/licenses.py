@@ -27,9 +27,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``matches`` has every place where a rule applies: its first word (``start``, from 0), its
     ``end``, and the rule's ``priority`` (its place in ``rules``), ``label`` and ``strength``.
     ``detections`` are those left when overlaps are resolved: a match within a longer one yields to
-    it, and of matches that are equal or still overlap, the earliest rule wins. ``labels`` are their
-    distinct labels in order, and ``score`` is their greatest strength. A null text has no words and
-    scores 0.
+    it, and of matches that are equal or still overlap, the earliest rule wins. A match that has
+    lost in that way displaces no other. ``labels`` are their distinct labels in order, and
+    ``score`` is their greatest strength. A null text has no words and scores 0.
     """
     table = columns.constant(
         [
@@ -53,7 +53,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         keywords=F.array_intersect("words", F.split(F.lit(keywords), " ")),
         matches=F.when(F.size("keywords") > 0, ordered).otherwise(F.array()),
         outermost=columns.outermost(F.col("matches")),
-        detections=_first_of_each_chain(F.col("outermost")),
+        detections=_by_priority(F.col("outermost")),
     )
     return columns.restored(
         rows,
@@ -82,20 +82,23 @@ def _apply(rule: Column, text: Column) -> Column:
     )
 
 
-def _first_of_each_chain(spans: Column) -> Column:
-    """The one of best priority from each run of overlapping spans, none of which holds another."""
-    opens_chain = F.transform(
-        spans,
-        lambda span, i: ((i == 0) | (span["start"] >= F.get(spans, i - 1)["end"])).cast("int"),
-    )
-    ranked = F.zip_with(
-        columns.running(opens_chain, lambda left, right: left + right),
-        spans,
-        lambda chain, span: columns.record(chain=chain, priority=span["priority"], span=span),
-    )
-    return columns.let(
-        F.sort_array(ranked),
-        lambda entries: F.filter(
-            entries, lambda entry, i: (i == 0) | (entry["chain"] != F.get(entries, i - 1)["chain"])
-        ),
-    )["span"]
+def _by_priority(spans: Column) -> Column:
+    """Rule by rule, drop what overlaps its remaining spans. They are in order, and none nests."""
+
+    def without_losers(left: Column, priority: Column) -> Column:
+        def of_winners(field: str) -> Column:
+            return F.transform(left, lambda span: F.when(span["priority"] == priority, span[field]))
+
+        free_from = columns.running(of_winners("end"), F.greatest)
+        free_to = F.reverse(columns.running(F.reverse(of_winners("start")), F.least))
+        free = F.zip_with(free_from, free_to, lambda a, b: columns.record(start=a, end=b))
+
+        def stays(span: Column, room: Column) -> Column:
+            juts_out = (span["start"] < room["start"]) | (span["end"] > room["end"])
+            return (span["priority"] == priority) | ~juts_out.eqNullSafe(True)
+
+        return columns.let(
+            free, lambda rooms: F.filter(left, lambda span, i: stays(span, F.get(rooms, i)))
+        )
+
+    return F.aggregate(F.sort_array(F.array_distinct(spans["priority"])), spans, without_losers)

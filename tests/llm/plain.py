@@ -1,5 +1,6 @@
 """What the corpus operators compute, stated again by brute force on lists of (doc_id, text)."""
 
+import bisect
 import hashlib
 import itertools
 import re
@@ -138,3 +139,28 @@ def near_duplicates(docs, width, percent=80):
         (doc_id, len(sets[doc_id]), component[doc_id], component[doc_id] == doc_id)
         for doc_id, _ in docs
     ]
+
+
+def best_fit_count(lengths, capacity):
+    """How many sequences are filled if pieces take the tightest gap one by one, longest first."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect.bisect_left(gaps, length)
+        bisect.insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+def surviving_matches(matches):
+    """The (start, end, priority) that lie in no other and meet no survivor of better priority."""
+    outermost = [
+        (start, end, priority)
+        for start, end, priority in matches
+        if not any(
+            s <= start and end <= e and (s, -e, p) < (start, -end, priority) for s, e, p in matches
+        )
+    ]
+    kept = []
+    for start, end, priority in sorted(outermost, key=lambda match: match[2]):
+        if all(end <= s or e <= start for s, e, _ in kept):
+            kept.append((start, end, priority))
+    return sorted(kept)

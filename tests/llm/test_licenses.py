@@ -1,5 +1,6 @@
 """Licence rules, their prefilter and the resolution of overlaps."""
 
+import random
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from packhouse.llm.license_rules import RULES, Rule
 from packhouse.llm.licenses import scan_licenses
-from tests.llm import corpus
+from tests.llm import corpus, plain
 from tests.support import rows_of
 
 NOTICES = {
@@ -40,6 +41,21 @@ def test_containment_comes_before_priority(spark):
     assert [labels for _, labels in rows_of(found, "doc_id", "labels")] == list(texts.values())
 
 
+def test_a_match_that_has_lost_displaces_no_other(spark):
+    patterns = ["a b", "c d", "b c", "d a", "c c a", "b d", "d d b"]
+    rules = [Rule(pattern, 0.5, (pattern[0],), pattern) for pattern in patterns]
+    rng = random.Random(9)
+    texts = ["a b c d", *[" ".join(rng.choices("abcd", k=length)) for length in range(150)]]
+    rows = rows_of(scan_licenses(corpus.frame(spark, enumerate(texts)), rules).orderBy("doc_id"))
+
+    def places(matches):
+        return [(match["start"], match["end"], match["priority"]) for match in matches]
+
+    assert rows[0]["labels"] == ["a b", "c d"]
+    for row in rows:
+        assert places(row["detections"]) == plain.surviving_matches(places(row["matches"]))
+
+
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.tuples(*[st.from_regex(re.compile(rule.pattern), fullmatch=True) for rule in RULES]))
 def test_the_prefilter_hides_no_match(examples):
