@@ -115,6 +115,13 @@ def scratch_scope() -> Iterator[None]:
             table.release()
 
 
+def distilled(step: Callable[[], DataFrame]) -> ScratchTable:
+    """The result of ``step`` as a scratch table. Those that it wrote on the way are released."""
+    outside = contextvars.copy_context()
+    with scratch_scope():
+        return outside.run(ScratchTable, step())
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``rows`` as a scratch table for the rest of the job, and how many meet a SQL condition."""
     table = ScratchTable(rows, condition)

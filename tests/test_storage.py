@@ -90,6 +90,20 @@ def test_scratch_tables_are_released_by_their_loop_and_their_scope(spark):
     assert not filesystem.exists(second.folder)
 
 
+def test_a_distilled_step_leaves_only_its_result_to_the_scope(spark):
+    working = []
+
+    def step():
+        working.append(runtime.ScratchTable(spark.range(3)))
+        return working[0].rows.where("id > 0")
+
+    with runtime.scratch_scope():
+        result = runtime.distilled(step)
+        assert not filesystem.exists(working[0].folder)
+        assert rows_of(result.rows, "id") == [(1,), (2,)]
+    assert not filesystem.exists(result.folder)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, table, pairs, monkeypatch):
     def overtaken(rows, folder):
         rows.write.parquet(folder)
