@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). All pieces are then placed together, in bulk-synchronous steps:
 
-1. Open as many empty sequences as the waiting pieces are sure to need.
+1. Open as many empty sequences as the longer waiting pieces are sure to need.
 2. Range-sort the waiting pieces and the gaps of all sequences by size.
 3. Sweep from large to small. A piece takes its successor, the tightest gap that holds it. Where
    several want one gap, the best in rank gets it and the others move on to the next larger ones.
@@ -24,6 +24,10 @@ from packhouse.llm import columns
 from packhouse.llm.tokens import ID_TYPE
 from packhouse.runtime import ScratchTable, task_count
 
+# Sequences are opened for the pieces that are at most this many times shorter than the longest.
+# Opening them for all at once would spread the long pieces thinly, and leave more odd remainders.
+_OPENING_RANGE = 4
+
 
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """Cut each row's ``ids`` into pieces of ``capacity`` tokens, of which the last may be shorter.
@@ -52,13 +56,8 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     length rank by their other columns, so the result is the same in every run. Repeated rows are
     all placed. Rows are shuffled in each step until they are placed, so they should be narrow.
     """
-    # Equal rows are numbered, which gives every piece a rank of its own.
-    numbered = (
-        pieces.select(F.struct("*").alias("doc"))
-        .groupBy("doc")
-        .count()
-        .select("doc", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    )
+    # The numbers only tell equal rows apart, and are fixed once the table is written.
+    numbered = pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("doc", "copy")
     state = ScratchTable(
         numbered.selectExpr(
             "'piece' AS kind",
@@ -106,12 +105,16 @@ def pack_sequences(tokenized: DataFrame, capacity: int) -> DataFrame:
 
 
 class _Census(NamedTuple):
-    """What a step has to know of all waiting pieces and gaps."""
+    """What a step has to know of all waiting pieces and gaps.
+
+    Gaps larger than ``widest_gap`` are not needed, nor over ``widest_slots`` in one of that size.
+    """
 
     n_needed: int
     smallest_piece: int
     largest_piece: int
-    slots_per_gap: int
+    widest_gap: int
+    widest_slots: int
 
     @classmethod
     def of(cls, state: DataFrame, capacity: int) -> _Census:
@@ -125,10 +128,15 @@ class _Census(NamedTuple):
         if pieces[0]:
             raise ValueError(f"every length must be from 1 to {capacity}")
 
-        sizes = np.flatnonzero(pieces).tolist()
-        n_needed = _sequences_needed(pieces, gaps)
-        n_roomy = int(gaps[sizes[-1] :].sum()) + n_needed
-        return cls(n_needed, sizes[0], sizes[-1], -(-int(pieces.sum()) // n_roomy))
+        sizes = np.arange(capacity + 1)
+        smallest, largest = np.flatnonzero(pieces)[[0, -1]].tolist()
+        n_needed = _sequences_needed(pieces * (sizes >= largest // _OPENING_RANGE), gaps)
+        gaps[capacity] += n_needed
+        slots = np.cumsum(gaps * (sizes // largest))
+        n_served = min(pieces.sum(), slots[-1])
+        widest = int(np.searchsorted(slots, n_served))
+        widest_slots = -((slots[widest - 1] - n_served) // gaps[widest])
+        return cls(n_needed, smallest, largest, widest, int(widest_slots))
 
 
 def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
@@ -150,17 +158,16 @@ def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
 def _with_slots(unplaced: DataFrame, census: _Census) -> DataFrame:
     """Divide each gap that holds the largest piece several times, so it can take several at once.
 
-    Gaps too small for any piece are dropped: their sequences are finished.
+    All slots of a gap rank as the whole gap does, so it is filled before a wider one is begun.
+    There are at most as many slots as pieces and gaps together. Gaps too small for any piece are
+    dropped: their sequences are finished.
     """
-    largest = census.largest_piece
-    n_slots = f"least(greatest(size DIV {largest}, 1), {census.slots_per_gap})"
-    slots = F.expr(f"explode(IF(kind = 'gap', sequence(1L, {n_slots}), array(copy)))")
-    size = F.expr(
-        f"CASE WHEN kind = 'piece' THEN size WHEN copy > 1 THEN {largest} "
-        f"ELSE size - ({n_slots} - 1) * {largest} END"
+    wanted = (
+        f"CASE WHEN size < {census.widest_gap} THEN size DIV {census.largest_piece} "
+        f"WHEN size = {census.widest_gap} THEN {census.widest_slots} END"
     )
-    usable = unplaced.where(F.col("size") >= census.smallest_piece)
-    return usable.withColumn("copy", slots).withColumn("size", size)
+    slots = F.expr(f"explode(IF(kind = 'gap', sequence(1L, greatest({wanted}, 1)), array(copy)))")
+    return unplaced.where(F.col("size") >= census.smallest_piece).withColumn("copy", slots)
 
 
 def _match(entries: DataFrame) -> DataFrame:

@@ -95,6 +95,11 @@ def test_countless_equal_pieces_fill_as_few_sequences_as_possible(spark):
     assert len(sequences(spark, [1] * 5_000 + [34] * 400, 100)) == 200
 
 
+def test_steps_over_all_pieces_pack_as_tightly_as_placing_them_one_by_one(spark):
+    lengths = random.Random(8).choices(range(1_000, 2_000), k=3_000)
+    assert len(sequences(spark, lengths, 4096)) <= plain.best_fit_count(lengths, 4096)
+
+
 @pytest.mark.parametrize("length", [None, 0, 101])
 def test_a_piece_that_can_have_no_place_is_an_error(spark, length):
     with pytest.raises(ValueError, match="from 1 to 100"):
