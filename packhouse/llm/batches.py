@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -51,10 +51,9 @@ def annotate(
     fields = list(to_arrow_type(added))
 
     def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in chunks(texts, chunk_bytes):
-                columns = map(_as_type, describe(texts[rows]), [field.type for field in fields])
-                yield pa.StructArray.from_arrays(list(columns), fields=fields)
+        for texts in regrouped(batches, chunk_bytes):
+            columns = map(_as_type, describe(texts), [field.type for field in fields])
+            yield pa.StructArray.from_arrays(list(columns), fields=fields)
         # The worker lives on, and would keep these pages from whatever it runs next.
         pa.default_memory_pool().release_unused()
 
@@ -68,14 +67,33 @@ def _as_type(values: Sequence, kind: pa.DataType) -> pa.Array:
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of strings or binaries of at most ``chunk_bytes``; a larger value is a run by itself."""
-    ends = bytes_of(values)[1] + _ROW_BYTES * np.arange(len(values) + 1)
-    start = 0
+    ends, start = _weights(values), 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + chunk_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def regrouped(batches: Iterable[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
+    """The ``chunks`` of a stream of values, whether it comes in smaller or larger batches."""
+    waiting, n_bytes = [], 0
+    for values in filter(len, batches):
+        waiting.append(values)
+        n_bytes += _weights(values)[-1]
+        if n_bytes > chunk_bytes:
+            together = pa.concat_arrays(waiting)
+            *full, rest = (together[rows] for rows in chunks(together, chunk_bytes))
+            waiting, n_bytes = [rest], _weights(rest)[-1]
+            yield from full
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def _weights(values: pa.Array) -> np.ndarray:
+    """What the values before each place count for, in bytes."""
+    return bytes_of(values)[1] + _ROW_BYTES * np.arange(len(values) + 1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, as the SplitMix64 generator does."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -36,9 +36,9 @@ def find_benchmark_passages(
     words inside any occurrence of a phrase, and ``spans`` are the runs of such words, in code
     points. ``items`` has the distinct non-null ids of the items found, sorted as strings.
 
-    Documents are not shuffled. A task indexes up to ``shard_bytes`` of an Arrow batch at a time, or
-    one longer text, and streams the benchmark past the index in blocks, so neither has to fit in
-    memory.
+    Documents are not shuffled. A task indexes up to ``shard_bytes`` of them at a time, or one
+    longer text, and streams the benchmark past the index in blocks, so neither has to fit in
+    memory. A larger shard takes more memory, and reads a large benchmark less often.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     folder = filesystem.locate(docs.sparkSession, ScratchTable(items.hint("rebalance")).folder)
@@ -86,9 +86,12 @@ class _Shard:
         shared = np.flatnonzero(known_as >= 0)
         symbols = np.zeros(len(asked.vocabulary), np.int64)
         symbols[known_as[shared]] = shared + _FIRST_WORD
+        symbols = symbols[asked.codes]
 
-        starts, lengths, bounds = asked.windows(window)
-        first_rows, n_rows = self.index.search(symbols[asked.codes], starts, lengths)
+        starts, lengths, _ = asked.windows(window)
+        is_plausible = (lengths < window) | self._has_seed(symbols, starts, window)
+        starts, lengths = starts[is_plausible], lengths[is_plausible]
+        first_rows, n_rows = self.index.search(symbols, starts, lengths)
         found = np.flatnonzero(n_rows)
         # A phrase that several items share is located once.
         answers = np.array([first_rows[found], n_rows[found], lengths[found]])
@@ -99,7 +102,7 @@ class _Shard:
         documents = np.searchsorted(self.first_symbols, positions, "right") - 1
         np.maximum.at(self.longest, positions - documents, lengths[phrases])
 
-        item_ids = block["item_id"].take(np.searchsorted(bounds, found, "right") - 1)
+        item_ids = block["item_id"].take(np.searchsorted(asked.bounds, starts[found], "right") - 1)
         items_with = [set() for _ in n_rows]
         for phrase, item_id in zip(phrase_of.ravel(), item_ids.to_pylist()):
             items_with[phrase].add(item_id)
@@ -107,6 +110,18 @@ class _Shard:
         for phrase, document in zip(*np.divmod(pairs, len(self.texts))):
             self.items[document] |= items_with[phrase]
 
+    def _has_seed(self, symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+        """Whether the shard has the seed of each window, without which it cannot have the window.
+
+        Seeds are short runs of words, spaced so that every window holds one. Few of them occur, so
+        one search rules out several windows.
+        """
+        length = max(1, 2 * window // 5)
+        stride = window - length + 1
+        seeds = np.arange(0, len(symbols) - length + 1, stride)
+        _, n_rows = self.index.search(symbols, seeds, np.full(len(seeds), length))
+        return np.append(n_rows, 0).take(-(-starts // stride), mode="clip") > 0
+
     def findings(self) -> list:
         """The columns of ``FINDINGS``. Occurrences that overlap or touch merge into one span."""
         words = self.words

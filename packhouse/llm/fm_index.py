@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from packhouse.functions.ragged import bounds_of
+
 
 class BitVector:
     """Bits packed into words, with the number of ones before each word."""
@@ -63,6 +65,7 @@ class FMIndex:
         suffixes = suffix_array(text)
         is_sampled = suffixes % sample_every == 0
         self._size, self._largest = len(text), int(text.max())
+        self._first_rows = bounds_of(np.bincount(text))
         self._preceding = WaveletTree(text[suffixes - 1])
         self._is_sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
 
@@ -73,13 +76,17 @@ class FMIndex:
 
         Returns the first row of the sorted suffixes that begin with it, and their number.
         """
-        rows = np.tile([[0], [self._size]], len(starts))
-        alive = np.arange(len(starts))
+        n_unknown = bounds_of((symbols <= 0) | (symbols > self._largest))
+        alive = np.flatnonzero(n_unknown[starts] == n_unknown[starts + lengths])
+        rows = np.zeros((2, len(starts)), np.int64)
+        rows[1, alive] = self._size
         for matched in range(int(lengths.max(initial=0))):
             alive = alive[(lengths[alive] > matched) & (rows[0, alive] < rows[1, alive])]
             wanted = symbols[starts[alive] + lengths[alive] - 1 - matched]
-            is_known = (wanted > 0) & (wanted <= self._largest)
-            rows[:, alive] = self._preceding.sorted_rank(rows[:, alive], wanted) * is_known
+            if matched:
+                rows[:, alive] = self._preceding.sorted_rank(rows[:, alive], wanted)
+            else:
+                rows[:, alive] = self._first_rows[wanted], self._first_rows[wanted + 1]
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

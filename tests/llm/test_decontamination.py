@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packhouse.llm import decontamination
+from packhouse.llm import batches, decontamination
 from packhouse.llm.fm_index import FMIndex, suffix_array
 from tests.llm import corpus, plain
 from tests.support import rows_of
@@ -30,6 +31,28 @@ def test_the_index_locates_every_occurrence(unit, repeats, phrase):
     assert sorted(index.locate(np.arange(first, first + count))) == places
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text(max_size=40), max_size=6), max_size=8), st.integers(1, 900))
+def test_shards_do_not_depend_on_the_batches_in_which_texts_arrive(arriving, shard_bytes):
+    everything = pa.array(sum(arriving, []), pa.string())
+    shards = batches.regrouped([pa.array(texts, pa.string()) for texts in arriving], shard_bytes)
+    assert list(shards) == [everything[rows] for rows in batches.chunks(everything, shard_bytes)]
+
+
+@pytest.mark.parametrize("window", [1, 10, 13])
+def test_a_window_is_found_wherever_it_stands_in_its_item(spark, window):
+    items = [(item, " ".join(f"w{item}x{i}" for i in range(30 + item))) for item in range(3)]
+    quoted = [(item, run) for item, text in items for run in plain.runs(text.split(), window)]
+    texts = [" ".join(run[cut:]) for _, run in quoted for cut in (0, 1)]
+    found = decontamination.find_benchmark_passages(
+        corpus.frame(spark, enumerate(texts)),
+        corpus.frame(spark, items).toDF("item_id", "text"),
+        window,
+    )
+    expected = [hit for item, _ in quoted for hit in ((window, [str(item)]), (0, []))]
+    assert [row[1:] for row in rows_of(found, "doc_id", "n_hit", "items")] == expected
+
+
 @pytest.mark.parametrize("shard_bytes", [1, 1 << 20])
 def test_hits_do_not_depend_on_the_shards(spark, shard_bytes):
     rng = random.Random(2)
