@@ -4,9 +4,11 @@ import itertools
 import zlib
 from collections import defaultdict
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from packhouse.llm import queries
+from packhouse.llm import plain_sql, queries
 from tests.llm import corpus, plain
 from tests.support import rows_of
 
@@ -29,6 +31,13 @@ def result(query, spark, folder):
     return rows_of(frame, *frame.columns)
 
 
+def stated(sql, folder):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return sorted(connection.sql(sql).fetchall())
+
+
 def test_predicted_languages(spark, folder, docs, data_dir):
     rows = result(queries.predicted_languages, spark, folder)
     truth = dict(corpus.read_rows(folder, "documents", "doc_id", "lang"))
@@ -57,7 +66,9 @@ def test_personal_data_spans(spark, folder, docs):
 
 def test_benchmark_overlap(spark, folder, docs):
     items = corpus.read_rows(folder, "benchmark", "item_id", "text")
-    assert result(queries.benchmark_overlap, spark, folder) == [
+    rows = result(queries.benchmark_overlap, spark, folder)
+    assert rows == stated(plain_sql.BENCHMARK_OVERLAP_SQL, folder)
+    assert rows == [
         (
             doc_id,
             len(plain.words(text)),
@@ -97,7 +108,9 @@ def test_token_file_contents(spark, folder, docs):
 
 
 def test_deduplicated_lines(spark, folder, docs):
-    assert result(queries.deduplicated_lines, spark, folder) == [
+    rows = result(queries.deduplicated_lines, spark, folder)
+    assert rows == stated(plain_sql.DEDUPLICATED_LINES_SQL, folder)
+    assert rows == [
         (doc_id, len(lines), len(lines) - len(kept), plain.sha256("\n".join(kept)))
         for (doc_id, _), (lines, kept) in zip(docs, plain.kept_lines(docs))
     ]
@@ -118,6 +131,7 @@ def test_quality_scores(spark, folder, docs, data_dir):
 
 def test_near_duplicate_components(spark, folder, docs):
     rows = result(queries.near_duplicate_components, spark, folder)
+    assert rows == stated(plain_sql.NEAR_DUPLICATE_COMPONENTS_SQL, folder)
     assert rows == plain.near_duplicates(docs, 4)
 
 
