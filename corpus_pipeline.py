@@ -11,6 +11,7 @@ stays empty.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from packhouse.llm import columns, decontamination, line_dedup, near_dedup, quality
 from packhouse.llm.minhash import MinHash
 from packhouse.llm.queries import packing_plan, read_table
-from packhouse.runtime import CHECKPOINT_CLEANING, ScratchTable, scratch_scope
+from packhouse.runtime import CHECKPOINT_CLEANING, distilled, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes Parquet to the shared folder for the next."""
-    docs, written = read_table(spark, sf_dir, "documents"), None
+    """Apply the stages to ``documents``. Each writes Parquet to the shared folder for the next.
+
+    Once a stage has written its result, its input and its working tables are released.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        written = written.replaced_by(result) if written else ScratchTable(result)
-        docs = written.rows
+        written = distilled(partial(stage, spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        docs, previous = written.rows, written
     return docs
 
 
