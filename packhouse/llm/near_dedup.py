@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from packhouse.llm.components import star_components
 from packhouse.llm.minhash import MinHash
-from packhouse.runtime import ScratchTable
+from packhouse.runtime import ScratchTable, distilled
 from packhouse.skew import lookup, only_wanted
 
 _ROW = ["doc_id", "set_key"]
@@ -51,7 +51,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows with the same id are one document, and stay or go together.
     """
-    dropped = ScratchTable(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
+    dropped = distilled(
+        lambda: near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
+    )
     return docs.join(dropped.rows, docs["doc_id"] == dropped.rows["doc_id"], "left_anti")
 
 

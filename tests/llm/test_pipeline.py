@@ -1,11 +1,13 @@
 """The stages in a row, on a corpus with one planted case for each."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from packhouse.llm.queries import read_table
-from packhouse.runtime import ScratchTable
+from packhouse.runtime import ScratchTable, shared_folder
 from tests.llm import corpus, plain
 from tests.support import rows_of
 
@@ -41,7 +43,10 @@ def test_stages_keep_repeated_rows_null_ids_and_long_texts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [[], [None, CLEAN[0], CLEAN[0]]])
-def test_a_run_packs_what_is_left(spark, tmp_path, texts):
+def test_a_run_packs_what_is_left_and_keeps_only_its_result(spark, tmp_path, texts):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("pass-*"))
     pieces = corpus_pipeline.run(spark, corpus.write_corpus(tmp_path, texts))
+    assert len(set(shared.rglob("pass-*")) - before) == 1
     expected = [(0, plain.crc32(plain.token_ids(text) + [1])) for text in texts[-1:]]
     assert rows_of(pieces, "offset", "ids_crc32") == expected
