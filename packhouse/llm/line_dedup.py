@@ -23,7 +23,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     A null or empty text is one empty line and stays as it is. Rows with the same ``doc_id`` count
     as one document. A row with a null ``doc_id`` counts as none, and loses every frequent line.
 
-    Lines are shuffled only as 128-bit hashes, and each text at most once.
+    Lines are shuffled only as 128-bit hashes, and each text at most once, without being sorted.
     """
     lines = ScratchTable(_hashed_lines(docs, min_length))
     frequent = (
@@ -39,7 +39,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     )
 
     is_same_row = F.expr("doc_id <=> loser AND xxhash64(text) = text_hash")
-    by_row = losses.rows.withColumnRenamed("doc_id", "loser")
+    # A merge join would sort all texts. The positions to drop are a small fraction of them.
+    by_row = losses.rows.withColumnRenamed("doc_id", "loser").hint("shuffle_hash")
     rows = columns.set_aside(docs).join(by_row, is_same_row, "left")
     text, dropped = F.col("text"), F.col("dropped")
     kept = columns.let(F.split(text, "\n"), lambda all_lines: _reassembled(all_lines, dropped))
